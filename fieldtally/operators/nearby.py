@@ -61,8 +61,9 @@ class _Blocks:
     @classmethod
     def of(cls, sightings: DataFrame) -> "_Blocks":
         placed = sightings.where(geodesy.is_on_globe("latitude", "longitude")).withColumn("curve", z_order())
-        numbered, count = number_rows(placed, ["curve", "latitude", "longitude", "sighting_uuid"], "position")
-        points = numbered.drop("curve").withColumns(geodesy.earth_centred("latitude", "longitude"))
+        along_curve = ["curve", "latitude", "longitude", "sighting_uuid"]
+        numbered, count = number_rows(placed, along_curve, "position", sightings.columns)
+        points = numbered.withColumns(geodesy.earth_centred("latitude", "longitude"))
         depth = 1
         while FANOUT ** (depth + 1) < count:
             depth += 1

@@ -44,13 +44,15 @@ def running_total(counts: str, bucket: str, per: Sequence[str] = ()) -> Column:
     return F.sum(counts).over(Window.partitionBy(*per).orderBy(bucket))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """The rows with their place in a total order, counted from 0 without gaps, and how many there are.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, columns: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Some columns with each row's place in a total order, counted from 0 without gaps, and the number of rows.
 
     Ranges of the order are sorted in parallel and written out. Only the size of each range is collected,
     to turn places within a range into places overall.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*columns)
     stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()), "numbered")
     range_no = f"int(shiftright({name}, {_PARTITION_SHIFT}))"
     sizes = dict(stored.groupBy(F.expr(range_no)).count().collect())

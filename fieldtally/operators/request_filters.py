@@ -145,9 +145,9 @@ def read_request(text: str, schema: T.StructType) -> Request:
     return request
 
 
-def total_order(request: Request, table: DataFrame) -> list[Column]:
-    """The requested order with ties broken by all columns in turn, so that pages never overlap."""
-    return [*request.order, *map(F.asc_nulls_last, table.columns)]
+def total_order(request: Request) -> list[Column]:
+    """The requested order with ties broken by the selected columns in turn, so that pages never overlap."""
+    return [*request.order, *map(F.asc_nulls_last, request.columns)]
 
 
 def select_rows(table: DataFrame, text: str) -> DataFrame:
@@ -156,10 +156,10 @@ def select_rows(table: DataFrame, text: str) -> DataFrame:
     rows = table.where(request.condition)
     if not request.is_paged:
         return (rows.orderBy(request.order) if request.order else rows).select(request.columns)
-    order = total_order(request, table)
+    order = total_order(request)
     if request.limit is not None and request.offset + request.limit <= SHALLOW_PAGE_END:
         return rows.orderBy(order).offset(request.offset).limit(request.limit).select(request.columns)
-    numbered, count = number_rows(rows, order, "row_offset")
+    numbered, count = number_rows(rows, order, "row_offset", request.columns)
     end = count if request.limit is None else request.offset + request.limit
     page = numbered.where(F.col("row_offset").between(request.offset, end - 1))
     return page.orderBy("row_offset").select(request.columns)

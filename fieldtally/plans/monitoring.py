@@ -17,6 +17,8 @@ from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.sources.tables import Source, Tables, open_tables
 
 PROFILES_TABLE = "import_profiles"
+# The note that names the import whose profile describes the live sightings.
+PROFILE_NOTE = "profiled_import"
 HUNG_AFTER_HOURS = 4
 
 _ROW_COUNTS = [f"{table}_count" for table in SNAPSHOT_TABLES]
@@ -83,9 +85,9 @@ def profile_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _current_profile(tables: Tables) -> DataFrame:
-    """The profile that the last import stored or, without one, a fresh one."""
-    if PROFILES_TABLE in tables.stored:
-        return tables[PROFILES_TABLE].orderBy(F.desc("import_id")).limit(1)
+    """The profile that was stored with the sightings or, without one, a fresh one."""
+    if import_id := tables.notes.get(PROFILE_NOTE):
+        return tables[PROFILES_TABLE].where(F.col("import_id") == import_id)
     return profile_sightings(tables["sightings"])
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fieldtally.schemas import SNAPSHOT_TABLES
+from fieldtally.session import empty_table
 from fieldtally.sources import files
-from fieldtally.sources.tables import empty_table
 
 # Lines of a piece above this size are dealt out to other tasks, so that its one reader only has to unpack.
 LARGE_PIECE_BYTES = 64 * 2**20

@@ -5,13 +5,15 @@ A mistyped argument or a tampered manifest can therefore never cost anyone their
 """
 
 import hashlib
+import os
 import uuid
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_created_here: dict[str, tuple] = {}
+_created_here: dict[str, tuple[JavaObject, JavaObject]] = {}
 
 
 class FileInfo(NamedTuple):
@@ -20,13 +22,22 @@ class FileInfo(NamedTuple):
     modified_ms: int
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its form of that path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
+def _visible_entries(spark: SparkSession, path: str) -> dict[str, JavaObject]:
+    """The status of each entry by its full path, without the hidden ones that Spark does not read either."""
+    system, location = _locate(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    entries = {status.getPath().toString(): status for status in statuses}
+    return {entry: entries[entry] for entry in sorted(entries) if not base_name(entry).startswith(("_", "."))}
+
+
+def base_name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,30 +45,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not _is_hidden(name))
+    """The sorted names in a folder; none if the folder is missing."""
+    return [base_name(entry) for entry in _visible_entries(spark, folder)]
 
 
 def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at ``path`` or, for a folder, the visible files below it, sorted by path."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
+    """The file at ``path`` or, for a folder, the files below it in the order of their names."""
     found = []
-    for status in system.listStatus(location):
-        entry = status.getPath().toString()
-        if _is_hidden(entry.rpartition("/")[2]):
-            continue
+    for entry, status in _visible_entries(spark, path).items():
         if status.isDirectory():
             found += list_files(spark, entry)
         else:
             found.append(FileInfo(entry, status.getLen(), status.getModificationTime()))
-    return sorted(found)
+    return found
 
 
 def fingerprint(infos: list[FileInfo]) -> str:
@@ -84,9 +91,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _, pending = _locate(spark, f"{path.rpartition('/')[0]}/.pending-{uuid.uuid4().hex}")
     with closing(system.create(pending, False)) as stream:
         stream.write(bytearray(text.encode()))
-    if system.exists(location) or not system.rename(pending, location):
+    try:
+        if system.getUri().getScheme() == "file":
+            # On a local or mounted disk a rename would replace a rival's file, whereas a link fails.
+            os.link(pending.toUri().getPath(), location.toUri().getPath())
+        elif system.exists(location) or not system.rename(pending, location):
+            raise FileExistsError(path)
+    finally:
         system.delete(pending, False)
-        raise FileExistsError(path)
     _created_here[path] = system, location
 
 

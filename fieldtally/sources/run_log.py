@@ -76,7 +76,7 @@ class RunLog:
 
     def latest(self, *statuses: str) -> Run | None:
         """The newest run with one of the statuses, or with any status if none is named."""
-        return next((run for run in self._newest_first() if not statuses or run.status in statuses), None)
+        return next((run for run in self.newest_first() if not statuses or run.status in statuses), None)
 
     def begin(self) -> Run:
         """Take the lock by logging a new run as running."""
@@ -98,7 +98,13 @@ class RunLog:
         ended = replace(run, status=status, finished_at=_now().isoformat(), duration_seconds=duration, **outcome)
         return self._create(ended, "2-end")
 
-    def _newest_first(self) -> Iterator[Run]:
+    def fail(self, run: Run, error: Exception) -> None:
+        """Log a run as failed with the first line of its error, unless a later run has ended it already."""
+        if self.latest() == run:
+            self.finish(run, "failed", error_message=str(error).partition("\n")[0] or type(error).__name__)
+
+    def newest_first(self) -> Iterator[Run]:
+        """The runs in their latest state, each read only when it is asked for."""
         latest_entry = {name.partition("-")[0]: name for name in files.list_names(self.spark, self.folder)}
         for name in reversed(latest_entry.values()):
             yield Run(**json.loads(files.read_text(self.spark, f"{self.folder}/{name}")))

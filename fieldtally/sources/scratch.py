@@ -39,12 +39,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.claim_unique(spark, root, purpose)
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that a caller chose for a job's output or, without one, a new one in the working space."""
+    return str(chosen).rstrip("/") if chosen else scratch_folder(spark, "output")
+
+
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write rows into a new folder, and return them as read back from it."""
+    rows.write.parquet(folder, partitionBy=partition_by or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and reveals their true size."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @atexit.register

@@ -6,15 +6,15 @@ of the old tables or all of the new ones, and a writer that dies earlier has cha
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fieldtally.session import run_together
+from fieldtally.session import empty_table, run_together
 from fieldtally.sources import files
-from fieldtally.sources.scratch import scratch_folder
+from fieldtally.sources.scratch import output_folder
 
 
 class ConflictError(RuntimeError):
@@ -34,19 +34,25 @@ class Version(Mapping[str, DataFrame]):
         return name in self.tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.tables)
+        return iter(list(self.tables))
 
     def __len__(self) -> int:
         return len(self.tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.store.spark.read.schema(schema).parquet(*map(self.store.part_path, self.parts(name)))
+        return self.read(name, self.parts(name))
 
     def parts(self, name: str) -> list[str]:
-        """The folders that together hold a table; none if there is no such table."""
+        """The folders that together hold a table, oldest first; none if there is no such table."""
         return self.tables[name]["parts"] if name in self else []
 
+    def read(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's parts."""
+        spark, schema = self.store.spark, StructType.fromJson(self.tables[name]["schema"])
+        if not parts:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*map(self.store.part_path, parts))
+
 
 @dataclass
 class Draft(Version):
@@ -61,21 +67,29 @@ class Draft(Version):
         while self.staged:
             files.remove_own(self.staged.pop())
 
-    def new_folder(self, name: str) -> str:
-        """A staging folder, which outlives the draft only if a table of the committed version uses it."""
+    def declare(self, name: str, schema: StructType, parts: Sequence[str] = ()) -> None:
+        """Make a table consist of parts that are already written. Without any it is empty."""
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": list(parts)}
+
+    def drop(self, names: Iterable[str]) -> None:
+        """Leave tables out of the next version."""
+        for name in names:
+            self.tables.pop(name, None)
+
+    def write(self, name: str, rows: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
+        """Stage ``rows`` as a table, after those of its parts that it is ``keeping``; return them as stored."""
         folder = files.claim_unique(self.store.spark, f"{self.store.root}/data", f"{self.number}-{name}")
+        part = files.base_name(folder)
         self.staged.append(folder)
-        return folder
-
-    def write(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Stage ``rows`` as a table, or as an addition to it, and return them as stored."""
-        folder = self.new_folder(name)
         rows.write.parquet(folder)
-        parts = [*(self.parts(name) if append else []), folder.rpartition("/")[2]]
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return self.store.spark.read.schema(rows.schema).parquet(folder)
+        self.declare(name, rows.schema, [*keeping, part])
+        return self.read(name, [part])
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` as an addition to a table, and return them as stored."""
+        return self.write(name, rows, keeping=self.parts(name))
 
-    def write_all(self, tables: dict[str, DataFrame]) -> None:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Stage independent tables side by side."""
         run_together(self.store.spark, lambda name: self.write(name, tables[name]), tables)
 
@@ -108,7 +122,7 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Store":
         """The store at ``root`` or, without one, a new store in this process's working space."""
-        return cls(spark, str(root) if root else scratch_folder(spark, "store"))
+        return cls(spark, output_folder(spark, root))
 
     def manifest_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:012d}.json"
@@ -138,8 +152,9 @@ class Store:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table, and return it as readers now see it."""
         with self.draft() as draft:
-            draft.write(name, rows)
-            return draft.commit()[name]
+            stored = draft.write(name, rows)
+            draft.commit()
+        return stored
 
     def retired_paths(self) -> list[str]:
         """What is safe to delete: superseded versions, and staging that can no longer be committed.
@@ -151,7 +166,7 @@ class Store:
             return []
         kept = numbers[-1 - self.grace_versions :]
         versions = [self.version(number) for number in kept]
-        in_use = {part for version in versions for name in version.tables for part in version.parts(name)}
+        in_use = {part for version in versions for name in version for part in version.parts(name)}
         manifests = [self.manifest_path(number) for number in numbers if number not in kept]
         return manifests + [
             self.part_path(part)

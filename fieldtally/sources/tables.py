@@ -13,8 +13,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.sources import files
@@ -45,6 +43,10 @@ class Tables:
         """These tables with some added or replaced."""
         return replace(self, stored=ChainMap(frames, self.stored))
 
+    def inputs_only(self) -> "Tables":
+        """These tables without anything stored that was derived from them, so that it is computed afresh."""
+        return replace(self, stored={name: self.stored[name] for name in self.stored if name in INPUT_TABLES})
+
 
 Source = str | Tables | Mapping[str, DataFrame]
 
@@ -62,7 +64,3 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return Tables(spark, source)
     live = Store(spark, str(source)).live()
     return Tables(spark, live, live.notes, str(source))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])

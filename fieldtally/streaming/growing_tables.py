@@ -1,0 +1,72 @@
+"""Stored tables that take in a batch without being rewritten.
+
+Rows may arrive decades late, so no watermark can ever discard what a stream has seen. State that grows with
+the data is therefore kept as Parquet in the shared store, where the loss of an executor cannot touch it.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fieldtally.operators.joins import lookup
+from fieldtally.session import empty_table
+from fieldtally.sources import files
+from fieldtally.sources.store import Draft, Version
+
+# Up to this many keys are handed to the Parquet scan, which then skips the pages that cannot hold them.
+MAX_PUSHED_KEYS = 1000
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table to which every batch appends a part. ``columns`` is its schema, and starts with its look-up key.
+
+    If later rows update earlier ones, ``combine`` reduces the rows of several parts to the current ones. It
+    must give the same result however the parts are grouped.
+    """
+
+    name: str
+    columns: str
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def read(self, version: Version, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose look-up key occurs in ``matching``."""
+        if self.name not in version:
+            return empty_table(version.store.spark, self.schema)
+        rows = version[self.name]
+        if matching is not None:
+            rows = _with_keys(rows, matching.select(rows.columns[0]).distinct())
+        return self.combine(rows) if len(version.parts(self.name)) > 1 else rows
+
+    def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Append rows that are already combined among themselves, and return them as stored."""
+        added = draft.append(self.name, rows.select(self.schema.names))
+        self._compact(draft)
+        return added
+
+    def _compact(self, draft: Draft) -> None:
+        """Once a part is no larger than all later ones together, combine them into one that is sorted by key.
+
+        The number of parts, and the number of times a row is rewritten, then stay logarithmic.
+        """
+        parts = draft.parts(self.name)
+        sizes = [files.total_size(draft.store.spark, draft.store.part_path(part)) for part in parts]
+        start = next((index for index in range(len(parts) - 1) if sizes[index] <= sum(sizes[index + 1 :])), None)
+        if start is not None:
+            rows = self.combine(draft.read(self.name, parts[start:]))
+            draft.write(self.name, rows.orderBy(rows.columns[0]), keeping=parts[:start])
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    key = keys.columns[0]
+    first_keys = [row[key] for row in keys.take(MAX_PUSHED_KEYS + 1)]
+    if len(first_keys) <= MAX_PUSHED_KEYS:
+        return rows.where(F.col(key).isin(first_keys))
+    return lookup(rows, keys, key, "left_semi")
