@@ -73,8 +73,8 @@ def export_darwin_core(spark: SparkSession, source: Source, output_dir: str | No
     The descriptor is written last, so an archive that has one is complete.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir)
-    taxa = tables["taxa"].select("taxon_id", "name", "rank")
-    described = lookup(with_login(tables["sightings"], tables), taxa, "taxon_id", "left")
+    sightings, taxa = tables["sightings"], tables["taxa"].select("taxon_id", "name", "rank")
+    described = lookup(with_login(sightings, tables), taxa, "taxon_id", "left", skewed_like=sightings)
     occurrences = described.selectExpr(*(f"{field.value} AS {field.term}" for field in FIELDS))
 
     written = write_csv(occurrences, f"{folder}/{DATA_FOLDER}")

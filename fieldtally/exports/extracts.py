@@ -35,10 +35,10 @@ def export_photo_counts(
 ) -> DataFrame:
     """Write the recent sightings of listed observers, with their login and number of photos, as CSV."""
     tables = open_tables(spark, source)
-    recent = tables["sightings"].where(F.col("observed_on") >= day_literal(since))
+    recent = with_login(tables["sightings"].where(F.col("observed_on") >= day_literal(since)), tables, "inner")
     counted = recent.join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
-    extract = with_login(counted, tables, "inner").select(*_WHEN_AND_WHERE, "login", "photo_count")
-    return write_csv(extract.fillna(0, ["photo_count"]), output_folder(spark, output_dir))
+    extract = counted.select(*_WHEN_AND_WHERE, "login", "photo_count").fillna(0, ["photo_count"])
+    return write_csv(extract, output_folder(spark, output_dir))
 
 
 def photo_urls(spark: SparkSession, source: Source, base_url: str = PHOTO_BASE_URL) -> DataFrame:

@@ -6,6 +6,7 @@ Each task writes one complete document, and together the documents hold every si
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.functions.numbers import plain_text
 from fieldtally.functions.selections import is_located
 from fieldtally.plans.shared import with_taxon_name
 from fieldtally.sources.documents import DocumentFormat, write_documents
@@ -62,9 +63,8 @@ def _xml_text(column: str, missing: str = "") -> Column:
 
 
 def _placemark() -> Column:
-    # Unlike a plain cast, try_cast spells a decimal without an exponent whatever the session's ANSI setting.
-    day, lon, lat = (F.col(name).try_cast("string") for name in ("observed_on", "longitude", "latitude"))
-    values = [_xml_text("name", "Unknown"), _xml_text("sighting_uuid"), _xml_text("quality_grade"), day, lon, lat]
+    day, lon, lat = map(plain_text, ("observed_on", "longitude", "latitude"))
+    values = [_xml_text("species", "Unknown"), _xml_text("sighting_uuid"), _xml_text("quality_grade"), day, lon, lat]
     *leads, ending = map(F.lit, PLACEMARK.split("{}"))
     return F.concat_ws("", *(piece for pair in zip(leads, values, strict=True) for piece in pair), ending)
 
@@ -72,7 +72,7 @@ def _placemark() -> Column:
 def export_kml(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the located sightings as placemarks named after their taxon. Returns each ``placemark`` as written."""
     tables = open_tables(spark, source)
-    named = with_taxon_name(tables["sightings"].where(is_located()), tables, "name")
+    named = with_taxon_name(tables["sightings"].where(is_located()), tables)
     placemarks = named.select("sighting_uuid", _placemark().alias("placemark"))
     write_documents(placemarks.select("placemark"), output_folder(spark, output_dir), KML)
     return placemarks

@@ -1,53 +1,107 @@
-"""What a field of a delivered line must look like to be loaded into its column.
+"""What a delivered line must look like to be loaded, and the typed values of one that does.
 
-Spark's own casts forgive too much: they trim spaces and accept '+1', 'NaN', 'yes' and '2024-1-5'. So each
-field is first matched against the form of its type, and only then cast, which checks its range.
+Fields are split at tabs and stand, by position, for the columns of a table. Nothing is quoted or trimmed,
+and an empty field is null. Spark's own casts forgive too much: they trim spaces and accept '+1', 'NaN', 'yes'
+and '2024-1-5'. So a field must match the form of its type, and the cast then only has to check its range.
 """
 
-from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType, IntegralType, StructField
+from typing import NamedTuple
 
-# The forms of the delivery format, and its limits on text in characters.
-UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-INTEGER = "-?[0-9]+"
-PLAIN_NUMBER = "-?[0-9]+(?:[.][0-9]+)?"
-NUMBER = PLAIN_NUMBER + "(?:[eE][+-]?[0-9]+)?"
-DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-BOOLEAN = "(?i:true|false|t|f)"
-ANCESTRY = "[0-9]+(?:/[0-9]+)*"
-MAX_TEXT_LENGTH = 255
-MAX_EXTENSION_LENGTH = 5
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
+# What bytes that are not UTF-8 turn into when a line is matched or split.
+_UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 
-def typed_value_sql(column: StructField, text: str) -> str:
-    """SQL for the value of the non-empty field ``text`` in the column's type; null if it does not fit."""
 
-    def matches(form: str) -> str:
-        return rf"{text} RLIKE r'\A{form}\z'"
+class Form(NamedTuple):
+    """Patterns of a field: all that is ``allowed``, and the ``ordinary`` part of it that is surely in range."""
 
-    cast = f"try_cast({text} AS {column.dataType.simpleString()})"
-    magnitude = f"abs(try_cast({text} AS double))"
+    allowed: str
+    ordinary: str
+
+
+def _text_form(max_length: int) -> Form:
+    return Form(rf"[^\t]{{1,{max_length}}}", rf"[^\t{_UNREADABLE}]{{1,{max_length}}}")
+
+
+# The forms of the delivery format, by column name or else by type.
+_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+_INTEGER = r"-?\d+"
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_PLAIN_NUMBER = r"-?\d{1,4}(?:\.\d+)?"
+_DAY_OF_ANY_YEAR = r"(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)|(?:0[13578]|1[02])-31"
+_BOOLEAN = "(?i:true|false|t|f)"
+_ANCESTRY = r"(?![^\t]{256})\d+(?:/\d+)*"
+FORMS = {
+    "sighting_uuid": Form(_UUID, _UUID),
+    "photo_uuid": Form(_UUID, _UUID),
+    "ancestry": Form(_ANCESTRY, _ANCESTRY),
+    "extension": _text_form(5),
+    "string": _text_form(255),
+    "bigint": Form(_INTEGER, r"-?\d{1,18}"),
+    "int": Form(_INTEGER, r"-?\d{1,9}"),
+    "smallint": Form(_INTEGER, r"-?\d{1,4}"),
+    "decimal(15,10)": Form(_NUMBER, _PLAIN_NUMBER),
+    "double": Form(_NUMBER, _PLAIN_NUMBER),
+    "date": Form(r"(?!0000)\d{4}-\d\d-\d\d", rf"[12]\d{{3}}-(?:{_DAY_OF_ANY_YEAR})"),
+    "boolean": Form(_BOOLEAN, _BOOLEAN),
+}
+
+SPLIT_LINE = r"split(line_text, '\t')"
+
+
+def _form(column: StructField) -> Form:
+    return FORMS.get(column.name) or FORMS[column.dataType.simpleString()]
+
+
+def _value(column: StructField, text: str) -> str:
+    """SQL for the value of a field that has its form; null if it is empty or out of range."""
+    if column.dataType == StringType():
+        return f"lower({text})" if column.name.endswith("_uuid") else f"if({text} = '', NULL, {text})"
+    if isinstance(column.dataType, DecimalType):
+        # An extreme exponent would make the exact conversion build a number with billions of digits.
+        size = f"abs(try_cast({text} AS double))"
+        text = f"""CASE WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {text}
+                        WHEN {size} < 1e-{column.dataType.scale + 1} THEN '0'
+                        WHEN {size} < 1e{column.dataType.precision} THEN {text} END"""
+    return f"try_cast({text} AS {column.dataType.simpleString()})"
+
+
+def _fits(column: StructField, text: str) -> str:
     match column.dataType:
-        case IntegralType():
-            cases = f"WHEN {matches(INTEGER)} THEN {cast}"
+        case StringType():
+            in_range = f"is_valid_utf8(line_text) OR NOT contains({text}, '{_UNREADABLE}')"
         case DoubleType():
-            cases = f"WHEN {matches(NUMBER)} AND {magnitude} < double('inf') THEN {cast}"
-        case DecimalType(precision=precision, scale=scale):
-            # An extreme exponent would make the exact conversion build a number with billions of digits.
-            cases = (
-                f"WHEN {matches(PLAIN_NUMBER)} THEN {cast} "
-                f"WHEN NOT {matches(NUMBER)} THEN NULL "
-                f"WHEN {magnitude} < 1e-{scale + 1} THEN CAST(0 AS DECIMAL({precision}, {scale})) "
-                f"WHEN {magnitude} < 1e{precision} THEN {cast}"
-            )
-        case DateType():
-            cases = f"WHEN {matches(DATE)} THEN {cast}"
-        case BooleanType():
-            cases = f"WHEN {matches(BOOLEAN)} THEN {cast}"
-        case _ if column.name.endswith("_uuid"):
-            cases = f"WHEN {matches(UUID)} THEN lower({text})"
-        case _ if column.name == "ancestry":
-            cases = f"WHEN length({text}) <= {MAX_TEXT_LENGTH} AND {matches(ANCESTRY)} THEN {text}"
+            in_range = f"abs({_value(column, text)}) < double('inf')"
         case _:
-            limit = MAX_EXTENSION_LENGTH if column.name == "extension" else MAX_TEXT_LENGTH
-            cases = f"WHEN length({text}) <= {limit} AND is_valid_utf8({text}) THEN {text}"
-    return f"CASE {cases} END"
+            in_range = f"{_value(column, text)} IS NOT NULL"
+    return rf"if({text} RLIKE r'\A{_form(column).allowed}\z', {in_range}, false)"
+
+
+def line_fault(schema: StructType) -> Column:
+    """Null if ``line_text`` is well-formed, and otherwise a struct of the ``reason`` and ``column_name``.
+
+    The reason is 'field_count', or else 'missing_key' or 'bad_value' for the leftmost offending field. One
+    pattern clears nearly all lines at once. Only the others are split and examined field by field.
+    """
+
+    def fault(reason: str, column_name: str) -> str:
+        return f"named_struct('reason', '{reason}', 'column_name', {column_name})"
+
+    ordinary, cases = [], [f"WHEN size(fields) != {len(schema)} THEN {fault('field_count', 'NULL')}"]
+    for index, column in enumerate(schema):
+        text, name = f"fields[{index}]", f"'{column.name}'"
+        ordinary.append(f"(?:{_form(column).ordinary})" + ("?" if column.nullable else ""))
+        if not column.nullable:
+            cases.append(f"WHEN {text} = '' THEN {fault('missing_key', name)}")
+        cases.append(f"WHEN {text} != '' AND NOT {_fits(column, text)} THEN {fault('bad_value', name)}")
+    ordinary_line = r"\t".join(ordinary)
+    examined = f"transform(array({SPLIT_LINE}), fields -> CASE {' '.join(cases)} END)[0]"
+    return F.expr(rf"if(line_text RLIKE r'\A{ordinary_line}\z', NULL, {examined})")
+
+
+def typed_values(schema: StructType) -> list[str]:
+    """SQL for each column of a well-formed line that has been split into ``fields``."""
+    return [f"{_value(column, f'get(fields, {index})')} AS {column.name}" for index, column in enumerate(schema)]

@@ -30,6 +30,11 @@ def total(counts: str | Column, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counts if where is None else F.when(where, counts)), F.lit(0))
 
 
+def plain_text(value: str) -> Column:
+    """A value as text. Unlike a cast outside ANSI mode, this never spells a decimal with an exponent."""
+    return F.col(f"`{value}`").try_cast("string")
+
+
 def bucket_index(value: str, upper_ends: Sequence[float]) -> Column:
     """The index of the first upper end that the value is below, or one past the last."""
     cases = " ".join(f"WHEN {value} < {end!r}D THEN {index}" for index, end in enumerate(upper_ends))

@@ -12,23 +12,35 @@ from pyspark.sql import functions as F
 
 MIN_SIMILARITY = Fraction(3, 10)
 
-_WORD = r"[\p{L}\p{N}]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # Three characters from every position, but not those that end in two spaces and so span two words.
-_TRIGRAM = r"(?=(..[^ ]|.[^ ].))."
+_TRIGRAM = r"(?=(.(?!  )..))."
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct trigrams of a text; null for null."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
-    padded = F.concat(F.lit("  "), F.array_join(words, "  "), F.lit(" "))
+def padded_words(text: Column | str) -> Column:
+    """A text's words with their padding, as one string that contains each of its trigrams; null for null."""
+    words = F.trim(F.regexp_replace(F.lower(text), _BETWEEN_WORDS, "  "))
+    return F.concat(F.lit("  "), words, F.lit(" "))
+
+
+def trigrams(padded: Column | str) -> Column:
+    """The distinct trigrams in the result of :func:`padded_words`."""
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(_TRIGRAM), 1))
 
 
-def similarity(shared: Column, both_sizes: Column) -> Column:
+def shared_trigrams(wanted: str, padded: str) -> Column:
+    """How many of the ``wanted`` trigrams another text has. That text's own set need not be built for this."""
+    return F.expr(f"size(filter({wanted}, trigram -> contains({padded}, trigram)))")
+
+
+def similarity(shared: str, both_sizes: str) -> Column:
     """The similarity of two sets, from the size of their intersection and the sum of their sizes."""
-    return F.coalesce(F.try_divide(shared, both_sizes - shared), F.lit(0.0))
+    return F.expr(f"coalesce(try_divide({shared}, {both_sizes} - {shared}), 0D)")
 
 
-def is_similar(shared: Column, both_sizes: Column, threshold: Fraction = MIN_SIMILARITY) -> Column:
+def is_similar(shared: str, both_sizes: str, threshold: Fraction) -> Column:
     """Whether two sets, not both empty, reach the threshold. Decided in integers, so exact at the edge."""
-    return shared * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the similarity threshold must be above 0 and at most 1, not {threshold}")
+    part, whole = threshold.as_integer_ratio()
+    return F.expr(f"({shared}) * {part + whole}L >= ({both_sizes}) * {part}L")

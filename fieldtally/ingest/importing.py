@@ -9,14 +9,13 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldtally.ingest.publishing import FINGERPRINT_NOTE, KeylessRows, stage_profile, stage_tables
 from fieldtally.ingest.summarising import stage_summaries
-from fieldtally.operators.parsing import parse_lines
+from fieldtally.operators.parsing import typed_rows_or_nulls
 from fieldtally.plans.monitoring import PROFILE_NOTE
 from fieldtally.plans.summaries import SUMMARIES
-from fieldtally.schemas import SNAPSHOT_KEYS, SNAPSHOT_TABLES
+from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import run_together
 from fieldtally.sources import files
 from fieldtally.sources.deliveries import Delivery, archive_name, expected_header_start
@@ -98,13 +97,6 @@ def check_delivery(delivery: Delivery, previous_count: int, max_drop_pct: int =
         raise DeliveryRefused("row_drop", f"{count} sightings were delivered, after {previous_count} last time")
 
 
-def _typed_rows(delivery: Delivery, table: str) -> DataFrame:
-    """A row per data line. That of a malformed line has no key, which staging notices without a second pass."""
-    key = SNAPSHOT_KEYS[table]
-    parsed = parse_lines(delivery.data_lines(table), table)
-    return parsed.withColumn(key, F.expr(f"if(reason IS NULL, {key}, NULL)")).select(SNAPSHOT_TABLES[table].names)
-
-
 def import_delivery(
     spark: SparkSession,
     folder: str,
@@ -122,8 +114,10 @@ def import_delivery(
     def stage(attempt: ImportRun) -> None:
         previous = log.latest("completed")
         check_delivery(delivery, previous.sightings_count if previous else 0, max_drop_pct)
+        # A malformed line becomes a row without a key, which staging notices without a second pass.
+        tables = {table: typed_rows_or_nulls(delivery.data_lines(table), table) for table in SNAPSHOT_TABLES}
         try:
-            attempt.stage({table: _typed_rows(delivery, table) for table in SNAPSHOT_TABLES}, SUMMARIES)
+            attempt.stage(tables, SUMMARIES)
         except KeylessRows as error:
             raise DeliveryRefused("malformed", f"{archive_name(error.table)} has malformed lines") from error
 

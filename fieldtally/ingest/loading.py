@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.parsing import finish_table, parse_lines
+from fieldtally.operators.parsing import finish_table, typed_rows
 from fieldtally.operators.stacking import stack
-from fieldtally.schemas import DUMP_LINES, SNAPSHOT_TABLES
+from fieldtally.schemas import DUMP_LINES
 from fieldtally.session import empty_table
 from fieldtally.sources.deliveries import Delivery
 from fieldtally.sources.scratch import output_folder, write_parquet
@@ -27,5 +27,5 @@ def load_table(spark: SparkSession, folders: Mapping[int, str], table: str, outp
         for dump_id, folder in folders.items()
     ]
     lines = stack(delivered) if delivered else empty_table(spark, DUMP_LINES)
-    typed = parse_lines(lines, table).where("reason IS NULL").select("dump_id", *SNAPSHOT_TABLES[table].names)
-    return write_parquet(finish_table(typed, table, per=("dump_id",)), output_folder(spark, output_dir), "dump_id")
+    rows = finish_table(typed_rows(lines, table, "dump_id"), table, per=("dump_id",))
+    return write_parquet(rows, output_folder(spark, output_dir), "dump_id")

@@ -1,25 +1,26 @@
-"""Diagnosing raw deliveries, which are archived line by line in the table ``dump_lines``."""
+"""Diagnosing raw deliveries: those archived line by line in the table ``dump_lines``, or one in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.parsing import parse_lines
-from fieldtally.operators.stacking import stack
+from fieldtally.functions.fields import line_fault
+from fieldtally.operators.parsing import malformed_lines
+from fieldtally.operators.stacking import stack_labelled
 from fieldtally.schemas import SNAPSHOT_TABLES
-from fieldtally.sources.deliveries import expected_header_start, file_name
+from fieldtally.sources.deliveries import Delivery, expected_header_start, file_name
 from fieldtally.sources.scratch import output_folder, write_parquet
 from fieldtally.sources.tables import Source, open_tables
 
 HEADER_LINE = 1
-REJECT_COLUMNS = ["dump_id", "file_name", "line_no", "reason", "column_name", "line_text"]
 
 
 def _judged(dump_lines: DataFrame) -> DataFrame:
-    """The lines of the four files, each with the ``reason`` why it is not a well-formed data line, if any."""
-    return stack(
-        parse_lines(dump_lines.where(F.col("file_name") == file_name(table)), table).select(REJECT_COLUMNS)
-        for table in SNAPSHOT_TABLES
+    """Give each data line of the four files its ``fault``, which is null if it is well-formed."""
+    faults = (
+        F.when(F.expr(f"file_name = '{file_name(table)}' AND line_no != {HEADER_LINE}"), line_fault(schema))
+        for table, schema in SNAPSHOT_TABLES.items()
     )
+    return dump_lines.withColumn("fault", F.coalesce(*faults))
 
 
 def dump_file_validation(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +29,7 @@ def dump_file_validation(spark: SparkSession, source: Source) -> DataFrame:
     headers = {file_name(table): expected_header_start(table) for table in SNAPSHOT_TABLES}
     expected_header = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))[F.col("file_name")]
     is_data = F.col("line_no") != HEADER_LINE
-    malformed_line = F.when(is_data & F.col("reason").isNotNull(), F.col("line_no"))
+    malformed_line = F.expr("if(fault IS NULL, NULL, line_no)")
     delivered = (
         _judged(lines)
         .groupBy("dump_id", "file_name")
@@ -50,5 +51,13 @@ def dump_file_validation(spark: SparkSession, source: Source) -> DataFrame:
 
 def dump_rejects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Every line that would abort an import, with the reason and column, written to a folder of its own."""
-    data_lines = open_tables(spark, source)["dump_lines"].where(F.col("line_no") != HEADER_LINE)
-    return write_parquet(_judged(data_lines).where("reason IS NOT NULL"), output_folder(spark, output_dir))
+    rejects = _judged(open_tables(spark, source)["dump_lines"]).where("fault IS NOT NULL")
+    listed = rejects.select("dump_id", "file_name", "line_no", "fault.*", "line_text")
+    return write_parquet(listed, output_folder(spark, output_dir))
+
+
+def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines in a folder of gzipped files, to find out why an import refused it."""
+    delivery = Delivery(spark, str(folder))
+    rejects = {file_name(table): malformed_lines(delivery.data_lines(table), table) for table in SNAPSHOT_TABLES}
+    return stack_labelled(rejects, "file_name")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fieldtally.session import task_count
 from fieldtally.sources.scratch import materialize
 
+# A salted join counts keys in this many slots per task, and splits a slot into pieces of which a task takes a few.
 SLOTS_PER_TASK = 16
+SPLITS_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame, growth: float = 1) -> bool:
@@ -28,26 +30,32 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
     growth: float = 1,
+    skewed_like: DataFrame | None = None,
     costly: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key in ``rows`` can slow down.
 
-    The table is broadcast if it passes :func:`fits_broadcast`; beyond that the join is salted. Salting
-    reads ``rows`` twice, so set ``costly`` to have them written once instead of computed again.
+    The table is broadcast if it passes :func:`fits_broadcast`. Beyond that the join is salted, which takes a
+    count of the keys first. If ``rows`` should not be computed twice for that, either name a cheaper table
+    whose keys they are ``skewed_like``, or call them ``costly`` to have them written out once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, growth):
         return rows.join(F.broadcast(table), keys, how)
     if growth > 1:
+        # Left to itself, Spark would broadcast the table on its own estimate, which is too low.
         table = table.hint("merge")
     if rows.isStreaming:
         return rows.join(table, keys, how)
-    return salted_join(materialize(rows, "join-input") if costly else rows, table, keys, how)
+    if costly:
+        rows = materialize(rows, "join-input")
+    return _salted_join(rows, table, keys, how, rows if skewed_like is None else skewed_like)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """A shuffle join in which each hot key is spread over as many tasks as its share of ``rows`` calls for.
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
+    """A shuffle join in which each hot key is spread over as many tasks as its share of ``counted`` calls for.
 
     Keys are hashed into a fixed number of slots, so finding the hot ones takes only a small histogram.
     Rows in a hot slot are split by the task that reads them, and only that slot's part of the table is
@@ -56,8 +64,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     tasks = task_count(rows.sparkSession)
     slot_count = SLOTS_PER_TASK * tasks
     slot = F.pmod(F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(slot_count))
-    histogram = dict(rows.groupBy(slot).count().collect())
-    rows_per_split = max(1.0, sum(histogram.values()) / (2 * tasks))
+    histogram = dict(counted.groupBy(slot).count().collect())
+    rows_per_split = max(1.0, sum(histogram.values()) / (SPLITS_PER_TASK * tasks))
     splits = [max(1, math.ceil(histogram.get(index, 0) / rows_per_split)) for index in range(slot_count)]
     if max(splits) == 1:
         return rows.join(table, keys, how)

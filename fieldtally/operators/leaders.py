@@ -14,11 +14,10 @@ def observer_leaderboard(sightings: DataFrame, observers: DataFrame, limit: int,
 
     Observers are shown by login and name, so those alike in both are one entry.
     """
-    per_taxon = sightings.groupBy(*per, "observer_id", "taxon_id").agg(F.count("*").alias("sightings"))
     entries = (
-        lookup(per_taxon, observers, "observer_id", costly=True)
+        lookup(sightings, observers, "observer_id")
         .groupBy(*per, "login", "name")
-        .agg(F.sum("sightings").alias("sightings"), F.count_distinct("taxon_id").alias("taxa"))
+        .agg(F.count("*").alias("sightings"), F.count_distinct("taxon_id").alias("taxa"))
     )
     ranked = top_rows(entries, most_first("sightings", "login", "name"), limit, per)
     return ranked.select(*per, "rank_no", "login", "name", "sightings", "taxa")

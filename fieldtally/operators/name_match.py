@@ -1,6 +1,6 @@
-"""Matching many typed names against the taxonomy by trigram similarity, without missing a match.
+"""Matching typed names against the taxonomy by trigram similarity, without missing a match.
 
-Texts meet in an equi-join on trigrams. Three exact bounds keep that join small:
+Many queries meet the names in an equi-join on trigrams. Three exact bounds keep that join small:
 
 * *Prefix.* With all sets in one fixed order, similar sets must share one of their leading trigrams. Those
   that touch the edge of a word are far commoner than the rest, so they go last and are mostly never joined.
@@ -15,71 +15,83 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.trigrams import MIN_SIMILARITY, is_similar, similarity, trigrams
+from fieldtally.functions.evaluation import once
+from fieldtally.functions.trigrams import is_similar, padded_words, shared_trigrams, similarity, trigrams
 from fieldtally.operators.joins import fits_broadcast, lookup, spread
 
 _SIGNATURE_WORDS = 4
 # A character gives at most one posting of this many bytes.
 _POSTING_BYTES = 72
+_BOTH_SIZES = "query_size + name_size"
 
 
 def best_match_first() -> list[Column]:
     return [F.desc("similarity"), F.asc("name"), F.asc("taxon_id")]
 
 
-def with_similarity(pairs: DataFrame, query: Column, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Add the ``similarity`` of ``name`` and the query, and whether it ``is_match``."""
-    wanted, found = trigrams(query), trigrams(F.col("name"))
-    sizes = F.struct(
-        F.size(F.array_intersect(wanted, found)).alias("shared"), (F.size(wanted) + F.size(found)).alias("sizes")
+def match_one_name(query: str, taxa: DataFrame, threshold: Fraction, also: Column | None = None) -> DataFrame:
+    """The taxa whose name reaches the threshold, or for which ``also`` holds, with their ``similarity``.
+
+    Most names share too little with the query to match at any length, and their sets are never built.
+    """
+    also = F.lit(False) if also is None else also
+    return (
+        taxa.withColumns({"wanted": trigrams(padded_words(F.lit(query))), "padded": once(padded_words("name"))})
+        .withColumns({"shared": once(shared_trigrams("wanted", "padded")), "query_size": F.size("wanted")})
+        .where(F.expr("shared > 0") & is_similar("shared", "query_size + shared", threshold) | also)
+        .withColumn("name_size", F.size(trigrams("padded")))
+        .where(is_similar("shared", _BOTH_SIZES, threshold) | also)
+        .select(*taxa.columns, similarity("shared", _BOTH_SIZES).alias("similarity"))
     )
-    # Passing the counts through a generator keeps a later filter from computing the sets all over again.
-    counted = pairs.select("*", F.inline(F.array(sizes)))
-    shared, both = F.col("shared"), F.col("sizes")
-    scores = {"similarity": similarity(shared, both), "is_match": (shared > 0) & is_similar(shared, both, threshold)}
-    return counted.withColumns(scores).drop("shared", "sizes")
 
 
-def _postings(texts: DataFrame, key: str, text: str, threshold: Fraction) -> DataFrame:
-    """One row per text and leading trigram. Columns other than the key and ``token`` start with the text's."""
+def _postings(sets: DataFrame, key: str, side: str, threshold: Fraction) -> DataFrame:
+    """One row per set and leading trigram. Columns other than the key and ``token`` are named after the side."""
     commonness = "if(startswith(t, '  '), 3L, if(endswith(t, ' '), 2L, if(startswith(t, ' '), 1L, 0L)))"
-    tokens = f"sort_array(transform(trigrams, t -> shiftleft({commonness}, 33) + hash(t)))"
+    tokens = F.expr(f"sort_array(transform(trigrams, t -> shiftleft({commonness}, 33) + hash(t)))")
     signature = [
         f"aggregate(tokens, 0L, (bits, t) -> if(pmod(shiftright(t, 6), {_SIGNATURE_WORDS}) = {word}, "
-        f"bits | shiftleft(1L, int(t & 63)), bits)) AS {text}_bits{word}"
+        f"bits | shiftleft(1L, int(t & 63)), bits)) AS {side}_bits{word}"
         for word in range(_SIGNATURE_WORDS)
     ]
-    spare = f"int(size(tokens) * {threshold.denominator - threshold.numerator}L div {threshold.denominator})"
+    part, whole = threshold.as_integer_ratio()
+    spare = f"int(size(tokens) * {whole - part}L div {whole})"
     return (
-        spread(texts.select(key, text).where(f"{text} IS NOT NULL"), key)
-        .select(key, trigrams(F.col(text)).alias("trigrams"))
-        .selectExpr(key, f"explode(array({tokens})) AS tokens")
-        .selectExpr(key, f"size(tokens) AS {text}_size", *signature, f"slice(tokens, 1, {spare} + 1) AS leading")
-        .selectExpr("*", f"posexplode(leading) AS ({text}_place, token)")
+        sets.select(key, once(tokens).alias("tokens"))
+        .selectExpr(key, f"size(tokens) AS {side}_size", *signature, f"slice(tokens, 1, {spare} + 1) AS leading")
+        .selectExpr("*", f"posexplode(leading) AS ({side}_place, token)")
         .drop("leading")
     )
 
 
-def match_names(requests: DataFrame, taxa: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Every pair of request and taxon whose ``query_text`` and ``name`` reach the threshold.
-
-    The rows have the columns of both sides and their ``similarity``.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the similarity threshold must be above 0 and at most 1, not {threshold}")
-    asked = _postings(requests, "request_id", "query_text", threshold)
-    listed = _postings(taxa, "taxon_id", "name", threshold)
+def _candidates(query_sets: DataFrame, name_sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ``query_id`` and ``taxon_id`` that none of the three bounds rules out, with their sizes."""
+    asked = _postings(query_sets, "query_id", "query", threshold)
+    listed = _postings(name_sets, "taxon_id", "name", threshold)
     probes, table = (listed, asked) if fits_broadcast(asked, _POSTING_BYTES) else (asked, listed)
 
-    both = F.expr("query_text_size + name_size")
-    differing = " + ".join(f"bit_count(query_text_bits{word} ^ name_bits{word})" for word in range(_SIGNATURE_WORDS))
-    by_position = F.expr("least(query_text_size - query_text_place, name_size - name_place)")
-    by_signature = F.shiftright(both - F.expr(differing), 1)
-    candidates = (
-        lookup(probes, table, "token", growth=_POSTING_BYTES)
-        .where(is_similar(by_position, both, threshold) & is_similar(by_signature, both, threshold))
-        .select("request_id", "taxon_id")
+    differing = " + ".join(f"bit_count(query_bits{word} ^ name_bits{word})" for word in range(_SIGNATURE_WORDS))
+    return (
+        lookup(probes, table, "token", growth=_POSTING_BYTES, costly=True)
+        .where(is_similar("least(query_size - query_place, name_size - name_place)", _BOTH_SIZES, threshold))
+        .where(is_similar(f"shiftright({_BOTH_SIZES} - ({differing}), 1)", _BOTH_SIZES, threshold))
+        .select("query_id", "taxon_id", "query_size", "name_size")
         .distinct()
     )
-    pairs = lookup(candidates, taxa, "taxon_id", costly=True).join(requests, "request_id")
-    return with_similarity(pairs, F.col("query_text"), threshold).where("is_match").drop("is_match")
+
+
+def match_names(queries: DataFrame, taxa: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of query and taxon whose ``query_text`` and ``name`` reach the threshold.
+
+    Queries are told apart by ``query_id``. The rows have the columns of both sides and their ``similarity``.
+    """
+    query_sets = spread(queries, "query_id").withColumn("trigrams", trigrams(padded_words("query_text")))
+    name_sets = spread(taxa, "taxon_id").withColumn("trigrams", trigrams(padded_words("name")))
+    names = taxa.withColumn("padded", padded_words("name"))
+    return (
+        lookup(_candidates(query_sets, name_sets, threshold), names, "taxon_id", costly=True)
+        .join(query_sets, "query_id")
+        .withColumn("shared", once(shared_trigrams("trigrams", "padded")))
+        .where(is_similar("shared", _BOTH_SIZES, threshold))
+        .select(*queries.columns, *taxa.columns, similarity("shared", _BOTH_SIZES).alias("similarity"))
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import geodesy
+from fieldtally.functions.evaluation import once
 from fieldtally.functions.grid import z_order
 from fieldtally.functions.long_lines import long_distance
 from fieldtally.operators.joins import fits_broadcast, lookup, spread
@@ -39,14 +40,12 @@ def with_distance(pairs: DataFrame, longest_m: float) -> DataFrame:
 
     ``longest_m`` is the largest radius. Unless it exceeds the closed form's reach, no row leaves the JVM.
     """
-    close = pairs.withColumn("chord_m", geodesy.chord()).where("chord_m <= radius_m")
-    is_short = F.col("chord_m") <= geodesy.SHORT_LINE_M
-    if longest_m <= geodesy.SHORT_LINE_M:
-        measured = close.withColumn("distance_m", geodesy.short_distance("chord_m"))
-    else:
-        short = close.where(is_short).withColumn("distance_m", geodesy.short_distance("chord_m"))
-        long = close.where(~is_short).withColumn("distance_m", long_distance("lat", "lon", "latitude", "longitude"))
-        measured = short.unionByName(long)
+    chords = pairs.withColumn("chord_m", geodesy.chord())
+    measured = chords.withColumn("distance_m", once(geodesy.short_distance("chord_m")))
+    if longest_m > geodesy.SHORT_LINE_M:
+        is_long = F.col("chord_m") > geodesy.SHORT_LINE_M
+        long = chords.where(is_long).withColumn("distance_m", once(long_distance("lat", "lon", "latitude", "longitude")))
+        measured = measured.where(~is_long).unionByName(long)
     return measured.where("distance_m <= radius_m")
 
 
@@ -99,7 +98,7 @@ class _Blocks:
     def sightings_in(self, visits: DataFrame, longest_m: float) -> DataFrame:
         """Step from lowest-level blocks to their sightings within the radius."""
         members = self.points.withColumn("block", F.expr(f"position div {FANOUT}"))
-        return with_distance(lookup(visits, members, "block"), longest_m)
+        return with_distance(lookup(visits, members, "block").where(geodesy.chord() <= F.col("radius_m")), longest_m)
 
 
 def _at_every_level(rows: DataFrame, depth: int) -> DataFrame:

@@ -4,35 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.ancestry import parent_id
-from fieldtally.functions.fields import typed_value_sql
+from fieldtally.functions.fields import SPLIT_LINE, line_fault, typed_values
 from fieldtally.functions.selections import is_located
 from fieldtally.operators.photos import dedupe_photos
 from fieldtally.schemas import SNAPSHOT_TABLES
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Add a table's typed columns to rows with a ``line_text``, and say what is wrong with each bad line.
+def typed_rows(lines: DataFrame, table: str, *carried: str) -> DataFrame:
+    """A table's typed columns for each ``line_text``, after the ``carried`` ones. Malformed lines are left out."""
+    schema = SNAPSHOT_TABLES[table]
+    split = lines.where(line_fault(schema).isNull()).selectExpr(*carried, f"{SPLIT_LINE} AS fields")
+    return split.selectExpr(*carried, *typed_values(schema))
 
-    Fields are split at tabs and taken by position. Nothing is quoted or trimmed, and an empty field is
-    null. ``reason`` is null for a well-formed line. Otherwise it is 'field_count', or else 'missing_key'
-    or 'bad_value' for the leftmost offending field, which ``column_name`` names.
-    """
+
+def typed_rows_or_nulls(lines: DataFrame, table: str) -> DataFrame:
+    """A table's typed columns for each ``line_text``. A malformed line gives a row of nulls, key included."""
     schema = SNAPSHOT_TABLES[table]
-    values, faults = [], [f"WHEN size(fields) != {len(schema)} THEN array('field_count', NULL)"]
-    for index, column in enumerate(schema):
-        text = f"get(fields, {index})"
-        values.append(f"if({text} = '', NULL, {typed_value_sql(column, text)}) AS {column.name}")
-        if not column.nullable:
-            faults.append(f"WHEN {text} = '' THEN array('missing_key', '{column.name}')")
-        faults.append(f"WHEN {column.name} IS NULL AND {text} != '' THEN array('bad_value', '{column.name}')")
-
-    # The verdict passes through a generator, so that a filter on it does not parse the line a second time.
-    return (
-        lines.selectExpr("*", r"split(line_text, '\t') AS fields")
-        .selectExpr("*", *values)
-        .selectExpr("*", f"explode(array(CASE {' '.join(faults)} END)) AS fault")
-        .selectExpr(*lines.columns, *schema.names, "fault[0] AS reason", "fault[1] AS column_name")
-    )
+    fields = F.when(line_fault(schema).isNull(), F.expr(SPLIT_LINE))
+    return lines.select(fields.alias("fields")).selectExpr(*typed_values(schema))
+
+
+def malformed_lines(lines: DataFrame, table: str) -> DataFrame:
+    """The lines that :func:`typed_rows` leaves out, with the ``reason`` and the offending ``column_name``."""
+    judged = lines.withColumn("fault", line_fault(SNAPSHOT_TABLES[table]))
+    return judged.where("fault IS NOT NULL").select(*lines.columns, "fault.*")
 
 
 def finish_table(rows: DataFrame, table: str, per: tuple[str, ...] = ()) -> DataFrame:
@@ -41,8 +36,8 @@ def finish_table(rows: DataFrame, table: str, per: tuple[str, ...] = ()) -> Data
     Sightings gain a map point, taxa their parent's id, and photos lose their repeats within each ``per``.
     """
     if table == "sightings":
-        point = {"point_lon": "longitude", "point_lat": "latitude"}
-        return rows.withColumns({name: F.when(is_located(), F.col(axis).cast("double")) for name, axis in point.items()})
+        lon, lat = (F.when(is_located(), F.col(axis).cast("double")) for axis in ("longitude", "latitude"))
+        return rows.withColumns({"point_lon": lon, "point_lat": lat})
     if table == "taxa":
         return rows.withColumn("parent_id", parent_id())
     if table == "photos":

@@ -10,7 +10,8 @@
 ``limit=N``  ``offset=N``                  one page of the result
 =========================================  ==============================================================
 
-All conditions must hold. Values become typed literals and are never spliced into SQL.
+All conditions must hold. Values are taken as they stand, except that ``%26`` is an ampersand. They become typed
+literals and are never spliced into SQL.
 """
 
 import csv
@@ -20,7 +21,6 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import reduce
-from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +127,8 @@ def read_request(text: str, schema: T.StructType) -> Request:
         return name
 
     request = Request(list(schema.names))
-    for name, argument in parse_qsl(text, keep_blank_values=True):
+    for clause in filter(None, text.split("&")):
+        name, _, argument = clause.replace("%26", "&").partition("=")
         if name == "select":
             request.columns = schema.names if argument == "*" else [known(item) for item in argument.split(",")]
         elif name == "order":

@@ -80,5 +80,6 @@ def blitz_leaderboard(spark: SparkSession, source: Source, limit: int = 30) -> D
 def blitz_map_points(spark: SparkSession, source: Source) -> DataFrame:
     """Every event's sightings with taxon name and observer login, for its map."""
     tables = open_tables(spark, source)
-    named = with_taxon_name(with_login(_event_sightings(tables), tables), tables)
+    sightings = _event_sightings(tables)
+    named = with_taxon_name(with_login(sightings, tables), tables, skewed_like=sightings)
     return named.selectExpr("event_id", "sighting_uuid", "latitude", "longitude", "species", "login AS observer")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.selections import is_research
 from fieldtally.functions.trigrams import MIN_SIMILARITY
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.name_match import best_match_first, match_names, with_similarity
+from fieldtally.operators.name_match import best_match_first, match_names, match_one_name
 from fieldtally.operators.ranking import top_rows
 from fieldtally.operators.taxonomy import with_clades
 from fieldtally.sources.tables import Source, open_tables
@@ -25,29 +25,38 @@ def taxa_search(
     substring: bool = False,
 ) -> DataFrame:
     """The taxa most similar to one query. With ``substring``, names that merely contain it match too."""
-    named = open_tables(spark, source)["taxa"].where("name IS NOT NULL")
-    wanted = F.col("is_match")
-    if substring:
-        wanted |= F.contains(F.lower("name"), F.lower(F.lit(query)))
-    best = top_rows(with_similarity(named, F.lit(query), threshold).where(wanted), best_match_first(), limit)
+    contains_query = F.contains(F.lower("name"), F.lower(F.lit(query))) if substring else None
+    matches = match_one_name(query, open_tables(spark, source)["taxa"], threshold, contains_query)
+    best = top_rows(matches, best_match_first(), limit)
     return best.select("rank_no", "taxon_id", "name", "rank", "rank_level", "active", "similarity")
 
 
+def _distinct_queries(requests: DataFrame) -> DataFrame:
+    """Each text once, with the largest ``lim`` asked for it, so that a popular name is matched only once."""
+    texts = requests.where("query_text IS NOT NULL").groupBy("query_text")
+    return texts.agg(F.expr("min(request_id) AS query_id"), F.expr("max(lim) AS lim"))
+
+
 def taxa_search_batch(spark: SparkSession, source: Source, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The best matches for every row of ``name_requests``, as many as it asks for."""
     tables = open_tables(spark, source)
     requests = tables["name_requests"].fillna(DEFAULT_LIMIT, ["lim"]).where("lim >= 1")
-    place = F.row_number().over(Window.partitionBy("request_id").orderBy(best_match_first()))
-    best = match_names(requests, tables["taxa"], threshold).withColumn("rank_no", place).where("rank_no <= lim")
-    return best.select("request_id", "rank_no", "taxon_id", "name", "rank", "active", "similarity")
+    shown = ["rank_no", "taxon_id", "name", "rank", "active", "similarity"]
+    answers = (
+        match_names(_distinct_queries(requests), tables["taxa"].select("taxon_id", "name", "rank", "active"), threshold)
+        .withColumn("rank_no", F.row_number().over(Window.partitionBy("query_id").orderBy(best_match_first())))
+        .where("rank_no <= lim")
+        .select("query_text", *shown)
+    )
+    return lookup(requests, answers, "query_text").where("rank_no <= lim").select("request_id", *shown)
 
 
 def name_to_clade_report(spark: SparkSession, source: Source, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every typed name's best taxon, with the research-grade sightings of its whole clade and their last day."""
     tables = open_tables(spark, source)
     requests, taxa = tables["name_requests"], tables["taxa"]
-    best = top_rows(match_names(requests, taxa, threshold), best_match_first(), 1, ["request_id"])
-    resolved = requests.select("request_id").join(best.select("request_id", "taxon_id", "name"), "request_id", "left")
+    matches = match_names(_distinct_queries(requests), taxa.select("taxon_id", "name"), threshold)
+    best = top_rows(matches, best_match_first(), 1, ["query_id"]).select("query_text", "taxon_id", "name")
 
     per_taxon = (
         tables["sightings"]
@@ -60,5 +69,6 @@ def name_to_clade_report(spark: SparkSession, source: Source, threshold: Fractio
         .groupBy(F.col("clade_id").alias("taxon_id"))
         .agg(F.sum("sightings").alias("sightings"), F.max("last_observed").alias("last_observed"))
     )
-    report = lookup(resolved, per_clade, "taxon_id", "left", costly=True).fillna(0, ["sightings"])
+    answers = lookup(best, per_clade, "taxon_id", "left", costly=True)
+    report = lookup(requests, answers, "query_text", "left").fillna(0, ["sightings"])
     return report.select("request_id", "taxon_id", "name", "sightings", "last_observed")

@@ -71,30 +71,20 @@ def observer_detail(spark: SparkSession, source: Source, observer_id: int = 0, l
     sighting before the join, which therefore never multiplies rows.
     """
     tables = open_tables(spark, source)
-    per_taxon = (
-        _sightings_of(tables, observer_id)
-        .join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
-        .groupBy("observer_id", "taxon_id")
+    sightings = _sightings_of(tables, observer_id)
+    photographed = sightings.join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
+    entries = (
+        lookup(photographed, tables["observers"], "observer_id", skewed_like=sightings)
+        .groupBy("login", "name")
         .agg(
             F.expr("sum(coalesce(photo_count, 1)) AS activity"),
             F.count("*").alias("sightings"),
-            F.sum("photo_count").alias("photos"),
+            F.count_distinct("taxon_id").alias("species"),
+            total("photo_count").alias("photos"),
             F.min("observed_on").alias("first_sighting"),
             F.max("observed_on").alias("latest_sighting"),
         )
     )
-    entries = (
-        lookup(per_taxon, tables["observers"], "observer_id", costly=True)
-        .groupBy("login", "name")
-        .agg(
-            F.sum("activity").alias("activity"),
-            F.sum("sightings").alias("sightings"),
-            F.count_distinct("taxon_id").alias("species"),
-            total("photos").alias("photos"),
-            F.min("first_sighting").alias("first_sighting"),
-            F.max("latest_sighting").alias("latest_sighting"),
-        )
-    )
     return top_rows(entries, most_first("activity", "login", "name"), limit).select("rank_no", *entries.columns)
 
 

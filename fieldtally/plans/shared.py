@@ -26,9 +26,10 @@ def unique_photos(tables: Tables, through: str = "sighting_uuid") -> DataFrame:
     return tables["photos"] if tables.notes.get(UNIQUE_PHOTOS_NOTE) else dedupe_photos(tables["photos"], through)
 
 
-def with_taxon_name(rows: DataFrame, tables: Tables, name: str = "species") -> DataFrame:
-    """Add the taxon's name at any rank; null if the taxon is missing or not listed."""
-    return lookup(rows, tables["taxa"].selectExpr("taxon_id", f"name AS {name}"), "taxon_id", "left")
+def with_taxon_name(rows: DataFrame, tables: Tables, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Add ``species``: the taxon's name at any rank, and null if the taxon is missing or not listed."""
+    names = tables["taxa"].selectExpr("taxon_id", "name AS species")
+    return lookup(rows, names, "taxon_id", "left", skewed_like=skewed_like)
 
 
 def with_login(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:

@@ -1,13 +1,17 @@
 """CSV that loses nothing.
 
 Text with a delimiter, quote or line break is quoted, with inner quotes doubled. Null is an empty field and
-empty text is ``""``. Outer spaces are kept. Spark's defaults differ from this on nearly every point.
+empty text is ``""``. Outer spaces are kept, and a list is written as JSON. Spark's defaults differ from this
+on nearly every point.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
+
+from fieldtally.functions.numbers import plain_text
 
 _DIALECT = {
     "header": True,
@@ -21,11 +25,17 @@ _DIALECT = {
 }
 
 
+def _columns_of(rows: DataFrame, kind: type[DataType]) -> list[str]:
+    return [column.name for column in rows.schema if isinstance(column.dataType, kind)]
+
+
 def write_csv(rows: DataFrame, folder: str, delimiter: str = ",", partition_by: str | None = None) -> DataFrame:
     """Write files with a header each into a new folder, and return the rows as read back from them."""
-    writer = rows.write.options(**_DIALECT, sep=delimiter, nullValue="", emptyValue='""')
+    flat = rows.withColumns({name: F.to_json(name) for name in _columns_of(rows, ArrayType)})
+    spelled = flat.withColumns({name: plain_text(name) for name in _columns_of(rows, DecimalType)})
+    writer = spelled.write.options(**_DIALECT, sep=delimiter, nullValue="", emptyValue='""')
     (writer.partitionBy(partition_by) if partition_by else writer).csv(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema, delimiter).select(rows.columns)
+    return read_csv(rows.sparkSession, folder, flat.schema, delimiter)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType, delimiter: str = ",") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.schemas import IMPORT_LOG
+from fieldtally.session import empty_table
 from fieldtally.sources import files
 
 DEFAULT_LEASE = timedelta(hours=4)
@@ -70,6 +71,8 @@ class RunLog:
 
     def table(self) -> DataFrame:
         """One row per run, in its latest state."""
+        if not files.exists(self.spark, self.folder):
+            return empty_table(self.spark, IMPORT_LOG)
         entries = self.spark.read.schema(IMPORT_LOG).json(self.folder)
         latest = F.max_by(F.struct(*IMPORT_LOG.names), F.col("finished_at").isNotNull())
         return entries.groupBy("id").agg(latest.alias("run")).select("run.*")

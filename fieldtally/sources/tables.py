@@ -34,9 +34,8 @@ class Tables:
         if name in self.stored or self.folder is None:
             table = self.stored[name]
             return table.select(INPUT_TABLES[name].names) if name in INPUT_TABLES else table
-        log = RunLog(self.spark, self.folder)
-        if name == "import_log" and files.exists(self.spark, log.folder):
-            return log.table()
+        if name == "import_log" and not files.exists(self.spark, table_path(self.folder, name)):
+            return RunLog(self.spark, self.folder).table()
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(table_path(self.folder, name))
 
     def including(self, frames: Mapping[str, DataFrame]) -> "Tables":

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.ingest.validation import HEADER_LINE
-from fieldtally.operators.parsing import parse_lines
+from fieldtally.operators.parsing import malformed_lines, typed_rows
 from fieldtally.schemas import SIGHTINGS
 from fieldtally.session import run_together
 from fieldtally.sources.deliveries import file_name
@@ -18,11 +18,9 @@ _SIGHTING_COLUMNS = ", ".join(f"{column.name} {column.dataType.simpleString()}"
 
 def _newest(versions: DataFrame) -> DataFrame:
     """Per sighting, the values on its last line in its last dump. The order of arrival plays no part."""
-    return (
-        versions.groupBy(_KEY)
-        .agg(F.min("first_dump_id").alias("first_dump_id"), F.max(F.struct("last_dump_id", "line_no", *_VALUES)).alias("last"))
-        .select(_KEY, *(f"last.{name}" for name in _VALUES), "first_dump_id", "last.last_dump_id", "last.line_no")
-    )
+    last = F.max(F.struct("last_dump_id", "line_no", *_VALUES)).alias("last")
+    combined = versions.groupBy(_KEY).agg(F.min("first_dump_id").alias("first_dump_id"), last)
+    return combined.select("*", "last.*").select(*SIGHTINGS.names, "first_dump_id", "last_dump_id", "line_no")
 
 
 KNOWN_SIGHTINGS = GrowingTable(
@@ -34,9 +32,9 @@ REJECTED_LINES = GrowingTable(
 
 
 def _fold(draft: Draft, lines: DataFrame) -> None:
-    parsed = parse_lines(lines, "sightings")
-    versions = parsed.where("reason IS NULL").selectExpr("*", "dump_id AS first_dump_id", "dump_id AS last_dump_id")
-    additions = {KNOWN_SIGHTINGS: _newest(versions), REJECTED_LINES: parsed.where("reason IS NOT NULL")}
+    versions = typed_rows(lines, "sightings", "dump_id", "line_no")
+    dated = versions.selectExpr("*", "dump_id AS first_dump_id", "dump_id AS last_dump_id")
+    additions = {KNOWN_SIGHTINGS: _newest(dated), REJECTED_LINES: malformed_lines(lines, "sightings")}
     run_together(lines.sparkSession, lambda table: table.add(draft, additions[table]), additions)
 
 

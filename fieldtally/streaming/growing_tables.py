@@ -8,7 +8,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtally.operators.joins import lookup
@@ -65,8 +64,9 @@ class GrowingTable:
 
 
 def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    key = keys.columns[0]
-    first_keys = [row[key] for row in keys.take(MAX_PUSHED_KEYS + 1)]
-    if len(first_keys) <= MAX_PUSHED_KEYS:
-        return rows.where(F.col(key).isin(first_keys))
-    return lookup(rows, keys, key, "left_semi")
+    ((key, kind),) = keys.dtypes
+    first_keys = keys.dropna().selectExpr(f"hex(string({key})) AS spelled").take(MAX_PUSHED_KEYS + 1)
+    if len(first_keys) > MAX_PUSHED_KEYS:
+        return lookup(rows, keys, key, "left_semi")
+    literals = [f"CAST(string(X'{found.spelled}') AS {kind})" for found in first_keys]
+    return rows.where(f"{key} IN ({', '.join(literals)})" if literals else "false")

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the same result stated in DuckDB SQL."""
+"""Comparing a Spark result with another, or with the same result stated in DuckDB SQL."""
 
 import math
 from datetime import datetime
@@ -54,10 +54,17 @@ def run_sql(sql: str, folder) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
+def _assert_same(found: pa.Table, expected: pa.Table) -> None:
     """Column names, types and rows must agree. The order of rows does not matter."""
-    found, expected = result.toArrow(), run_sql(sql, folder)
-    assert _column_types(found) == _column_types(expected)
+    assert _column_types(found) == _column_types(expected), f"{found.schema} != {expected.schema}"
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_is_same, found_row, expected_row)), f"{found_row} != {expected_row}"
-    assert found.num_rows == expected.num_rows
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
+    _assert_same(result.toArrow(), run_sql(sql, folder))
+
+
+def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
+    _assert_same(found.toArrow(), expected.toArrow())
