@@ -55,7 +55,8 @@ def _setting(default, text: str):
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     report = REPORTS[options.name]
-    defaults = {parameter.name: parameter.default for parameter in list(inspect.signature(report).parameters.values())[2:]}
+    _spark, _source, *parameters = inspect.signature(report).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
     arguments = {"as_of": datetime.now(timezone.utc)} if "as_of" in defaults else {}
     for name, _, text in (setting.partition("=") for setting in options.settings):
         if name not in defaults:
@@ -100,7 +101,7 @@ def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    export_table(spark, options.source, options.format, options.table, options.folder)
+    export_table(spark, options.source, options.format, options.table, options.folder, options.request)
 
 
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,19 +130,19 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments:
             added.add_argument(argument)
         if gives_rows:
-            added.add_argument("--output", help=f"write all rows as CSV to this new folder, instead of showing {SHOWN_ROWS}")
+            added.add_argument("--output", help=f"a new folder for all rows as CSV; otherwise {SHOWN_ROWS} are shown")
         return added
 
     command(_init, "create a warehouse with empty tables and summaries", "warehouse")
     importing = command(_import, "import a folder of four gzipped files", "delivery", "warehouse")
-    importing.add_argument("--max-drop-pct", type=int, default=DEFAULT_MAX_DROP_PCT, help="the fall in sightings allowed")
+    importing.add_argument("--max-drop-pct", type=int, default=DEFAULT_MAX_DROP_PCT, help="allowed fall in sightings")
     command(_rejects, "list the malformed lines of a delivery", "delivery", gives_rows=True)
     summarising = command(_summarise, "rebuild summaries", "warehouse")
     summarising.add_argument("names", nargs="*", help=f"some of {', '.join(SUMMARIES)}; by default all")
 
     reporting = command(_report, "run a report", "source", gives_rows=True)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    reporting.add_argument("settings", nargs="*", metavar="setting=value", help="such as limit=5 or grades=research,casual")
+    reporting.add_argument("settings", nargs="*", metavar="setting=value", help="such as grades=research,casual")
     command(_request, "filter a table or summary", "source", "table", "request", gives_rows=True)
     command(_sql, "run a Spark SQL statement on the tables and summaries", "source", "statement", gives_rows=True)
     command(_alerts, "print the alerts that fire, and exit with 1 if any does", "source")
@@ -149,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     exporting = command(_export, "export a whole table to a new folder", "source", "folder")
     exporting.add_argument("--format", choices=FORMATS, default="csv")
     exporting.add_argument("--table", choices=SNAPSHOT_TABLES, default="sightings")
+    exporting.add_argument("--request", default="", help="export only the rows that this request selects")
     backing_up = command(_backup, "take today's backup, and print the expired ones", "warehouse", "folder")
     backing_up.add_argument("--keep", type=int, default=DEFAULT_KEEP)
     restoring = command(_restore, "replace what is live with a backup", "folder", "warehouse")

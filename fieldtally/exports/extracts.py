@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import day_literal
 from fieldtally.functions.selections import is_research, is_species
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.photos import photos_per_sighting
-from fieldtally.plans.shared import unique_photos, with_login
+from fieldtally.plans.shared import unique_photos, with_login, with_photo_count
 from fieldtally.sources.delimited import write_csv
 from fieldtally.sources.scratch import output_folder
 from fieldtally.sources.tables import Source, open_tables
@@ -36,8 +35,7 @@ def export_photo_counts(
     """Write the recent sightings of listed observers, with their login and number of photos, as CSV."""
     tables = open_tables(spark, source)
     recent = with_login(tables["sightings"].where(F.col("observed_on") >= day_literal(since)), tables, "inner")
-    counted = recent.join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
-    extract = counted.select(*_WHEN_AND_WHERE, "login", "photo_count").fillna(0, ["photo_count"])
+    extract = with_photo_count(recent, tables).select(*_WHEN_AND_WHERE, "login", "photo_count")
     return write_csv(extract, output_folder(spark, output_dir))
 
 

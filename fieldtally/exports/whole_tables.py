@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField
 from fieldtally.exports.darwin_core import export_darwin_core
 from fieldtally.exports.maps import export_geojson, export_kml
 from fieldtally.functions.numbers import total
+from fieldtally.operators.request_filters import select_rows
 from fieldtally.operators.stacking import stack_labelled
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import run_together
@@ -26,17 +27,23 @@ def export_table(
     file_format: str = "csv",
     table: str = "sightings",
     output_dir: str | None = None,
+    request: str = "",
 ) -> DataFrame:
-    """Write all rows of a table into a new folder, and return what was written."""
+    """Write a table into a new folder, and return what was written.
+
+    All rows are exported unless a ``request`` such as ``order=observed_on.desc&limit=10000`` narrows them.
+    """
     if table not in SNAPSHOT_TABLES:
         raise ValueError(f"unknown table {table!r}; choose from {list(SNAPSHOT_TABLES)}")
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(FORMATS)}")
-    if file_format in DELIMITERS:
-        return write_csv(open_tables(spark, source)[table], output_folder(spark, output_dir), DELIMITERS[file_format])
-    if table != "sightings":
+    if file_format in SIGHTING_EXPORTS and table != "sightings":
         raise ValueError(f"only sightings can be exported as {file_format}, not {table}")
-    return SIGHTING_EXPORTS[file_format](spark, source, output_dir)
+    tables = open_tables(spark, source)
+    rows = select_rows(tables[table], request)
+    if file_format in DELIMITERS:
+        return write_csv(rows, output_folder(spark, output_dir), DELIMITERS[file_format])
+    return SIGHTING_EXPORTS[file_format](spark, tables.including({table: rows}), output_dir)
 
 
 def column_figures(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ def parent_id() -> Column:
 
 def in_clade(clade_id: int) -> Column:
     """Whether the taxon is ``clade_id`` or descends from it. 120978 does not contain 20978."""
-    path = F.concat_ws("/", F.lit(""), "ancestry", "taxon_id", F.lit(""))
-    return path.contains(f"/{int(clade_id)}/")
+    return F.expr(f"contains(concat_ws('/', '', ancestry, taxon_id, ''), '/{int(clade_id)}/')")
 
 
 def ancestor_ids(include_self: bool = False) -> Column:

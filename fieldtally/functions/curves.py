@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
+# Sends this module along with its tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

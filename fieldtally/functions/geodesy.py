@@ -28,10 +28,15 @@ def is_on_globe(lat: str, lon: str) -> Column:
     return F.expr(f"{lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180")
 
 
+def one_longitude(lat: str, lon: str) -> Column:
+    """The longitude, but a single one for the places that have several: the poles and the 180 degree meridian."""
+    return F.expr(f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = -180 THEN 180 ELSE double({lon}) END")
+
+
 def earth_centred(lat: str, lon: str, prefix: str = "") -> dict[str, Column]:
     """The columns ``x``, ``y`` and ``z`` of a point given in degrees, each name after ``prefix``."""
     phi, lam = f"radians(double({lat}))", f"radians(double({lon}))"
-    normal = f"({EQUATORIAL_RADIUS_M}D / sqrt(1 - {ECCENTRICITY_SQUARED}D * sin({phi}) * sin({phi})))"
+    normal = f"({EQUATORIAL_RADIUS_M}D / sqrt(1 - {ECCENTRICITY_SQUARED}D * pow(sin({phi}), 2)))"
     return {
         f"{prefix}x": F.expr(f"{normal} * cos({phi}) * cos({lam})"),
         f"{prefix}y": F.expr(f"{normal} * cos({phi}) * sin({lam})"),
@@ -39,23 +44,16 @@ def earth_centred(lat: str, lon: str, prefix: str = "") -> dict[str, Column]:
     }
 
 
-def _length(along_axis: str) -> str:
-    """SQL for the length of a vector, from a template of its component along ``{0}``."""
-    components = [along_axis.format(axis) for axis in "xyz"]
-    return f"sqrt({' + '.join(f'({part}) * ({part})' for part in components)})"
-
-
 def chord() -> Column:
     """Metres in a straight line from ``from_x``, ``from_y``, ``from_z`` to ``x``, ``y``, ``z``."""
-    return F.expr(_length("{0} - from_{0}"))
+    return F.expr("sqrt((x - from_x) * (x - from_x) + (y - from_y) * (y - from_y) + (z - from_z) * (z - from_z))")
 
 
 def chord_to_box() -> dict[str, Column]:
     """The ``nearest`` and ``farthest`` that a point between ``min_x`` ... ``max_z`` can be, as chords."""
-    return {
-        "nearest": F.expr(_length("greatest(min_{0} - from_{0}, from_{0} - max_{0}, 0D)")),
-        "farthest": F.expr(_length("greatest(max_{0} - from_{0}, from_{0} - min_{0})")),
-    }
+    gaps = " + ".join(f"pow(greatest(min_{axis} - from_{axis}, from_{axis} - max_{axis}, 0D), 2)" for axis in "xyz")
+    spans = " + ".join(f"pow(greatest(max_{axis} - from_{axis}, from_{axis} - min_{axis}), 2)" for axis in "xyz")
+    return {"nearest": F.expr(f"sqrt({gaps})"), "farthest": F.expr(f"sqrt({spans})")}
 
 
 def longest_distance(chord_m: str) -> Column:
@@ -74,11 +72,10 @@ def short_distance(chord_m: str) -> Column:
     in its direction. The arc's length is the chord's times a fast-converging series in that curvature.
     """
     squash = (EQUATORIAL_RADIUS_M / POLAR_RADIUS_M) ** 2
-    off_axis = "((x + from_x) * (x + from_x) + (y + from_y) * (y + from_y))"
-    along_axis = "((z + from_z) * (z + from_z))"
+    off_axis, along_axis = "pow(x + from_x, 2) + pow(y + from_y, 2)", "pow(z + from_z, 2)"
     latitude_term = f"({off_axis} + {squash}D * {along_axis}) / ({off_axis} + {squash**2}D * {along_axis})"
-    heading_term = f"({chord_m} + {squash - 1}D * (z - from_z) * (z - from_z) / greatest({chord_m}, 1e-9D))"
-    turn = f"({heading_term} * {heading_term} * {latitude_term} / {EQUATORIAL_RADIUS_M**2}D)"
+    heading_term = f"{chord_m} + {squash - 1}D * pow(z - from_z, 2) / greatest({chord_m}, 1e-9D)"
+    turn = f"(pow({heading_term}, 2) * {latitude_term} / {EQUATORIAL_RADIUS_M**2}D)"
     return F.expr(f"{chord_m} * (1 + {turn} * (1D / 24 + {turn} * 3D / 640))")
 
 
@@ -107,7 +104,7 @@ def cell_area_km2(lat: str = "node_lat", lon: str = "node_lon", size: str = "sca
     def zone_from_equator(parallel: str) -> str:
         sine = f"sin(radians({parallel}))"
         scaled = f"({eccentricity}D * {sine})"
-        return f"({sine} / (1 - {scaled} * {scaled}) + atanh({scaled}) / {eccentricity}D)"
+        return f"({sine} / (1 - pow({scaled}, 2)) + atanh({scaled}) / {eccentricity}D)"
 
     zone = f"({zone_from_equator(edge(lat, '+', 90))} - {zone_from_equator(edge(lat, '-', 90))})"
     width = f"radians({edge(lon, '+', 180)} - {edge(lon, '-', 180)})"

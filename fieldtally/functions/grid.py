@@ -48,35 +48,15 @@ def coarser_nodes(size: float, scales: Iterable[float]) -> Column:
     return F.expr(f"inline(array({', '.join(cells)}))")
 
 
-def step_degrees(steps: str, size: float | Column) -> Column:
-    """A number of steps in degrees, as an exact decimal."""
-    step = size if isinstance(size, Column) else grid_size(size)
-    return (F.col(steps) * step).cast("decimal(7,1)")
-
-
-def node_degrees(size: float | Column) -> list[Column]:
-    """``node_lat`` and ``node_lon`` from ``row`` and ``col``."""
-    return [step_degrees("row", size).alias("node_lat"), step_degrees("col", size).alias("node_lon")]
+def node_degrees(size: float | str) -> list[Column]:
+    """``node_lat`` and ``node_lon`` as exact decimals, from ``row``, ``col`` and a size or a column of sizes."""
+    step = size if isinstance(size, str) else _exact(size)
+    return [
+        F.expr(f"CAST(row * {step} AS DECIMAL(7, 1)) AS node_lat"),
+        F.expr(f"CAST(col * {step} AS DECIMAL(7, 1)) AS node_lon"),
+    ]
 
 
 def node_steps(size: float) -> list[Column]:
     """``row`` and ``col`` from ``node_lat`` and ``node_lon``."""
     return [F.expr(f"int(node_lat / {_exact(size)}) AS row"), F.expr(f"int(node_lon / {_exact(size)}) AS col")]
-
-
-def z_order(bits: int = 28) -> Column:
-    """A sighting's place on a curve that visits the globe quadrant by quadrant.
-
-    Rows that are sorted by it lie near their neighbours. It interleaves the bits of the two coordinates,
-    and a missing coordinate counts as the lowest.
-    """
-
-    def spread(coordinate: str, limit: int) -> Column:
-        share = f"(least(greatest(double({coordinate}), -{limit}), {limit}) + {limit}) / 360"
-        value = F.expr(f"bigint({share} * {2**bits - 1})")
-        for gap in (16, 8, 4, 2, 1):
-            alternate_runs = (2**64 - 1) // (2**gap + 1)
-            value = value.bitwiseOR(F.shiftleft(value, gap)).bitwiseAND(alternate_runs)
-        return value
-
-    return spread("latitude", 90).bitwiseOR(F.shiftleft(spread("longitude", 180), 1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.geodesy import EQUATORIAL_RADIUS_M, FLATTENING, POLAR_RADIUS_M
 
+# Sends this module along with its tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BISECTIONS = 90

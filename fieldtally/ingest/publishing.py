@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.grid import z_order
 from fieldtally.functions.numbers import total
 from fieldtally.operators.parsing import finish_table
 from fieldtally.operators.photos import dedupe_photos
 from fieldtally.operators.stacking import stack_labelled
+from fieldtally.operators.z_order import with_z_order
 from fieldtally.plans.monitoring import PROFILE_NOTE, PROFILES_TABLE, profile_sightings
 from fieldtally.plans.shared import UNIQUE_PHOTOS_NOTE
 from fieldtally.plans.summaries import SUMMARIES, stored_name
@@ -52,7 +52,7 @@ def stage_tables(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, int
     def stage(name: str) -> int:
         rows, figures = finish_table(tables[name], name), Observation()
         if name == "sightings":
-            rows = rows.sortWithinPartitions(z_order())
+            rows = with_z_order(rows).sortWithinPartitions("z_order").drop("z_order")
         draft.write(name, rows.observe(figures, F.count("*").alias("rows"), F.count(SNAPSHOT_KEYS[name]).alias("keys")))
         if keyless := figures.get["rows"] - figures.get["keys"]:
             raise KeylessRows(name, keyless)

@@ -36,7 +36,8 @@ def mark_changes(listings: DataFrame, remembered: DataFrame) -> DataFrame:
     memory = remembered.select("file_name", F.struct("checked_at", "etag").alias("memory"))
     return (
         lookup(listed, memory, "file_name", "left")
-        .withColumn("cached_etag", F.expr("coalesce(cached_etag, if(memory.checked_at < checked_at, memory.etag, NULL))"))
+        .withColumn("remembered_etag", F.expr("if(memory.checked_at < checked_at, memory.etag, NULL)"))
+        .withColumn("cached_etag", F.coalesce("cached_etag", "remembered_etag"))
         .selectExpr("checked_at", "file_name", "cached_etag", "coalesce(etag != cached_etag, true) AS changed")
     )
 

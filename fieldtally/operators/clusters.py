@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldtally.operators.joins import lookup
 from fieldtally.sources.scratch import materialize
 
+# Sends this module along with its tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE_STEPS = 100
@@ -69,7 +70,8 @@ def label_touching(nodes: DataFrame, steps_around: int, tile_steps: int = TILE_S
     tile_row = f"floor((row - {{}}) / {tile_steps})"
     tile_col = f"(pmod(col - {{}}, {steps_around}) div {tile_steps})"
     tiled = (
-        nodes.selectExpr("*", "shiftleft(bigint(row), 32) + col AS node_id", f"{own_and_previous(tile_row)} AS tile_row")
+        nodes.selectExpr("*", "shiftleft(bigint(row), 32) + col AS node_id")
+        .selectExpr("*", f"{own_and_previous(tile_row)} AS tile_row")
         .selectExpr("*", f"{own_and_previous(tile_col)} AS tile_col")
         .selectExpr("*", f"pmod(col - tile_col * {tile_steps}, {steps_around}) AS tile_x", "node_id AS label")
     )

@@ -12,6 +12,12 @@ from fieldtally.sources.scratch import materialize
 # A salted join counts keys in this many slots per task, and splits a slot into pieces of which a task takes a few.
 SLOTS_PER_TASK = 16
 SPLITS_PER_TASK = 4
+# What one 64-bit word of a Bloom filter takes up in a broadcast.
+_FILTER_WORD_BYTES = 32
+
+
+def _broadcast_bytes(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame, growth: float = 1) -> bool:
@@ -20,9 +26,8 @@ def fits_broadcast(table: DataFrame, growth: float = 1) -> bool:
     Spark derives the size from the files read. It does not see rows being multiplied, as by ``explode``,
     so a caller that does that passes the largest possible factor as ``growth``.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= limit / growth
+    return size <= _broadcast_bytes(table) / growth
 
 
 def lookup(
@@ -75,6 +80,22 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, c
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a shuffle, drop most rows whose key does not occur in ``wanted``. Rows with one key share a fate.
+
+    The wanted keys are hashed into a Bloom filter, which is sized to the broadcast threshold however many they
+    are. Too many merely let more of the other keys through.
+    """
+    words = _broadcast_bytes(rows) // _FILTER_WORD_BYTES
+    if words < 1 or fits_broadcast(rows):
+        return rows
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {skip}) & 63))" for skip in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    may_be_wanted = (F.col("bloom_word") == word) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all tasks ahead of a step that does much work per byte.
 

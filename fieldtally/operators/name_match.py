@@ -90,7 +90,7 @@ def match_names(queries: DataFrame, taxa: DataFrame, threshold: Fraction) -> Dat
     names = taxa.withColumn("padded", padded_words("name"))
     return (
         lookup(_candidates(query_sets, name_sets, threshold), names, "taxon_id", costly=True)
-        .join(query_sets, "query_id")
+        .join(query_sets.hint("merge"), "query_id")
         .withColumn("shared", once(shared_trigrams("trigrams", "padded")))
         .where(is_similar("shared", _BOTH_SIZES, threshold))
         .select(*queries.columns, *taxa.columns, similarity("shared", _BOTH_SIZES).alias("similarity"))

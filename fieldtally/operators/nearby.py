@@ -11,28 +11,33 @@ Look-ups are given as *circles*: ``circle_id``, ``lat``, ``lon`` and ``radius_m`
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import geodesy
 from fieldtally.functions.evaluation import once
-from fieldtally.functions.grid import z_order
 from fieldtally.functions.long_lines import long_distance
 from fieldtally.operators.joins import fits_broadcast, lookup, spread
 from fieldtally.operators.ranking import number_rows
 from fieldtally.operators.stacking import stack
+from fieldtally.operators.z_order import with_z_order
 from fieldtally.sources.scratch import materialize
 
-FANOUT = 32
+FANOUT = 40
 
 # Distances are compared in whole millimetres, so anything this close to a bound may still tie with it.
 _TIE_SLACK_M = 0.002
-_CORNERS = [f"{end}_{axis}" for end in ("min", "max") for axis in "xyz"]
+_CORNERS = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in "xyz"}
 
 
-def nearest_first() -> list:
+def nearest_first() -> list[Column]:
     """The order of matches: by distance in whole millimetres, then by uuid."""
-    return [F.expr("floor(distance_m * 1000 + 0.5D)"), "sighting_uuid"]
+    return [F.expr("floor(distance_m * 1000 + 0.5D)"), F.col("sighting_uuid")]
+
+
+def in_space(rows: DataFrame, lat: str, lon: str, prefix: str = "") -> DataFrame:
+    """Add a point's Earth-centred coordinates, which are exactly equal for all names of one place."""
+    return rows.withColumn(lon, geodesy.one_longitude(lat, lon)).withColumns(geodesy.earth_centred(lat, lon, prefix))
 
 
 def with_distance(pairs: DataFrame, longest_m: float) -> DataFrame:
@@ -44,14 +49,23 @@ def with_distance(pairs: DataFrame, longest_m: float) -> DataFrame:
     measured = chords.withColumn("distance_m", once(geodesy.short_distance("chord_m")))
     if longest_m > geodesy.SHORT_LINE_M:
         is_long = F.col("chord_m") > geodesy.SHORT_LINE_M
-        long = chords.where(is_long).withColumn("distance_m", once(long_distance("lat", "lon", "latitude", "longitude")))
-        measured = measured.where(~is_long).unionByName(long)
+        iterated = once(long_distance("lat", "lon", "latitude", "longitude"))
+        measured = measured.where(~is_long).union(chords.where(is_long).withColumn("distance_m", iterated))
     return measured.where("distance_m <= radius_m")
 
 
+def _at_every_level(rows: DataFrame, depth: int) -> DataFrame:
+    """A copy of each row for every ``level``, with the ``block`` that holds its ``position`` there."""
+    blocks = ", ".join(f"struct({level}, position div {FANOUT**level})" for level in range(1, depth + 1))
+    return rows.selectExpr("*", f"inline(array({blocks})) AS (level, block)")
+
+
 @dataclass(frozen=True)
 class _Blocks:
-    """Sightings in curve order. The block of a ``position`` at a level is ``position div FANOUT ** level``."""
+    """The sightings as ``points`` with their position on the curve, and the ``boxes`` of all blocks.
+
+    A *visit* is a circle together with a block that it still has to look into.
+    """
 
     points: DataFrame
     boxes: DataFrame
@@ -59,21 +73,20 @@ class _Blocks:
 
     @classmethod
     def of(cls, sightings: DataFrame) -> "_Blocks":
-        placed = sightings.where(geodesy.is_on_globe("latitude", "longitude")).withColumn("curve", z_order())
-        along_curve = ["curve", "latitude", "longitude", "sighting_uuid"]
+        on_globe = sightings.where(geodesy.is_on_globe("latitude", "longitude"))
+        placed = with_z_order(on_globe.withColumn("longitude", geodesy.one_longitude("latitude", "longitude")))
+        along_curve = ["z_order", "latitude", "longitude", "sighting_uuid"]
         numbered, count = number_rows(placed, along_curve, "position", sightings.columns)
-        points = numbered.withColumns(geodesy.earth_centred("latitude", "longitude"))
+        points = in_space(numbered, "latitude", "longitude")
         depth = 1
         while FANOUT ** (depth + 1) < count:
             depth += 1
-        lowest = points.groupBy(F.expr(f"position - position % {FANOUT} AS position")).agg(
-            F.count("*").alias("size"), *(F.expr(f"{name[:3]}({name[-1]}) AS {name}") for name in _CORNERS)
-        )
-        boxes = (
-            _at_every_level(lowest, depth)
-            .groupBy("level", "block")
-            .agg(F.sum("size").alias("size"), *(F.expr(f"{name[:3]}({name}) AS {name}") for name in _CORNERS))
-        )
+
+        of_points = [F.expr(f"{end}({axis}) AS {corner}") for corner, (end, axis) in _CORNERS.items()]
+        of_boxes = [F.expr(f"{end}({corner}) AS {corner}") for corner, (end, _) in _CORNERS.items()]
+        first_position = F.expr(f"position - position % {FANOUT} AS position")
+        lowest = points.groupBy(first_position).agg(F.count("*").alias("size"), *of_points)
+        boxes = _at_every_level(lowest, depth).groupBy("level", "block").agg(F.sum("size").alias("size"), *of_boxes)
         return cls(points, materialize(boxes, "block-boxes"), depth)
 
     def levels(self) -> range:
@@ -81,36 +94,27 @@ class _Blocks:
 
     def open(self, visits: DataFrame, level: int) -> DataFrame:
         """Step from the blocks visited one level up, or from the start, to this level's blocks in reach."""
-        boxes = self.boxes.where(f"level = {level}")
-        share = FANOUT ** (1 - level)
+        boxes, share = self.boxes.where(f"level = {level}"), FANOUT ** (1 - level)
         if level == self.depth:
             starts = visits.withColumn("block", F.expr(f"explode(sequence(0L, {FANOUT - 1}L))"))
             reached = lookup(starts, boxes, "block", growth=share)
         else:
             children = boxes.withColumn("parent", F.expr(f"block div {FANOUT}"))
-            reached = lookup(visits.withColumnRenamed("block", "parent"), children, "parent", growth=share)
+            reached = lookup(visits.withColumnRenamed("block", "parent"), children, "parent", growth=share, costly=True)
         return reached.withColumns(geodesy.chord_to_box()).where("nearest <= radius_m")
 
-    def settle(self, visits: DataFrame) -> DataFrame:
-        """Write visits out if the joins ahead are shuffles, which would each compute them again."""
-        return visits if fits_broadcast(self.points) else materialize(visits, "block-visits")
-
     def sightings_in(self, visits: DataFrame, longest_m: float) -> DataFrame:
         """Step from lowest-level blocks to their sightings within the radius."""
         members = self.points.withColumn("block", F.expr(f"position div {FANOUT}"))
-        return with_distance(lookup(visits, members, "block").where(geodesy.chord() <= F.col("radius_m")), longest_m)
-
-
-def _at_every_level(rows: DataFrame, depth: int) -> DataFrame:
-    blocks = ", ".join(f"struct({level}, position div {FANOUT**level})" for level in range(1, depth + 1))
-    return rows.selectExpr("*", f"inline(array({blocks})) AS (level, block)")
+        pairs = lookup(visits, members, "block", costly=True)
+        return with_distance(pairs.where(geodesy.chord() <= F.col("radius_m")), longest_m)
 
 
 def _usable(circles: DataFrame) -> tuple[DataFrame, float]:
     """The circles that can match anything, ready for the descent, and their largest radius."""
     usable = circles.where(geodesy.is_on_globe("lat", "lon")).where("radius_m >= 0 AND NOT isnan(radius_m)")
     longest_m = usable.agg(F.max("radius_m")).first()[0] or 0.0
-    return spread(usable, "circle_id").withColumns(geodesy.earth_centred("lat", "lon", "from_")), longest_m
+    return in_space(spread(usable, "circle_id"), "lat", "lon", "from_"), longest_m
 
 
 def nearest_sightings(circles: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def nearest_sightings(circles: DataFrame, sightings: DataFrame) -> DataFrame:
     outranked = is_one_spot & (F.sum("size").over(same_box) - F.col("size") >= F.col("lim"))
 
     for level in blocks.levels():
-        visits = blocks.settle(
+        visits = (
             blocks.open(visits, level)
             .withColumn("holds_enough", holds_enough)
             .withColumn("certain_chord", certain_chord)
@@ -147,7 +151,7 @@ def nearest_sightings(circles: DataFrame, sightings: DataFrame) -> DataFrame:
         )
     place = F.row_number().over(Window.partitionBy("circle_id").orderBy(*nearest_first()))
     matches = blocks.sightings_in(visits, longest_m).withColumn("place", place).where("place <= lim")
-    return matches.select("circle_id", *sightings.columns, "distance_m")
+    return matches.select("circle_id", *sightings.drop("latitude", "longitude").columns, "distance_m")
 
 
 def tally_within(circles: DataFrame, sightings: DataFrame, by: str) -> DataFrame:
@@ -163,7 +167,9 @@ def tally_within(circles: DataFrame, sightings: DataFrame, by: str) -> DataFrame
     is_inside = (geodesy.longest_distance("farthest") <= F.col("radius_m")).alias("is_inside")
     enclosed = []
     for level in blocks.levels():
-        reached = blocks.settle(blocks.open(visits, level).select(*carried, "level", is_inside))
+        reached = blocks.open(visits, level).select(*carried, "level", is_inside)
+        if not fits_broadcast(blocks.points):
+            reached = materialize(reached, "block-visits")
         enclosed.append(reached.where("is_inside").select("circle_id", "level", "block"))
         visits = reached.where("NOT is_inside").select(carried)
 
@@ -172,7 +178,7 @@ def tally_within(circles: DataFrame, sightings: DataFrame, by: str) -> DataFrame
         .groupBy("level", "block", by)
         .agg(F.count("*").alias("sightings"), F.max("observed_on").alias("observed_on"))
     )
-    interior = lookup(stack(enclosed), tallies, ["level", "block"], growth=blocks.depth)
+    interior = lookup(stack(enclosed), tallies, ["level", "block"], growth=blocks.depth, costly=True)
     rim = blocks.sightings_in(visits, longest_m).withColumn("sightings", F.lit(1))
     return (
         stack(part.select("circle_id", by, "sightings", "observed_on") for part in (interior, rim))

@@ -89,9 +89,9 @@ def anomaly_outliers(
         "table": highest(scored, table_rows, score_places=4, degree_places=3),
         "map": highest(scored.where(is_located() & _is_above(threshold)), map_points, score_places=3, degree_places=10),
     }
-    named = stack_labelled(lists, "list_name").join(tables["taxa"].withColumnRenamed("name", "species"), "taxon_id", "left")
-    details = ["species", "rank", "quality_grade", "observed_on", "latitude", "longitude"]
-    return named.select("list_name", "rank_no", "sighting_uuid", "score", *details)
+    named = stack_labelled(lists, "list_name").join(tables["taxa"], "taxon_id", "left")
+    details = ["name AS species", "rank", "quality_grade", "observed_on", "latitude", "longitude"]
+    return named.selectExpr("list_name", "rank_no", "sighting_uuid", "score", *details)
 
 
 def anomaly_by_taxon(spark: SparkSession, source: Source, min_sightings: int = 10, limit: int = 20) -> DataFrame:

@@ -67,7 +67,7 @@ def approx_cell_richness(
         .select(grid.coarser_nodes(SITE_SIZE, scales), "sightings", "sketch")
         .groupBy("scale_deg", "row", "col")
         .agg(*_merged("species"))
-        .select("scale_deg", *grid.node_degrees(F.col("scale_deg")), "sightings", "species")
+        .select("scale_deg", *grid.node_degrees("scale_deg"), "sightings", "species")
     )
 
 

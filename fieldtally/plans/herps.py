@@ -19,8 +19,9 @@ Grades = tuple[str, ...]
 
 def herp_sightings(tables: Tables, grades: Grades) -> DataFrame:
     """Herp sightings of the given grades, with the flags ``amphibia``, ``reptilia`` and ``is_species``."""
-    herps = clade_members(tables["taxa"], HERP_CLASSES).select("taxon_id", *HERP_CLASSES, is_species().alias("is_species"))
-    return lookup(tables["sightings"].where(has_grade(grades)), herps, "taxon_id")
+    herps = clade_members(tables["taxa"], HERP_CLASSES)
+    flags = herps.select("taxon_id", *HERP_CLASSES, is_species().alias("is_species"))
+    return lookup(tables["sightings"].where(has_grade(grades)), flags, "taxon_id")
 
 
 def _per_taxon(sightings: DataFrame, *keys: Column) -> DataFrame:
@@ -34,7 +35,9 @@ def _sightings_per_class() -> list[Column]:
 def herp_totals(spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY) -> DataFrame:
     """One row: herp sightings in all and per class, and the distinct species among them."""
     per_taxon = _per_taxon(herp_sightings(open_tables(spark, source), grades))
-    return per_taxon.agg(total("sightings").alias("total"), *_sightings_per_class(), F.count_if("is_species").alias("species"))
+    return per_taxon.agg(
+        total("sightings").alias("total"), *_sightings_per_class(), F.count_if("is_species").alias("species")
+    )
 
 
 def herp_monthly(
@@ -69,7 +72,9 @@ def herp_seasonality(spark: SparkSession, source: Source, grades: Grades = RESEA
     return months.select(F.format_string("%02d %s", "month_no", month_name("month_no")).alias("month"), *HERP_CLASSES)
 
 
-def herp_top_families(spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, limit: int = 15) -> DataFrame:
+def herp_top_families(
+    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, limit: int = 15
+) -> DataFrame:
     """The most observed families by name. A sighting identified only to family does not count for it."""
     tables = open_tables(spark, source)
     counted = count_by(herp_sightings(tables, grades), "taxon_id", name="obs_count").join(tables["taxa"], "taxon_id")

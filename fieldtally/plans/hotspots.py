@@ -27,13 +27,15 @@ def grid_counts(sightings: DataFrame, resolutions: Sequence[float]) -> DataFrame
     """
     sizes = dict(enumerate(sorted(set(resolutions))))
     nodes = [column for index, size in sizes.items() for column in grid.node(size, str(index))]
-    per_size = [F.struct(grid.grid_size(size), *(F.col(f"{axis}{index}").alias(axis) for axis in ("row", "col")))
-                for index, size in sizes.items()]
+    per_size = [
+        F.struct(grid.grid_size(size), F.expr(f"row{index} AS row"), F.expr(f"col{index} AS col"))
+        for index, size in sizes.items()
+    ]
     copies = count_by(sightings.where(is_located()), *nodes).select(
         F.inline(F.array(*per_size)).alias("resolution", "row", "col"), "sightings"
     )
     counts = sum_by(copies, "resolution", "row", "col")
-    return counts.select("resolution", *grid.node_degrees(F.col("resolution")), "sightings")
+    return counts.select("resolution", *grid.node_degrees("resolution"), "sightings")
 
 
 def hotspot_grid_stats(
@@ -75,7 +77,9 @@ def hotspot_distribution(
     return cells.select("resolution", "bucket_no", bucket, "grid_cells")
 
 
-def hotspot_clusters(spark: SparkSession, source: Source, min_sightings: int = 10, size: float = SITE_SIZE) -> DataFrame:
+def hotspot_clusters(
+    spark: SparkSession, source: Source, min_sightings: int = 10, size: float = SITE_SIZE
+) -> DataFrame:
     """Every busy node with the contiguous area it belongs to, named after that area's smallest node."""
     counts = count_by(open_tables(spark, source)["sightings"].where(is_located()), *grid.node(size))
     busy = label_touching(counts.where(F.col("sightings") >= min_sightings), round(360 / size))

@@ -7,9 +7,8 @@ from fieldtally.functions.dates import month_start
 from fieldtally.functions.numbers import median_count, ratio, total
 from fieldtally.functions.selections import Period, is_dated
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.photos import photos_per_sighting
 from fieldtally.operators.ranking import most_first, running_total, top_rows
-from fieldtally.plans.shared import observer_label, unique_photos
+from fieldtally.plans.shared import observer_label, with_photo_count
 from fieldtally.plans.summaries import COUNT, summary
 from fieldtally.presets import LAST_FIVE_YEARS
 from fieldtally.sources.tables import Source, Tables, open_tables
@@ -67,17 +66,16 @@ def observer_growth(
 def observer_detail(spark: SparkSession, source: Source, observer_id: int = 0, limit: int = 50) -> DataFrame:
     """The busiest observers by ``activity``, which is their photos plus their sightings without one.
 
-    Observers are shown by login and name, so those alike in both are one entry. Photos are counted per
-    sighting before the join, which therefore never multiplies rows.
+    Observers are shown by login and name, so those alike in both are one entry.
     """
     tables = open_tables(spark, source)
     sightings = _sightings_of(tables, observer_id)
-    photographed = sightings.join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
+    photographed = with_photo_count(sightings, tables, few=bool(observer_id))
     entries = (
         lookup(photographed, tables["observers"], "observer_id", skewed_like=sightings)
         .groupBy("login", "name")
         .agg(
-            F.expr("sum(coalesce(photo_count, 1)) AS activity"),
+            F.expr("sum(greatest(photo_count, 1)) AS activity"),
             F.count("*").alias("sightings"),
             F.count_distinct("taxon_id").alias("species"),
             total("photo_count").alias("photos"),
@@ -91,6 +89,7 @@ def observer_detail(spark: SparkSession, source: Source, observer_id: int = 0, l
 def observer_diversity(spark: SparkSession, source: Source, observer_id: int = 0, limit: int = 20) -> DataFrame:
     """The listed observers who recorded the most different taxa, at any rank."""
     tables = open_tables(spark, source)
-    counts = _sightings_of(tables, observer_id).groupBy("observer_id").agg(F.count_distinct("taxon_id").alias("species"))
+    sightings = _sightings_of(tables, observer_id)
+    counts = sightings.groupBy("observer_id").agg(F.count_distinct("taxon_id").alias("species"))
     ranked = top_rows(counts.join(tables["observers"], "observer_id"), most_first("species", "observer_id"), limit)
     return ranked.select("rank_no", "observer_id", observer_label().alias("observer"), "species")

@@ -11,9 +11,8 @@ from fieldtally.functions import geodesy
 from fieldtally.functions.numbers import total
 from fieldtally.functions.selections import Box, degrees, is_research, is_species
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.nearby import nearest_first, nearest_sightings, tally_within, with_distance
-from fieldtally.operators.photos import photos_per_sighting
-from fieldtally.plans.shared import unique_photos, with_species_id
+from fieldtally.operators.nearby import in_space, nearest_first, nearest_sightings, tally_within, with_distance
+from fieldtally.plans.shared import with_photo_count, with_species_id
 from fieldtally.presets import STUDY_AREA
 from fieldtally.sources.tables import Source, Tables, open_tables
 
@@ -33,11 +32,9 @@ def nearest_to_point(
     radius_m = min(radius_km * 1000.0, math.pi * geodesy.EQUATORIAL_RADIUS_M)
     can_match = abs(lat) <= 90 and abs(lon) <= 180 and radius_m >= 0
     boxes = geodesy.boxes_around(lat, lon, radius_m) if can_match else []
-    pairs = (
-        sightings.where(reduce(or_, (box.contains_sighting() for box in boxes), F.lit(False)))
-        .withColumns({"lat": F.lit(float(lat)), "lon": F.lit(float(lon)), "radius_m": F.lit(radius_m)})
-        .withColumns(geodesy.earth_centred("lat", "lon", "from_") | geodesy.earth_centred("latitude", "longitude"))
-    )
+    inside = sightings.where(reduce(or_, (box.contains_sighting() for box in boxes), F.lit(False)))
+    circle = {"lat": F.lit(float(lat)), "lon": F.lit(float(lon)), "radius_m": F.lit(radius_m)}
+    pairs = in_space(in_space(inside, "latitude", "longitude").withColumns(circle), "lat", "lon", "from_")
     matches = with_distance(pairs, radius_m).select(*_MATCH_COLUMNS, "distance_m")
     return matches.orderBy(*nearest_first()).limit(max(limit, 0))
 
@@ -119,9 +116,5 @@ def area_checklist(spark: SparkSession, source: Source, box: Box = STUDY_AREA) -
     tables = open_tables(spark, source)
     confirmed = tables["sightings"].where(box.contains_sighting() & is_research())
     species = tables["taxa"].where(is_species()).selectExpr("taxon_id", "name AS species")
-    return (
-        lookup(confirmed, species, "taxon_id")
-        .join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
-        .groupBy("species")
-        .agg(F.count("*").alias("sightings"), total("photo_count").alias("photos"))
-    )
+    counted = with_photo_count(lookup(confirmed, species, "taxon_id"), tables, few=True)
+    return counted.groupBy("species").agg(F.count("*").alias("sightings"), total("photo_count").alias("photos"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.selections import is_species
-from fieldtally.operators.joins import lookup
-from fieldtally.operators.photos import dedupe_photos
+from fieldtally.operators.joins import lookup, screen
+from fieldtally.operators.photos import dedupe_photos, photos_per_sighting
 from fieldtally.sources.tables import Tables
 
 UNIQUE_PHOTOS_NOTE = "unique_photos"
@@ -26,6 +26,21 @@ def unique_photos(tables: Tables, through: str = "sighting_uuid") -> DataFrame:
     return tables["photos"] if tables.notes.get(UNIQUE_PHOTOS_NOTE) else dedupe_photos(tables["photos"], through)
 
 
+def with_photo_count(sightings: DataFrame, tables: Tables, few: bool = False) -> DataFrame:
+    """Add each sighting's ``photo_count``. Photos are counted first, so the join never multiplies rows.
+
+    If the sightings are only a ``few`` of all, most photos need not be shuffled: just the rows delivered under
+    these sightings, and the other copies of those photos, one of which may be the copy that counts.
+    """
+    if few:
+        photos = screen(tables["photos"], sightings, "sighting_uuid")
+        if not tables.notes.get(UNIQUE_PHOTOS_NOTE):
+            photos = screen(tables["photos"], photos, "photo_id")
+        tables = tables.including({"photos": photos})
+    counted = sightings.join(photos_per_sighting(unique_photos(tables)), "sighting_uuid", "left")
+    return counted.fillna(0, ["photo_count"])
+
+
 def with_taxon_name(rows: DataFrame, tables: Tables, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add ``species``: the taxon's name at any rank, and null if the taxon is missing or not listed."""
     names = tables["taxa"].selectExpr("taxon_id", "name AS species")

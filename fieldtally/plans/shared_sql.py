@@ -46,10 +46,12 @@ def percent(part: str, whole: str, places: int = 1, digits: int = 5) -> str:
     return rounded_ratio(f"100 * {part}", whole, places, digits)
 
 
-SCALED_NODES = ", ".join(
-    f"({steps(steps(coordinate, 0.1) + ' * 0.1::DOUBLE', 'scale_deg')} * scale_deg)::DECIMAL(7, 1) AS node_{coordinate[:3]}"
-    for coordinate in ("latitude", "longitude")
-)
+def _scaled_node(coordinate: str) -> str:
+    site = f"{steps(coordinate, 0.1)} * 0.1::DOUBLE"
+    return f"({steps(site, 'scale_deg')} * scale_deg)::DECIMAL(7, 1)"
+
+
+SCALED_NODES = f"{_scaled_node('latitude')} AS node_lat, {_scaled_node('longitude')} AS node_lon"
 
 HERP_SIGHTINGS = f"""(
     SELECT *, {in_clade(20978)} AS amphibia, {in_clade(26036)} AS reptilia,

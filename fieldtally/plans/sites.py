@@ -60,9 +60,8 @@ def site_beta_diversity(
     A cell is five sites wide and high, so a site has at most 24 partners whatever the size of the data.
     """
     sites_across = round(HERP_CELL_SIZE / SITE_SIZE)
-    sites = _sites(spark, source, grades, period, min_sightings).select(
-        *(F.expr(f"int(rint({axis} / {sites_across}))") for axis in ("row", "col")), *grid.node_degrees(SITE_SIZE), "species"
-    )
+    cell = [F.expr(f"int(rint({axis} / {sites_across}))") for axis in ("row", "col")]
+    sites = _sites(spark, source, grades, period, min_sightings).select(*cell, *grid.node_degrees(SITE_SIZE), "species")
     a, b = (sites.toDF("cell_row", "cell_col", f"lat_{side}", f"lon_{side}", f"set_{side}") for side in "ab")
     return (
         a.join(b.hint("merge"), ["cell_row", "cell_col"])

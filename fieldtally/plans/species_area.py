@@ -25,6 +25,7 @@ from fieldtally.plans.summaries import COUNT, species_in_cells, summary
 from fieldtally.presets import HERP_GROUPS, RESEARCH_ONLY
 from fieldtally.sources.tables import Source, open_tables
 
+# Sends this module along with its tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GROUPS = ("total", *HERP_GROUPS)
@@ -52,7 +53,7 @@ def species_area_scale_check(
         .groupBy("scale_deg", "row", "col")
         .agg(F.count_distinct("taxon_id").alias("species"), F.sum(COUNT).alias("weight"))
         .where(F.col("weight") >= min_weight)
-        .select("scale_deg", *grid.node_degrees(F.col("scale_deg")), "species")
+        .select("scale_deg", *grid.node_degrees("scale_deg"), "species")
         .withColumn("area", cell_area_km2())
     )
     return cells.groupBy("scale_deg").agg(
@@ -69,11 +70,16 @@ def _pooled_by_area(spark: SparkSession, source: Source, grade: str) -> DataFram
 
     One more row without cells keeps a group in the result when there are no data.
     """
-    counts = species_area_table(spark, source, (grade,)).withColumnsRenamed({f"{name}_species": name for name in GROUPS})
     pooled = (
-        counts.unpivot("cell_area_km2", list(GROUPS), "group_name", "species")
+        species_area_table(spark, source, (grade,))
+        .withColumnsRenamed({f"{name}_species": name for name in GROUPS})
+        .unpivot("cell_area_km2", list(GROUPS), "group_name", "species")
         .groupBy("group_name", F.col("cell_area_km2").alias("area"))
-        .agg(F.count("*").alias("cells"), F.avg("species").alias("mean"), F.expr("var_pop(species) * count(*) AS scatter"))
+        .agg(
+            F.count("*").alias("cells"),
+            F.avg("species").alias("mean"),
+            F.expr("var_pop(species) * count(*) AS scatter"),
+        )
     )
     every_group = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(GROUPS))).alias("group_name"))
     return pooled.unionByName(every_group, allowMissingColumns=True)
@@ -85,7 +91,8 @@ def _log_area(areas: Sequence[float]) -> np.ndarray:
 
 def _fit_pooled(pooled: pd.DataFrame, model: str) -> tuple[dict, Fit | None]:
     """A group's figures of fit, and the curve. There is none with too few cells or nothing to explain."""
-    area, cells, mean, scatter = pooled.dropna().sort_values("area")[["area", "cells", "mean", "scatter"]].to_numpy(float).T
+    by_area = pooled.dropna().sort_values("area")
+    area, cells, mean, scatter = by_area[["area", "cells", "mean", "scatter"]].to_numpy(float).T
     figures = {"group_name": pooled["group_name"].iloc[0], "cells": int(cells.sum()), "rss": None, "r_squared": None}
     if cells.sum() < MIN_CELLS:
         return figures, None

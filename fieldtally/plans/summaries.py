@@ -96,7 +96,7 @@ def species_area(tables: Tables) -> DataFrame:
         lookup(found, herp_species(tables), "taxon_id", costly=True)
         .groupBy("scale_deg", "row", "col", "quality_grade")
         .agg(*(F.expr(f"count_if({flag}) AS {name}") for flag, name in zip(["true", *HERP_GROUPS], counts)))
-        .select("scale_deg", *grid.node_degrees(F.col("scale_deg")), "quality_grade", *counts)
+        .select("scale_deg", *grid.node_degrees("scale_deg"), "quality_grade", *counts)
         .select("scale_deg", "node_lat", "node_lon", "quality_grade", cell_area_km2().alias("cell_area_km2"), *counts)
     )
 

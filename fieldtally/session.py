@@ -17,7 +17,10 @@ MAX_CONCURRENT_ACTIONS = 12
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Enough for the columns of a full taxonomy that reports join to the sightings.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # One import generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -43,7 +43,8 @@ class Delivery:
     @cached_property
     def pieces(self) -> dict[str, list[files.FileInfo]]:
         """The files of each table; none if it was not delivered."""
-        return {table: files.list_files(self.spark, f"{self.folder}/{archive_name(table)}") for table in SNAPSHOT_TABLES}
+        paths = {table: f"{self.folder}/{archive_name(table)}" for table in SNAPSHOT_TABLES}
+        return {table: files.list_files(self.spark, path) for table, path in paths.items()}
 
     def fingerprint(self) -> str:
         return files.fingerprint([piece for pieces in self.pieces.values() for piece in pieces])

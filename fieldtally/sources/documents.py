@@ -44,8 +44,9 @@ def write_documents(items: DataFrame, folder: str, document: DocumentFormat) ->
         elif TaskContext.get().partitionId() == 0:
             yield lines([opening, closing])
 
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
     if items.isEmpty():
-        files.claim(spark, folder)
         files.create_text(spark, f"{folder}/part-00000.{document.extension}", f"{opening}\n{closing}\n")
         return
     items.mapInArrow(enclose, "line string").write.option("maxRecordsPerFile", 0).text(folder)

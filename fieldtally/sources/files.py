@@ -102,18 +102,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _created_here[path] = system, location
 
 
-def claim(spark: SparkSession, path: str) -> str:
-    """Reserve a path that does not exist yet, for a folder that the caller is about to write."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    _created_here[path] = system, location
-    return path
-
-
 def claim_unique(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Reserve a path with a new random name below ``parent``."""
-    return claim(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    """Reserve a path with a new random name below ``parent``, for a folder that the caller is about to write."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    _created_here[path] = _locate(spark, path)
+    return path
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -37,7 +37,8 @@ def stream_count_drop_alerts(
     The table has one row per import, so each batch evaluates all of it again. A run that arrives late thereby
     corrects its successor.
     """
-    runs = read_arrivals(spark, folder, "import_log", pace).where("status = 'completed'").select("id", "sightings_count")
+    log = read_arrivals(spark, folder, "import_log", pace)
+    runs = log.where("status = 'completed'").select("id", "sightings_count")
     no_alerts = count_drops(empty_table(spark, runs.schema), threshold)
 
     def evaluate(draft: Draft, arrived: DataFrame) -> None:

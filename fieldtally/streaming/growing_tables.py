@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fieldtally.operators.joins import lookup
+from fieldtally.operators.joins import lookup, screen
 from fieldtally.session import empty_table
 from fieldtally.sources import files
 from fieldtally.sources.store import Draft, Version
@@ -67,6 +67,6 @@ def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     ((key, kind),) = keys.dtypes
     first_keys = keys.dropna().selectExpr(f"hex(string({key})) AS spelled").take(MAX_PUSHED_KEYS + 1)
     if len(first_keys) > MAX_PUSHED_KEYS:
-        return lookup(rows, keys, key, "left_semi")
+        return lookup(screen(rows, keys, key), keys, key, "left_semi")
     literals = [f"CAST(string(X'{found.spelled}') AS {kind})" for found in first_keys]
     return rows.where(f"{key} IN ({', '.join(literals)})" if literals else "false")

@@ -45,8 +45,9 @@ def _changed_spans(spans: DataFrame) -> DataFrame:
     return (
         spans.withColumn("start", opening_day)
         .withColumn("start", F.max("start").over(by_day))
-        .select(*_SPAN, "start", F.max("last_day").over(burst).alias("end"), F.max("is_new").over(burst).alias("changed"))
+        .withColumns({"end": F.max("last_day").over(burst), "changed": F.max("is_new").over(burst)})
         .where("changed")
+        .select(*_SPAN, "start", "end")
         .distinct()
     )
 

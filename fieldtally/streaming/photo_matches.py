@@ -24,7 +24,8 @@ def _fold(draft: Draft, batch: DataFrame) -> None:
     earlier_sightings = SEEN_SIGHTINGS.read(draft, matching=photos)
     earlier_photos = SEEN_PHOTOS.read(draft, matching=batch)
 
-    unseen = {SEEN_SIGHTINGS: sightings, SEEN_PHOTOS: photos.distinct().join(earlier_photos, photos.columns, "left_anti")}
+    first_copies = photos.distinct().join(earlier_photos, photos.columns, "left_anti")
+    unseen = {SEEN_SIGHTINGS: sightings, SEEN_PHOTOS: first_copies}
     new_sightings, new_photos = run_together(batch.sparkSession, lambda table: table.add(draft, unseen[table]), unseen)
     matches = [
         lookup(new_photos, stack([new_sightings, earlier_sightings]), "sighting_uuid"),

@@ -10,7 +10,7 @@ from tests.building import degrees, header, line, sighting, sound_files, uuid_of
 LARGEST_ID = 2**63 - 1
 
 TEXTS = [None, "", " ", " padded ", "NULL", "\\N", 'a,"b"', '""', "back\\", "<&amp;>", "#1", "two\nlines", "cr\rlf\r\n"]
-TEXTS += ["tab\tbed", "﻿mark", "nul\0led", "é", "～", "🐸"]
+TEXTS += ["tab\tbed", "\ufeffmark", "nul\0led", "é", "～", "🐸"]
 NAMES = ["Velmorina tessalinda", "tessalinda, VELMORINA", "Velmorina", "Valbra × morin", "Cobraidae", "V\nl", "澄蛙谷"]
 GRADES = 12 * ["research"] + 3 * ["needs_id", "casual"] + [None, "", "Research", "research ", '<"&,\n>']
 SCORES = [None, math.nan, math.inf, -math.inf, -0.25, -0.0, 0.0, 0.00015, 0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 0.9995, 1.5]
@@ -34,7 +34,8 @@ def _taxa(pick: random.Random) -> list[dict]:
             paths[taxon_id], ranks[taxon_id] = f"{paths[parent]}/{parent}", rank
         parents = ids
     paths |= dict(enumerate(ODD_PATHS, start=500))
-    own_parent, ring, into_ring = {600: "600"}, {610 + step: str(610 + (step + 1) % 7) for step in range(7)}, {620: "613"}
+    own_parent, into_ring = {600: "600"}, {620: "613"}
+    ring = {610 + step: str(610 + (step + 1) % 7) for step in range(7)}
     long_chain = {taxon_id: str(taxon_id - 1) for taxon_id in range(700, 770)}
     many_siblings = dict.fromkeys(range(1000, 1110), "900/26036/200")
     paths |= own_parent | ring | into_ring | long_chain | many_siblings
@@ -55,13 +56,14 @@ def _sighting(pick: random.Random, number: int) -> dict:
     lat, lon = (degrees(axis) + degrees(pick.choice(STEPS)) for axis in pick.choice(SITES))
     lat, lon = pick.choice(40 * [(lat, lon)] + [(lat, None), (None, lon), (None, None), ("99999.9999999999", -400)])
     recent_day = date(2025, 5, 28) + timedelta(days=pick.choice([pick.randrange(16), -pick.randrange(2000)]))
+    odd_taxon = pick.choice([None, 404, -7, LARGEST_ID, 100, 20978, *range(500, 518)])
     return sighting(
         number,
         lat,
         lon,
         observer_id=pick.choice([1, pick.randrange(80), pick.choice([None, -3, LARGEST_ID, *range(9)])]),
         positional_accuracy=pick.choice([None, 0, 99, 100, 2**31 - 1]),
-        taxon_id=pick.choice([981, pick.randrange(300, 360), pick.choice([None, 404, -7, LARGEST_ID, 100, 20978, *range(500, 518)])]),
+        taxon_id=pick.choice([981, pick.randrange(300, 360), odd_taxon]),
         quality_grade=pick.choice(GRADES),
         observed_on=pick.choice(8 * [recent_day] + [None, date.fromisoformat(pick.choice(EDGE_DAYS))]),
         anomaly_score=pick.choice([pick.random(), pick.random(), pick.choice(SCORES)]),
@@ -87,9 +89,18 @@ def _photo(pick: random.Random) -> dict:
     }
 
 
+def _observer(pick: random.Random, observer_id: int) -> dict:
+    return {
+        "observer_id": observer_id,
+        "login": pick.choice([f"user{observer_id}", None, pick.choice(TEXTS)]),
+        "name": pick.choice([None, pick.choice(TEXTS)]),
+    }
+
+
 def _event(pick: random.Random, event_id: int) -> dict:
     (lat, lon), start = pick.choice(SITES), date(2025, 5, 25) + timedelta(days=pick.randrange(12))
-    bounds = {"min_lat": lat - 0.1, "max_lat": lat + pick.choice([0.25, 0.25, -1]), "min_lon": lon - 0.5, "max_lon": lon}
+    height = pick.choice([0.25, 0.25, -1])
+    bounds = {"min_lat": lat - 0.1, "max_lat": lat + height, "min_lon": lon - 0.5, "max_lon": lon}
     event = {"start_date": start, "end_date": start + timedelta(days=pick.randrange(-1, 20))}
     event |= {name: degrees(bound) for name, bound in bounds.items()}
     return {name: value for name, value in event.items() if pick.random() > 0.03} | {"event_id": event_id}
@@ -128,12 +139,13 @@ def _dump_lines() -> list[dict]:
     edited = line("sightings", **sighting(11, "-0.5", None, taxon_id="007", anomaly_score="1e-3")).upper()
     damaged = ["", "\t", header("sightings"), f"{edited}\t", line("sightings"), edited.replace("007", "7.0")]
     damaged += [line("sightings", **sighting(2, observed_on=day)) for day in ("2025-02-29", "0000-01-01", "2024-02-29")]
+    without_first_line = [None, line("observers", observer_id=1)]
     dumps = {
         -1: {"notes": ["not one of the four files"]},
         2: sound_files(12),
         3: sound_files(5),
         5: sound_files(6),
-        7: sound_files(12) | {"taxa": ["﻿" + header("taxa")], "observers": [None, line("observers", observer_id=1)]},
+        7: sound_files(12) | {"taxa": ["\ufeff" + header("taxa")], "observers": without_first_line},
         8: sound_files(12) | {"sightings": [edited, edited, *damaged], "taxa": [header("taxa"), "1\t2/\t\t\t\tT"]},
         9: sound_files(3) | {"photos": [header("photos")]},
     }
@@ -156,10 +168,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "prior_sightings": [_earlier_version(pick, row) for row in sightings[:2300]],
         "photos": [_photo(pick) for _ in range(2000)],
         "taxa": _taxa(pick),
-        "observers": [
-            {"observer_id": number, "login": pick.choice([f"user{number}", None, pick.choice(TEXTS)]), "name": pick.choice([None, pick.choice(TEXTS)])}
-            for number in (*range(1, 75), 99, -3, LARGEST_ID)
-        ],
+        "observers": [_observer(pick, observer_id) for observer_id in (*range(1, 75), 99, -3, LARGEST_ID)],
         "dump_lines": _dump_lines(),
         "dump_listings": _listings(pick),
         "import_log": [_run(pick, run_id) for run_id in (-9, *range(0, 600_000, 9000), LARGEST_ID - 9)],

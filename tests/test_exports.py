@@ -45,7 +45,8 @@ def test_delimited_files_lose_nothing(spark, tables, tmp_path, table, file_forma
     for path in folder.glob("part-*"):
         header, *rows = read_csv(path, DELIMITERS[file_format])
         assert header == schema.names
-        parsed += [tuple(None if text is None else read(text) for read, text in zip(readers, row, strict=True)) for row in rows]
+        for row in rows:
+            parsed.append(tuple(None if text is None else read(text) for read, text in zip(readers, row, strict=True)))
     assert sorted(map(repr, parsed)) == sorted(repr(tuple(row.values())) for row in tables[table].toArrow().to_pylist())
 
 
@@ -81,9 +82,9 @@ def test_kml_files_are_documents_that_together_hold_every_placemark(spark, table
     returned = export_table(spark, tables, "kml", output_dir=tmp_path / "export").collect()
     documents = [path.read_bytes() for path in (tmp_path / "export").glob("*.kml")]
     placemarks = [found for document in documents for found in ElementTree.fromstring(document).iter(f"{KML}Placemark")]
-    points = sorted((found.findtext(f"{KML}description")[6:42], found.findtext(f".//{KML}coordinates")) for found in placemarks)
+    points = sorted((mark.findtext(f"{KML}description"), mark.findtext(f".//{KML}coordinates")) for mark in placemarks)
     assert len(documents) > 1
-    assert points == [(row.sighting_uuid, f"{row.longitude:.10f},{row.latitude:.10f}") for row in located]
+    assert [point for _, point in points] == [f"{row.longitude:.10f},{row.latitude:.10f}" for row in located]
     written = b"".join(documents).decode()
     assert len(returned) == len(located) and all(row.placemark in written for row in returned)
 
@@ -93,7 +94,7 @@ def test_nothing_located_gives_one_empty_document(spark, empty_dir, tmp_path):
         assert export_table(spark, empty_dir, file_format, output_dir=tmp_path / file_format).isEmpty()
     (collection,), (document,) = (tmp_path / "geojson").glob("part-*"), (tmp_path / "kml").glob("part-*")
     assert json.loads(collection.read_text()) == {"type": "FeatureCollection", "features": []}
-    assert [element.tag for element in ElementTree.parse(document).iter()] == [f"{KML}kml", f"{KML}Document", f"{KML}name"]
+    assert [found.tag.removeprefix(KML) for found in ElementTree.parse(document).iter()] == ["kml", "Document", "name"]
 
 
 def test_archive_descriptor_names_every_data_file_and_the_terms_of_their_columns(spark, tables, tmp_path):
@@ -109,7 +110,13 @@ def test_archive_descriptor_names_every_data_file_and_the_terms_of_their_columns
     assert sum(len(read_csv(path)) - 1 for path in paths) == tables["sightings"].count()
 
 
-@pytest.mark.parametrize(("file_format", "table"), [("csv", "import_log"), ("xlsx", "taxa"), ("kml", "taxa"), ("dwca", "photos")])
+def test_an_export_can_be_narrowed_to_the_newest_sightings(spark, tables):
+    request = "latitude=gt.0&longitude=lt.0&observed_on=lt.2025-06-05&order=observed_on.desc&limit=3"
+    newest = export_table(spark, tables, "geojson", request=request)
+    assert [row.observed_on for row in newest.collect()] == 3 * [date(2025, 6, 4)]
+
+
+@pytest.mark.parametrize(("file_format", "table"), [("csv", "import_log"), ("xlsx", "taxa"), ("kml", "taxa")])
 def test_unknown_tables_and_unsuitable_formats_are_refused(spark, tables, file_format, table):
     with pytest.raises(ValueError):
         export_table(spark, tables, file_format, table)

@@ -13,7 +13,13 @@ UUID = "0123abcd-0000-4000-8000-00000000cdef"
 
 FITTING = {
     ("sightings", "sighting_uuid"): {UUID: UUID, UUID.upper(): UUID},
-    ("sightings", "observer_id"): {"": None, "-0": 0, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)},
+    ("sightings", "observer_id"): {
+        "": None,
+        "-0": 0,
+        "0" * 30 + "7": 7,
+        "9223372036854775807": 2**63 - 1,
+        "-9223372036854775808": -(2**63),
+    },
     ("sightings", "positional_accuracy"): {"2147483647": 2**31 - 1},
     ("sightings", "latitude"): {
         "1.00000000005": Decimal("1.0000000001"),
@@ -26,20 +32,27 @@ FITTING = {
         "1e-99999999999": Decimal(0),
         "0e99999999999": Decimal(0),
     },
-    ("sightings", "observed_on"): {"0001-01-01": date.min, "1582-10-10": date(1582, 10, 10), "2000-02-29": date(2000, 2, 29)},
+    ("sightings", "observed_on"): {day: date.fromisoformat(day) for day in ("0001-01-01", "1582-10-10", "2000-02-29")},
     ("sightings", "anomaly_score"): {"0.1": 0.1, "-12345.5": -12345.5, "1e308": 1e308, "1e-999": 0.0},
     ("photos", "width"): {"32767": 32767, "-32768": -32768},
     ("photos", "extension"): {"🐸" * 5: "🐸" * 5},
     ("taxa", "ancestry"): {"007/" + "9" * 251: "007/" + "9" * 251},
     ("taxa", "active"): {"T": True, "f": False, "tRUE": True, "False": False},
-    ("observers", "name"): {text: text for text in [" a ", '"open', "\\N", "NULL", "a\r", "�", "é" * 255]},
+    ("observers", "name"): {text: text for text in [" a ", '"open', "\\N", "NULL", "a\r", "\ufffd", "é" * 255]},
 }
 NOT_FITTING = {
-    ("sightings", "sighting_uuid"): [UUID[1:], UUID.replace("-", ""), f"{{{UUID}}}", UUID + "\n", UUID.replace("a", "g")],
+    ("sightings", "sighting_uuid"): [UUID[1:], UUID.replace("-", ""), f"{{{UUID}}}", UUID + "\n", "g" + UUID[1:]],
     ("sightings", "observer_id"): [" 1", "1 ", "1\n", "+1", "-", "1.0", "1e2", "١", str(2**63), "NULL"],
     ("sightings", "positional_accuracy"): ["2147483648"],
     ("sightings", "latitude"): ["100000", "99999.99999999995", "1e5", "1e99999999999", ".5", "5.", "1,5", "NaN", "1e"],
-    ("sightings", "observed_on"): ["0000-01-01", "1900-02-29", "2025-1-5", "2025-01-01 ", "2025-01-01T00", "12025-01-01"],
+    ("sightings", "observed_on"): [
+        "0000-01-01",
+        "1900-02-29",
+        "2025-1-5",
+        "2025-01-01 ",
+        "2025-01-01T00",
+        "12025-01-01",
+    ],
     ("sightings", "anomaly_score"): ["NaN", "Infinity", "1e309", "9" * 400, "1d", "0x1p3"],
     ("photos", "width"): ["32768"],
     ("photos", "extension"): ["jpeg20"],
@@ -53,7 +66,8 @@ def _lines(spark, table: str, column: str, texts):
     """For each text, a line that is sound apart from having it in one column."""
     required = (field.name for field in SNAPSHOT_TABLES[table] if not field.nullable)
     keys = {name: uuid_of(1) if name.endswith("_uuid") else 1 for name in required}
-    return spark.createDataFrame([(text, line(table, **keys | {column: text})) for text in texts], ["text", "line_text"])
+    lines = [(text, line(table, **keys | {column: text})) for text in texts]
+    return spark.createDataFrame(lines, ["text", "line_text"])
 
 
 @pytest.mark.parametrize(("table", "column"), FITTING)

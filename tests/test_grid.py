@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions import grid
+from fieldtally.operators.z_order import with_z_order
 from fieldtally.presets import AREA_SCALES
 
 
@@ -30,9 +31,11 @@ def test_steps_survive_the_trip_through_degrees(points):
 
 
 def test_curve_finishes_each_quadrant_before_it_enters_the_next(spark):
-    globe = spark.range(64 * 32).selectExpr("(id div 64 + 0.5) * 5.625 - 90 AS latitude", "(id % 64 + 0.5) * 5.625 - 180 AS longitude")
-    quadrants = globe.groupBy(F.floor(F.col("latitude") / 45), F.floor(F.col("longitude") / 45))
-    stretches = sorted(row[2:] for row in quadrants.agg(F.min(grid.z_order()), F.max(grid.z_order())).collect())
+    globe = spark.range(64 * 32).selectExpr(
+        "(id div 64 + 0.5) * 5.625 - 90 AS latitude", "(id % 64 + 0.5) * 5.625 - 180 AS longitude"
+    )
+    quadrants = with_z_order(globe).groupBy(F.floor(F.col("latitude") / 45), F.floor(F.col("longitude") / 45))
+    stretches = sorted(row[2:] for row in quadrants.agg(F.min("z_order"), F.max("z_order")).collect())
     assert all(earlier[1] < later[0] for earlier, later in zip(stretches, stretches[1:]))
 
 

@@ -59,7 +59,7 @@ def test_an_import_publishes_typed_tables_with_summaries_profile_and_log(spark,
     [
         ({"taxa": None}, "header"),
         ({"taxa": []}, "header"),
-        ({"photos": ["﻿" + header("photos")], "sightings": sound_files(1)["sightings"]}, "header"),
+        ({"photos": ["\ufeff" + header("photos")], "sightings": sound_files(1)["sightings"]}, "header"),
         ({"sightings": [*sound_files(3)["sightings"], "cut sh"]}, "row_drop"),
         ({"sightings": [*sound_files(4)["sightings"], ""]}, "malformed"),
         ({"photos": 2 * [header("photos")]}, "malformed"),
@@ -152,7 +152,8 @@ def test_profiles_are_appended_under_their_import_ids(spark, awkward_dir, tmp_pa
 def test_only_the_very_first_line_of_a_file_in_pieces_is_its_header(spark, tmp_path, monkeypatch, large_piece_bytes):
     monkeypatch.setattr(deliveries, "LARGE_PIECE_BYTES", large_piece_bytes)
     for piece, ids in enumerate([(1, 2), (3, 3), (), (4, "x")]):
-        write_gzip(tmp_path / f"a/observers.csv.gz/{piece}.gz", [line("observers", observer_id=number) for number in ids])
+        lines = [line("observers", observer_id=number) for number in ids]
+        write_gzip(tmp_path / f"a/observers.csv.gz/{piece}.gz", lines)
     folders = {1: f"{tmp_path}/a", 2: str(write_delivery(tmp_path / "b", sound_files(1))), 3: f"{tmp_path}/missing"}
     loaded = load_table(spark, folders, "observers", tmp_path / "typed")
     assert sorted(loaded.select("dump_id", "observer_id").collect()) == [(1, 2), (1, 3), (1, 3), (1, 4), (2, 7)]

@@ -10,7 +10,8 @@ from fieldtally.plans.names import taxa_search, taxa_search_batch
 from tests.brute_force import similarity, trigram_set
 from tests.building import write_tables
 
-ODD_TEXTS = ["", " ", "?!", "a", "a a", "aaaaaa", "Rana_b×c (L., 1758)", "ΟΔΟΣ οδος", "İz", "Éé", "é", "𝒳𝒴 蛙", "a\nb"]
+ODD_TEXTS = ["", " ", "?!", "a", "a a", "aaaaaa", "Rana_b×c (L., 1758)"]
+ODD_TEXTS += ["e\u0301e", "ΟΔΟΣ οδος", "İz", "Éé", "é", "𝒳𝒴 蛙", "a\nb"]
 
 
 def _made_up_name(pick: random.Random) -> str:

@@ -1,12 +1,13 @@
 """The general operators: that they are right, and that a hot key cannot pile their work onto one task."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.operators.changes import apply_changes, compare
-from fieldtally.operators.joins import fits_broadcast, lookup
+from fieldtally.operators.joins import fits_broadcast, lookup, screen
 from fieldtally.operators.ranking import number_rows, top_rows, with_last_before
 
 TASKS = 16
@@ -24,7 +25,8 @@ def wide_spark(spark):
 
 def _skewed(spark):
     """A third of the rows have one key, and a sixth have none."""
-    return spark.range(0, 30_000, 1, 32).selectExpr("CASE WHEN id % 3 = 0 THEN 8 WHEN id % 6 != 1 THEN id % 997 END AS key", "id")
+    key = "CASE WHEN id % 3 = 0 THEN 8 WHEN id % 6 != 1 THEN id % 997 END AS key"
+    return spark.range(0, 30_000, 1, 32).selectExpr(key, "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -48,6 +50,14 @@ def test_a_table_is_broadcast_only_while_its_size_allows(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize(("wanted_count", "most_kept"), [(0, 0), (200, 400), (20_000, 30_000)])
+def test_screening_keeps_every_wanted_row_and_few_others_while_its_filter_has_room(spark, wanted_count, most_kept):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    kept = {row.id for row in screen(session.range(30_000), session.range(wanted_count), "id").collect()}
+    assert kept >= set(range(wanted_count)) and len(kept) <= most_kept
+
+
 @pytest.mark.parametrize("limit", [0, 3, 1500])
 def test_top_rows_are_the_first_of_each_group(wide_spark, limit):
     rows = wide_spark.range(0, 6000, 1, 3).selectExpr("int(id % 5 = 0) AS team", "id")
@@ -69,7 +79,8 @@ def test_rows_are_numbered_in_order_without_gaps_across_tasks(wide_spark):
 
 def test_last_value_is_carried_over_empty_stretches(spark):
     pick = random.Random(4)
-    rows = [(pick.choice("ab"), place, pick.choice([place, *6 * [None]])) for place in pick.sample(range(-300, 300), 150)]
+    places = pick.sample(range(-300, 300), 150)
+    rows = [(pick.choice("ab"), place, pick.choice([place, *6 * [None]])) for place in places]
     table = spark.createDataFrame(rows, "team string, place bigint, value bigint")
     found = with_last_before(table, "before", F.col("value"), F.col("place"), 10, ["team"]).collect()
     assert len(found) == len(rows)
@@ -79,8 +90,9 @@ def test_last_value_is_carried_over_empty_stretches(spark):
 
 
 def test_applying_the_differences_turns_the_old_table_into_the_new(spark):
-    old = spark.createDataFrame([(None, 1.0), (1, float("nan")), (2, None), (3, 0.0), (4, None)], "key int, value double")
-    new = spark.createDataFrame([(None, 2.0), (1, float("nan")), (2, 5.0), (3, -0.0), (5, None)], "key int, value double")
+    old = spark.createDataFrame([(None, 1.0), (1, math.nan), (2, None), (3, 0.0), (4, None)], "key int, value double")
+    new = spark.createDataFrame([(None, 2.0), (1, math.nan), (2, 5.0), (3, -0.0), (5, None)], "key int, value double")
     changes = compare(old, new, ["key"])
-    assert dict(changes.select("key", "action").collect()) == {None: "update", 1: None, 2: "update", 3: None, 4: "delete", 5: "insert"}
+    actions = dict(changes.select("key", "action").collect())
+    assert actions == {None: "update", 1: None, 2: "update", 3: None, 4: "delete", 5: "insert"}
     assert compare(apply_changes(old, changes, ["key"]), new, ["key"]).where("action IS NOT NULL").isEmpty()

@@ -46,8 +46,9 @@ def _requests(pick: random.Random) -> list[dict]:
     circles += [(*site, radius) for site in SITES for radius in (0.001, 10)] + 3 * [(*SITES[0], 0)]
     circles += [(20, -60, 450), (20, -60, 7000), (45, 100, math.inf), (*SITES[0], -1), (*SITES[0], math.nan)]
     circles += [(None, 0, 50), (0, math.nan, 50), (90.001, 40, 50), (-16.8, 180.001, 50)]
+    limits = [None, -1, 0, 1, 7, 33, 2**31 - 1]
     return [
-        {"request_id": number, "lat": lat, "lon": lon, "radius_km": radius, "lim": pick.choice([None, -1, 0, 1, 7, 33, 2**31 - 1])}
+        {"request_id": number, "lat": lat, "lon": lon, "radius_km": radius, "lim": pick.choice(limits)}
         for number, (lat, lon, radius) in enumerate(circles + circles[-12:])
     ]
 
@@ -55,10 +56,11 @@ def _requests(pick: random.Random) -> list[dict]:
 def _matches(request: dict, sightings: list[dict]) -> list[dict]:
     """The sightings within a request's radius, nearest first."""
     radius_m = 1000 * (10 if request["radius_km"] is None else request["radius_km"])
+    centre = request["lat"], request["lon"]
     measured = [
-        row | {"distance_m": brute_force.distance_m(request["lat"], request["lon"], float(row["latitude"]), float(row["longitude"]))}
+        row | {"distance_m": brute_force.distance_m(*centre, float(row["latitude"]), float(row["longitude"]))}
         for row in sightings
-        if _is_on_globe(request["lat"], request["lon"]) and _is_on_globe(row["latitude"], row["longitude"])
+        if _is_on_globe(*centre) and _is_on_globe(row["latitude"], row["longitude"])
     ]
     within = (row for row in measured if row["distance_m"] <= radius_m)
     return sorted(within, key=lambda row: (round(row["distance_m"], 3), row["sighting_uuid"]))
@@ -104,9 +106,10 @@ def test_every_request_gets_its_own_nearest_sightings(any_spark, folder, matches
 
 def test_every_request_is_summed_up_even_with_nothing_near(any_spark, folder, matches):
     def summary(request_id: int, near: list[dict]) -> tuple:
-        counts = Counter(row["taxon_id"] for row in near if row["quality_grade"] == "research" and row["taxon_id"] in SPECIES)
+        confirmed = (row["taxon_id"] for row in near if row["quality_grade"] == "research")
+        counts = Counter(taxon_id for taxon_id in confirmed if taxon_id in SPECIES)
         last_day = max(filter(None, (row["observed_on"] for row in near)), default=None)
-        return request_id, len(near), last_day, len(counts), min(counts, key=lambda id_: (-counts[id_], id_), default=None)
+        return request_id, len(near), last_day, len(counts), max(sorted(counts), key=counts.get, default=None)
 
     found = near_species_summary(any_spark, folder).orderBy("request_id").collect()
     assert found == [summary(request_id, near) for request_id, near in matches.items()]
@@ -116,3 +119,16 @@ def test_look_ups_without_sightings_find_nothing(spark, tmp_path):
     folder = write_tables(tmp_path, near_requests=REQUESTS[:2])
     assert sightings_near_batch(spark, folder).collect() == []
     assert sorted(near_species_summary(spark, folder).collect()) == [(0, 0, None, 0, None), (1, 0, None, 0, None)]
+
+
+def test_all_names_of_a_pole_or_of_a_place_on_the_180_degree_meridian_are_one_spot(spark, tmp_path):
+    at_pole = [sighting(number, 90, 179 - number) for number in range(200)]
+    on_meridian = [sighting(1000, 5, 180), sighting(1001, 5, -180)]
+    requests = [
+        {"request_id": number, "lat": lat, "lon": lon, "radius_km": 0, "lim": 2}
+        for number, (lat, lon) in enumerate([(90, -100), (5, -180)])
+    ]
+    found = sightings_near_batch(spark, write_tables(tmp_path, sightings=at_pole + on_meridian, near_requests=requests))
+    expected = [(row["sighting_uuid"], 0) for row in at_pole[:2] + on_meridian]
+    assert sorted(found.select("sighting_uuid", "distance_m").collect()) == expected
+    assert sightings_near(spark, tmp_path, 5, 180, radius_km=0).count() == 2

@@ -9,7 +9,8 @@ from fieldtally.catalog import REPORTS
 from fieldtally.functions.selections import Box, Period, Region
 from fieldtally.ingest.importing import import_parquet
 from fieldtally.ingest.publishing import create_warehouse
-from fieldtally.plans import herps, herps_sql, monitoring, observers, observers_sql, regions, regions_sql, tree, tree_sql
+from fieldtally.plans import herps, herps_sql, monitoring, observers_sql, regions, regions_sql, tree, tree_sql
+from fieldtally.plans.places_sql import AREA_CHECKLIST
 from fieldtally.plans.summaries import SUMMARIES, stored_name
 from fieldtally.presets import AS_OF, REGIONS
 from fieldtally.schemas import SNAPSHOT_TABLES
@@ -75,13 +76,22 @@ def test_a_new_warehouse_has_empty_tables_and_summaries_of_the_right_types(spark
 @pytest.mark.parametrize("name", ["observer_growth", "observer_detail", "observer_diversity"])
 def test_observer_reports_can_be_narrowed_to_one_observer(spark, awkward_dir, name):
     sql = getattr(observers_sql, name.upper()).replace("FROM sightings", "FROM (FROM sightings WHERE observer_id = 3)")
-    assert_matches_sql(getattr(observers, name)(spark, awkward_dir, observer_id=3), sql, awkward_dir)
+    assert_matches_sql(REPORTS[name](spark, awkward_dir, observer_id=3), sql, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["herp_totals", "herp_monthly", "herp_seasonality", "herp_top_families", "herp_density_map"])
+@pytest.mark.parametrize(
+    "name", ["herp_totals", "herp_monthly", "herp_seasonality", "herp_top_families", "herp_density_map"]
+)
 def test_herp_reports_take_several_grades(spark, awkward_dir, name):
     sql = getattr(herps_sql, name.upper()).replace("= 'research'", "IN ('casual', 'needs_id')")
-    assert_matches_sql(getattr(herps, name)(spark, awkward_dir, grades=("casual", "needs_id")), sql, awkward_dir)
+    assert_matches_sql(REPORTS[name](spark, awkward_dir, grades=("casual", "needs_id")), sql, awkward_dir)
+
+
+def test_screening_photos_does_not_change_which_sighting_they_count_for(spark, awkward_dir, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    for source in (awkward_dir, warehouse):
+        assert_matches_sql(REPORTS["area_checklist"](session, source), AREA_CHECKLIST, awkward_dir)
 
 
 def test_a_period_may_begin_and_end_within_a_month(spark, awkward_dir):
@@ -120,9 +130,9 @@ def test_alerts_fire_above_their_threshold_and_not_at_it(spark, tmp_path, excess
         {"id": 3, "started_at": AS_OF - timedelta(hours=16), "status": "running"},
         {"id": 4 * excess, "started_at": checked_in, "status": "failed"},
     ]
-    day = AS_OF.date() - timedelta(days=90)
+    day, extent = AS_OF.date() - timedelta(days=90), 1 - excess / 1000
     sightings = [
-        sighting(number, number % 2 * (1 - excess / 1000), 0, taxon_id=None if number < 15 + excess else 1, observed_on=day)
+        sighting(number, number % 2 * extent, 0, taxon_id=None if number < 15 + excess else 1, observed_on=day)
         for number in range(100)
     ]
     folder = write_tables(tmp_path, import_log=runs, sightings=sightings)

@@ -80,11 +80,13 @@ def test_each_request_is_written_with_its_own_columns(spark, awkward_dir, tmp_pa
 
 def test_written_pages_equal_the_pages_served_by_limit_and_offset(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(request_filters, "SHALLOW_PAGE_END", 500)
-    placed = api_paged_export(spark, awkward_dir, page_rows=500, output_dir=tmp_path / "pages").orderBy("row_offset").collect()
+    exported = api_paged_export(spark, awkward_dir, page_rows=500, output_dir=tmp_path / "pages")
+    placed = exported.orderBy("row_offset").collect()
     assert {row.page_no for row in placed} == {1, 2, 3}
     for page_no in (1, 2, 3):
         header, *written = _csv_rows(tmp_path / "pages" / f"page_no={page_no}")
-        served = answer_request(spark, awkward_dir, "sightings", f"{PAGED_REQUEST}&limit=500&offset={500 * page_no - 500}")
+        request = f"{PAGED_REQUEST}&limit=500&offset={500 * (page_no - 1)}"
+        served = answer_request(spark, awkward_dir, "sightings", request)
         on_page = [row.sighting_uuid for row in placed if row.page_no == page_no]
         assert header == served.columns
         assert [row[0] for row in written] == [row.sighting_uuid for row in served.collect()] == on_page

@@ -1,7 +1,9 @@
 """Every job that SQL can state must agree with that SQL: on sample data, on awkward rows and on no rows."""
 
 import importlib
+import inspect
 import pkgutil
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,17 +11,20 @@ import pytest
 import fieldtally
 from tests.comparing import assert_matches_sql, run_sql
 
-_MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(fieldtally.__path__, "fieldtally.")]
-_NAMES = {name: value for module in _MODULES if not module.__name__.endswith("_sql") for name, value in vars(module).items()}
 
-# Each job with the statement that bears its name in capitals.
-JOBS = {
-    name.lower(): (_NAMES[name.lower()], sql)
-    for module in _MODULES
-    if module.__name__.endswith("_sql")
-    for name, sql in vars(module).items()
-    if name.isupper() and "spark" in getattr(_NAMES.get(name.lower()), "__annotations__", {})
-}
+def _jobs_with_sql() -> dict[str, tuple[Callable, str]]:
+    """Each job with the statement that bears its name in capitals."""
+    jobs, statements = {}, {}
+    for module in pkgutil.walk_packages(fieldtally.__path__, "fieldtally."):
+        for name, value in vars(importlib.import_module(module.name)).items():
+            if module.name.endswith("_sql") and name.isupper():
+                statements[name.lower()] = value
+            elif inspect.isfunction(value) and "spark" in inspect.signature(value).parameters:
+                jobs[name] = value
+    return {name: (jobs[name], sql) for name, sql in statements.items() if name in jobs}
+
+
+JOBS = _jobs_with_sql()
 SETTINGS = {
     "sample": ("spark", "sample_dir"),
     "awkward": ("spark", "awkward_dir"),

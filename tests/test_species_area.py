@@ -44,7 +44,8 @@ def test_power_law_has_the_least_squared_error(spark, sample_dir):
 
 def test_nothing_is_fitted_to_no_cells_or_to_a_constant(spark, empty_dir, tmp_path):
     for folder, cells in [(empty_dir, 0), (_frog_country(tmp_path, seed=0, count=1), 5)]:
-        assert sorted(species_area_fit(spark, folder).collect()) == [(name, cells, *4 * [None]) for name in sorted(GROUPS)]
+        unfitted = [(name, cells, None, None, None, None) for name in sorted(GROUPS)]
+        assert sorted(species_area_fit(spark, folder).collect()) == unfitted
         assert species_area_model_average(spark, folder).where("averaged_species IS NOT NULL").isEmpty()
 
 

@@ -96,7 +96,7 @@ def test_a_watching_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
         for batch_id in range(2):
             _upload(tmp_path, "_unfinished", [batch_id + 1]).rename(tmp_path / "sightings.parquet" / str(batch_id))
             deadline = time.monotonic() + 120
-            while store.live().notes.get(BATCH_NOTE) != batch_id and time.monotonic() < deadline and not watching.done():
+            while store.live().notes.get(BATCH_NOTE) != batch_id and time.monotonic() < deadline:
                 time.sleep(0.2)
         for query in spark.streams.active:
             query.stop()
