@@ -6,6 +6,7 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.sizing import use_all_cores
 from fieldtally.plans.shared import with_login
 from fieldtally.sources import files
 from fieldtally.sources.delimited import write_csv
@@ -73,7 +74,7 @@ def export_darwin_core(spark: SparkSession, source: Source, output_dir: str | No
     The descriptor is written last, so an archive that has one is complete.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir)
-    sightings, taxa = tables["sightings"], tables["taxa"].select("taxon_id", "name", "rank")
+    sightings, taxa = use_all_cores(tables["sightings"]), tables["taxa"].select("taxon_id", "name", "rank")
     described = lookup(with_login(sightings, tables), taxa, "taxon_id", "left", skewed_like=sightings)
     occurrences = described.selectExpr(*(f"{field.value} AS {field.term}" for field in FIELDS))
 

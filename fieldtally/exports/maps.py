@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import plain_text
 from fieldtally.functions.selections import is_located
+from fieldtally.operators.sizing import use_all_cores
 from fieldtally.plans.shared import with_taxon_name
 from fieldtally.sources.documents import DocumentFormat, write_documents
 from fieldtally.sources.scratch import output_folder
-from fieldtally.sources.tables import Source, open_tables
+from fieldtally.sources.tables import Source, Tables, open_tables
 
 # What encloses the features of a GeoJSON collection (RFC 7946) and the placemarks of a KML 2.2 document.
 GEOJSON = DocumentFormat("geojson", '{"type":"FeatureCollection","features":[', "]}", separator=",")
@@ -28,10 +29,14 @@ PLACEMARK = (
 XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
+def _located(tables: Tables) -> DataFrame:
+    return use_all_cores(tables["sightings"].where(is_located()))
+
+
 def export_geojson(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the located sightings as point features. Returns each ``feature`` and the values parsed from it."""
     position = F.array("longitude", "latitude").cast("array<double>")
-    features = open_tables(spark, source)["sightings"].where(is_located()).select(
+    features = _located(open_tables(spark, source)).select(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Point").alias("type"), position.alias("coordinates")).alias("geometry"),
         F.struct("sighting_uuid", "taxon_id", "quality_grade", "observed_on").alias("properties"),
@@ -72,7 +77,7 @@ def _placemark() -> Column:
 def export_kml(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the located sightings as placemarks named after their taxon. Returns each ``placemark`` as written."""
     tables = open_tables(spark, source)
-    named = with_taxon_name(tables["sightings"].where(is_located()), tables)
+    named = with_taxon_name(_located(tables), tables)
     placemarks = named.select("sighting_uuid", _placemark().alias("placemark"))
     write_documents(placemarks.select("placemark"), output_folder(spark, output_dir), KML)
     return placemarks

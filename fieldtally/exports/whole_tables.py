@@ -8,6 +8,7 @@ from fieldtally.exports.darwin_core import export_darwin_core
 from fieldtally.exports.maps import export_geojson, export_kml
 from fieldtally.functions.numbers import total
 from fieldtally.operators.request_filters import select_rows
+from fieldtally.operators.sizing import use_all_cores
 from fieldtally.operators.stacking import stack_labelled
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import run_together
@@ -40,7 +41,7 @@ def export_table(
     if file_format in SIGHTING_EXPORTS and table != "sightings":
         raise ValueError(f"only sightings can be exported as {file_format}, not {table}")
     tables = open_tables(spark, source)
-    rows = select_rows(tables[table], request)
+    rows = select_rows(use_all_cores(tables[table]), request)
     if file_format in DELIMITERS:
         return write_csv(rows, output_folder(spark, output_dir), DELIMITERS[file_format])
     return SIGHTING_EXPORTS[file_format](spark, tables.including({table: rows}), output_dir)

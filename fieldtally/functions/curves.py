@@ -59,7 +59,9 @@ FAMILIES = {
 
 
 def predict(family: Family, fit: Fit, x: np.ndarray) -> np.ndarray:
-    return np.column_stack(family.terms(x, *fit.shapes)) @ fit.weights
+    """The fitted curve at ``x``. A curve that has long levelled off may overflow on the way to its limit."""
+    with np.errstate(over="ignore"):
+        return np.column_stack(family.terms(x, *fit.shapes)) @ fit.weights
 
 
 def fit_curve(family: Family, x: np.ndarray, means: np.ndarray, cells: np.ndarray) -> Fit:

@@ -43,3 +43,8 @@ def bucket_index(value: str, upper_ends: Sequence[float]) -> Column:
 
 def label_at(index: Column, labels: Sequence[str]) -> Column:
     return F.get(F.lit(list(labels)), index)
+
+
+def number_at(index: Column, numbers: Sequence[int]) -> Column:
+    """An entry of a list that may be long, such as one per task. The list enters the plan as a single literal."""
+    return F.get(F.expr(f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<BIGINT>)"), index)

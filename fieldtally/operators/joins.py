@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.numbers import number_at
+from fieldtally.operators.sizing import broadcast_bytes, fits_broadcast
 from fieldtally.session import task_count
 from fieldtally.sources.scratch import materialize
 
@@ -16,20 +18,6 @@ SPLITS_PER_TASK = 4
 _FILTER_WORD_BYTES = 32
 
 
-def _broadcast_bytes(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(table: DataFrame, growth: float = 1) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark derives the size from the files read. It does not see rows being multiplied, as by ``explode``,
-    so a caller that does that passes the largest possible factor as ``growth``.
-    """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_bytes(table) / growth
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -42,7 +30,7 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key in ``rows`` can slow down.
 
-    The table is broadcast if it passes :func:`fits_broadcast`. Beyond that the join is salted, which takes a
+    The table is broadcast if it fits, allowing for its ``growth``. Beyond that the join is salted, which takes a
     count of the keys first. If ``rows`` should not be computed twice for that, either name a cheaper table
     whose keys they are ``skewed_like``, or call them ``costly`` to have them written out once.
     """
@@ -63,8 +51,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, c
     """A shuffle join in which each hot key is spread over as many tasks as its share of ``counted`` calls for.
 
     Keys are hashed into a fixed number of slots, so finding the hot ones takes only a small histogram.
-    Rows in a hot slot are split by the task that reads them, and only that slot's part of the table is
-    copied to each split. Null keys are spread like any other.
+    Rows in a hot slot are split by the partition they come from, which a retried task repeats exactly. Only
+    that slot's part of the table is copied to each split. Null keys are spread like any other.
     """
     tasks = task_count(rows.sparkSession)
     slot_count = SLOTS_PER_TASK * tasks
@@ -74,7 +62,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, c
     splits = [max(1, math.ceil(histogram.get(index, 0) / rows_per_split)) for index in range(slot_count)]
     if max(splits) == 1:
         return rows.join(table, keys, how)
-    split_count = F.get(F.expr(f"array({', '.join(map(str, splits))})"), slot)
+    split_count = number_at(slot, splits)
     salted = rows.withColumn("salt", F.spark_partition_id() % split_count)
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), split_count - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
@@ -86,7 +74,7 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys are hashed into a Bloom filter, which is sized to the broadcast threshold however many they
     are. Too many merely let more of the other keys through.
     """
-    words = _broadcast_bytes(rows) // _FILTER_WORD_BYTES
+    words = broadcast_bytes(rows) // _FILTER_WORD_BYTES
     if words < 1 or fits_broadcast(rows):
         return rows
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
@@ -94,12 +82,3 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
     may_be_wanted = (F.col("bloom_word") == word) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to all tasks ahead of a step that does much work per byte.
-
-    The explicit task count stops adaptive execution from merging the small partitions again.
-    """
-    spark = rows.sparkSession
-    return rows.repartition(max(task_count(spark), spark.sparkContext.defaultParallelism), key)

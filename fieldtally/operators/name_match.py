@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import once
 from fieldtally.functions.trigrams import is_similar, padded_words, shared_trigrams, similarity, trigrams
-from fieldtally.operators.joins import fits_broadcast, lookup, spread
+from fieldtally.operators.joins import lookup
+from fieldtally.operators.sizing import fits_broadcast, spread
 
 _SIGNATURE_WORDS = 4
 # A character gives at most one posting of this many bytes.

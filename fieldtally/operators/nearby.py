@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from fieldtally.functions import geodesy
 from fieldtally.functions.evaluation import once
 from fieldtally.functions.long_lines import long_distance
-from fieldtally.operators.joins import fits_broadcast, lookup, spread
+from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import number_rows
+from fieldtally.operators.sizing import fits_broadcast, spread
 from fieldtally.operators.stacking import stack
 from fieldtally.operators.z_order import with_z_order
 from fieldtally.sources.scratch import materialize

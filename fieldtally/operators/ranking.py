@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.functions.numbers import number_at
 from fieldtally.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's place within it below.
@@ -54,11 +55,11 @@ def number_rows(
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*columns)
     stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()), "numbered")
-    range_no = f"int(shiftright({name}, {_PARTITION_SHIFT}))"
-    sizes = dict(stored.groupBy(F.expr(range_no)).count().collect())
+    range_no = F.expr(f"int(shiftright({name}, {_PARTITION_SHIFT}))")
+    sizes = dict(stored.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    range_start = f"array({', '.join(f'{start}L' for start in starts)})[{range_no}]"
-    return stored.withColumn(name, F.expr(f"{range_start} + ({name} & {2**_PARTITION_SHIFT - 1})")), starts[-1]
+    place_in_range = F.col(name).bitwiseAND(2**_PARTITION_SHIFT - 1)
+    return stored.withColumn(name, number_at(range_no, starts) + place_in_range), starts[-1]
 
 
 def with_last_before(

@@ -31,31 +31,29 @@ def taxa_search(
     return best.select("rank_no", "taxon_id", "name", "rank", "rank_level", "active", "similarity")
 
 
-def _distinct_queries(requests: DataFrame) -> DataFrame:
-    """Each text once, with the largest ``lim`` asked for it, so that a popular name is matched only once."""
-    texts = requests.where("query_text IS NOT NULL").groupBy("query_text")
-    return texts.agg(F.expr("min(request_id) AS query_id"), F.expr("max(lim) AS lim"))
+def _distinct_queries(requests: DataFrame, *arguments: str) -> DataFrame:
+    """Each combination of arguments once, so that a popular name is not matched for everyone who asks."""
+    return requests.where("query_text IS NOT NULL").groupBy(*arguments).agg(F.expr("min(request_id) AS query_id"))
 
 
 def taxa_search_batch(spark: SparkSession, source: Source, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The best matches for every row of ``name_requests``, as many as it asks for."""
     tables = open_tables(spark, source)
     requests = tables["name_requests"].fillna(DEFAULT_LIMIT, ["lim"]).where("lim >= 1")
-    shown = ["rank_no", "taxon_id", "name", "rank", "active", "similarity"]
+    arguments, details = ["query_text", "lim"], ["taxon_id", "name", "rank", "active"]
     answers = (
-        match_names(_distinct_queries(requests), tables["taxa"].select("taxon_id", "name", "rank", "active"), threshold)
+        match_names(_distinct_queries(requests, *arguments), tables["taxa"].select(details), threshold)
         .withColumn("rank_no", F.row_number().over(Window.partitionBy("query_id").orderBy(best_match_first())))
         .where("rank_no <= lim")
-        .select("query_text", *shown)
     )
-    return lookup(requests, answers, "query_text").where("rank_no <= lim").select("request_id", *shown)
+    return lookup(requests, answers, arguments).select("request_id", "rank_no", *details, "similarity")
 
 
 def name_to_clade_report(spark: SparkSession, source: Source, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every typed name's best taxon, with the research-grade sightings of its whole clade and their last day."""
     tables = open_tables(spark, source)
     requests, taxa = tables["name_requests"], tables["taxa"]
-    matches = match_names(_distinct_queries(requests), taxa.select("taxon_id", "name"), threshold)
+    matches = match_names(_distinct_queries(requests, "query_text"), taxa.select("taxon_id", "name"), threshold)
     best = top_rows(matches, best_match_first(), 1, ["query_id"]).select("query_text", "taxon_id", "name")
 
     per_taxon = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions import grid
 from fieldtally.functions.selections import Period, is_located
-from fieldtally.operators.joins import spread
+from fieldtally.operators.sizing import spread
 from fieldtally.plans.herps import Grades, herp_sightings
 from fieldtally.plans.shared import count_by
 from fieldtally.presets import HERP_CELL_SIZE, HERP_CLASSES, LAST_TEN_YEARS, RESEARCH_ONLY, SITE_SIZE

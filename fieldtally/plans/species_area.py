@@ -19,10 +19,10 @@ from fieldtally.functions.curves import FAMILIES, Fit, fit_curve, predict
 from fieldtally.functions.geodesy import cell_area_km2
 from fieldtally.functions.numbers import ratio
 from fieldtally.functions.selections import has_grade
-from fieldtally.operators.joins import spread
+from fieldtally.operators.sizing import spread
 from fieldtally.plans.herps import Grades
-from fieldtally.plans.summaries import COUNT, species_in_cells, summary
-from fieldtally.presets import HERP_GROUPS, RESEARCH_ONLY
+from fieldtally.plans.summaries import COUNT, summary, unfold_sets
+from fieldtally.presets import AREA_SCALES, HERP_GROUPS, RESEARCH_ONLY, SITE_SIZE
 from fieldtally.sources.tables import Source, open_tables
 
 # Sends this module along with its tasks, so that executors do not need the package installed.
@@ -49,7 +49,8 @@ def species_area_scale_check(
     """
     sets = summary(open_tables(spark, source), "species_sets").where(has_grade((grade,)))
     cells = (
-        species_in_cells(sets, COUNT)
+        unfold_sets(sets)
+        .select(grid.coarser_nodes(SITE_SIZE, AREA_SCALES), "taxon_id", COUNT)
         .groupBy("scale_deg", "row", "col")
         .agg(F.count_distinct("taxon_id").alias("species"), F.sum(COUNT).alias("weight"))
         .where(F.col("weight") >= min_weight)

@@ -18,6 +18,9 @@ from fieldtally.sources.tables import Tables
 
 COUNT = "sighting_count"
 
+_NODE = ("node_lat", "node_lon")
+_GROUP_BITS = {group: 1 << place for place, group in enumerate(HERP_GROUPS)}
+
 
 def monthly_counts(tables: Tables) -> DataFrame:
     return count_by(tables["sightings"].where(is_dated()), month_start().alias("month"), name=COUNT)
@@ -58,10 +61,17 @@ def herp_grid(tables: Tables) -> DataFrame:
     return counts.select(*grid.node_degrees(HERP_CELL_SIZE), "quality_grade", COUNT)
 
 
-def herp_species(tables: Tables) -> DataFrame:
-    """The id of every herp species, with a flag for each reported group."""
+def _herp_species(tables: Tables) -> DataFrame:
+    """The id of every herp species, and in ``groups`` one bit for each reported group that it belongs to."""
     species = clade_members(tables["taxa"].where(is_species()), HERP_CLASSES, HERP_GROUPS)
-    return species.select("taxon_id", *HERP_GROUPS)
+    bits = " + ".join(f"if({group}, {bit}, 0)" for group, bit in _GROUP_BITS.items())
+    return species.selectExpr("taxon_id", f"{bits} AS groups")
+
+
+def _site_species(tables: Tables) -> DataFrame:
+    """The sightings of each herp species per site and grade."""
+    sightings = lookup(tables["sightings"].where(is_located()), _herp_species(tables), "taxon_id")
+    return count_by(sightings, *grid.node(SITE_SIZE), "quality_grade", "taxon_id", "groups", name=COUNT)
 
 
 def species_sets(tables: Tables) -> DataFrame:
@@ -69,35 +79,41 @@ def species_sets(tables: Tables) -> DataFrame:
 
     Sightings are first reduced to one row per species, so a set is bounded by the taxonomy.
     """
-    sightings = lookup(tables["sightings"].where(is_located()), herp_species(tables), "taxon_id")
-    found = count_by(sightings, *grid.node(SITE_SIZE), "quality_grade", "taxon_id", *HERP_GROUPS, name=COUNT)
-    members = {"taxon_ids": "true"} | {f"{group}_taxa": group for group in HERP_GROUPS}
-    sets = found.groupBy("row", "col", "quality_grade").agg(
-        *(F.expr(f"sort_array(collect_list(if({flag}, taxon_id, NULL))) AS {name}") for name, flag in members.items()),
-        F.sum(COUNT).alias(COUNT),
+    sets = _site_species(tables).groupBy("row", "col", "quality_grade").agg(
+        F.expr("sort_array(collect_list(struct(taxon_id, groups))) AS species"), F.sum(COUNT).alias(COUNT)
     )
-    return sets.select(*grid.node_degrees(SITE_SIZE), "quality_grade", *members, COUNT)
+    per_group = (
+        F.expr(f"filter(species, one -> one.groups & {bit} != 0).taxon_id AS {group}_taxa")
+        for group, bit in _GROUP_BITS.items()
+    )
+    all_groups = F.expr("species.taxon_id AS taxon_ids")
+    return sets.select(*grid.node_degrees(SITE_SIZE), "quality_grade", all_groups, *per_group, COUNT)
 
 
-def species_in_cells(sets: DataFrame, *columns: str) -> DataFrame:
-    """Unfold species sets into a row per species and the cell that its site falls to at each scale."""
-    cells = sets.select(*grid.node_steps(SITE_SIZE), F.explode("taxon_ids").alias("taxon_id"), *columns)
-    return cells.select(grid.coarser_nodes(SITE_SIZE, AREA_SCALES), "taxon_id", *columns)
+def unfold_sets(sets: DataFrame) -> DataFrame:
+    """One row per species of each set, with its site as ``row`` and ``col``."""
+    return sets.select("*", *grid.node_steps(SITE_SIZE)).withColumn("taxon_id", F.explode("taxon_ids"))
 
 
 def species_area(tables: Tables) -> DataFrame:
     """Area and species counts of the cells at five scales, the input for species-area curves.
 
-    Making species distinct once, before they get their flags, replaces seven distinct counts by plain ones.
+    It is rolled up from the species sets if they are stored. Making each cell's species distinct once turns
+    seven distinct counts into plain ones.
     """
-    found = species_in_cells(summary(tables, "species_sets"), "quality_grade").distinct()
-    counts = ["total_species", *(f"{group}_species" for group in HERP_GROUPS)]
+    if stored_name("species_sets") in tables.stored:
+        at_sites = lookup(unfold_sets(summary(tables, "species_sets")), _herp_species(tables), "taxon_id")
+    else:
+        at_sites = _site_species(tables)
+    per_group = {f"{group}_species": F.expr(f"count_if(groups & {bit} != 0)") for group, bit in _GROUP_BITS.items()}
     return (
-        lookup(found, herp_species(tables), "taxon_id", costly=True)
+        at_sites.select(grid.coarser_nodes(SITE_SIZE, AREA_SCALES), "quality_grade", "taxon_id", "groups")
+        .distinct()
         .groupBy("scale_deg", "row", "col", "quality_grade")
-        .agg(*(F.expr(f"count_if({flag}) AS {name}") for flag, name in zip(["true", *HERP_GROUPS], counts)))
-        .select("scale_deg", *grid.node_degrees("scale_deg"), "quality_grade", *counts)
-        .select("scale_deg", "node_lat", "node_lon", "quality_grade", cell_area_km2().alias("cell_area_km2"), *counts)
+        .agg(F.count("*").alias("total_species"), *(count.alias(name) for name, count in per_group.items()))
+        .select("*", *grid.node_degrees("scale_deg"))
+        .withColumn("cell_area_km2", cell_area_km2())
+        .select("scale_deg", *_NODE, "quality_grade", "cell_area_km2", "total_species", *per_group)
     )
 
 
@@ -111,8 +127,6 @@ class Summary:
     built_from: str | None = None
 
 
-_NODE = ("node_lat", "node_lon")
-
 SUMMARIES = {
     "monthly": Summary(monthly_counts, ("month",)),
     "grades": Summary(grade_counts, ("quality_grade",)),

@@ -33,10 +33,13 @@ class Tables:
         """A table. Input tables come with exactly their declared columns, wherever they are kept."""
         if name in self.stored or self.folder is None:
             table = self.stored[name]
-            return table.select(INPUT_TABLES[name].names) if name in INPUT_TABLES else table
-        if name == "import_log" and not files.exists(self.spark, table_path(self.folder, name)):
-            return RunLog(self.spark, self.folder).table()
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(table_path(self.folder, name))
+            return table.selectExpr(*INPUT_TABLES[name].names) if name in INPUT_TABLES else table
+        path = table_path(self.folder, name)
+        if name == "import_log" and not files.exists(self.spark, path):
+            log = RunLog(self.spark, self.folder)
+            if self.stored or log.latest():
+                return log.table()
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
     def including(self, frames: Mapping[str, DataFrame]) -> "Tables":
         """These tables with some added or replaced."""

@@ -44,6 +44,6 @@ def stream_blitz_species(
     )
 
     def upsert(draft: Draft, updated: DataFrame) -> None:
-        SPECIES_LISTS.add(draft, lookup(updated, species, "taxon_id").select("*", "first.*"))
+        SPECIES_LISTS.add(draft, lookup(updated, species, "taxon_id", costly=True).select("*", "first.*"))
 
     return SPECIES_LISTS.read(fold_into(Store.at(spark, store_dir), totals, upsert, pace))

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.operators.changes import apply_changes, compare
-from fieldtally.operators.joins import fits_broadcast, lookup, screen
+from fieldtally.operators.joins import lookup, screen
 from fieldtally.operators.ranking import number_rows, top_rows, with_last_before
+from fieldtally.operators.sizing import fits_broadcast
 
 TASKS = 16
 

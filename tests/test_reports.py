@@ -4,6 +4,7 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fieldtally.catalog import REPORTS
 from fieldtally.functions.selections import Box, Period, Region
@@ -120,6 +121,11 @@ def test_tree_reports_take_a_parent_and_ranks(spark, awkward_dir):
     assert_matches_sql(tree.rank_rollup(spark, awkward_dir, ["order"]), orders, awkward_dir)
 
 
+def test_a_mistyped_source_is_an_error_and_not_a_quiet_log(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        monitoring.import_alerts(spark, tmp_path / "mistyped")
+
+
 @pytest.mark.parametrize("excess", [0, 1])
 def test_alerts_fire_above_their_threshold_and_not_at_it(spark, tmp_path, excess):
     as_of, checked_in = AS_OF.replace(hour=0) + timedelta(seconds=excess), AS_OF - timedelta(hours=48)
