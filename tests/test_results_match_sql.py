@@ -17,7 +17,7 @@ def _jobs_with_sql() -> dict[str, tuple[Callable, str]]:
     jobs, statements = {}, {}
     for module in pkgutil.walk_packages(fieldtally.__path__, "fieldtally."):
         for name, value in vars(importlib.import_module(module.name)).items():
-            if module.name.endswith("_sql") and name.isupper():
+            if module.name.endswith("_sql") and name.isupper() and not name.startswith("_"):
                 statements[name.lower()] = value
             elif inspect.isfunction(value) and "spark" in inspect.signature(value).parameters:
                 jobs[name] = value

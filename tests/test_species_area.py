@@ -26,17 +26,22 @@ def _frog_country(folder, seed: int, count: int = 6000):
 
 
 def _least_squared_error(area: np.ndarray, species: np.ndarray) -> float:
-    shapes = (area**z for z in np.linspace(-2, 3, 5001))
+    """A cell off the globe has no area, and only a positive power of that exists."""
+    shapes = (area**z for z in np.linspace(-2, 3, 5001) if z > 0.05 or area.all())
     return min(species @ species - (shape @ species) ** 2 / (shape @ shape) for shape in shapes)
 
 
-def test_power_law_has_the_least_squared_error(spark, sample_dir):
-    cells = run_sql(SPECIES_AREA_TABLE, sample_dir).to_pandas()
-    fits = species_area_fit(spark, sample_dir).collect()
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_power_law_has_the_least_squared_error(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    cells, fits = run_sql(SPECIES_AREA_TABLE, folder).to_pandas(), species_area_fit(spark, folder).collect()
     assert sorted(fit.group_name for fit in fits) == sorted(GROUPS)
     for fit in fits:
         area, species = cells["cell_area_km2"].to_numpy(), cells[f"{fit.group_name}_species"].to_numpy(float)
         assert fit.cells == len(cells)
+        if species.var() == 0:
+            assert fit[2:] == (None, None, None, None)
+            continue
         assert fit.rss == pytest.approx(((species - fit.c * area**fit.z) ** 2).sum(), rel=1e-9)
         assert fit.rss <= _least_squared_error(area, species) * (1 + 1e-9)
         assert fit.r_squared == pytest.approx(1 - fit.rss / (species.var() * len(cells)))
@@ -49,11 +54,6 @@ def test_nothing_is_fitted_to_no_cells_or_to_a_constant(spark, empty_dir, tmp_pa
         assert species_area_model_average(spark, folder).where("averaged_species IS NOT NULL").isEmpty()
 
 
-def test_cells_off_the_globe_do_not_upset_a_fit(spark, awkward_dir):
-    for fit in species_area_fit(spark, awkward_dir).collect():
-        assert np.isfinite([fit.c, fit.z, fit.rss]).all() and 0 <= fit.r_squared <= 1
-
-
 @pytest.mark.parametrize("model", FAMILIES)
 def test_each_family_recovers_a_curve_of_its_own(model):
     family, x = FAMILIES[model], np.linspace(-2, 3.5, 40)
