@@ -115,6 +115,12 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     Backups(spark, options.folder).restore(options.warehouse, options.day)
 
 
+def _sizes(spark: SparkSession, options: argparse.Namespace) -> None:
+    live = Store.at(spark, options.warehouse).live()
+    for name in sorted(live):
+        print(f"{name}\t{sum(live.part_sizes(name))}")
+
+
 def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
     for path in Store.at(spark, options.warehouse).retired_paths():
         print(path)
@@ -155,6 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     backing_up.add_argument("--keep", type=int, default=DEFAULT_KEEP)
     restoring = command(_restore, "replace what is live with a backup", "folder", "warehouse")
     restoring.add_argument("--day", type=date.fromisoformat, help="by default the newest")
+    command(_sizes, "print the bytes that each live table takes up", "warehouse")
     command(_retired, "print the paths that no version needs any more", "warehouse")
     return parser
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
+from fieldtally.ingest.summarising import read_summaries
 from fieldtally.operators.parsing import finish_table
 from fieldtally.operators.photos import dedupe_photos
 from fieldtally.operators.stacking import stack_labelled
@@ -37,8 +38,8 @@ def create_warehouse(spark: SparkSession, warehouse: str) -> None:
             return
         for name, schema in SNAPSHOT_TABLES.items():
             draft.declare(name, finish_table(empty_table(spark, schema), name).schema)
-        for name, summary in SUMMARIES.items():
-            draft.declare(stored_name(name), summary.build(open_tables(spark, draft)).schema)
+        for name, summary in read_summaries(draft).items():
+            draft.declare(stored_name(name), summary.schema)
         draft.commit()
 
 
@@ -71,36 +72,35 @@ def stage_profile(draft: Draft, sightings: DataFrame, import_id: int) -> DataFra
     return draft.append(PROFILES_TABLE, profile)
 
 
-def _null_fields(table: str) -> Column:
-    return F.expr(" + ".join(f"int(isnull({name}))" for name in SNAPSHOT_TABLES[table].names))
-
-
 def describe_version(version: Version) -> DataFrame:
     """Per published table: its rows, its null values, and how many rows are linked.
 
     Linked are sightings with a point, taxa with a parent, photos of a known sighting, and observers with one.
     """
 
-    def figures(rows: DataFrame, link: str, nulls: Column | str, weight: Column | str) -> DataFrame:
-        return rows.agg(
-            total(weight).alias("row_count"),
-            total(weight, where=F.col(link).isNotNull()).alias("linked_count"),
-            total(nulls).alias("null_fields"),
-        )
-
-    def with_sighted(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(version["sightings"].select(key).distinct().withColumn("sighted", F.lit(True)), key, "left")
-
-    photos = version["photos"].groupBy("sighting_uuid")
-    photos = photos.agg(F.count("*").alias("photos"), F.sum(_null_fields("photos")).alias("nulls"))
-    observers = with_sighted(version["observers"], "observer_id")
-    described = {
-        "sightings": figures(version["sightings"], "point_lat", _null_fields("sightings"), F.lit(1)),
-        "photos": figures(with_sighted(photos, "sighting_uuid"), "sighted", "nulls", "photos"),
-        "taxa": figures(version["taxa"], "parent_id", _null_fields("taxa"), F.lit(1)),
-        "observers": figures(observers, "sighted", _null_fields("observers"), F.lit(1)),
+    def counted(table: str, by: Column | str) -> DataFrame:
+        nulls = " + ".join(f"int(isnull({name}))" for name in SNAPSHOT_TABLES[table].names)
+        return version[table].groupBy(by).agg(F.expr("count(*) AS rows"), F.expr(f"sum({nulls}) AS nulls"))
+
+    def linked_if_filled(table: str, column: str) -> DataFrame:
+        return counted(table, F.expr(f"{column} IS NOT NULL AS linked"))
+
+    def linked_if_sighted(table: str, key: str) -> DataFrame:
+        sighted = version["sightings"].select(key).distinct().withColumn("linked", F.lit(True))
+        return counted(table, key).join(sighted, key, "left")
+
+    groups = {
+        "sightings": linked_if_filled("sightings", "point_lat"),
+        "photos": linked_if_sighted("photos", "sighting_uuid"),
+        "taxa": linked_if_filled("taxa", "parent_id"),
+        "observers": linked_if_sighted("observers", "observer_id"),
     }
-    return stack_labelled(described, "table_name")
+    figures = [
+        total("rows").alias("row_count"),
+        total("rows", where=F.col("linked")).alias("linked_count"),
+        total("nulls").alias("null_fields"),
+    ]
+    return stack_labelled({table: rows.agg(*figures) for table, rows in groups.items()}, "table_name")
 
 
 def snapshot_publish(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

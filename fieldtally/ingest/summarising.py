@@ -14,8 +14,9 @@ from fieldtally.functions.numbers import total
 from fieldtally.operators.changes import apply_changes, compare
 from fieldtally.operators.stacking import stack_labelled
 from fieldtally.plans.summaries import COUNT, SUMMARIES, stored_name
-from fieldtally.session import run_together
-from fieldtally.sources.store import Draft, Store
+from fieldtally.schemas import SNAPSHOT_TABLES
+from fieldtally.session import empty_table, run_together
+from fieldtally.sources.store import Draft, Store, Version
 from fieldtally.sources.tables import Source, Tables, open_tables
 
 # The summaries that are plain counts of sightings, and so can be brought up to date row by row.
@@ -42,14 +43,27 @@ def stage_summaries(draft: Draft, tables: Tables, names: Collection[str]) -> Non
     run_together(tables.spark, lambda name: build(name, fresh), leaders)
 
 
+def read_summaries(version: Version, names: Collection[str] = tuple(SUMMARIES)) -> dict[str, DataFrame]:
+    """Summaries as stored in a version. Before its first build one is empty, but has its columns and types."""
+    spark = version.store.spark
+
+    def unbuilt(name: str) -> DataFrame:
+        no_rows = {table: empty_table(spark, schema) for table, schema in SNAPSHOT_TABLES.items()}
+        return SUMMARIES[name].build(open_tables(spark, no_rows))
+
+    return {name: version[stored_name(name)] if stored_name(name) in version else unbuilt(name) for name in names}
+
+
 def store_summaries(
     spark: SparkSession, source: Source, store_dir: str | None, names: Collection[str] = tuple(SUMMARIES)
 ) -> dict[str, DataFrame]:
-    """Rebuild the named summaries while the old ones stay readable, swap them in together and return them."""
+    """Rebuild the named summaries while the old ones stay readable, swap them in together and return them.
+
+    If any of them fails, what was staged is discarded and the old ones stay live.
+    """
     with Store.at(spark, store_dir).draft() as draft:
         stage_summaries(draft, open_tables(spark, source), names)
-        live = draft.commit()
-    return {name: live[stored_name(name)] for name in names}
+        return read_summaries(draft.commit(), names)
 
 
 def _store_one(spark: SparkSession, source: Source, store_dir: str | None, name: str) -> DataFrame:
@@ -77,7 +91,7 @@ def summary_density_grid(spark: SparkSession, source: Source, store_dir: str | N
 
 
 def summary_herp_grid(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
-    """Store the amphibian and reptile sightings per half-degree node and grade, for their density map."""
+    """Store the amphibian and reptile sightings per half-degree node and grade, which ``herp_density_map`` serves."""
     return _store_one(spark, source, store_dir, "herp_grid")
 
 
@@ -87,7 +101,7 @@ def summary_species_sets(spark: SparkSession, source: Source, store_dir: str | N
 
 
 def summary_species_area(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
-    """Store the area and species counts of the cells at five scales, for species-area curves."""
+    """Store the area and species counts of the cells at five scales, which ``species_area_table`` serves."""
     return _store_one(spark, source, store_dir, "species_area")
 
 

@@ -30,9 +30,10 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key in ``rows`` can slow down.
 
-    The table is broadcast if it fits, allowing for its ``growth``. Beyond that the join is salted, which takes a
-    count of the keys first. If ``rows`` should not be computed twice for that, either name a cheaper table
-    whose keys they are ``skewed_like``, or call them ``costly`` to have them written out once.
+    The table is broadcast if it fits, allowing for its ``growth``. If both sides are large the join is salted,
+    which takes a count of the keys first and so is not possible for a stream. If ``rows`` should not be computed
+    twice for that count, either name a cheaper table whose keys they are ``skewed_like``, or call them ``costly``
+    to have them written out once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, growth):
@@ -40,7 +41,7 @@ def lookup(
     if growth > 1:
         # Left to itself, Spark would broadcast the table on its own estimate, which is too low.
         table = table.hint("merge")
-    if rows.isStreaming:
+    if rows.isStreaming or fits_broadcast(rows, max(growth, 1)):
         return rows.join(table, keys, how)
     if costly:
         rows = materialize(rows, "join-input")

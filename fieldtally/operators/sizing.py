@@ -28,13 +28,13 @@ def fits_broadcast(table: DataFrame, growth: float = 1) -> bool:
     return _estimated_bytes(table) <= broadcast_bytes(table) / growth
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks by key, ahead of a step that does much work per byte.
 
     The explicit task count stops adaptive execution from merging the small partitions again.
     """
     spark = rows.sparkSession
-    return rows.repartition(max(task_count(spark), spark.sparkContext.defaultParallelism), key)
+    return rows.repartition(max(task_count(spark), spark.sparkContext.defaultParallelism), *keys)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -142,11 +142,11 @@ def species_area_model_average(
         )
 
     candidates = _pooled_by_area(spark, source, grade).withColumn("model", F.explode(F.lit(list(FAMILIES))))
-    fits = spread(candidates, "model").groupBy("group_name", "model").applyInPandas(
-        fit_family,
+    columns = (
         "group_name string, model string, area_km2 double, cells bigint, parameters int, "
-        "rss double, r_squared double, predicted_species double",
+        "rss double, r_squared double, predicted_species double"
     )
+    fits = spread(candidates, "group_name", "model").groupBy("group_name", "model").applyInPandas(fit_family, columns)
     # The error variance is estimated too, so it counts as one more parameter.
     aicc = """if(cells > parameters + 2,
                  cells * (ln(2 * pi() * greatest(rss, 1e-12D) / cells) + 1)

@@ -23,10 +23,12 @@ _GROUP_BITS = {group: 1 << place for place, group in enumerate(HERP_GROUPS)}
 
 
 def monthly_counts(tables: Tables) -> DataFrame:
+    """Dated sightings per calendar month."""
     return count_by(tables["sightings"].where(is_dated()), month_start().alias("month"), name=COUNT)
 
 
 def grade_counts(tables: Tables) -> DataFrame:
+    """Sightings per quality grade."""
     return count_by(tables["sightings"].where("quality_grade IS NOT NULL"), "quality_grade", name=COUNT)
 
 
@@ -37,24 +39,29 @@ def taxon_counts(tables: Tables) -> DataFrame:
 
 
 def rank_counts(tables: Tables) -> DataFrame:
+    """Sightings per rank of their taxon."""
     return sum_by(summary(tables, "taxa").where("rank IS NOT NULL"), "rank", name=COUNT)
 
 
 def observer_counts(tables: Tables) -> DataFrame:
+    """Sightings of each listed observer."""
     counts = count_by(tables["sightings"], "observer_id", name=COUNT)
     return counts.join(tables["observers"], "observer_id").select("observer_id", "login", "name", COUNT)
 
 
 def license_counts(tables: Tables) -> DataFrame:
+    """Photos per license, each photo id counting once."""
     return count_by(unique_photos(tables, "license").where("license IS NOT NULL"), "license", name="photo_count")
 
 
 def density_grid(tables: Tables) -> DataFrame:
+    """Located sightings per one-degree node."""
     counts = count_by(tables["sightings"].where(is_located()), *grid.node(DENSITY_CELL_SIZE), name=COUNT)
     return counts.select(*grid.node_degrees(DENSITY_CELL_SIZE), COUNT)
 
 
 def herp_grid(tables: Tables) -> DataFrame:
+    """Located herp sightings at any rank, per half-degree node and grade."""
     herps = clade_members(tables["taxa"], HERP_CLASSES, flags={}).select("taxon_id")
     sightings = lookup(tables["sightings"].where(is_located()), herps, "taxon_id", "left_semi")
     counts = count_by(sightings, *grid.node(HERP_CELL_SIZE), "quality_grade", name=COUNT)

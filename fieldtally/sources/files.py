@@ -7,7 +7,7 @@ A mistyped argument or a tampered manifest can therefore never cost anyone their
 import hashlib
 import os
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -85,6 +85,15 @@ def read_gzip_start(spark: SparkSession, path: str, length: int) -> bytes:
         return bytes(getattr(spark._jvm, "java.util.zip.GZIPInputStream")(stream).readNBytes(length))
 
 
+def _take_name(system: JavaObject, pending: JavaObject, location: JavaObject) -> bool:
+    """Give a finished file its name unless that is taken. On a disk a rename would replace it, but a link fails."""
+    if system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(pending.toUri().getPath(), location.toUri().getPath())
+            return True
+    return not system.exists(location) and system.rename(pending, location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a file appear whole or not at all; raise ``FileExistsError`` if its name is taken."""
     system, location = _locate(spark, path)
@@ -92,10 +101,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     with closing(system.create(pending, False)) as stream:
         stream.write(bytearray(text.encode()))
     try:
-        if system.getUri().getScheme() == "file":
-            # On a local or mounted disk a rename would replace a rival's file, whereas a link fails.
-            os.link(pending.toUri().getPath(), location.toUri().getPath())
-        elif system.exists(location) or not system.rename(pending, location):
+        if not _take_name(system, pending, location):
             raise FileExistsError(path)
     finally:
         system.delete(pending, False)

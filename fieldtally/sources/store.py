@@ -46,6 +46,10 @@ class Version(Mapping[str, DataFrame]):
         """The folders that together hold a table, oldest first; none if there is no such table."""
         return self.tables[name]["parts"] if name in self else []
 
+    def part_sizes(self, name: str) -> list[int]:
+        """The bytes in each of a table's parts."""
+        return [files.total_size(self.store.spark, self.store.part_path(part)) for part in self.parts(name)]
+
     def read(self, name: str, parts: Sequence[str]) -> DataFrame:
         """The rows in some of a table's parts."""
         spark, schema = self.store.spark, StructType.fromJson(self.tables[name]["schema"])

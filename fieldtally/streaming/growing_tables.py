@@ -55,8 +55,7 @@ class GrowingTable:
 
         The number of parts, and the number of times a row is rewritten, then stay logarithmic.
         """
-        parts = draft.parts(self.name)
-        sizes = [files.total_size(draft.store.spark, draft.store.part_path(part)) for part in parts]
+        parts, sizes = draft.parts(self.name), draft.part_sizes(self.name)
         start = next((index for index in range(len(parts) - 1) if sizes[index] <= sum(sizes[index + 1 :])), None)
         if start is not None:
             rows = self.combine(draft.read(self.name, parts[start:]))

@@ -1,4 +1,5 @@
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,15 @@ def test_alerts_that_fire_are_printed_and_set_the_exit_status(warehouse, capsys)
     assert "critical: geo_collapse" in printed and "import_stale" not in printed
 
 
+def test_sizes_and_retired_paths_describe_the_warehouse(warehouse, capsys):
+    leftover = Path(warehouse, "data", "1-sightings-0123")
+    leftover.mkdir()
+    assert main(["sizes", warehouse]) == main(["retired", warehouse]) == 0
+    *sizes, retired = capsys.readouterr().out.splitlines()
+    assert len(sizes) == 15 and all(int(size.split("\t")[1]) > 0 for size in sizes)
+    assert retired == str(leftover)
+
+
 def test_a_backup_can_be_restored_summarised_and_exported(warehouse, rows_of, tmp_path):
     assert main(["backup", warehouse, f"{tmp_path}/backups"]) == 0
     assert main(["restore", f"{tmp_path}/backups", f"{tmp_path}/restored"]) == 0

@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,6 +79,13 @@ def test_exactly_one_of_many_rivals_creates_a_file(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["lock"]
 
 
+def test_a_disk_without_hard_links_can_hold_a_store_too(spark, store, monkeypatch):
+    monkeypatch.setattr("os.link", Mock(side_effect=PermissionError))
+    assert store.publish("a", spark.range(2)).count() == 2
+    with pytest.raises(FileExistsError):
+        files.create_text(spark, store.manifest_path(1), "")
+
+
 def test_working_files_go_to_the_configured_checkpoint_folder(spark):
     written = materialize(spark.range(3), "numbers").inputFiles()
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
