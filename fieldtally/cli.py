@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.catalog import REPORTS
@@ -32,7 +33,10 @@ SHOWN_ROWS = 100
 
 
 def _setting(default, text: str):
-    """A report's argument from its text, in the type of its default. Commas separate the items of a list."""
+    """A report's argument from its text, in the type of its default.
+
+    Commas separate the items of a list, period or box. A region is a box, then optionally a clade and grades.
+    """
     items = text.split(",")
     match default:
         case bool():
@@ -61,7 +65,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name, _, text in (setting.partition("=") for setting in options.settings):
         if name not in defaults:
             raise ValueError(f"{options.name} has no setting {name!r}; choose from {list(defaults)}")
-        arguments[name] = _setting(defaults[name], text)
+        try:
+            arguments[name] = _setting(defaults[name], text)
+        except (TypeError, ValueError) as error:
+            raise ValueError(f"{text!r} does not fit {name}, whose default is {defaults[name]}") from error
     return report(spark, options.source, **arguments)
 
 
@@ -166,14 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    options = build_parser().parse_args(arguments)
-    try:
-        outcome = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (ValueError, OSError, LockError) as error:
-        print(f"fieldtally: {error}", file=sys.stderr)
-        return 1
+def _run(options: argparse.Namespace) -> int:
+    outcome = options.run(SparkSession.getActiveSession() or build_session(), options)
     if not isinstance(outcome, DataFrame):
         return outcome or 0
     if options.output:
@@ -181,3 +182,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         outcome.show(SHOWN_ROWS, truncate=False)
     return 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    try:
+        return _run(build_parser().parse_args(arguments))
+    except (AnalysisException, LockError, OSError, ValueError) as error:
+        print(f"fieldtally: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        return 1

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import number_at
@@ -31,9 +31,8 @@ def lookup(
     """An inner, left, semi or anti join that no hot key in ``rows`` can slow down.
 
     The table is broadcast if it fits, allowing for its ``growth``. If both sides are large the join is salted,
-    which takes a count of the keys first and so is not possible for a stream. If ``rows`` should not be computed
-    twice for that count, either name a cheaper table whose keys they are ``skewed_like``, or call them ``costly``
-    to have them written out once.
+    which takes a count of the keys first. If ``rows`` should not be computed twice for that, either name a cheaper
+    table whose keys they are ``skewed_like``, or call them ``costly`` to have them written out once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, growth):
@@ -41,31 +40,38 @@ def lookup(
     if growth > 1:
         # Left to itself, Spark would broadcast the table on its own estimate, which is too low.
         table = table.hint("merge")
-    if rows.isStreaming or fits_broadcast(rows, max(growth, 1)):
+    if rows.isStreaming:
+        # The keys of a stream cannot be counted beforehand, so all of them are taken to be hot.
+        return _salted_join(rows, table, keys, how, F.lit(task_count(rows.sparkSession)))
+    if fits_broadcast(rows, max(growth, 1)):
         return rows.join(table, keys, how)
     if costly:
         rows = materialize(rows, "join-input")
-    return _salted_join(rows, table, keys, how, rows if skewed_like is None else skewed_like)
+    splits = _splits_per_key(rows if skewed_like is None else skewed_like, keys)
+    return rows.join(table, keys, how) if splits is None else _salted_join(rows, table, keys, how, splits)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
-    """A shuffle join in which each hot key is spread over as many tasks as its share of ``counted`` calls for.
+def _splits_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+    """Over how many tasks each key must be spread, given its share of the rows; None if no key is hot.
 
-    Keys are hashed into a fixed number of slots, so finding the hot ones takes only a small histogram.
-    Rows in a hot slot are split by the partition they come from, which a retried task repeats exactly. Only
-    that slot's part of the table is copied to each split. Null keys are spread like any other.
+    Keys, null among them, are hashed into a fixed number of slots, so only a small histogram is collected.
     """
     tasks = task_count(rows.sparkSession)
     slot_count = SLOTS_PER_TASK * tasks
     slot = F.pmod(F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(slot_count))
-    histogram = dict(counted.groupBy(slot).count().collect())
+    histogram = dict(rows.groupBy(slot).count().collect())
     rows_per_split = max(1.0, sum(histogram.values()) / (SPLITS_PER_TASK * tasks))
     splits = [max(1, math.ceil(histogram.get(index, 0) / rows_per_split)) for index in range(slot_count)]
-    if max(splits) == 1:
-        return rows.join(table, keys, how)
-    split_count = number_at(slot, splits)
-    salted = rows.withColumn("salt", F.spark_partition_id() % split_count)
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), split_count - 1)))
+    return number_at(slot, splits) if max(splits) > 1 else None
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, splits: Column) -> DataFrame:
+    """A shuffle join that cuts each key's rows into ``splits``, and copies its part of the table to each of them.
+
+    Rows are split by the partition they come from, which a retried task repeats exactly.
+    """
+    salted = rows.withColumn("salt", F.spark_partition_id() % splits)
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 

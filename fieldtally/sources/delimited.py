@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
 from fieldtally.functions.numbers import plain_text
+from fieldtally.sources import files
 
 _DIALECT = {
     "header": True,
@@ -31,6 +32,7 @@ def _columns_of(rows: DataFrame, kind: type[DataType]) -> list[str]:
 
 def write_csv(rows: DataFrame, folder: str, delimiter: str = ",", partition_by: str | None = None) -> DataFrame:
     """Write files with a header each into a new folder, and return the rows as read back from them."""
+    files.require_new(rows.sparkSession, folder)
     flat = rows.withColumns({name: F.to_json(name) for name in _columns_of(rows, ArrayType)})
     spelled = flat.withColumns({name: plain_text(name) for name in _columns_of(rows, DecimalType)})
     writer = spelled.write.options(**_DIALECT, sep=delimiter, nullValue="", emptyValue='""')

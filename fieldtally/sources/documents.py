@@ -44,8 +44,7 @@ def write_documents(items: DataFrame, folder: str, document: DocumentFormat) ->
         elif TaskContext.get().partitionId() == 0:
             yield lines([opening, closing])
 
-    if files.exists(spark, folder):
-        raise FileExistsError(f"{folder} already exists")
+    files.require_new(spark, folder)
     if items.isEmpty():
         files.create_text(spark, f"{folder}/part-00000.{document.extension}", f"{opening}\n{closing}\n")
         return

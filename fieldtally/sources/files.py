@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Raise if something is there already. Exports never overwrite."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _locate(spark, path)

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from fieldtally.operators.joins import lookup, screen
 from fieldtally.session import empty_table
-from fieldtally.sources import files
 from fieldtally.sources.store import Draft, Version
 
 # Up to this many keys are handed to the Parquet scan, which then skips the pages that cannot hold them.

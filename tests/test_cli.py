@@ -73,7 +73,14 @@ def test_a_backup_can_be_restored_summarised_and_exported(warehouse, rows_of, tm
 
 
 def test_mistakes_are_reported_without_a_traceback(warehouse, tmp_path, capsys):
-    assert main(["import", f"{tmp_path}/nothing", f"{tmp_path}/warehouse"]) == 1
-    assert main(["report", warehouse, "herp_totals", "colour=green"]) == 1
-    refusal, unknown_setting = capsys.readouterr().err.splitlines()
-    assert "sightings.csv.gz is missing" in refusal and "no setting 'colour'" in unknown_setting
+    mistakes = {
+        "sightings.csv.gz is missing": ["import", f"{tmp_path}/nothing", f"{tmp_path}/warehouse"],
+        "no setting 'colour'": ["report", warehouse, "herp_totals", "colour=green"],
+        "'1,2' does not fit box": ["report", warehouse, "area_checklist", "box=1,2"],
+        "does not exist": ["report", f"{tmp_path}/nothing", "herp_totals"],
+        "`colour` cannot be resolved": ["sql", warehouse, "SELECT colour FROM taxa"],
+        "already exists": ["export", warehouse, warehouse],
+    }
+    for complaint, arguments in mistakes.items():
+        assert main(arguments) == 1
+        assert complaint in capsys.readouterr().err.splitlines()[-1]
