@@ -21,7 +21,7 @@ from fieldtally.ingest.summarising import store_summaries
 from fieldtally.ingest.validation import delivery_rejects
 from fieldtally.plans.monitoring import data_quality_alerts, import_alerts
 from fieldtally.plans.summaries import SUMMARIES
-from fieldtally.presets import ALL_GRADES
+from fieldtally.presets import ALL_GRADES, REGIONS
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import build_session
 from fieldtally.sources.delimited import write_csv
@@ -35,7 +35,8 @@ SHOWN_ROWS = 100
 def _setting(default, text: str):
     """A report's argument from its text, in the type of its default.
 
-    Commas separate the items of a list, period or box. A region is a box, then optionally a clade and grades.
+    Commas separate the items of a list, period or box. A clade is written as name:id, and a region as a box
+    followed optionally by a clade's id and by grades.
     """
     items = text.split(",")
     match default:
@@ -47,6 +48,8 @@ def _setting(default, text: str):
             return Period(*map(date.fromisoformat, items))
         case Box():
             return Box(*map(float, items))
+        case dict() if default is not REGIONS:
+            return {name: int(clade_id) for name, clade_id in (item.split(":") for item in items)}
         case dict():
             box, clade, grades = items[:4], items[4:5], items[5:]
             return {"chosen": Region(Box(*map(float, box)), tuple(grades) or ALL_GRADES, *map(int, clade))}

@@ -1,5 +1,6 @@
-"""The ways to narrow a report: a box, a period, or a region of box, clade and grades."""
+"""The ways to narrow a report: grades, clades, a box, a period, or a region of box, clade and grades."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldtally.schemas import COORDINATE
 
+Grades = tuple[str, ...]
+# Taxon ids, each by the name under which its clade is reported.
+Clades = Mapping[str, int]
+
 
 def degrees(value: float) -> Column:
     """An exact literal in the type of the coordinate columns, so that a comparison reaches the Parquet scan."""
@@ -36,7 +41,7 @@ def is_scored() -> Column:
     return F.expr("anomaly_score > double('-inf') AND anomaly_score < double('inf')")
 
 
-def has_grade(grades: tuple[str, ...]) -> Column:
+def has_grade(grades: Grades) -> Column:
     return F.col("quality_grade").isin(list(grades))
 
 
@@ -70,5 +75,5 @@ class Region:
     """Sightings in a box, of some grades, and within a clade. Clade 0 stands for any taxon or none."""
 
     box: Box
-    grades: tuple[str, ...]
+    grades: Grades
     clade: int = 0

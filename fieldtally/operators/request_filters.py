@@ -58,6 +58,8 @@ class BadRequest(ValueError):
 
 @dataclass
 class Request:
+    """What a request asks for, as Spark columns."""
+
     columns: list[str]
     conditions: list[Column] = field(default_factory=list)
     order: list[Column] = field(default_factory=list)

@@ -1,6 +1,6 @@
 """Set-wise steps over the tree of life."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.ancestry import ancestor_ids, in_clade, parent_id
+from fieldtally.functions.selections import Clades
 from fieldtally.operators.joins import lookup
 from fieldtally.sources.scratch import materialize
 
 _HOPS_PER_PASS = 3
 
 
-def clade_members(taxa: DataFrame, clades: Mapping[str, int], flags: Mapping[str, int] | None = None) -> DataFrame:
-    """The taxa in any of ``clades``, with a boolean column for each of ``flags`` (by default the clades).
+def clade_members(taxa: DataFrame, clades: Clades) -> DataFrame:
+    """The taxa in any of the clades, with a boolean column for each clade.
 
     Testing paths once per taxon, rather than once per sighting, is what keeps clade filters cheap.
     """
-    members = taxa.where(reduce(or_, map(in_clade, clades.values())))
-    flags = clades if flags is None else flags
-    return members.withColumns({name: in_clade(clade_id) for name, clade_id in flags.items()})
+    flags = {name: in_clade(clade_id) for name, clade_id in clades.items()}
+    return taxa.where(reduce(or_, flags.values())).withColumns(flags)
 
 
 def with_clades(taxa: DataFrame, *columns: str) -> DataFrame:
@@ -29,10 +29,11 @@ def with_clades(taxa: DataFrame, *columns: str) -> DataFrame:
     return taxa.select(F.explode(ancestor_ids(include_self=True)).alias("clade_id"), *columns)
 
 
-def roll_up_to_ranks(counted_taxa: DataFrame, taxa: DataFrame, ranks: Sequence[str]) -> DataFrame:
+def roll_up_to_ranks(counts: DataFrame, taxa: DataFrame, ranks: Sequence[str]) -> DataFrame:
     """Add each taxon's ``obs_count`` to its proper ancestors of the given ranks, by rank and name."""
     per_ancestor = (
-        counted_taxa.select(F.explode(ancestor_ids()).alias("taxon_id"), "obs_count")
+        counts.join(taxa, "taxon_id")
+        .select(F.explode(ancestor_ids()).alias("taxon_id"), "obs_count")
         .groupBy("taxon_id")
         .agg(F.sum("obs_count").alias("obs_count"))
     )

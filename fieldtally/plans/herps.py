@@ -1,11 +1,15 @@
-"""Amphibians and reptiles, together the "herps". A taxon filed under both classes counts for both."""
+"""Amphibians and reptiles, together the "herps", side by side.
+
+The same reports serve any other ``classes``, given as clade ids by the names that their columns should have.
+A taxon filed under several classes counts for each of them unless a report says otherwise.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_name, month_start
 from fieldtally.functions.numbers import total
-from fieldtally.functions.selections import Period, has_grade, is_dated, is_species
+from fieldtally.functions.selections import Clades, Grades, Period, has_grade, is_dated, is_species
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import most_first, running_total, top_rows
 from fieldtally.operators.taxonomy import clade_members, roll_up_to_ranks
@@ -14,94 +18,101 @@ from fieldtally.plans.summaries import COUNT, summary
 from fieldtally.presets import HERP_CLASSES, LAST_TEN_YEARS, RESEARCH_ONLY
 from fieldtally.sources.tables import Source, Tables, open_tables
 
-Grades = tuple[str, ...]
-
 
-def herp_sightings(tables: Tables, grades: Grades) -> DataFrame:
-    """Herp sightings of the given grades, with the flags ``amphibia``, ``reptilia`` and ``is_species``."""
-    herps = clade_members(tables["taxa"], HERP_CLASSES)
-    flags = herps.select("taxon_id", *HERP_CLASSES, is_species().alias("is_species"))
-    return lookup(tables["sightings"].where(has_grade(grades)), flags, "taxon_id")
+def herp_sightings(tables: Tables, grades: Grades, classes: Clades) -> DataFrame:
+    """Sightings of the given grades and classes, with a flag for each class and the flag ``is_species``."""
+    members = clade_members(tables["taxa"], classes).select("taxon_id", *classes, is_species().alias("is_species"))
+    return lookup(tables["sightings"].where(has_grade(grades)), members, "taxon_id")
 
 
-def _per_taxon(sightings: DataFrame, *keys: Column) -> DataFrame:
-    return count_by(sightings, *keys, "taxon_id", *HERP_CLASSES, "is_species")
+def _sightings_per_class(classes: Clades) -> list[Column]:
+    return [total("sightings", where=F.col(name)).alias(name) for name in classes]
 
 
-def _sightings_per_class() -> list[Column]:
-    return [total("sightings", where=F.col(name)).alias(name) for name in HERP_CLASSES]
+def _first_class(classes: Clades) -> Column:
+    """The capitalised name of the first class whose flag is set."""
+    return F.coalesce(*(F.when(F.col(name), name.capitalize()) for name in classes))
 
 
-def herp_totals(spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY) -> DataFrame:
-    """One row: herp sightings in all and per class, and the distinct species among them."""
-    per_taxon = _per_taxon(herp_sightings(open_tables(spark, source), grades))
-    return per_taxon.agg(
-        total("sightings").alias("total"), *_sightings_per_class(), F.count_if("is_species").alias("species")
+def herp_totals(
+    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, classes: Clades = HERP_CLASSES
+) -> DataFrame:
+    """One row: the sightings in all and per class, and the distinct species among them."""
+    sightings = herp_sightings(open_tables(spark, source), grades, classes)
+    return count_by(sightings, "taxon_id", "is_species", *classes).agg(
+        total("sightings").alias("total"), *_sightings_per_class(classes), F.count_if("is_species").alias("species")
     )
 
 
 def herp_monthly(
-    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, period: Period = LAST_TEN_YEARS
+    spark: SparkSession,
+    source: Source,
+    grades: Grades = RESEARCH_ONLY,
+    period: Period = LAST_TEN_YEARS,
+    classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """Per month and class: the sightings, and the species seen since the period began.
 
-    In the species curves, one filed under both classes counts as an amphibian only.
+    In the species curves, a species counts only for the first of its classes.
     """
-    sightings = herp_sightings(open_tables(spark, source), grades).where(period.contains())
+    sightings = herp_sightings(open_tables(spark, source), grades, classes).where(period.contains())
     is_new = F.col("is_species") & (F.col("month") == F.min("month").over(Window.partitionBy("taxon_id")))
+    newcomers = (F.count_if(F.col("new_in") == name.capitalize()).alias(f"new_{name}") for name in classes)
     months = (
-        _per_taxon(sightings, month_start().alias("month"))
-        .withColumn("is_new", is_new)
+        count_by(sightings, month_start().alias("month"), "taxon_id", "is_species", *classes)
+        .withColumn("new_in", F.when(is_new, _first_class(classes)))
         .groupBy("month")
-        .agg(
-            *_sightings_per_class(),
-            F.expr("count_if(is_new AND amphibia) AS new_amphibia"),
-            F.expr("count_if(is_new AND NOT amphibia) AS new_reptilia"),
-        )
+        .agg(*_sightings_per_class(classes), *newcomers)
     )
-    curves = (running_total(f"new_{name}", "month").alias(f"{name}_species") for name in HERP_CLASSES)
-    return months.select("month", *HERP_CLASSES, *curves)
+    curves = (running_total(f"new_{name}", "month").alias(f"{name}_species") for name in classes)
+    return months.select("month", *classes, *curves)
 
 
-def herp_seasonality(spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY) -> DataFrame:
+def herp_seasonality(
+    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, classes: Clades = HERP_CLASSES
+) -> DataFrame:
     """Sightings per class and month of the year, labelled '01 Jan' to '12 Dec' so that they sort."""
-    sightings = herp_sightings(open_tables(spark, source), grades).where(is_dated())
+    sightings = herp_sightings(open_tables(spark, source), grades, classes).where(is_dated())
     months = sightings.groupBy(F.month("observed_on").alias("month_no")).agg(
-        *(F.count_if(name).alias(name) for name in HERP_CLASSES)
+        *(F.count_if(name).alias(name) for name in classes)
     )
-    return months.select(F.format_string("%02d %s", "month_no", month_name("month_no")).alias("month"), *HERP_CLASSES)
+    return months.select(F.format_string("%02d %s", "month_no", month_name("month_no")).alias("month"), *classes)
 
 
 def herp_top_families(
-    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, limit: int = 15
+    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, limit: int = 15, classes: Clades = HERP_CLASSES
 ) -> DataFrame:
     """The most observed families by name. A sighting identified only to family does not count for it."""
     tables = open_tables(spark, source)
-    counted = count_by(herp_sightings(tables, grades), "taxon_id", name="obs_count").join(tables["taxa"], "taxon_id")
+    counted = count_by(herp_sightings(tables, grades, classes), "taxon_id", name="obs_count")
     families = roll_up_to_ranks(counted, tables["taxa"], ["family"]).withColumnRenamed("name", "family")
     return top_rows(families, most_first("obs_count", "family"), limit).select("rank_no", "family", "obs_count")
 
 
 def herp_species_richness(
-    spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, period: Period = LAST_TEN_YEARS
+    spark: SparkSession,
+    source: Source,
+    grades: Grades = RESEARCH_ONLY,
+    period: Period = LAST_TEN_YEARS,
+    classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
-    """Every species name with its sightings, first and last day, and rough number of sites.
+    """Every species name, under the first of its classes, with its sightings, period and rough number of sites.
 
     A site here is a pair of coordinates to one decimal, in which a missing one is a value of its own.
     """
     tables = open_tables(spark, source)
-    sightings = herp_sightings(tables, grades).where(F.col("is_species") & period.contains())
-    per_site = sightings.groupBy(
-        "taxon_id", "amphibia", F.round("latitude", 1).alias("site_lat"), F.round("longitude", 1).alias("site_lon")
-    ).agg(F.count("*").alias("sightings"), F.min("observed_on").alias("first"), F.max("observed_on").alias("last"))
+    species = clade_members(tables["taxa"].where(is_species()), classes).select(
+        "taxon_id", F.col("name").alias("species"), _first_class(classes).alias("class_name")
+    )
     return (
-        lookup(per_site, tables["taxa"].selectExpr("taxon_id", "name AS species"), "taxon_id", costly=True)
-        .groupBy("species", F.expr("if(amphibia, 'Amphibia', 'Reptilia') AS class_name"))
+        lookup(tables["sightings"].where(has_grade(grades) & period.contains()), species, "taxon_id")
+        .withColumn("site", F.struct(F.round("latitude", 1), F.round("longitude", 1)))
+        .groupBy("species", "class_name")
         .agg(
-            F.sum("sightings").alias("obs_count"),
-            F.min("first").alias("first_observed"),
-            F.max("last").alias("last_observed"),
-            F.count_distinct(F.struct("site_lat", "site_lon")).alias("approx_sites"),
+            F.count("*").alias("obs_count"),
+            F.min("observed_on").alias("first_observed"),
+            F.max("observed_on").alias("last_observed"),
+            F.count_distinct("site").alias("approx_sites"),
         )
     )
 

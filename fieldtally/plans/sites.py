@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import grid
-from fieldtally.functions.selections import Period, is_located
+from fieldtally.functions.selections import Clades, Grades, Period, is_located
 from fieldtally.operators.sizing import spread
-from fieldtally.plans.herps import Grades, herp_sightings
+from fieldtally.plans.herps import herp_sightings
 from fieldtally.plans.shared import count_by
 from fieldtally.presets import HERP_CELL_SIZE, HERP_CLASSES, LAST_TEN_YEARS, RESEARCH_ONLY, SITE_SIZE
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.tables import Source, open_tables
+from fieldtally.sources.tables import Source, Tables, open_tables
 
 MIN_SIGHTINGS = 5
 
@@ -19,18 +19,18 @@ MIN_SIGHTINGS = 5
 _VANISHING_EXPONENT = 40
 
 
-def _sites(spark: SparkSession, source: Source, grades: Grades, period: Period, min_sightings: int) -> DataFrame:
+def _sites(tables: Tables, grades: Grades, period: Period, min_sightings: int, classes: Clades) -> DataFrame:
     """One row per site, with its counts and its ``species``, a list that is bounded by the taxonomy."""
-    sightings = herp_sightings(open_tables(spark, source), grades)
+    sightings = herp_sightings(tables, grades, classes)
     usable = sightings.where(F.col("is_species") & is_located() & period.contains())
     return (
-        count_by(usable, *grid.node(SITE_SIZE), "taxon_id", *HERP_CLASSES)
+        count_by(usable, *grid.node(SITE_SIZE), "taxon_id", *classes)
         .groupBy("row", "col")
         .agg(
             F.collect_list("taxon_id").alias("species"),
             F.count("*").alias("species_richness"),
             F.sum("sightings").alias("total_sightings"),
-            *(F.count_if(name).alias(f"{name}_species") for name in HERP_CLASSES),
+            *(F.count_if(name).alias(f"{name}_species") for name in classes),
         )
         .where(F.col("total_sightings") >= min_sightings)
     )
@@ -42,9 +42,10 @@ def herp_site_matrix(
     grades: Grades = RESEARCH_ONLY,
     period: Period = LAST_TEN_YEARS,
     min_sightings: int = MIN_SIGHTINGS,
+    classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """Species richness and sightings of every site, in all and per class."""
-    sites = _sites(spark, source, grades, period, min_sightings)
+    sites = _sites(open_tables(spark, source), grades, period, min_sightings, classes)
     return sites.select(*grid.node_degrees(SITE_SIZE), "*").drop("row", "col", "species")
 
 
@@ -54,6 +55,7 @@ def site_beta_diversity(
     grades: Grades = RESEARCH_ONLY,
     period: Period = LAST_TEN_YEARS,
     min_sightings: int = MIN_SIGHTINGS,
+    classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """The Jaccard distance between the species of neighbouring sites: those in one density-map cell.
 
@@ -61,8 +63,9 @@ def site_beta_diversity(
     """
     sites_across = round(HERP_CELL_SIZE / SITE_SIZE)
     cell = [F.expr(f"int(rint({axis} / {sites_across}))") for axis in ("row", "col")]
-    sites = _sites(spark, source, grades, period, min_sightings).select(*cell, *grid.node_degrees(SITE_SIZE), "species")
-    a, b = (sites.toDF("cell_row", "cell_col", f"lat_{side}", f"lon_{side}", f"set_{side}") for side in "ab")
+    sites = _sites(open_tables(spark, source), grades, period, min_sightings, classes)
+    placed = sites.select(*cell, *grid.node_degrees(SITE_SIZE), "species")
+    a, b = (placed.toDF("cell_row", "cell_col", f"lat_{side}", f"lon_{side}", f"set_{side}") for side in "ab")
     return (
         a.join(b.hint("merge"), ["cell_row", "cell_col"])
         .where("lat_a < lat_b OR (lat_a = lat_b AND lon_a < lon_b)")
@@ -82,6 +85,7 @@ def site_accumulation_curve(
     grades: Grades = RESEARCH_ONLY,
     period: Period = LAST_TEN_YEARS,
     min_sightings: int = MIN_SIGHTINGS,
+    classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """The exact expected number of species found at 1, 2, ... randomly chosen sites.
 
@@ -89,7 +93,8 @@ def site_accumulation_curve(
     that chance, which is a running product and is only followed until it vanishes. The work is therefore
     near-linear in the number of sites, not sites times species.
     """
-    sites = materialize(_sites(spark, source, grades, period, min_sightings).select("species"), "sites")
+    tables = open_tables(spark, source)
+    sites = materialize(_sites(tables, grades, period, min_sightings, classes).select("species"), "sites")
     site_count = sites.count()
     occupancy = count_by(sites.select(F.explode("species").alias("taxon_id")), "taxon_id", name="occupied")
     classes = count_by(occupancy, "occupied", name="species")

@@ -18,9 +18,8 @@ from fieldtally.functions import grid
 from fieldtally.functions.curves import FAMILIES, Fit, fit_curve, predict
 from fieldtally.functions.geodesy import cell_area_km2
 from fieldtally.functions.numbers import ratio
-from fieldtally.functions.selections import has_grade
+from fieldtally.functions.selections import Grades, has_grade
 from fieldtally.operators.sizing import spread
-from fieldtally.plans.herps import Grades
 from fieldtally.plans.summaries import COUNT, summary, unfold_sets
 from fieldtally.presets import AREA_SCALES, HERP_GROUPS, RESEARCH_ONLY, SITE_SIZE
 from fieldtally.sources.tables import Source, open_tables

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions import grid
+from fieldtally.functions.ancestry import in_clade
 from fieldtally.functions.dates import month_start
 from fieldtally.functions.geodesy import cell_area_km2
-from fieldtally.functions.selections import is_dated, is_located, is_species
+from fieldtally.functions.selections import Clades, is_dated, is_located, is_species
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.taxonomy import clade_members
 from fieldtally.plans.shared import count_by, sum_by, unique_photos
@@ -19,7 +20,6 @@ from fieldtally.sources.tables import Tables
 COUNT = "sighting_count"
 
 _NODE = ("node_lat", "node_lon")
-_GROUP_BITS = {group: 1 << place for place, group in enumerate(HERP_GROUPS)}
 
 
 def monthly_counts(tables: Tables) -> DataFrame:
@@ -60,41 +60,43 @@ def density_grid(tables: Tables) -> DataFrame:
     return counts.select(*grid.node_degrees(DENSITY_CELL_SIZE), COUNT)
 
 
-def herp_grid(tables: Tables) -> DataFrame:
-    """Located herp sightings at any rank, per half-degree node and grade."""
-    herps = clade_members(tables["taxa"], HERP_CLASSES, flags={}).select("taxon_id")
-    sightings = lookup(tables["sightings"].where(is_located()), herps, "taxon_id", "left_semi")
-    counts = count_by(sightings, *grid.node(HERP_CELL_SIZE), "quality_grade", name=COUNT)
-    return counts.select(*grid.node_degrees(HERP_CELL_SIZE), "quality_grade", COUNT)
+def clade_grid(tables: Tables, clades: Clades = HERP_CLASSES, size: float = HERP_CELL_SIZE) -> DataFrame:
+    """Located sightings of some clades, at any rank, per node and grade."""
+    members = clade_members(tables["taxa"], clades).select("taxon_id")
+    sightings = lookup(tables["sightings"].where(is_located()), members, "taxon_id", "left_semi")
+    counts = count_by(sightings, *grid.node(size), "quality_grade", name=COUNT)
+    return counts.select(*grid.node_degrees(size), "quality_grade", COUNT)
 
 
-def _herp_species(tables: Tables) -> DataFrame:
-    """The id of every herp species, and in ``groups`` one bit for each reported group that it belongs to."""
-    species = clade_members(tables["taxa"].where(is_species()), HERP_CLASSES, HERP_GROUPS)
-    bits = " + ".join(f"if({group}, {bit}, 0)" for group, bit in _GROUP_BITS.items())
-    return species.selectExpr("taxon_id", f"{bits} AS groups")
+def _species(tables: Tables, clades: Clades, groups: Clades) -> DataFrame:
+    """The id of every species in the clades, and ``group_bits`` with one bit for each group that it belongs to."""
+    bits = sum(in_clade(clade_id).cast("bigint") * 2**bit for bit, clade_id in enumerate(groups.values()))
+    return clade_members(tables["taxa"].where(is_species()), clades).select("taxon_id", bits.alias("group_bits"))
 
 
-def _site_species(tables: Tables) -> DataFrame:
-    """The sightings of each herp species per site and grade."""
-    sightings = lookup(tables["sightings"].where(is_located()), _herp_species(tables), "taxon_id")
-    return count_by(sightings, *grid.node(SITE_SIZE), "quality_grade", "taxon_id", "groups", name=COUNT)
+def _site_species(tables: Tables, species: DataFrame) -> DataFrame:
+    """The sightings of each species per site and grade."""
+    sightings = lookup(tables["sightings"].where(is_located()), species, "taxon_id")
+    return count_by(sightings, *grid.node(SITE_SIZE), "quality_grade", "taxon_id", "group_bits", name=COUNT)
 
 
-def species_sets(tables: Tables) -> DataFrame:
-    """The herp species of each site and grade. Unlike counts, sets can be merged into coarser cells.
+def species_sets(tables: Tables, clades: Clades = HERP_CLASSES, groups: Clades = HERP_GROUPS) -> DataFrame:
+    """The species of some clades per site and grade, in all and per group.
 
-    Sightings are first reduced to one row per species, so a set is bounded by the taxonomy.
+    Unlike counts, sets can be merged into coarser cells. Sightings are first reduced to one row per species, so a
+    set is bounded by the taxonomy.
     """
-    sets = _site_species(tables).groupBy("row", "col", "quality_grade").agg(
-        F.expr("sort_array(collect_list(struct(taxon_id, groups))) AS species"), F.sum(COUNT).alias(COUNT)
+    sets = (
+        _site_species(tables, _species(tables, clades, groups))
+        .groupBy("row", "col", "quality_grade")
+        .agg(F.expr("sort_array(collect_list(struct(taxon_id, group_bits))) AS species"), F.sum(COUNT).alias(COUNT))
     )
+    in_all = F.expr("species.taxon_id AS taxon_ids")
     per_group = (
-        F.expr(f"filter(species, one -> one.groups & {bit} != 0).taxon_id AS {group}_taxa")
-        for group, bit in _GROUP_BITS.items()
+        F.expr(f"filter(species, one -> getbit(one.group_bits, {bit}) = 1).taxon_id AS {group}_taxa")
+        for bit, group in enumerate(groups)
     )
-    all_groups = F.expr("species.taxon_id AS taxon_ids")
-    return sets.select(*grid.node_degrees(SITE_SIZE), "quality_grade", all_groups, *per_group, COUNT)
+    return sets.select(*grid.node_degrees(SITE_SIZE), "quality_grade", in_all, *per_group, COUNT)
 
 
 def unfold_sets(sets: DataFrame) -> DataFrame:
@@ -102,25 +104,26 @@ def unfold_sets(sets: DataFrame) -> DataFrame:
     return sets.select("*", *grid.node_steps(SITE_SIZE)).withColumn("taxon_id", F.explode("taxon_ids"))
 
 
-def species_area(tables: Tables) -> DataFrame:
+def species_area(tables: Tables, clades: Clades = HERP_CLASSES, groups: Clades = HERP_GROUPS) -> DataFrame:
     """Area and species counts of the cells at five scales, the input for species-area curves.
 
-    It is rolled up from the species sets if they are stored. Making each cell's species distinct once turns
-    seven distinct counts into plain ones.
+    It is rolled up from the species sets if those of its clades are stored. Making each cell's species distinct
+    once turns all the distinct counts into plain ones.
     """
-    if stored_name("species_sets") in tables.stored:
-        at_sites = lookup(unfold_sets(summary(tables, "species_sets")), _herp_species(tables), "taxon_id")
+    species = _species(tables, clades, groups)
+    if clades == HERP_CLASSES and stored_name("species_sets") in tables.stored:
+        at_sites = lookup(unfold_sets(summary(tables, "species_sets")), species, "taxon_id")
     else:
-        at_sites = _site_species(tables)
-    per_group = {f"{group}_species": F.expr(f"count_if(groups & {bit} != 0)") for group, bit in _GROUP_BITS.items()}
+        at_sites = _site_species(tables, species)
+    counts = {"total_species": "count(*)"}
+    counts |= {f"{group}_species": f"sum(getbit(group_bits, {bit}))" for bit, group in enumerate(groups)}
     return (
-        at_sites.select(grid.coarser_nodes(SITE_SIZE, AREA_SCALES), "quality_grade", "taxon_id", "groups")
+        at_sites.select(grid.coarser_nodes(SITE_SIZE, AREA_SCALES), "quality_grade", "taxon_id", "group_bits")
         .distinct()
         .groupBy("scale_deg", "row", "col", "quality_grade")
-        .agg(F.count("*").alias("total_species"), *(count.alias(name) for name, count in per_group.items()))
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
         .select("*", *grid.node_degrees("scale_deg"))
-        .withColumn("cell_area_km2", cell_area_km2())
-        .select("scale_deg", *_NODE, "quality_grade", "cell_area_km2", "total_species", *per_group)
+        .select("scale_deg", *_NODE, "quality_grade", cell_area_km2().alias("cell_area_km2"), *counts)
     )
 
 
@@ -142,7 +145,7 @@ SUMMARIES = {
     "licenses": Summary(license_counts, ("license",), count="photo_count"),
     "ranks": Summary(rank_counts, ("rank",), built_from="taxa"),
     "grid": Summary(density_grid, _NODE),
-    "herp_grid": Summary(herp_grid, (*_NODE, "quality_grade")),
+    "herp_grid": Summary(clade_grid, (*_NODE, "quality_grade")),
     "species_sets": Summary(species_sets, (*_NODE, "quality_grade")),
     "species_area": Summary(species_area, ("scale_deg", *_NODE, "quality_grade"), "total_species", "species_sets"),
 }

@@ -80,8 +80,8 @@ def clade_totals(spark: SparkSession, source: Source) -> DataFrame:
 def rank_rollup(spark: SparkSession, source: Source, ranks: Sequence[str] = MAIN_RANKS) -> DataFrame:
     """Sightings under each ancestor of the given ranks, by name. A taxon is not its own ancestor."""
     tables = open_tables(spark, source)
-    observed = _counted_taxa(tables).withColumnRenamed(COUNT, "obs_count").where("obs_count > 0")
-    return roll_up_to_ranks(observed, tables["taxa"], ranks)
+    counts = summary(tables, "taxa").selectExpr("taxon_id", f"{COUNT} AS obs_count")
+    return roll_up_to_ranks(counts, tables["taxa"], ranks)
 
 
 def taxon_seasonality(spark: SparkSession, source: Source, taxon_id: int | None = None) -> DataFrame:

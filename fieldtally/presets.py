@@ -1,4 +1,4 @@
-"""Default arguments of the reports. Every one of them can be overridden per call."""
+"""The days, periods, clades, grids and regions that jobs use by default."""
 
 from datetime import date, datetime, timezone
 

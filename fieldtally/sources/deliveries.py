@@ -37,6 +37,8 @@ def expected_header_start(table: str) -> str:
 
 @dataclass(frozen=True)
 class Delivery:
+    """The files in ``folder``, as they were when first looked at."""
+
     spark: SparkSession
     folder: str
 

@@ -30,6 +30,7 @@ def rows_of(tmp_path_factory):
     [
         (["herp_totals"], "total", ["6"]),
         (["herp_totals", "grades=casual,needs_id"], "total", ["0"]),
+        (["herp_totals", "classes=frogs:981,birds:3"], "frogs", ["6"]),
         (["overview_monthly", "period=2025-06-01,2025-06-30"], "sightings", ["6"]),
         (["sightings_near", "lat=10.5", "lon=-84", "limit=2"], "distance_m", ["0.0", "0.0"]),
         (["area_checklist", "box=0,1,0,1"], "species", []),

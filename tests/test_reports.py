@@ -8,15 +8,17 @@ from pyspark.errors import AnalysisException
 
 from fieldtally.catalog import REPORTS
 from fieldtally.functions.selections import Box, Period, Region
+from fieldtally.ingest import summarising_sql
 from fieldtally.ingest.importing import import_parquet
 from fieldtally.ingest.publishing import create_warehouse
 from fieldtally.plans import herps, herps_sql, monitoring, observers_sql, regions, regions_sql, tree, tree_sql
 from fieldtally.plans.places_sql import AREA_CHECKLIST
-from fieldtally.plans.summaries import SUMMARIES, stored_name
-from fieldtally.presets import AS_OF, REGIONS
+from fieldtally.plans.sites_sql import HERP_SITE_MATRIX
+from fieldtally.plans.summaries import SUMMARIES, clade_grid, species_area, species_sets, stored_name
+from fieldtally.presets import AS_OF, HERP_CLASSES, HERP_GROUPS, REGIONS
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.sources.store import Store
-from fieldtally.sources.tables import table_path
+from fieldtally.sources.tables import open_tables, table_path
 from tests.building import sighting, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -88,6 +90,22 @@ def test_herp_reports_take_several_grades(spark, awkward_dir, name):
     assert_matches_sql(REPORTS[name](spark, awkward_dir, grades=("casual", "needs_id")), sql, awkward_dir)
 
 
+def test_herp_reports_and_summaries_serve_any_other_clades(spark, awkward_dir):
+    others, tables = {"frogs": 20979, "snakes": 85553}, open_tables(spark, awkward_dir)
+    groups = others | {name: HERP_GROUPS[name] for name in HERP_GROUPS if name not in HERP_CLASSES}
+    renamed = {"20978": "20979", "26036": "85553", "amphibia": "frogs", "reptilia": "snakes"}
+    renamed |= {"Amphibia": "Frogs", "Reptilia": "Snakes"}
+    for sql, rows in {
+        herps_sql.HERP_MONTHLY: herps.herp_monthly(spark, tables, classes=others),
+        herps_sql.HERP_SPECIES_RICHNESS: herps.herp_species_richness(spark, tables, classes=others),
+        HERP_SITE_MATRIX: REPORTS["herp_site_matrix"](spark, tables, classes=others),
+        summarising_sql.SUMMARY_HERP_GRID: clade_grid(tables, others),
+        summarising_sql.SUMMARY_SPECIES_SETS: species_sets(tables, others, groups),
+        summarising_sql.SUMMARY_SPECIES_AREA: species_area(tables, others, groups),
+    }.items():
+        assert_matches_sql(rows, re.sub("|".join(renamed), lambda found: renamed[found[0]], sql), awkward_dir)
+
+
 def test_screening_photos_does_not_change_which_sighting_they_count_for(spark, awkward_dir, warehouse):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
