@@ -58,6 +58,7 @@ REPORTS = {
         observers.observer_diversity,
         observers.observer_growth,
         overview.grade_options,
+        overview.overview_categories,
         overview.overview_density_map,
         overview.overview_leaders,
         overview.overview_monthly,

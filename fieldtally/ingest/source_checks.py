@@ -8,9 +8,12 @@ from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import with_last_before
 from fieldtally.operators.stacking import side_by_side
 from fieldtally.sources.run_log import RunLog
+from fieldtally.sources.scratch import output_folder
 from fieldtally.sources.store import Store
 from fieldtally.sources.tables import Source, open_tables
 
+# The tags have a store of their own, so that a check never conflicts with an import that is still running.
+CHECKS_FOLDER = "source_checks"
 ETAGS_TABLE = "source_etags"
 
 _STRETCH_MICROS = 365 * MICROS_PER_DAY
@@ -48,7 +51,8 @@ def import_skip_decision(spark: SparkSession, source: Source, warehouse: str | N
     That is 'skip' if nothing changed and the last import that ended was completed, and otherwise 'import'.
     The warehouse remembers each file's tag for the next check, and logs a skip as a run of no duration.
     """
-    tables, store = open_tables(spark, source), Store.at(spark, warehouse)
+    tables, warehouse = open_tables(spark, source), output_folder(spark, warehouse)
+    store = Store(spark, f"{warehouse}/{CHECKS_FOLDER}")
     listings = tables["dump_listings"].drop("size_bytes")
     remembered = store.live().get(ETAGS_TABLE, listings.limit(0))
     checks = mark_changes(listings, remembered)
@@ -62,6 +66,6 @@ def import_skip_decision(spark: SparkSession, source: Source, warehouse: str | N
 
     store.publish(ETAGS_TABLE, latest_etags(listings.unionByName(remembered)))
     if can_skip:
-        RunLog(spark, store.root).skip(after_id=tonight.last_id)
+        RunLog(spark, warehouse).skip(after_id=tonight.last_id)
     is_newest = F.unix_micros("checked_at") == tonight.newest
     return checks.withColumn("action", F.when(is_newest, "skip" if can_skip else "import"))

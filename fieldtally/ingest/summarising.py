@@ -13,6 +13,7 @@ from fieldtally.functions.dates import year_month
 from fieldtally.functions.numbers import total
 from fieldtally.operators.changes import apply_changes, compare
 from fieldtally.operators.stacking import stack_labelled
+from fieldtally.plans.overview import CATEGORY_SUMMARIES, overview_categories
 from fieldtally.plans.summaries import COUNT, SUMMARIES, stored_name
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import empty_table, run_together
@@ -107,9 +108,8 @@ def summary_species_area(spark: SparkSession, source: Source, store_dir: str | N
 
 def summary_category_counts(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Store three summaries and list them together: sightings per grade and per rank, photos per license."""
-    lists = {"grade": "grades", "rank": "ranks", "license": "licenses"}
-    stored = store_summaries(spark, source, store_dir, lists.values())
-    return stack_labelled({shown: stored[name].toDF("label", "total") for shown, name in lists.items()}, "summary_name")
+    stored = store_summaries(spark, source, store_dir, CATEGORY_SUMMARIES.values())
+    return overview_categories(spark, {stored_name(name): rows for name, rows in stored.items()})
 
 
 def summary_rebuild(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from fieldtally.plans.summaries import COUNT, summary
 from fieldtally.presets import LAST_FIVE_YEARS
 from fieldtally.sources.tables import Source, open_tables
 
+CATEGORY_SUMMARIES = {"grade": "grades", "rank": "ranks", "license": "licenses"}
+
 
 def overview_totals(spark: SparkSession, source: Source) -> DataFrame:
     """One row of table sizes, the research share of graded sightings, and photo coverage.
@@ -50,6 +52,13 @@ def overview_leaders(spark: SparkSession, source: Source, taxa: int = 20, observ
     return stack_labelled(lists, "list_name").select("list_name", "rank_no", "id", "label", "sightings")
 
 
+def overview_categories(spark: SparkSession, source: Source) -> DataFrame:
+    """Three distributions: sightings per 'grade' and per 'rank', and photos per 'license'."""
+    tables = open_tables(spark, source)
+    lists = {category: summary(tables, name).toDF("label", "total") for category, name in CATEGORY_SUMMARIES.items()}
+    return stack_labelled(lists, "summary_name")
+
+
 def overview_monthly(spark: SparkSession, source: Source, period: Period = LAST_FIVE_YEARS) -> DataFrame:
     """Sightings in each month that begins within the period."""
     months = summary(open_tables(spark, source), "monthly")

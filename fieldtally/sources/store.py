@@ -6,6 +6,7 @@ of the old tables or all of the new ones, and a writer that dies earlier has cha
 """
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -16,6 +17,8 @@ from fieldtally.session import empty_table, run_together
 from fieldtally.sources import files
 from fieldtally.sources.scratch import output_folder
 
+_PART_NAME = re.compile(r"(?P<version>\d+)-.+-[0-9a-f]+")
+
 
 class ConflictError(RuntimeError):
     """Another writer published a version after this draft was begun."""
@@ -105,11 +108,13 @@ class Draft(Version):
         conflict = ConflictError(f"another writer has published version {self.number} of {store.root}")
         if max(store.numbers(), default=0) >= self.number:
             raise conflict
+        # After any error but a conflict the manifest may exist, so the staged tables must then be left in place.
+        staged, self.staged = self.staged, []
         try:
             files.create_text(store.spark, store.manifest_path(self.number), manifest)
         except FileExistsError as error:
+            self.staged = staged
             raise conflict from error
-        self.staged.clear()
         for path in store.retired_paths():
             files.remove_own(path)
         return version
@@ -172,8 +177,6 @@ class Store:
         versions = [self.version(number) for number in kept]
         in_use = {part for version in versions for name in version for part in version.parts(name)}
         manifests = [self.manifest_path(number) for number in numbers if number not in kept]
-        return manifests + [
-            self.part_path(part)
-            for part in files.list_names(self.spark, f"{self.root}/data")
-            if part not in in_use and int(part.partition("-")[0]) <= numbers[-1]
-        ]
+        parts = filter(None, map(_PART_NAME.fullmatch, files.list_names(self.spark, f"{self.root}/data")))
+        closed = [part[0] for part in parts if int(part["version"]) <= numbers[-1]]
+        return manifests + [self.part_path(part) for part in closed if part not in in_use]

@@ -27,6 +27,7 @@ FROM_SUMMARIES = [
     "grade_options",
     "herp_density_map",
     "observer_activity",
+    "overview_categories",
     "overview_density_map",
     "overview_leaders",
     "overview_seasonality",

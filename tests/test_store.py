@@ -52,6 +52,19 @@ def test_of_two_drafts_begun_together_only_the_first_to_commit_goes_live(spark,
     assert _counts(store.live()) == {"a": 2}
 
 
+def test_a_commit_whose_answer_is_lost_keeps_its_tables(spark, store, monkeypatch):
+    create_text = files.create_text
+
+    def create_and_time_out(*arguments) -> None:
+        create_text(*arguments)
+        raise TimeoutError
+
+    monkeypatch.setattr(files, "create_text", create_and_time_out)
+    with pytest.raises(TimeoutError):
+        store.publish("a", spark.range(2))
+    assert _counts(store.live()) == {"a": 2}
+
+
 def test_old_versions_go_after_their_grace_but_tables_still_in_use_stay(spark, store, tmp_path):
     store.publish("kept", spark.range(5))
     for size in (1, 2, 3):
@@ -63,6 +76,7 @@ def test_old_versions_go_after_their_grace_but_tables_still_in_use_stay(spark, s
 def test_leftovers_of_another_process_are_listed_but_not_removed(spark, store, tmp_path):
     leftover = tmp_path / "data" / "1-a-0123"
     leftover.mkdir(parents=True)
+    (tmp_path / "data" / "not-a-part").mkdir()
     store.publish("a", spark.range(1))
     assert store.retired_paths() == [str(leftover)]
     assert not files.remove_own(str(leftover)) and leftover.exists()
