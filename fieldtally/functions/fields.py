@@ -57,9 +57,9 @@ def _form(column: StructField) -> Form:
 
 
 def _value(column: StructField, text: str) -> str:
-    """SQL for the value of a field that has its form; null if it is empty or out of range."""
+    """SQL for the value of a field that has its form; null if it is out of range."""
     if column.dataType == StringType():
-        return f"lower({text})" if column.name.endswith("_uuid") else f"if({text} = '', NULL, {text})"
+        return f"lower({text})" if column.name.endswith("_uuid") else text
     if isinstance(column.dataType, DecimalType):
         # An extreme exponent would make the exact conversion build a number with billions of digits.
         size = f"abs(try_cast({text} AS double))"
@@ -103,5 +103,9 @@ def line_fault(schema: StructType) -> Column:
 
 
 def typed_values(schema: StructType) -> list[str]:
-    """SQL for each column of a well-formed line that has been split into ``fields``."""
-    return [f"{_value(column, f'get(fields, {index})')} AS {column.name}" for index, column in enumerate(schema)]
+    """SQL for each column of a well-formed line that has been split into ``fields``.
+
+    Empty fields are kept away from the casts, which are many times slower when they fail.
+    """
+    texts = {f"get(fields, {index})": column for index, column in enumerate(schema)}
+    return [f"if({text} = '', NULL, {_value(column, text)}) AS {column.name}" for text, column in texts.items()]
