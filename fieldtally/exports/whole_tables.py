@@ -51,16 +51,19 @@ def column_figures(rows: DataFrame) -> DataFrame:
     """Per column: the rows, the values, the distinct values and, for text, the total number of characters."""
 
     def figures(column: StructField) -> Column:
-        is_text = column.dataType == StringType()
+        value, is_text = F.col(column.name), column.dataType == StringType()
+        characters = total(F.col("copies") * F.length(value)) if is_text else F.lit(None).cast("bigint")
         return F.struct(
             F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(column.name).alias("filled_count"),
-            F.count_distinct(column.name).alias("distinct_count"),
-            (total(F.length(column.name)) if is_text else F.lit(None).cast("bigint")).alias("text_length"),
+            F.expr(f"coalesce(sum(copies), 0) div {len(rows.columns)} AS row_count"),
+            total("copies", where=value.isNotNull()).alias("filled_count"),
+            F.count(value).alias("distinct_count"),
+            characters.alias("text_length"),
         )
 
-    return rows.agg(F.array(*map(figures, rows.schema)).alias("figures")).select(F.inline("figures"))
+    # One row for each value of each column, in which all other columns are null.
+    values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(F.count("*").alias("copies"))
+    return values.agg(F.array(*map(figures, rows.schema)).alias("figures")).select(F.inline("figures"))
 
 
 def export_tables_csv(
