@@ -120,4 +120,5 @@ def herp_species_richness(
 def herp_density_map(spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY) -> DataFrame:
     """Herp sightings per half-degree node, summed over the chosen grades of the herp grid summary."""
     cells = summary(open_tables(spark, source), "herp_grid").where(has_grade(grades))
-    return sum_by(cells.withColumnRenamed(COUNT, "sightings"), "node_lat", "node_lon")
+    nodes = cells.selectExpr("node_lat", "node_lon", f"{COUNT} AS sightings")
+    return nodes if len(grades) == 1 else sum_by(nodes, "node_lat", "node_lon")

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from fieldtally.session import run_together
 from fieldtally.sources import files
 
 
@@ -44,10 +45,12 @@ def write_documents(items: DataFrame, folder: str, document: DocumentFormat) ->
         elif TaskContext.get().partitionId() == 0:
             yield lines([opening, closing])
 
+    def give_extension(name: str) -> None:
+        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.{document.extension}")
+
     files.require_new(spark, folder)
     if items.isEmpty():
         files.create_text(spark, f"{folder}/part-00000.{document.extension}", f"{opening}\n{closing}\n")
         return
     items.mapInArrow(enclose, "line string").write.option("maxRecordsPerFile", 0).text(folder)
-    for name in files.list_names(spark, folder):
-        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.{document.extension}")
+    run_together(spark, give_extension, files.list_names(spark, folder))

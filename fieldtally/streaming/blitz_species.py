@@ -9,7 +9,7 @@ from fieldtally.operators.joins import lookup
 from fieldtally.sources.store import Draft, Store
 from fieldtally.sources.tables import open_tables
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
-from fieldtally.streaming.growing_tables import GrowingTable
+from fieldtally.streaming.stream_tables import StreamTable
 
 
 def _newest(entries: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def _newest(entries: DataFrame) -> DataFrame:
     return entries.groupBy("event_id", "taxon_id").agg(newest).select("entry.*")
 
 
-SPECIES_LISTS = GrowingTable(
+SPECIES_LISTS = StreamTable(
     "blitz_species",
     "event_id bigint, taxon_id bigint, species string, sightings bigint, "
     "first_day date, first_uuid string, first_observer_id bigint",

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.ranking import with_last_before
 from fieldtally.plans.monitoring import RULES, drop_percent
-from fieldtally.session import empty_table
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
+from fieldtally.streaming.stream_tables import StreamTable
 
-ALERTS_TABLE = "count_drop_alerts"
+ALERTS = StreamTable(
+    "count_drop_alerts", "id bigint, sightings_count bigint, previous_id bigint, pct_drop double, firing boolean"
+)
 
 _RUNS_PER_STRETCH = 100_000
 
@@ -39,10 +41,9 @@ def stream_count_drop_alerts(
     """
     log = read_arrivals(spark, folder, "import_log", pace)
     runs = log.where("status = 'completed'").select("id", "sightings_count")
-    no_alerts = count_drops(empty_table(spark, runs.schema), threshold)
 
     def evaluate(draft: Draft, arrived: DataFrame) -> None:
-        earlier = draft.get(ALERTS_TABLE, no_alerts).select(arrived.columns)
-        draft.write(ALERTS_TABLE, count_drops(arrived.union(earlier), threshold))
+        earlier = ALERTS.read(draft).select(arrived.columns)
+        ALERTS.replace(draft, count_drops(arrived.union(earlier), threshold))
 
-    return fold_into(Store.at(spark, store_dir), runs, evaluate, pace).get(ALERTS_TABLE, no_alerts)
+    return ALERTS.read(fold_into(Store.at(spark, store_dir), runs, evaluate, pace))

@@ -8,23 +8,20 @@ from fieldtally.functions.selections import is_dated, is_research
 from fieldtally.operators.stacking import stack
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
-from fieldtally.streaming.growing_tables import GrowingTable
+from fieldtally.streaming.stream_tables import StreamTable
 
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    figures = ("sightings", "research_sightings", "observers")
-    return counts.groupBy("day").agg(*(total(name).alias(name) for name in figures))
-
-
-DAILY = GrowingTable("daily", "day date, sightings bigint, research_sightings bigint, observers bigint", _add_up)
+# One row per day, so the calendar bounds it.
+DAILY = StreamTable("daily", "day date, sightings bigint, research_sightings bigint, observers bigint")
 # Who has been counted on which day.
-VISITS = GrowingTable("visits", "day date, observer_id bigint")
+VISITS = StreamTable("visits", "day date, observer_id bigint")
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
     visits = batch.select("day", "observer_id").dropna().distinct()
     new_visits = VISITS.add(draft, visits.join(VISITS.read(draft, matching=batch), visits.columns, "left_anti"))
-    DAILY.add(draft, _add_up(stack([batch, new_visits.withColumn("observers", F.lit(1))])))
+    counts = stack([DAILY.read(draft), batch, new_visits.withColumn("observers", F.lit(1))])
+    figures = ("sightings", "research_sightings", "observers")
+    DAILY.replace(draft, counts.groupBy("day").agg(*(total(name).alias(name) for name in figures)))
 
 
 def stream_daily_activity(

@@ -10,7 +10,7 @@ from fieldtally.session import run_together
 from fieldtally.sources.deliveries import file_name
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
-from fieldtally.streaming.growing_tables import GrowingTable
+from fieldtally.streaming.stream_tables import StreamTable
 
 _KEY, *_VALUES = SIGHTINGS.names
 _SIGHTING_COLUMNS = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in SIGHTINGS)
@@ -23,10 +23,10 @@ def _newest(versions: DataFrame) -> DataFrame:
     return combined.select("*", "last.*").select(*SIGHTINGS.names, "first_dump_id", "last_dump_id", "line_no")
 
 
-KNOWN_SIGHTINGS = GrowingTable(
+KNOWN_SIGHTINGS = StreamTable(
     "known_sightings", f"{_SIGHTING_COLUMNS}, first_dump_id bigint, last_dump_id bigint, line_no bigint", _newest
 )
-REJECTED_LINES = GrowingTable(
+REJECTED_LINES = StreamTable(
     "rejected_lines", "dump_id bigint, line_no bigint, reason string, column_name string, line_text string"
 )
 

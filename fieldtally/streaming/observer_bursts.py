@@ -13,7 +13,7 @@ from fieldtally.operators.stacking import stack, stack_labelled
 from fieldtally.plans.shared import count_by, sum_by
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
-from fieldtally.streaming.growing_tables import GrowingTable
+from fieldtally.streaming.stream_tables import StreamTable
 
 _SPAN = ["observer_id", "first_day", "last_day"]
 _SPAN_COLUMNS = "observer_id bigint, first_day date, last_day date"
@@ -28,9 +28,9 @@ def _net_finds(changes: DataFrame) -> DataFrame:
     return sum_by(changes, *_SPAN, "taxon_id").where("sightings != 0")
 
 
-BURSTS = GrowingTable("bursts", f"{_SPAN_COLUMNS}, sightings bigint, taxa bigint", _net_bursts)
+BURSTS = StreamTable("bursts", f"{_SPAN_COLUMNS}, sightings bigint, taxa bigint", _net_bursts)
 # The sightings of each taxon in each burst, without which distinct taxa could not be counted after a join.
-FINDS = GrowingTable("burst_finds", f"{_SPAN_COLUMNS}, taxon_id bigint, sightings bigint", _net_finds)
+FINDS = StreamTable("burst_finds", f"{_SPAN_COLUMNS}, taxon_id bigint, sightings bigint", _net_finds)
 
 
 def _changed_spans(spans: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from fieldtally.operators.stacking import stack
 from fieldtally.session import run_together
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
-from fieldtally.streaming.growing_tables import GrowingTable
+from fieldtally.streaming.stream_tables import StreamTable
 
 _DETAILS = "observer_id bigint, taxon_id bigint, observed_on date"
 
-MATCHES = GrowingTable("photo_matches", f"sighting_uuid string, photo_id bigint, {_DETAILS}")
+MATCHES = StreamTable("photo_matches", f"sighting_uuid string, photo_id bigint, {_DETAILS}")
 # What has arrived so far on each side.
-SEEN_SIGHTINGS = GrowingTable("seen_sightings", f"sighting_uuid string, {_DETAILS}")
-SEEN_PHOTOS = GrowingTable("seen_photos", "sighting_uuid string, photo_id bigint")
+SEEN_SIGHTINGS = StreamTable("seen_sightings", f"sighting_uuid string, {_DETAILS}")
+SEEN_PHOTOS = StreamTable("seen_photos", "sighting_uuid string, photo_id bigint")
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:

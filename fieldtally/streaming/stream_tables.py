@@ -1,4 +1,4 @@
-"""Stored tables that take in a batch without being rewritten.
+"""The stored tables of a stream, which can take in a batch without being rewritten.
 
 Rows may arrive decades late, so no watermark can ever discard what a stream has seen. State that grows with
 the data is therefore kept as Parquet in the shared store, where the loss of an executor cannot touch it.
@@ -19,8 +19,8 @@ MAX_PUSHED_KEYS = 1000
 
 
 @dataclass(frozen=True)
-class GrowingTable:
-    """A table to which every batch appends a part. ``columns`` is its schema, and starts with its look-up key.
+class StreamTable:
+    """A table to which a batch can append a part. ``columns`` is its schema, and starts with its look-up key.
 
     If later rows update earlier ones, ``combine`` reduces the rows of several parts to the current ones. It
     must give the same result however the parts are grouped.
@@ -49,6 +49,10 @@ class GrowingTable:
         self._compact(draft)
         return added
 
+    def replace(self, draft: Draft, rows: DataFrame) -> None:
+        """Write the whole table anew, which is simpler for one that stays small."""
+        draft.write(self.name, rows.select(self.schema.names))
+
     def _compact(self, draft: Draft) -> None:
         """Once a part is no larger than all later ones together, combine them into one that is sorted by key.
 

@@ -11,15 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from fieldtally.ingest.validation_sql import DUMP_REJECTS
 from fieldtally.sources.store import Draft, Store
-from fieldtally.streaming import final_tables_sql, growing_tables
+from fieldtally.streaming import final_tables_sql, stream_tables
 from fieldtally.streaming.arrivals import BATCH_NOTE, Pace
 from fieldtally.streaming.blitz_species import stream_blitz_species
 from fieldtally.streaming.count_drops import stream_count_drop_alerts
 from fieldtally.streaming.daily_activity import stream_daily_activity
 from fieldtally.streaming.dump_upsert import REJECTED_LINES, stream_dump_upsert
-from fieldtally.streaming.growing_tables import GrowingTable
 from fieldtally.streaming.observer_bursts import stream_observer_bursts
 from fieldtally.streaming.photo_matches import stream_photo_matches
+from fieldtally.streaming.stream_tables import StreamTable
 from tests.awkward import awkward_tables
 from tests.building import sighting, write_rows
 from tests.comparing import assert_matches_sql
@@ -110,7 +110,7 @@ def test_malformed_lines_are_set_aside(spark, awkward_dir, tmp_path):
 
 
 def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, tmp_path, monkeypatch):
-    table = GrowingTable("numbers", "id bigint")
+    table = StreamTable("numbers", "id bigint")
     with Store.at(spark, tmp_path).draft() as draft:
         table.add(draft, spark.range(100, 50_000))
         (large_part,) = draft.parts(table.name)
@@ -120,5 +120,5 @@ def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, tmp_p
     assert live.parts(table.name)[0] == large_part and len(live.parts(table.name)) <= 5
     assert table.read(live).count() == 49_909
     for pushed_keys in (2, 3):
-        monkeypatch.setattr(growing_tables, "MAX_PUSHED_KEYS", pushed_keys)
+        monkeypatch.setattr(stream_tables, "MAX_PUSHED_KEYS", pushed_keys)
         assert sorted(table.read(live, matching=spark.range(8, 109, 50)).collect()) == [(8,), (108,)]
