@@ -1,4 +1,4 @@
-"""Every read-only report by name. Each takes a session and a source of tables, and returns a DataFrame."""
+"""The reports and streams by name. Each takes a session and a source of tables, and returns a DataFrame."""
 
 from fieldtally.ingest import auditing, merging
 from fieldtally.plans import (
@@ -17,6 +17,7 @@ from fieldtally.plans import (
     species_area,
     tree,
 )
+from fieldtally.streaming import blitz_species, count_drops, daily_activity, dump_upsert, observer_bursts, photo_matches
 
 REPORTS = {
     report.__name__: report
@@ -90,3 +91,12 @@ REPORTS = {
         tree.taxon_seasonality,
     )
 }
+
+STREAMS = {
+    "blitz_species": blitz_species.stream_blitz_species,
+    "count_drop_alerts": count_drops.stream_count_drop_alerts,
+    "daily_activity": daily_activity.stream_daily_activity,
+    "dump_upsert": dump_upsert.stream_dump_upsert,
+    "observer_bursts": observer_bursts.stream_observer_bursts,
+    "photo_matches": photo_matches.stream_photo_matches,
+}

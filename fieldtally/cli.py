@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.catalog import REPORTS
+from fieldtally.catalog import REPORTS, STREAMS
 from fieldtally.exports.requests import answer_request
 from fieldtally.exports.whole_tables import FORMATS, export_table
 from fieldtally.functions.selections import Box, Period, Region
@@ -27,6 +27,7 @@ from fieldtally.session import build_session
 from fieldtally.sources.delimited import write_csv
 from fieldtally.sources.run_log import LockError
 from fieldtally.sources.store import Store
+from fieldtally.streaming.arrivals import Pace
 from fieldtally.views import register_views
 
 SHOWN_ROWS = 100
@@ -88,6 +89,10 @@ def _rejects(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return delivery_rejects(spark, options.delivery)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return STREAMS[options.name](spark, options.folder, options.store, Pace(interval=options.interval))
+
+
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> int:
     now = datetime.now(timezone.utc)
     alerts = import_alerts(spark, options.source, now).union(data_quality_alerts(spark, options.source, now))
@@ -155,6 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_rejects, "list the malformed lines of a delivery", "delivery", gives_rows=True)
     summarising = command(_summarise, "rebuild summaries", "warehouse")
     summarising.add_argument("names", nargs="*", help=f"some of {', '.join(SUMMARIES)}; by default all")
+    streaming = command(_stream, "take new files into a stream's table", "folder", "store", gives_rows=True)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--interval", help="such as '10 minutes', to keep watching instead of only catching up")
 
     reporting = command(_report, "run a report", "source", gives_rows=True)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

@@ -159,11 +159,11 @@ def _dump_lines() -> list[dict]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of every input table."""
+    """The rows of every input table, in no particular order."""
     pick = random.Random(seed)
     sightings = [_sighting(pick, number) for number in range(2500)]
     queries = [*NAMES, *TEXTS, "velmorina tesalinda", "taxon", "taxon 30", "morin valbra", "taxon " * 500]
-    return {
+    tables = {
         "sightings": sightings[100:],
         "prior_sightings": [_earlier_version(pick, row) for row in sightings[:2300]],
         "photos": [_photo(pick) for _ in range(2000)],
@@ -178,3 +178,4 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, text in enumerate(3 * queries)
         ],
     }
+    return {name: pick.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -49,6 +49,11 @@ def test_requests_and_sql_see_tables_and_summaries(warehouse, rows_of):
     assert rows_of("sql", warehouse, statement) == [{"parent_id": "20978", "sighting_count": "6"}]
 
 
+def test_a_stream_gives_the_same_table_when_nothing_new_has_arrived(spark, awkward_dir, rows_of, tmp_path):
+    first, again = (rows_of("stream", str(awkward_dir), str(tmp_path), "count_drop_alerts") for _ in range(2))
+    assert first and first == again
+
+
 def test_alerts_that_fire_are_printed_and_set_the_exit_status(warehouse, capsys):
     assert main(["alerts", warehouse]) == 1
     printed = capsys.readouterr().out

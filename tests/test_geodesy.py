@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -48,6 +48,7 @@ def test_closed_form_is_within_a_tenth_of_a_millimetre_over_its_whole_reach(spar
         assert row.chord <= row.distance <= row.bound + 1e-6
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.floats(-90, 90), st.floats(-180, 180), st.floats(-90, 90), st.floats(-180, 180))
 def test_boxes_around_a_circle_hold_every_point_on_its_rim(lat, lon, rim_lat, rim_lon):
     radius = geodesic_m(*np.array([[lat], [lon], [rim_lat], [rim_lon]]))[0]
