@@ -6,7 +6,6 @@ from pyspark.sql.types import StringType, StructField
 
 from fieldtally.exports.darwin_core import export_darwin_core
 from fieldtally.exports.maps import export_geojson, export_kml
-from fieldtally.functions.numbers import total
 from fieldtally.operators.request_filters import select_rows
 from fieldtally.operators.sizing import use_all_cores
 from fieldtally.operators.stacking import stack_labelled
@@ -51,15 +50,15 @@ def column_figures(rows: DataFrame) -> DataFrame:
     """Per column: the rows, the values, the distinct values and, for text, the total number of characters."""
 
     def figures(column: StructField) -> Column:
-        value, is_text = F.col(column.name), column.dataType == StringType()
-        characters = total(F.col("copies") * F.length(value)) if is_text else F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.expr(f"coalesce(sum(copies), 0) div {len(rows.columns)} AS row_count"),
-            total("copies", where=value.isNotNull()).alias("filled_count"),
-            F.count(value).alias("distinct_count"),
-            characters.alias("text_length"),
-        )
+        name = column.name
+        characters = f"coalesce(sum(copies * length({name})), 0)" if column.dataType == StringType() else "bigint(NULL)"
+        return F.expr(f"""struct(
+            '{name}' AS column_name,
+            coalesce(sum(copies), 0) div {len(rows.columns)} AS row_count,
+            coalesce(sum(copies) FILTER (WHERE {name} IS NOT NULL), 0) AS filled_count,
+            count({name}) AS distinct_count,
+            {characters} AS text_length
+        )""")
 
     # One row for each value of each column, in which all other columns are null.
     values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(F.count("*").alias("copies"))

@@ -24,10 +24,9 @@ def median_count(counts: str) -> Column:
     return F.rint(F.median(counts)).cast("bigint")
 
 
-def total(counts: str | Column, where: Column | None = None) -> Column:
+def total(counts: str, where: str = "true") -> Column:
     """The sum of counts, or of those where a condition holds; 0 rather than null if there are none."""
-    counts = F.col(counts) if isinstance(counts, str) else counts
-    return F.coalesce(F.sum(counts if where is None else F.when(where, counts)), F.lit(0))
+    return F.expr(f"coalesce(sum(if({where}, {counts}, NULL)), 0)")
 
 
 def plain_text(value: str) -> Column:

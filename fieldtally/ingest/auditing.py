@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.ancestry import parent_id
-from fieldtally.functions.numbers import total
 from fieldtally.operators.stacking import stack, stack_labelled
 from fieldtally.sources.tables import Source, Tables, open_tables
 
@@ -32,16 +31,16 @@ def _audit_key(tables: Tables, key: str, pointers: list[str]) -> DataFrame:
     )
 
     def findings(index: int) -> Column:
-        is_key = index == 0
-        is_bad = F.expr("rows0 > 1" if is_key else f"rows0 = 0 AND rows{index} > 0") & F.col("value").isNotNull()
-        return F.struct(
-            F.lit("key" if is_key else "reference").alias("check_type"),
-            F.lit(columns[index]).alias("column_name"),
-            total(f"rows{index}").alias("checked_rows"),
-            total(f"rows{index}", where=F.col("value").isNull()).alias("null_rows"),
-            total(f"rows{index}", where=is_bad).alias("bad_rows"),
-            F.count_if(is_bad).alias("bad_values"),
-        )
+        rows = f"rows{index}"
+        check_type, is_bad = ("key", "rows0 > 1") if index == 0 else ("reference", f"rows0 = 0 AND {rows} > 0")
+        return F.expr(f"""struct(
+            '{check_type}' AS check_type,
+            '{columns[index]}' AS column_name,
+            coalesce(sum({rows}), 0) AS checked_rows,
+            coalesce(sum({rows}) FILTER (WHERE value IS NULL), 0) AS null_rows,
+            coalesce(sum({rows}) FILTER (WHERE value IS NOT NULL AND {is_bad}), 0) AS bad_rows,
+            count(value) FILTER (WHERE {is_bad}) AS bad_values
+        )""")
 
     return per_value.agg(F.array(*map(findings, columns)).alias("checks")).select(F.inline("checks"))
 

@@ -97,7 +97,7 @@ def describe_version(version: Version) -> DataFrame:
     }
     figures = [
         total("rows").alias("row_count"),
-        total("rows", where=F.col("linked")).alias("linked_count"),
+        total("rows", where="linked").alias("linked_count"),
         total("nulls").alias("null_fields"),
     ]
     return stack_labelled({table: rows.agg(*figures) for table, rows in groups.items()}, "table_name")

@@ -36,24 +36,31 @@ def _label_tile(nodes: pd.DataFrame) -> pd.DataFrame:
     return nodes.assign(label=nodes["node_id"].groupby(groups).transform("min"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id either only has links pointing at it, or has just its one link to such an id."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (id, points)")
+    return ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS bent")).where("bent").isEmpty()
+
+
+def _shortened(links: DataFrame) -> DataFrame:
+    """Move each link's low end one step further down, then hang all that an id points at onto the lowest of them."""
+    below_low = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    lowered = lookup(links, below_low, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    below_high = lowered.groupBy("high").agg(F.min("low").alias("lowest"))
+    siblings = lookup(lowered, below_high, "high").select("low", "lowest")
+    return siblings.union(below_high).toDF("high", "low")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rewire links from a ``high`` id to a ``low`` one until each id points straight at its group's smallest.
 
-    These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which in practice need a number of passes logarithmic in the longest path.
+    A pass is the large-star and small-star step of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). In practice the number of passes is logarithmic in the longest path.
     """
-    while True:
-        links = materialize(links.where("high != low").distinct(), "links")
-        ends = links.selectExpr("inline(array(struct(high AS id, 1 AS up), struct(low AS id, 0 AS up)))")
-        if ends.groupBy("id").agg(F.expr("sum(up) > 0 AND count(*) > 1 AS bent")).where("bent").isEmpty():
-            return links
-        below_low = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-        lifted = lookup(links.withColumnRenamed("low", "via"), below_low, "via", "left").selectExpr(
-            "high", "coalesce(lowest, via) AS low"
-        )
-        below_high = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
-        siblings = lookup(lifted, below_high, "high").select("low", "lowest")
-        links = siblings.union(below_high).toDF("high", "low")
+    links = links.where("high != low").distinct()
+    while not _are_stars(links):
+        links = materialize(_shortened(links).where("high != low").distinct(), "links")
+    return links
 
 
 def label_touching(nodes: DataFrame, steps_around: int, tile_steps: int = TILE_STEPS) -> DataFrame:

@@ -49,7 +49,7 @@ def blitz_daily(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("day").alias("day"), F.count("*").alias("sightings"))
     )
     days = groups.groupBy("event_id", "day").agg(
-        total("sightings", where=F.col("observed_on").isNotNull()).alias("sightings"),
+        total("sightings", where="observed_on IS NOT NULL").alias("sightings"),
         F.count("observer_id").alias("participants"),
         F.count("species_id").alias("new_species"),
     )

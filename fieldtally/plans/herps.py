@@ -26,7 +26,7 @@ def herp_sightings(tables: Tables, grades: Grades, classes: Clades) -> DataFrame
 
 
 def _sightings_per_class(classes: Clades) -> list[Column]:
-    return [total("sightings", where=F.col(name)).alias(name) for name in classes]
+    return [total("sightings", where=name).alias(name) for name in classes]
 
 
 def _first_class(classes: Clades) -> Column:
