@@ -14,7 +14,7 @@ from fieldtally.functions import grid
 from fieldtally.functions.dates import month_start, year_month
 from fieldtally.functions.numbers import total
 from fieldtally.functions.selections import Period, is_dated, is_located, is_research, is_scored
-from fieldtally.plans.shared import count_by, with_species_id
+from fieldtally.plans.shared import with_species_id
 from fieldtally.presets import AREA_SCALES, SITE_SIZE
 from fieldtally.sources.store import Store
 from fieldtally.sources.tables import Source, open_tables
@@ -27,11 +27,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _sketches(rows: DataFrame, keys: Sequence[Column], item: str, bits: int) -> DataFrame:
-    """A sketch of the distinct items per key. Counting first keeps repeats out of the slower sketch step."""
-    counted = count_by(rows, *keys, item)
-    return counted.groupBy(counted.columns[: len(keys)]).agg(
-        F.sum("sightings").alias("sightings"), F.hll_sketch_agg(item, bits).alias("sketch")
-    )
+    """A sketch of the distinct items per key. Each task sketches its own rows, so only sketches are shuffled."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("sightings"), F.hll_sketch_agg(item, bits).alias("sketch"))
 
 
 def _merged(name: str) -> list[Column]:
