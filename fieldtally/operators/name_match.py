@@ -2,25 +2,32 @@
 
 Many queries meet the names in an equi-join on trigrams. Three exact bounds keep that join small:
 
-* *Prefix.* With all sets in one fixed order, similar sets must share one of their leading trigrams. Those
-  that touch the edge of a word are far commoner than the rest, so they go last and are mostly never joined.
+* *Order.* With all sets in one fixed order, similar sets must share one of their leading trigrams. For a large
+  batch the rarest go first, so that those which many names have in common are mostly never joined.
 * *Position.* Two sets share no more trigrams than either has left from their first common one on.
 * *Signature.* Each set is folded into a few words of bits. Every bit that differs is a trigram not shared.
 
 The few pairs that pass are then scored on their whole texts.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import once
+from fieldtally.functions.numbers import number_at
 from fieldtally.functions.trigrams import is_similar, padded_words, shared_trigrams, similarity, trigrams
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.sizing import fits_broadcast, spread
 
+# Gives a trigram the number by which it is ordered and joined. Two that get the same one can only add candidates.
+Token = Callable[[Column], Column]
+
 _SIGNATURE_WORDS = 4
+# Trigrams are counted in this many slots, which bounds the histogram that is collected.
+_FREQUENCY_SLOTS = 2**14
 # A character gives at most one posting of this many bytes.
 _POSTING_BYTES = 72
 _BOTH_SIZES = "query_size + name_size"
@@ -46,10 +53,20 @@ def match_one_name(query: str, taxa: DataFrame, threshold: Fraction, also: Colum
     )
 
 
-def _postings(sets: DataFrame, key: str, side: str, threshold: Fraction) -> DataFrame:
+def _rarest_first(name_sets: DataFrame) -> Token:
+    """Number trigrams by how many names have them, to the nearest power of two, and then by their hash."""
+
+    def slot(trigram: Column | str) -> Column:
+        return F.pmod(F.hash(trigram), F.lit(_FREQUENCY_SLOTS))
+
+    counts = dict(name_sets.select(F.explode("trigrams").alias("trigram")).groupBy(slot("trigram")).count().collect())
+    magnitudes = [counts.get(index, 0).bit_length() for index in range(_FREQUENCY_SLOTS)]
+    return lambda trigram: F.shiftleft(number_at(slot(trigram), magnitudes), 33) + F.hash(trigram)
+
+
+def _postings(sets: DataFrame, key: str, side: str, token: Token, threshold: Fraction) -> DataFrame:
     """One row per set and leading trigram. Columns other than the key and ``token`` are named after the side."""
-    commonness = "if(startswith(t, '  '), 3L, if(endswith(t, ' '), 2L, if(startswith(t, ' '), 1L, 0L)))"
-    tokens = F.expr(f"sort_array(transform(trigrams, t -> shiftleft({commonness}, 33) + hash(t)))")
+    tokens = F.sort_array(F.transform("trigrams", token))
     signature = [
         f"aggregate(tokens, 0L, (bits, t) -> if(pmod(shiftright(t, 6), {_SIGNATURE_WORDS}) = {word}, "
         f"bits | shiftleft(1L, int(t & 63)), bits)) AS {side}_bits{word}"
@@ -67,9 +84,11 @@ def _postings(sets: DataFrame, key: str, side: str, threshold: Fraction) -> Data
 
 def _candidates(query_sets: DataFrame, name_sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``query_id`` and ``taxon_id`` that none of the three bounds rules out, with their sizes."""
-    asked = _postings(query_sets, "query_id", "query", threshold)
-    listed = _postings(name_sets, "taxon_id", "name", threshold)
-    probes, table = (listed, asked) if fits_broadcast(asked, _POSTING_BYTES) else (asked, listed)
+    few_queries = fits_broadcast(query_sets, _POSTING_BYTES)
+    token = (lambda trigram: F.xxhash64(trigram)) if few_queries else _rarest_first(name_sets)
+    asked = _postings(query_sets, "query_id", "query", token, threshold)
+    listed = _postings(name_sets, "taxon_id", "name", token, threshold)
+    probes, table = (listed, asked) if few_queries else (asked, listed)
 
     differing = " + ".join(f"bit_count(query_bits{word} ^ name_bits{word})" for word in range(_SIGNATURE_WORDS))
     return (
