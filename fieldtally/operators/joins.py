@@ -75,7 +75,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def screen(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Ahead of a shuffle, drop most rows whose key does not occur in ``wanted``. Rows with one key share a fate.
 
     The wanted keys are hashed into a Bloom filter, which is sized to the broadcast threshold however many they
@@ -84,8 +84,9 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     words = broadcast_bytes(rows) // _FILTER_WORD_BYTES
     if words < 1 or fits_broadcast(rows):
         return rows
-    word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {skip}) & 63))" for skip in (0, 6, 12)))
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {skip}) & 63))" for skip in (0, 6, 12)))
     bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
     may_be_wanted = (F.col("bloom_word") == word) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")

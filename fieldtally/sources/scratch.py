@@ -6,7 +6,10 @@ What is written there survives the loss of any executor. It is removed when the
 import atexit
 import tempfile
 import threading
-from contextlib import suppress
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from fieldtally.sources import files
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,14 +33,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that no other job uses."""
+def _process_root(spark: SparkSession) -> str:
     with _roots_lock:
         shared = shared_folder(spark)
         if shared not in _roots:
             _roots[shared] = files.claim_unique(spark, shared, "fieldtally")
-        root = _roots[shared]
-    return files.claim_unique(spark, root, purpose)
+        return _roots[shared]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path that no other job uses."""
+    return f"{_short_lived_root.get() or _process_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the working space that this thread took inside, so that a stream does not pile it up."""
+    root = files.claim_unique(spark, _process_root(spark), "step")
+    outer = _short_lived_root.set(root)
+    try:
+        yield
+    finally:
+        _short_lived_root.reset(outer)
+        files.remove_own(root)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.schemas import INPUT_TABLES
+from fieldtally.sources.scratch import short_lived_scratch
 from fieldtally.sources.store import Draft, Store, Version
 from fieldtally.sources.tables import table_path
 
@@ -44,7 +45,7 @@ def fold_into(store: Store, stream: DataFrame, fold: Callable[[Draft, DataFrame]
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with store.draft() as draft:
+        with store.draft() as draft, short_lived_scratch(store.spark):
             if batch_id > draft.notes.get(BATCH_NOTE, -1):
                 fold(draft, batch)
                 draft.commit(**{BATCH_NOTE: batch_id})

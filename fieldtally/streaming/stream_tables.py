@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from fieldtally.operators.joins import lookup, screen
+from fieldtally.operators.sizing import fits_broadcast
 from fieldtally.session import empty_table
+from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Draft, Version
 
 # Up to this many keys are handed to the Parquet scan, which then skips the pages that cannot hold them.
@@ -20,7 +22,7 @@ MAX_PUSHED_KEYS = 1000
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table to which a batch can append a part. ``columns`` is its schema, and starts with its look-up key.
+    """A table to which a batch can append a part. ``columns`` is its schema, and starts with its key.
 
     If later rows update earlier ones, ``combine`` reduces the rows of several parts to the current ones. It
     must give the same result however the parts are grouped.
@@ -35,12 +37,12 @@ class StreamTable:
         return StructType.fromDDL(self.columns)
 
     def read(self, version: Version, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose look-up key occurs in ``matching``."""
+        """The current rows, or only those whose leading columns equal a row of ``matching``."""
         if self.name not in version:
             return empty_table(version.store.spark, self.schema)
         rows = version[self.name]
         if matching is not None:
-            rows = _with_keys(rows, matching.select(rows.columns[0]).distinct())
+            rows = _with_keys(rows, materialize(matching.dropna().distinct(), "batch-keys"))
         return self.combine(rows) if len(version.parts(self.name)) > 1 else rows
 
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
@@ -66,9 +68,12 @@ class StreamTable:
 
 
 def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    ((key, kind),) = keys.dtypes
-    first_keys = keys.dropna().selectExpr(f"hex(string({key})) AS spelled").take(MAX_PUSHED_KEYS + 1)
-    if len(first_keys) > MAX_PUSHED_KEYS:
-        return lookup(screen(rows, keys, key), keys, key, "left_semi")
-    literals = [f"CAST(string(X'{found.spelled}') AS {kind})" for found in first_keys]
-    return rows.where(f"{key} IN ({', '.join(literals)})" if literals else "false")
+    """Narrow a long table to a batch's keys, shuffling as little of it as their number allows."""
+    name, kind = keys.dtypes[0]
+    values = keys.selectExpr(f"hex(string({name})) AS spelled").distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(values) <= MAX_PUSHED_KEYS:
+        literals = ", ".join(f"CAST(string(X'{value.spelled}') AS {kind})" for value in values)
+        rows = rows.where(f"{name} IN ({literals})" if literals else "false")
+    if not fits_broadcast(keys):
+        rows = screen(rows, keys, *keys.columns)
+    return lookup(rows, keys, keys.columns, "left_semi", costly=True)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fieldtally.sources import files
-from fieldtally.sources.scratch import materialize
+from fieldtally.sources.scratch import materialize, short_lived_scratch
 from fieldtally.sources.store import ConflictError, Store
 
 
@@ -104,3 +104,12 @@ def test_working_files_go_to_the_configured_checkpoint_folder(spark):
     written = materialize(spark.range(3), "numbers").inputFiles()
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert written and all(configured.removeprefix("file:") in path for path in written)
+
+
+def test_short_lived_working_files_go_at_once_and_others_stay(spark):
+    before = materialize(spark.range(1), "numbers")
+    with short_lived_scratch(spark):
+        inside = materialize(spark.range(2), "numbers").inputFiles()
+    after = materialize(spark.range(3), "numbers")
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert (before.count(), after.count()) == (1, 3)

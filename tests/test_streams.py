@@ -1,7 +1,6 @@
 """A stream's final table must not depend on arrival order, batching or restarts."""
 
 import os
-import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -46,23 +45,27 @@ def _stopping_commit(after_publishing: bool):
     return stop
 
 
-@pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
-def test_shuffled_arrivals_with_stops_give_the_same_table(spark, awkward_dir, tmp_path, monkeypatch, stream):
-    """The stream is stopped once before a batch is published, and once before Spark has noted that it was."""
-    rows, inbox, store_dir = awkward_tables(), tmp_path / "inbox", tmp_path / "store"
+def _arrive(inbox, stream, *quarters: int) -> None:
+    """Deliver some quarters of a stream's shuffled rows as one file each, beside the tables that stay fixed."""
+    rows = awkward_tables()
     for table in ("taxa", "blitz_events"):
         write_rows(inbox / f"{table}.parquet", table, rows[table])
     for table in STREAMED_TABLES[stream]:
-        random.Random(table).shuffle(rows[table])
+        for quarter in quarters:
+            write_rows(inbox / f"{table}.parquet" / f"{quarter}.parquet", table, rows[table][quarter::4])
+
 
-    def arrive(*quarters: int) -> None:
-        for table in STREAMED_TABLES[stream]:
-            for quarter in quarters:
-                write_rows(inbox / f"{table}.parquet" / f"{quarter}.parquet", table, rows[table][quarter::4])
+def _final_sql(stream) -> str:
+    return getattr(final_tables_sql, stream.__name__.upper())
 
-    arrive(0)
+
+@pytest.mark.parametrize("stream", STREAMED_TABLES)
+def test_shuffled_arrivals_with_stops_give_the_same_table(spark, awkward_dir, tmp_path, monkeypatch, stream):
+    """The stream is stopped once before a batch is published, and once before Spark has noted that it was."""
+    inbox, store_dir = tmp_path / "inbox", tmp_path / "store"
+    _arrive(inbox, stream, 0)
     stream(spark, inbox, store_dir, FILE_BY_FILE)
-    arrive(1, 2, 3)
+    _arrive(inbox, stream, 1, 2, 3)
     for after_publishing in (False, True):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patched.setattr(Draft, "commit", _stopping_commit(after_publishing))
@@ -70,7 +73,18 @@ def test_shuffled_arrivals_with_stops_give_the_same_table(spark, awkward_dir, tm
 
     final = stream(spark, inbox, store_dir, FILE_BY_FILE)
     assert Store.at(spark, store_dir).live().notes[BATCH_NOTE] == 3
-    assert_matches_sql(final, getattr(final_tables_sql, stream.__name__.upper()), awkward_dir)
+    assert_matches_sql(final, _final_sql(stream), awkward_dir)
+
+
+@pytest.mark.parametrize("stream", [stream_daily_activity, stream_observer_bursts, stream_photo_matches])
+def test_batches_too_large_to_broadcast_find_their_earlier_rows_too(spark, awkward_dir, tmp_path, monkeypatch, stream):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "512")
+    monkeypatch.setattr(stream_tables, "MAX_PUSHED_KEYS", 0)
+    for quarters in ((0, 1), (2, 3)):
+        _arrive(tmp_path, stream, *quarters)
+        final = stream(session, tmp_path, tmp_path / "store")
+    assert_matches_sql(final, _final_sql(stream), awkward_dir)
 
 
 def _upload(inbox, name: str, days: list[int], taxon_id: int = 1):
