@@ -18,7 +18,7 @@ VISITS = StreamTable("visits", "day date, observer_id bigint")
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
     visits = batch.select("day", "observer_id").dropna().distinct()
-    new_visits = VISITS.add(draft, visits.join(VISITS.read(draft, matching=visits), visits.columns, "left_anti"))
+    new_visits = VISITS.add(draft, visits.join(VISITS.read(draft, needed=visits), visits.columns, "left_anti"))
     counts = stack([DAILY.read(draft), batch, new_visits.withColumn("observers", F.lit(1))])
     figures = ("sightings", "research_sightings", "observers")
     DAILY.replace(draft, counts.groupBy("day").agg(*(total(name).alias(name) for name in figures)))

@@ -53,9 +53,9 @@ def _changed_spans(spans: DataFrame) -> DataFrame:
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
-    stored_spans = BURSTS.read(draft, matching=batch.select("observer_id")).select(_SPAN)
+    stored_spans = BURSTS.read(draft, needed=batch.select("observer_id")).select(_SPAN)
     moves = _changed_spans(stack_labelled({True: batch.select(_SPAN).distinct(), False: stored_spans}, "is_new"))
-    reopened = FINDS.read(draft, matching=moves.select(_SPAN))
+    reopened = FINDS.read(draft, needed=moves.select(_SPAN)).join(moves, _SPAN, "left_semi")
     moved = stack([count_by(batch, *_SPAN, "taxon_id"), reopened]).join(moves, _SPAN)
     rejoined = _net_finds(moved.withColumns({"first_day": F.col("start"), "last_day": F.col("end")}))
 

@@ -21,10 +21,10 @@ def _fold(draft: Draft, batch: DataFrame) -> None:
     """A match is made by whichever of its two sides comes last, and so is made once."""
     sightings = batch.where("photo_id IS NULL")
     photos = batch.where("photo_id IS NOT NULL").select("sighting_uuid", "photo_id")
-    earlier_sightings = SEEN_SIGHTINGS.read(draft, matching=photos.select("sighting_uuid"))
-    waiting_photos = SEEN_PHOTOS.read(draft, matching=sightings.select("sighting_uuid"))
+    earlier_sightings = SEEN_SIGHTINGS.read(draft, needed=photos.select("sighting_uuid"))
+    waiting_photos = SEEN_PHOTOS.read(draft, needed=sightings.select("sighting_uuid"))
 
-    first_copies = photos.distinct().join(SEEN_PHOTOS.read(draft, matching=photos), photos.columns, "left_anti")
+    first_copies = photos.distinct().join(SEEN_PHOTOS.read(draft, needed=photos), photos.columns, "left_anti")
     unseen = {SEEN_SIGHTINGS: sightings, SEEN_PHOTOS: first_copies}
     new_sightings, new_photos = run_together(batch.sparkSession, lambda table: table.add(draft, unseen[table]), unseen)
     matches = [

@@ -10,10 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fieldtally.operators.joins import lookup, screen
-from fieldtally.operators.sizing import fits_broadcast
+from fieldtally.operators.joins import screen
 from fieldtally.session import empty_table
-from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Draft, Version
 
 # Up to this many keys are handed to the Parquet scan, which then skips the pages that cannot hold them.
@@ -36,13 +34,13 @@ class StreamTable:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def read(self, version: Version, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose leading columns equal a row of ``matching``."""
+    def read(self, version: Version, needed: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given the ``needed`` values of some leading columns, most other rows are left out."""
         if self.name not in version:
             return empty_table(version.store.spark, self.schema)
         rows = version[self.name]
-        if matching is not None:
-            rows = _with_keys(rows, materialize(matching.dropna().distinct(), "batch-keys"))
+        if needed is not None:
+            rows = screen(rows.where(_pushed_keys(needed)), needed, *needed.columns)
         return self.combine(rows) if len(version.parts(self.name)) > 1 else rows
 
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
@@ -67,13 +65,11 @@ class StreamTable:
             draft.write(self.name, rows.orderBy(rows.columns[0]), keeping=parts[:start])
 
 
-def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Narrow a long table to a batch's keys, shuffling as little of it as their number allows."""
-    name, kind = keys.dtypes[0]
-    values = keys.selectExpr(f"hex(string({name})) AS spelled").distinct().take(MAX_PUSHED_KEYS + 1)
-    if len(values) <= MAX_PUSHED_KEYS:
-        literals = ", ".join(f"CAST(string(X'{value.spelled}') AS {kind})" for value in values)
-        rows = rows.where(f"{name} IN ({literals})" if literals else "false")
-    if not fits_broadcast(keys):
-        rows = screen(rows, keys, *keys.columns)
-    return lookup(rows, keys, keys.columns, "left_semi", costly=True)
+def _pushed_keys(needed: DataFrame) -> str:
+    """A condition that lists the values of the first column if they are few, and otherwise always holds."""
+    name, kind = needed.dtypes[0]
+    values = needed.select(name).dropna().distinct().selectExpr(f"hex(string({name}))").take(MAX_PUSHED_KEYS + 1)
+    if len(values) > MAX_PUSHED_KEYS:
+        return "true"
+    literals = ", ".join(f"CAST(string(X'{spelled}') AS {kind})" for (spelled,) in values)
+    return f"{name} IN ({literals})" if literals else "false"

@@ -123,7 +123,7 @@ def test_malformed_lines_are_set_aside(spark, awkward_dir, tmp_path):
     assert_matches_sql(REJECTED_LINES.read(Store.at(spark, tmp_path).live()), expected, awkward_dir)
 
 
-def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, tmp_path, monkeypatch):
+def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, tmp_path):
     table = StreamTable("numbers", "id bigint")
     with Store.at(spark, tmp_path).draft() as draft:
         table.add(draft, spark.range(100, 50_000))
@@ -133,6 +133,13 @@ def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, tmp_p
         live = draft.commit()
     assert live.parts(table.name)[0] == large_part and len(live.parts(table.name)) <= 5
     assert table.read(live).count() == 49_909
-    for pushed_keys in (2, 3):
-        monkeypatch.setattr(stream_tables, "MAX_PUSHED_KEYS", pushed_keys)
-        assert sorted(table.read(live, matching=spark.range(8, 109, 50)).collect()) == [(8,), (108,)]
+    assert sorted(table.read(live, needed=spark.range(8, 109, 50)).collect()) == [(8,), (108,)]
+
+
+def test_a_batch_with_many_keys_reads_all_their_rows_and_few_others(spark, tmp_path):
+    session, table = spark.newSession(), StreamTable("numbers", "id bigint")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    with Store.at(session, tmp_path).draft() as draft:
+        table.add(draft, session.range(100_000))
+        found = {row.id for row in table.read(draft, needed=session.range(0, 100_000, 50)).collect()}
+    assert found >= set(range(0, 100_000, 50)) and len(found) < 2200
