@@ -40,6 +40,12 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and in full, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
