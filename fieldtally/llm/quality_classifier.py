@@ -28,7 +28,7 @@ _BYTE_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *s
 _SHAPE_BITS = np.array(
     [next((2 << bit for bit, kind in enumerate(_BYTE_KINDS) if chr(byte) in kind), 1) for byte in range(256)], np.uint64
 )
-# It also tells how many of these numbers the occurrences of the passage around the word reach.
+# It also tells whether it equals the word before, and how many of these numbers the copies of its passage reach.
 _REPEAT_STEPS = (2, 4, 8)
 
 _CALIBRATION_FOLDS = 3
@@ -58,8 +58,9 @@ def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, owner = arrays.split_words(texts)
     word = words.indices.to_numpy()
     content, offsets = arrays.raw_bytes(words.dictionary)
-    repeats = np.digitize(arrays.triple_repeats(words, owner), _REPEAT_STEPS).astype(np.uint64)
-    shapes = np.bitwise_or.reduceat(_SHAPE_BITS[content], offsets[:-1])[word] << np.uint64(2) | repeats
+    stutters = ~(arrays.run_starts(word) | arrays.run_starts(owner))
+    repeats = (2 * np.digitize(arrays.triple_repeats(words, owner), _REPEAT_STEPS) + stutters).astype(np.uint64)
+    shapes = np.bitwise_or.reduceat(_SHAPE_BITS[content], offsets[:-1])[word] << np.uint64(3) | repeats
     keys = [
         of << FEATURE_BITS | (hashed >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
         for items, longest in ((arrays.hash_texts(words.dictionary)[word], 2), (shapes, 3))
