@@ -19,7 +19,7 @@ from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import run_together
 from fieldtally.sources import files
 from fieldtally.sources.deliveries import Delivery, archive_name, expected_header_start
-from fieldtally.sources.run_log import DEFAULT_LEASE, Run, RunLog
+from fieldtally.sources.run_log import DEFAULT_LEASE, IMPORT_STATUSES, Run, RunLog
 from fieldtally.sources.store import Draft, Store
 from fieldtally.sources.tables import open_tables
 
@@ -67,7 +67,7 @@ class ImportRun:
 
 def _is_up_to_date(log: RunLog, fingerprint: str) -> bool:
     """Whether these very files are live, and the last run that tried to import anything completed."""
-    last_attempt = log.latest("running", "completed", "failed")
+    last_attempt = log.latest(*IMPORT_STATUSES)
     live = Store.at(log.spark, log.warehouse).live()
     return bool(last_attempt) and last_attempt.status == "completed" and live.notes.get(FINGERPRINT_NOTE) == fingerprint
 
@@ -78,10 +78,10 @@ def _run_import(log: RunLog, fingerprint: str, stage: Callable[[ImportRun], None
         return log.skip()
     attempt = ImportRun.begin(log)
     try:
-        with attempt.draft:
+        with log.renewing(attempt.run), attempt.draft:
             stage(attempt)
             return attempt.publish(fingerprint)
-    except Exception as error:
+    except BaseException as error:
         log.fail(attempt.run, error)
         raise
 

@@ -1,16 +1,21 @@
 """A warehouse's log of import runs, which is also the lock that keeps two imports apart.
 
 A run creates one small file when it starts and another when it ends. Only one process can create the
-start file of the next id, and it may do so only when the newest run has ended or is known to be dead.
+start file of the next id, and an import may do so only when the import before it has ended or is dead.
+On the same machine that can be seen. Elsewhere a run is dead once it has not renewed its lease in time.
 """
 
 import json
 import os
 import socket
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,11 @@ from fieldtally.schemas import IMPORT_LOG
 from fieldtally.session import empty_table
 from fieldtally.sources import files
 
-DEFAULT_LEASE = timedelta(hours=4)
+DEFAULT_LEASE = timedelta(minutes=30)
+IMPORT_STATUSES = ("running", "completed", "failed")
+
+_RENEWALS_PER_LEASE = 6
+_SHORTEST_PAUSE_SECONDS = 0.05
 
 
 class LockError(RuntimeError):
@@ -41,6 +50,7 @@ class Run:
     taxa_count: int | None = None
     observers_count: int | None = None
     error_message: str | None = None
+    process_start: str | None = None
 
     def age(self) -> timedelta:
         return _now() - datetime.fromisoformat(self.started_at)
@@ -50,16 +60,23 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _process_is_gone(run: Run) -> bool:
-    """Only a process on this machine can be seen to have ended; any other is given its full lease."""
-    if run.host != socket.gethostname() or not os.path.isdir("/proc/self"):
-        return False
-    return not os.path.isdir(f"/proc/{run.pid}")
+def _process_start(pid: int) -> str | None:
+    """When a live process began, which tells it from an earlier one with its number; None if there is none."""
+    with suppress(OSError):
+        state, *fields = Path(f"/proc/{pid}/stat").read_text().rpartition(")")[2].split()
+        return None if state == "Z" else fields[18]
+
+
+def _is_neighbour(run: Run) -> bool:
+    """Whether the run belongs to another process on this machine, whose life can be checked."""
+    own_start = _process_start(os.getpid())
+    is_own = (run.pid, run.process_start) == (os.getpid(), own_start)
+    return bool(own_start and run.process_start) and run.host == socket.gethostname() and not is_own
 
 
 @dataclass(frozen=True)
 class RunLog:
-    """The log of ``warehouse``. A run that has not ended after ``lease`` counts as dead."""
+    """The log of ``warehouse``. A run that cannot be seen and is silent for ``lease`` counts as dead."""
 
     spark: SparkSession
     warehouse: str
@@ -83,16 +100,46 @@ class RunLog:
 
     def begin(self) -> Run:
         """Take the lock by logging a new run as running."""
-        return self._start(self._next_run("running"))
+        # The id is chosen first, so that a rival who starts after the check of the holder takes that very id.
+        run, holder = self._next_run("running"), self.latest(*IMPORT_STATUSES)
+        if holder and holder.status == "running":
+            if self._is_alive(holder):
+                raise LockError(f"import {holder.id} is still running on {holder.host}")
+            self.finish(holder, "failed", error_message="abandoned: a later run took over the lock")
+        return self._start(run)
 
     def skip(self, after_id: int = 0) -> Run:
-        """Log a run that found nothing to do, with an id above ``after_id`` and above all logged ones."""
-        run = self._next_run("skipped", after_id)
-        return self._start(replace(run, finished_at=run.started_at, duration_seconds=0))
+        """Log a run that found nothing to do, with an id above ``after_id`` and all logged ones. It needs no lock."""
+        while True:
+            run = self._next_run("skipped", after_id)
+            with suppress(LockError):
+                return self._start(replace(run, finished_at=run.started_at, duration_seconds=0))
+
+    @contextmanager
+    def renewing(self, run: Run) -> Iterator[None]:
+        """Keep renewing a run's lease while inside, each time with an empty file that is named after the time."""
+        done = threading.Event()
+
+        def renew() -> None:
+            previous = ""
+            while not done.wait(max(self.lease.total_seconds() / _RENEWALS_PER_LEASE, _SHORTEST_PAUSE_SECONDS)):
+                # A renewal that fails is made up for by the next one.
+                with suppress(Py4JError, OSError):
+                    files.create_text(self.spark, path := f"{self._renewals(run)}/{_now().timestamp():.6f}", "")
+                    files.remove_own(previous)
+                    previous = path
+
+        renewer = threading.Thread(target=renew, daemon=True)
+        renewer.start()
+        try:
+            yield
+        finally:
+            done.set()
+            renewer.join()
 
     def confirm_lock(self, run: Run) -> None:
         """Raise if ``run`` was given up for dead in the meantime."""
-        if self.latest() != run:
+        if self.latest(*IMPORT_STATUSES) != run:
             raise LockError(f"import {run.id} has lost its lock")
 
     def finish(self, run: Run, status: str, **outcome) -> Run:
@@ -101,9 +148,9 @@ class RunLog:
         ended = replace(run, status=status, finished_at=_now().isoformat(), duration_seconds=duration, **outcome)
         return self._create(ended, "2-end")
 
-    def fail(self, run: Run, error: Exception) -> None:
+    def fail(self, run: Run, error: BaseException) -> None:
         """Log a run as failed with the first line of its error, unless a later run has ended it already."""
-        if self.latest() == run:
+        if self.latest(*IMPORT_STATUSES) == run:
             self.finish(run, "failed", error_message=str(error).partition("\n")[0] or type(error).__name__)
 
     def newest_first(self) -> Iterator[Run]:
@@ -112,14 +159,19 @@ class RunLog:
         for name in reversed(latest_entry.values()):
             yield Run(**json.loads(files.read_text(self.spark, f"{self.folder}/{name}")))
 
+    def _renewals(self, run: Run) -> str:
+        return f"{self.warehouse}/leases/{run.id}"
+
+    def _is_alive(self, run: Run) -> bool:
+        if _is_neighbour(run):
+            return _process_start(run.pid) == run.process_start
+        renewed = max(map(float, files.list_names(self.spark, self._renewals(run))), default=0)
+        return min(run.age(), _now() - datetime.fromtimestamp(renewed, timezone.utc)) < self.lease
+
     def _next_run(self, status: str, after_id: int = 0) -> Run:
-        newest = self.latest()
-        if newest and newest.status == "running":
-            if newest.age() < self.lease and not _process_is_gone(newest):
-                raise LockError(f"import {newest.id} is still running on {newest.host}")
-            self.finish(newest, "failed", error_message="abandoned: a later run took over the lock")
+        newest, pid = self.latest(), os.getpid()
         run_id = max(newest.id if newest else 0, after_id) + 1
-        return Run(run_id, _now().isoformat(), status, socket.gethostname(), os.getpid())
+        return Run(run_id, _now().isoformat(), status, socket.gethostname(), pid, process_start=_process_start(pid))
 
     def _start(self, run: Run) -> Run:
         return self._create(run, "1-start")

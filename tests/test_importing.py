@@ -4,6 +4,7 @@ import gzip
 import json
 import subprocess
 import sys
+import time
 from datetime import timedelta
 
 import pytest
@@ -17,7 +18,7 @@ from fieldtally.ingest.validation import delivery_rejects
 from fieldtally.plans.monitoring import PROFILES_TABLE, import_health
 from fieldtally.plans.summaries import SUMMARIES, stored_name
 from fieldtally.schemas import SNAPSHOT_TABLES
-from fieldtally.sources import deliveries
+from fieldtally.sources import deliveries, run_log
 from fieldtally.sources.run_log import LockError, RunLog
 from fieldtally.sources.store import Store
 from fieldtally.sources.tables import open_tables
@@ -134,6 +135,27 @@ def test_the_lock_of_a_process_that_is_gone_is_taken_over_at_once(spark, tmp_pat
     assert log.begin().id == 2
 
 
+def test_a_run_keeps_its_lock_past_the_lease_while_it_renews_it_and_loses_it_when_silent(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path), timedelta(seconds=2))
+    with log.renewing(log.begin()):
+        time.sleep(2.5)
+        with pytest.raises(LockError):
+            log.begin()
+    time.sleep(2)
+    assert log.begin().id == 2
+
+
+def test_a_live_process_on_this_machine_is_never_evicted(spark, tmp_path, monkeypatch):
+    log = RunLog(spark, str(tmp_path), timedelta(0))
+    with subprocess.Popen([sys.executable, "-c", "import sys; sys.stdin.read()"], stdin=subprocess.PIPE) as holder:
+        with monkeypatch.context() as patched:
+            patched.setattr(run_log.os, "getpid", lambda: holder.pid)
+            log.begin()
+        with pytest.raises(LockError):
+            log.begin()
+    assert log.begin().id == 2
+
+
 def test_publishing_new_tables_retires_what_described_the_old_ones(spark, tmp_path, awkward_dir):
     warehouse = tmp_path / "warehouse"
     import_parquet(spark, _snapshot(tmp_path, 3), warehouse, ["monthly"])
