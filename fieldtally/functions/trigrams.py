@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 MIN_SIMILARITY = Fraction(3, 10)
 
-_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # Three characters from every position, but not those that end in two spaces and so span two words.
-_TRIGRAM = r"(?=(.(?!  )..))."
+TRIGRAM = r"(?=(.(?!  )..))."
 
 
 def padded_words(text: Column | str) -> Column:
     """A text's words with their padding, as one string that contains each of its trigrams; null for null."""
-    words = F.trim(F.regexp_replace(F.lower(text), _BETWEEN_WORDS, "  "))
+    words = F.trim(F.regexp_replace(F.lower(text), BETWEEN_WORDS, "  "))
     return F.concat(F.lit("  "), words, F.lit(" "))
 
 
 def trigrams(padded: Column | str) -> Column:
     """The distinct trigrams in the result of :func:`padded_words`."""
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit(_TRIGRAM), 1))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(TRIGRAM), 1))
 
 
 def shared_trigrams(wanted: str, padded: str) -> Column:

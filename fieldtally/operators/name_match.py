@@ -1,19 +1,22 @@
 """Matching typed names against the taxonomy by trigram similarity, without missing a match.
 
-Many queries meet the names in an equi-join on trigrams. Three exact bounds keep that join small:
+Many queries meet the names in an equi-join on trigrams. Exact bounds keep that join small:
 
-* *Order.* With all sets in one fixed order, similar sets must share one of their leading trigrams. For a large
-  batch the rarest go first, so that those which many names have in common are mostly never joined.
-* *Position.* Two sets share no more trigrams than either has left from their first common one on.
+* *Order.* With all sets ordered rarest first, similar sets must share one of their leading trigrams, so those which
+  many names have in common are mostly never joined.
+* *Size and position.* Two sets share no more trigrams than either has left from their first common one on. That
+  limits the sizes of the partners that each trigram can find, and the band of both sizes is part of the join key.
 * *Signature.* Each set is folded into a few words of bits. Every bit that differs is a trigram not shared.
+* *Close matches first.* A query that has enough very similar names never looks for less similar ones.
 
-The few pairs that pass are then scored on their whole texts.
+The few pairs that pass are then scored on their whole sets.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import once
@@ -21,15 +24,20 @@ from fieldtally.functions.numbers import number_at
 from fieldtally.functions.trigrams import is_similar, padded_words, shared_trigrams, similarity, trigrams
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.sizing import fits_broadcast, spread
+from fieldtally.session import run_together
+from fieldtally.sources.scratch import materialize
 
 # Gives a trigram the number by which it is ordered and joined. Two that get the same one can only add candidates.
 Token = Callable[[Column], Column]
 
+CLOSE_MATCH = Fraction(3, 5)
+
 _SIGNATURE_WORDS = 4
 # Trigrams are counted in this many slots, which bounds the histogram that is collected.
-_FREQUENCY_SLOTS = 2**14
-# A character gives at most one posting of this many bytes.
-_POSTING_BYTES = 72
+_FREQUENCY_SLOTS = 2**15
+_BANDS_PER_DOUBLING = 3
+# A stored byte of a set gives at most this many bytes of postings.
+_POSTING_GROWTH = 200
 _BOTH_SIZES = "query_size + name_size"
 
 
@@ -53,65 +61,107 @@ def match_one_name(query: str, taxa: DataFrame, threshold: Fraction, also: Colum
     )
 
 
-def _rarest_first(name_sets: DataFrame) -> Token:
-    """Number trigrams by how many names have them, to the nearest power of two, and then by their hash."""
+def _rarest_first(names: DataFrame) -> Token:
+    """Number trigrams by how many names have them, and then by their hash."""
 
     def slot(trigram: Column | str) -> Column:
         return F.pmod(F.hash(trigram), F.lit(_FREQUENCY_SLOTS))
 
-    counts = dict(name_sets.select(F.explode("trigrams").alias("trigram")).groupBy(slot("trigram")).count().collect())
-    magnitudes = [counts.get(index, 0).bit_length() for index in range(_FREQUENCY_SLOTS)]
-    return lambda trigram: F.shiftleft(number_at(slot(trigram), magnitudes), 33) + F.hash(trigram)
-
+    counts = dict(names.select(F.explode(trigrams("padded")).alias("trigram")).groupBy(slot("trigram")).count().collect())
+    frequencies = [counts.get(index, 0) for index in range(_FREQUENCY_SLOTS)]
+    return lambda trigram: F.shiftleft(number_at(slot(trigram), frequencies), 33) + F.hash(trigram)
 
-def _postings(sets: DataFrame, key: str, side: str, token: Token, threshold: Fraction) -> DataFrame:
-    """One row per set and leading trigram. Columns other than the key and ``token`` are named after the side."""
-    tokens = F.sort_array(F.transform("trigrams", token))
-    signature = [
-        f"aggregate(tokens, 0L, (bits, t) -> if(pmod(shiftright(t, 6), {_SIGNATURE_WORDS}) = {word}, "
-        f"bits | shiftleft(1L, int(t & 63)), bits)) AS {side}_bits{word}"
-        for word in range(_SIGNATURE_WORDS)
-    ]
-    part, whole = threshold.as_integer_ratio()
-    spare = f"int(size(tokens) * {whole - part}L div {whole})"
-    return (
-        sets.select(key, once(tokens).alias("tokens"))
-        .selectExpr(key, f"size(tokens) AS {side}_size", *signature, f"slice(tokens, 1, {spare} + 1) AS leading")
-        .selectExpr("*", f"posexplode(leading) AS ({side}_place, token)")
-        .drop("leading")
-    )
 
+def _band(size: str) -> str:
+    return f"int({_BANDS_PER_DOUBLING} * log2({size}))"
 
-def _candidates(query_sets: DataFrame, name_sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``query_id`` and ``taxon_id`` that none of the three bounds rules out, with their sizes."""
-    few_queries = fits_broadcast(query_sets, _POSTING_BYTES)
-    token = (lambda trigram: F.xxhash64(trigram)) if few_queries else _rarest_first(name_sets)
-    asked = _postings(query_sets, "query_id", "query", token, threshold)
-    listed = _postings(name_sets, "taxon_id", "name", token, threshold)
-    probes, table = (listed, asked) if few_queries else (asked, listed)
 
-    differing = " + ".join(f"bit_count(query_bits{word} ^ name_bits{word})" for word in range(_SIGNATURE_WORDS))
+def _postings(sets: DataFrame, side: str, other: str, threshold: Fraction) -> DataFrame:
+    """One row per set, leading trigram, and band of sizes in which that trigram can be the first shared with a partner."""
+    part, whole = threshold.as_integer_ratio()
+    smallest, largest = f"(size * {part}L + {whole - 1}) div {whole}", f"(size - place) * {part + whole}L div {part} - size"
     return (
-        lookup(probes, table, "token", growth=_POSTING_BYTES, costly=True)
-        .where(is_similar("least(query_size - query_place, name_size - name_place)", _BOTH_SIZES, threshold))
-        .where(is_similar(f"shiftright({_BOTH_SIZES} - ({differing}), 1)", _BOTH_SIZES, threshold))
-        .select("query_id", "taxon_id", "query_size", "name_size")
-        .distinct()
+        sets.selectExpr("*", f"posexplode(slice(tokens, 1, int(size - {smallest}) + 1)) AS (place, token)")
+        .selectExpr("*", f"explode(sequence({_band(smallest)}, {_band(f'greatest({largest}, {smallest})')})) AS band")
+        .selectExpr(
+            "token",
+            f"band AS {other}_band",
+            f"{_band('size')} AS {side}_band",
+            *(f"{name} AS {side}_{name}" for name in ("id", "size", "place", *(f"bits{n}" for n in range(_SIGNATURE_WORDS)))),
+        )
     )
 
 
-def match_names(queries: DataFrame, taxa: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of query and taxon whose ``query_text`` and ``name`` reach the threshold.
+@dataclass(frozen=True)
+class TrigramSets:
+    """The distinct ``padded`` texts of both sides, each with an ``id``, its ordered ``tokens`` and its signature.
 
-    Queries are told apart by ``query_id``. The rows have the columns of both sides and their ``similarity``.
+    A name's ``count`` is that of the taxa which bear it, and a query's that of the matches which it wants.
     """
-    query_sets = spread(queries, "query_id").withColumn("trigrams", trigrams(padded_words("query_text")))
-    name_sets = spread(taxa, "taxon_id").withColumn("trigrams", trigrams(padded_words("name")))
-    names = taxa.withColumn("padded", padded_words("name"))
-    return (
-        lookup(_candidates(query_sets, name_sets, threshold), names, "taxon_id", costly=True)
-        .join(query_sets.hint("merge"), "query_id")
-        .withColumn("shared", once(shared_trigrams("trigrams", "padded")))
-        .where(is_similar("shared", _BOTH_SIZES, threshold))
-        .select(*queries.columns, *taxa.columns, similarity("shared", _BOTH_SIZES).alias("similarity"))
-    )
+
+    queries: DataFrame
+    names: DataFrame
+
+    @classmethod
+    def of(cls, requests: DataFrame, taxa: DataFrame) -> "TrigramSets":
+        texts = [
+            requests.groupBy(padded_words("query_text").alias("padded")).agg(F.min("request_id"), F.max("lim")),
+            taxa.groupBy(padded_words("name").alias("padded")).agg(F.min("taxon_id"), F.count("*")),
+        ]
+        token = _rarest_first(spread(taxa, "taxon_id").select(padded_words("name").alias("padded")))
+        signature = [
+            f"aggregate(tokens, 0L, (bits, t) -> if(pmod(shiftright(t, 6), {_SIGNATURE_WORDS}) = {word}, "
+            f"bits | shiftleft(1L, int(t & 63)), bits)) AS bits{word}"
+            for word in range(_SIGNATURE_WORDS)
+        ]
+
+        def prepare(side: DataFrame) -> DataFrame:
+            sets = spread(side.toDF("padded", "id", "count"), "id")
+            sets = sets.withColumn("tokens", once(F.sort_array(F.transform(trigrams("padded"), token))))
+            return materialize(sets.selectExpr("*", "size(tokens) AS size", *signature).where("size > 0"), "trigram-sets")
+
+        return cls(*run_together(taxa.sparkSession, prepare, texts))
+
+    def collisions(self, threshold: Fraction) -> DataFrame:
+        """The pairs of postings with the same key, which is the work that the join does."""
+        key = ["token", "query_band", "name_band"]
+        listed = _postings(spread(self.names, "id"), "name", "query", threshold)
+        if fits_broadcast(self.queries, _POSTING_GROWTH):
+            return listed.join(F.broadcast(_postings(self.queries, "query", "name", threshold)), key)
+        return listed.join(_postings(spread(self.queries, "id"), "query", "name", threshold).hint("merge"), key)
+
+    def matches(self, threshold: Fraction) -> DataFrame:
+        """Every ``query`` and ``padded`` name that reach the threshold, with their ``similarity`` and both counts."""
+        differing = " + ".join(f"bit_count(query_bits{word} ^ name_bits{word})" for word in range(_SIGNATURE_WORDS))
+        may_match = is_similar("least(query_size - query_place, name_size - name_place)", _BOTH_SIZES, threshold)
+        may_match &= is_similar(f"shiftright({_BOTH_SIZES} - ({differing}), 1)", _BOTH_SIZES, threshold)
+        pairs = self.collisions(threshold).where(may_match).select("query_id", "name_id", "query_size", "name_size")
+        asked = self.queries.select(F.col("id"), "padded", "count", trigrams("padded"))
+        return (
+            pairs.distinct()
+            .join(self.names.selectExpr("id AS name_id", "padded", "count"), "name_id")
+            .join(asked.toDF("query_id", "query", "wanted", "trigrams"), "query_id")
+            .withColumn("shared", once(shared_trigrams("trigrams", "padded")))
+            .where(is_similar("shared", _BOTH_SIZES, threshold))
+            .select("query", "padded", "wanted", "count", similarity("shared", _BOTH_SIZES).alias("similarity"))
+        )
+
+    def best_matches(self, threshold: Fraction) -> DataFrame:
+        """Enough of :meth:`matches` to hold the best ones that each query wants."""
+        if threshold >= CLOSE_MATCH:
+            return self.matches(threshold)
+        close = self.matches(CLOSE_MATCH).withColumn("found", F.sum("count").over(Window.partitionBy("query")))
+        sufficient = materialize(close.where("found >= wanted").drop("found"), "close-matches")
+        unanswered = self.queries.join(sufficient.selectExpr("query AS padded"), "padded", "left_anti")
+        return sufficient.union(TrigramSets(materialize(unanswered, "open-queries"), self.names).matches(threshold))
+
+
+def match_names(requests: DataFrame, taxa: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``lim`` best taxa, with ``rank_no`` and ``similarity``, for each ``query``: a ``query_text``'s padded words.
+
+    Texts that differ only in case or punctuation are matched once, as are names that several taxa bear.
+    """
+    matches = TrigramSets.of(requests, taxa).best_matches(threshold)
+    named = matches.join(taxa.withColumn("padded", padded_words("name")), "padded")
+    ranked = named.withColumn("rank_no", F.row_number().over(Window.partitionBy("query").orderBy(best_match_first())))
+    return materialize(ranked.where("rank_no <= wanted").select("query", "rank_no", *taxa.columns, "similarity"), "matches")

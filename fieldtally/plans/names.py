@@ -2,11 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.selections import is_research
-from fieldtally.functions.trigrams import MIN_SIMILARITY
+from fieldtally.functions.trigrams import MIN_SIMILARITY, padded_words
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.name_match import best_match_first, match_names, match_one_name
 from fieldtally.operators.ranking import top_rows
@@ -31,30 +31,24 @@ def taxa_search(
     return best.select("rank_no", "taxon_id", "name", "rank", "rank_level", "active", "similarity")
 
 
-def _distinct_queries(requests: DataFrame, *arguments: str) -> DataFrame:
-    """Each combination of arguments once, so that a popular name is not matched for everyone who asks."""
-    return requests.where("query_text IS NOT NULL").groupBy(*arguments).agg(F.expr("min(request_id) AS query_id"))
+def _with_query(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("query", padded_words("query_text"))
 
 
 def taxa_search_batch(spark: SparkSession, source: Source, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The best matches for every row of ``name_requests``, as many as it asks for."""
     tables = open_tables(spark, source)
     requests = tables["name_requests"].fillna(DEFAULT_LIMIT, ["lim"]).where("lim >= 1")
-    arguments, details = ["query_text", "lim"], ["taxon_id", "name", "rank", "active"]
-    answers = (
-        match_names(_distinct_queries(requests, *arguments), tables["taxa"].select(details), threshold)
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("query_id").orderBy(best_match_first())))
-        .where("rank_no <= lim")
-    )
-    return lookup(requests, answers, arguments).select("request_id", "rank_no", *details, "similarity")
+    details = ["taxon_id", "name", "rank", "active"]
+    answers = lookup(_with_query(requests), match_names(requests, tables["taxa"].select(details), threshold), "query")
+    return answers.where("rank_no <= lim").select("request_id", "rank_no", *details, "similarity")
 
 
 def name_to_clade_report(spark: SparkSession, source: Source, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every typed name's best taxon, with the research-grade sightings of its whole clade and their last day."""
     tables = open_tables(spark, source)
     requests, taxa = tables["name_requests"], tables["taxa"]
-    matches = match_names(_distinct_queries(requests, "query_text"), taxa.select("taxon_id", "name"), threshold)
-    best = top_rows(matches, best_match_first(), 1, ["query_id"]).select("query_text", "taxon_id", "name")
+    best = match_names(requests.withColumn("lim", F.lit(1)), taxa.select("taxon_id", "name"), threshold)
 
     per_taxon = (
         tables["sightings"]
@@ -67,6 +61,6 @@ def name_to_clade_report(spark: SparkSession, source: Source, threshold: Fractio
         .groupBy(F.col("clade_id").alias("taxon_id"))
         .agg(F.sum("sightings").alias("sightings"), F.max("last_observed").alias("last_observed"))
     )
-    answers = lookup(best, per_clade, "taxon_id", "left", costly=True)
-    report = lookup(requests, answers, "query_text", "left").fillna(0, ["sightings"])
+    answers = lookup(best, per_clade, "taxon_id", "left")
+    report = lookup(_with_query(requests), answers, "query", "left").fillna(0, ["sightings"])
     return report.select("request_id", "taxon_id", "name", "sightings", "last_observed")

@@ -6,7 +6,9 @@ from fractions import Fraction
 import pytest
 
 from fieldtally.functions.trigrams import padded_words, trigrams
+from fieldtally.operators.name_match import TrigramSets
 from fieldtally.plans.names import taxa_search, taxa_search_batch
+from fieldtally.sources.tables import open_tables
 from tests.brute_force import similarity, trigram_set
 from tests.building import write_tables
 
@@ -56,6 +58,24 @@ def test_batch_misses_no_match(any_spark, folder, texts, threshold):
     assert sorted(found.collect()) == expected
 
 
+def test_short_lists_are_the_start_of_the_long_ones(spark, folder, texts):
+    tables = open_tables(spark, folder)
+    requests = tables["name_requests"].selectExpr("request_id", "query_text", "int(request_id % 4) AS lim")
+    expected = [
+        (request_id, rank_no, *match)
+        for request_id, query in enumerate(texts[:150])
+        for rank_no, match in enumerate(_ranked(query, texts, Fraction(3, 10))[: request_id % 4], start=1)
+    ]
+    found = taxa_search_batch(spark, tables.including({"name_requests": requests}))
+    assert sorted(found.select("request_id", "rank_no", "taxon_id", "similarity").collect()) == expected
+
+
+def test_the_join_meets_few_of_all_pairs(spark, sample_dir):
+    tables = open_tables(spark, sample_dir.with_name("sf0.1"))
+    sets = TrigramSets.of(tables["name_requests"], tables["taxa"])
+    assert sets.collisions(Fraction(3, 10)).count() < 1_100_000
+
+
 @pytest.mark.parametrize("query", ["abc dé", "DÉ, abc!", "a", "", "οδοσ", "it's \\ %"])
 def test_single_search_gives_the_best_matches_in_order(spark, folder, texts, query):
     found = taxa_search(spark, folder, query, limit=7).select("taxon_id", "similarity").collect()
