@@ -26,17 +26,21 @@ class Family(NamedTuple):
 
 
 class Fit(NamedTuple):
-    """``misfit`` is the weighted sum of squared differences between the curve and the means."""
+    """``misfit`` is the weighted sum of squared differences between the curve and the means.
+
+    A fit has not ``converged`` if it was still improving after ``MAX_STEPS`` steps.
+    """
 
     shapes: np.ndarray
     weights: np.ndarray
     misfit: float
+    converged: bool = True
 
 
 _ANY_SLOPE = np.sinh(np.linspace(-5, 5, 201)) / 2
 _SLOPE = np.array([-1, -0.3, 0.1, 0.3, 0.6, 1, 2])
 _MIDPOINT = np.linspace(-6, 9, 11)
-_STEPS = 100
+MAX_STEPS = 300
 
 FAMILIES = {
     "power": Family(lambda x, z: [np.exp(z * x)], (_ANY_SLOPE,)),
@@ -81,8 +85,10 @@ def fit_curve(family: Family, x: np.ndarray, means: np.ndarray, cells: np.ndarra
 
     starts = (solve(np.array(shapes)) for shapes in product(*family.shape_grids))
     best, residuals = min(starts, key=lambda start: (np.float32(start[0].misfit), np.abs(start[0].shapes).sum()))
+    if not family.shape_grids:
+        return best
     damping, nudge = 1e-3, 1e-6
-    for _ in range(_STEPS if family.shape_grids else 0):
+    for _ in range(MAX_STEPS):
         nudged = (solve(best.shapes + nudge * axis)[1] for axis in np.eye(len(best.shapes)))
         slopes = np.column_stack([(moved - residuals) / nudge for moved in nudged])
         curvature = slopes.T @ slopes
@@ -91,5 +97,5 @@ def fit_curve(family: Family, x: np.ndarray, means: np.ndarray, cells: np.ndarra
         if trial.misfit < best.misfit * (1 - 1e-13):
             best, residuals, damping = trial, trial_residuals, damping / 5
         elif (damping := damping * 10) > 1e6:
-            break
-    return best
+            return best
+    return best._replace(converged=False)

@@ -6,6 +6,7 @@ thousand rows per group however much data there is; each curve is then fitted in
 """
 
 import sys
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -105,10 +106,15 @@ def _fit_pooled(pooled: pd.DataFrame, model: str) -> tuple[dict, Fit | None]:
 
 
 def species_area_fit(spark: SparkSession, source: Source, grade: str = "research") -> DataFrame:
-    """Per group, the power law ``species = c * area ** z`` with the least squared error, in km²."""
+    """Per group, the power law ``species = c * area ** z`` with the least squared error, in km².
+
+    A fit that has not converged is warned of, and is marked in :func:`species_area_model_average`.
+    """
 
     def fit_power_law(pooled: pd.DataFrame) -> pd.DataFrame:
         figures, fit = _fit_pooled(pooled, "power")
+        if fit and not fit.converged:
+            warnings.warn(f"the power law of {figures['group_name']} has not converged", RuntimeWarning)
         z = fit and fit.shapes[0]
         return pd.DataFrame([figures | {"c": fit and fit.weights[0] / TYPICAL_AREA_KM2**z, "z": z}])
 
@@ -126,7 +132,8 @@ def species_area_model_average(
 
     One row per group, ``model`` and area. ``weight`` is the model's share of the support by ``aicc``, and
     adds up to 1 per group and area. ``averaged_species`` is the weighted mean of the models'
-    ``predicted_species``. A model with too many parameters for the number of cells has no weight.
+    ``predicted_species``. A model with too many parameters for the number of cells has no weight. One that
+    has not ``converged``, usually because it only approaches a simpler family, takes part with its best curve so far.
     """
     areas = np.array(areas_km2, dtype=float)
 
@@ -136,6 +143,7 @@ def species_area_model_average(
         return pd.DataFrame({"area_km2": areas}).assign(
             **figures,
             model=model,
+            converged=fit and fit.converged,
             parameters=fit and len(fit.shapes) + len(fit.weights),
             predicted_species=fit and predict(FAMILIES[model], fit, _log_area(areas)),
         )
@@ -143,7 +151,7 @@ def species_area_model_average(
     candidates = _pooled_by_area(spark, source, grade).withColumn("model", F.explode(F.lit(list(FAMILIES))))
     columns = (
         "group_name string, model string, area_km2 double, cells bigint, parameters int, "
-        "rss double, r_squared double, predicted_species double"
+        "rss double, r_squared double, predicted_species double, converged boolean"
     )
     fits = spread(candidates, "group_name", "model").groupBy("group_name", "model").applyInPandas(fit_family, columns)
     # The error variance is estimated too, so it counts as one more parameter.

@@ -71,3 +71,11 @@ def test_averaged_curve_predicts_land_that_it_was_not_fitted_to(spark, tmp_path)
     assert list(per_area.size()) == 5 * [len(FAMILIES)]
     assert list(per_area["weight"].sum()) == pytest.approx(5 * [1])
     assert list(per_area["averaged_species"].first()) == pytest.approx(list(per_scale["total_species"]), rel=0.15)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    x = np.linspace(-2, 2, 9)
+    points = x, 3 * np.exp(0.3123 * x), np.ones(9)
+    assert fit_curve(FAMILIES["power"], *points).converged
+    monkeypatch.setattr("fieldtally.functions.curves.MAX_STEPS", 1)
+    assert not fit_curve(FAMILIES["power"], *points).converged
