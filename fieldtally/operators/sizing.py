@@ -10,7 +10,7 @@ _THIN_BYTES_PER_CORE = 8 * 2**20
 _LEAST_BYTES_PER_TASK = 2**19
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -25,7 +25,7 @@ def fits_broadcast(table: DataFrame, growth: float = 1) -> bool:
     The estimate does not see rows being multiplied, as by ``explode``, so a caller that does that passes the
     largest possible factor as ``growth``.
     """
-    return _estimated_bytes(table) <= broadcast_bytes(table) / growth
+    return estimated_bytes(table) <= broadcast_bytes(table) / growth
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -37,10 +37,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(task_count(spark), spark.sparkContext.defaultParallelism), *keys)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a table out by its first column if only a few cores would read it. A large one is not shuffled."""
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+def use_all_cores(rows: DataFrame, by_key: bool = True) -> DataFrame:
+    """Deal a table out, by its first column or in turn, if only a few cores would read it. A large one stays put."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     if tasks < 2 or size >= cores * _THIN_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks, rows.columns[0])
+    return rows.repartition(tasks, rows.columns[0]) if by_key else rows.repartition(tasks)

@@ -7,7 +7,7 @@ of the old tables or all of the new ones, and a writer that dies earlier has cha
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from fieldtally.session import empty_table, run_together
 from fieldtally.sources import files
 from fieldtally.sources.scratch import output_folder
 
+# A table that is written with this column gets a folder for each of its values instead.
+TILE = "tile"
+
 _PART_NAME = re.compile(r"(?P<version>\d+)-.+-[0-9a-f]+")
 
 
@@ -53,12 +56,25 @@ class Version(Mapping[str, DataFrame]):
         """The bytes in each of a table's parts."""
         return [files.total_size(self.store.spark, self.store.part_path(part)) for part in self.parts(name)]
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def read(self, name: str, parts: Sequence[str]) -> DataFrame:
         """The rows in some of a table's parts."""
-        spark, schema = self.store.spark, StructType.fromJson(self.tables[name]["schema"])
+        spark, schema = self.store.spark, self.schema(name)
         if not parts:
             return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(*map(self.store.part_path, parts))
+        return spark.read.schema(schema).parquet(*map(self.store.part_path, parts), recursiveFileLookup=True)
+
+    def with_tiles(self, name: str) -> DataFrame:
+        """A table with its ``TILE`` column, if it was written with one. A condition on that skips whole folders."""
+        if len(self.parts(name)) != 1:
+            return self[name]
+        return self.store.spark.read.schema(self.schema(name)).parquet(*map(self.store.part_path, self.parts(name)))
+
+
+def write_part(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder, partitionBy=TILE if TILE in rows.columns else None)
 
 
 @dataclass
@@ -83,13 +99,19 @@ class Draft(Version):
         for name in names:
             self.tables.pop(name, None)
 
-    def write(self, name: str, rows: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        keeping: Sequence[str] = (),
+        writer: Callable[[DataFrame, str], None] = write_part,
+    ) -> DataFrame:
         """Stage ``rows`` as a table, after those of its parts that it is ``keeping``; return them as stored."""
         folder = files.claim_unique(self.store.spark, f"{self.store.root}/data", f"{self.number}-{name}")
         part = files.base_name(folder)
         self.staged.append(folder)
-        rows.write.parquet(folder)
-        self.declare(name, rows.schema, [*keeping, part])
+        writer(rows, folder)
+        self.declare(name, rows.drop(TILE).schema, [*keeping, part])
         return self.read(name, [part])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

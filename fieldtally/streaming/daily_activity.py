@@ -13,7 +13,7 @@ from fieldtally.streaming.stream_tables import StreamTable
 # One row per day, so the calendar bounds it.
 DAILY = StreamTable("daily", "day date, sightings bigint, research_sightings bigint, observers bigint")
 # Who has been counted on which day.
-VISITS = StreamTable("visits", "day date, observer_id bigint")
+VISITS = StreamTable("visits", "day date, observer_id bigint", looked_up_by=("day", "observer_id"))
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:

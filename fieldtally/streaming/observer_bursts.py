@@ -28,9 +28,9 @@ def _net_finds(changes: DataFrame) -> DataFrame:
     return sum_by(changes, *_SPAN, "taxon_id").where("sightings != 0")
 
 
-BURSTS = StreamTable("bursts", f"{_SPAN_COLUMNS}, sightings bigint, taxa bigint", _net_bursts)
+BURSTS = StreamTable("bursts", f"{_SPAN_COLUMNS}, sightings bigint, taxa bigint", _net_bursts, ["observer_id"])
 # The sightings of each taxon in each burst, without which distinct taxa could not be counted after a join.
-FINDS = StreamTable("burst_finds", f"{_SPAN_COLUMNS}, taxon_id bigint, sightings bigint", _net_finds)
+FINDS = StreamTable("burst_finds", f"{_SPAN_COLUMNS}, taxon_id bigint, sightings bigint", _net_finds, _SPAN)
 
 
 def _changed_spans(spans: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Attaching photos to their sightings while both arrive, either one first and by any delay."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.stacking import stack
 from fieldtally.session import run_together
+from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming.arrivals import CATCH_UP, Pace, fold_into, read_arrivals
 from fieldtally.streaming.stream_tables import StreamTable
 
+_PHOTO = "sighting_uuid string, photo_id bigint"
 _DETAILS = "observer_id bigint, taxon_id bigint, observed_on date"
 
-MATCHES = StreamTable("photo_matches", f"sighting_uuid string, photo_id bigint, {_DETAILS}")
+MATCHES = StreamTable("photo_matches", f"{_PHOTO}, {_DETAILS}")
 # What has arrived so far on each side.
-SEEN_SIGHTINGS = StreamTable("seen_sightings", f"sighting_uuid string, {_DETAILS}")
-SEEN_PHOTOS = StreamTable("seen_photos", "sighting_uuid string, photo_id bigint")
+SEEN_SIGHTINGS = StreamTable("seen_sightings", f"sighting_uuid string, {_DETAILS}", looked_up_by=["sighting_uuid"])
+SEEN_PHOTOS = StreamTable("seen_photos", _PHOTO, looked_up_by=["sighting_uuid", "photo_id"])
+# Only the photos that came before their sighting, so that a new sighting need not be looked up among all.
+EARLY_PHOTOS = StreamTable("early_photos", _PHOTO, looked_up_by=["sighting_uuid"])
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
@@ -22,16 +27,15 @@ def _fold(draft: Draft, batch: DataFrame) -> None:
     sightings = batch.where("photo_id IS NULL")
     photos = batch.where("photo_id IS NOT NULL").select("sighting_uuid", "photo_id")
     earlier_sightings = SEEN_SIGHTINGS.read(draft, needed=photos.select("sighting_uuid"))
-    waiting_photos = SEEN_PHOTOS.read(draft, needed=sightings.select("sighting_uuid"))
+    waiting_photos = EARLY_PHOTOS.read(draft, needed=sightings.select("sighting_uuid"))
 
     first_copies = photos.distinct().join(SEEN_PHOTOS.read(draft, needed=photos), photos.columns, "left_anti")
     unseen = {SEEN_SIGHTINGS: sightings, SEEN_PHOTOS: first_copies}
     new_sightings, new_photos = run_together(batch.sparkSession, lambda table: table.add(draft, unseen[table]), unseen)
-    matches = [
-        lookup(new_photos, stack([new_sightings, earlier_sightings]), "sighting_uuid"),
-        lookup(waiting_photos, new_sightings, "sighting_uuid"),
-    ]
-    MATCHES.add(draft, stack(matches))
+    known = stack([new_sightings, earlier_sightings]).withColumn("arrived", F.lit(True))
+    tried = materialize(lookup(new_photos, known, "sighting_uuid", "left"), "tried-photos")
+    MATCHES.add(draft, stack([tried.where("arrived"), lookup(waiting_photos, new_sightings, "sighting_uuid")]))
+    EARLY_PHOTOS.add(draft, tried.where("arrived IS NULL"))
 
 
 def stream_photo_matches(

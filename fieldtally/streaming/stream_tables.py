@@ -4,31 +4,37 @@ Rows may arrive decades late, so no watermark can ever discard what a stream has
 the data is therefore kept as Parquet in the shared store, where the loss of an executor cannot touch it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fieldtally.operators.joins import screen
+from fieldtally.operators.sizing import estimated_bytes
+from fieldtally.operators.stacking import stack
 from fieldtally.session import empty_table
+from fieldtally.sources.buckets import read_bucketed, write_bucketed
+from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Draft, Version
 
-# Up to this many keys are handed to the Parquet scan, which then skips the pages that cannot hold them.
+# Up to this many keys are handed to the Parquet scan, which then skips the buckets and pages that cannot hold them.
 MAX_PUSHED_KEYS = 1000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StreamTable:
     """A table to which a batch can append a part. ``columns`` is its schema, and starts with its key.
 
     If later rows update earlier ones, ``combine`` reduces the rows of several parts to the current ones. It
-    must give the same result however the parts are grouped.
+    must give the same result however the parts are grouped. A table in which batches look up their earlier rows
+    is kept in buckets of the columns that it is ``looked_up_by``.
     """
 
     name: str
     columns: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    looked_up_by: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
@@ -38,14 +44,12 @@ class StreamTable:
         """The current rows. Given the ``needed`` values of some leading columns, most other rows are left out."""
         if self.name not in version:
             return empty_table(version.store.spark, self.schema)
-        rows = version[self.name]
-        if needed is not None:
-            rows = screen(rows.where(_pushed_keys(needed)), needed, *needed.columns)
+        rows = version[self.name] if needed is None else self._rows_with(version, needed)
         return self.combine(rows) if len(version.parts(self.name)) > 1 else rows
 
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Append rows that are already combined among themselves, and return them as stored."""
-        added = draft.append(self.name, rows.select(self.schema.names))
+        added = self._write(draft, rows.select(self.schema.names), draft.parts(self.name))
         self._compact(draft)
         return added
 
@@ -53,8 +57,27 @@ class StreamTable:
         """Write the whole table anew, which is simpler for one that stays small."""
         draft.write(self.name, rows.select(self.schema.names))
 
+    def _write(self, draft: Draft, rows: DataFrame, keeping: Sequence[str]) -> DataFrame:
+        if self.looked_up_by:
+            return draft.write(self.name, rows, keeping, partial(write_bucketed, keys=self.looked_up_by))
+        return draft.write(self.name, rows, keeping)
+
+    def _rows_with(self, version: Version, needed: DataFrame) -> DataFrame:
+        """The keys travel to the buckets of each part, so that stored rows are only scanned and never shuffled.
+
+        A part that is smaller than the keys is cheaper to take whole.
+        """
+        store, keys = version.store, materialize(needed.distinct(), "needed-keys")
+        pushed = _pushed_keys(keys)
+
+        def matching(part: str, size: int) -> DataFrame:
+            rows = read_bucketed(store.spark, store.part_path(part), self.schema, self.looked_up_by).where(pushed)
+            return rows.join(keys.hint("shuffle_hash"), keys.columns, "semi") if size > estimated_bytes(keys) else rows
+
+        return stack(map(matching, version.parts(self.name), version.part_sizes(self.name)))
+
     def _compact(self, draft: Draft) -> None:
-        """Once a part is no larger than all later ones together, combine them into one that is sorted by key.
+        """Once a part is no larger than all later ones together, combine them into one that is sorted by all columns.
 
         The number of parts, and the number of times a row is rewritten, then stay logarithmic.
         """
@@ -62,7 +85,7 @@ class StreamTable:
         start = next((index for index in range(len(parts) - 1) if sizes[index] <= sum(sizes[index + 1 :])), None)
         if start is not None:
             rows = self.combine(draft.read(self.name, parts[start:]))
-            draft.write(self.name, rows.orderBy(rows.columns[0]), keeping=parts[:start])
+            self._write(draft, rows if self.looked_up_by else rows.orderBy(rows.columns), parts[:start])
 
 
 def _pushed_keys(needed: DataFrame) -> str:

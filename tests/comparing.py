@@ -1,6 +1,8 @@
 """Comparing a Spark result with another, or with the same result stated in DuckDB SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -68,3 +70,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
 
 def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
     _assert_same(found.toArrow(), expected.toArrow())
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()

@@ -41,6 +41,8 @@ def any_spark(request):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """A stream's final table must not depend on arrival order, batching or restarts."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldtally.ingest.validation_sql import DUMP_REJECTS
+from fieldtally.sources import buckets
 from fieldtally.sources.store import Draft, Store
 from fieldtally.streaming import final_tables_sql, stream_tables
 from fieldtally.streaming.arrivals import BATCH_NOTE, Pace
@@ -21,7 +23,7 @@ from fieldtally.streaming.photo_matches import stream_photo_matches
 from fieldtally.streaming.stream_tables import StreamTable
 from tests.awkward import awkward_tables
 from tests.building import sighting, write_rows
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 STREAMED_TABLES = {
@@ -81,6 +83,7 @@ def test_batches_too_large_to_broadcast_find_their_earlier_rows_too(spark, awkwa
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "512")
     monkeypatch.setattr(stream_tables, "MAX_PUSHED_KEYS", 0)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1000)
     for quarters in ((0, 1), (2, 3)):
         _arrive(tmp_path, stream, *quarters)
         final = stream(session, tmp_path, tmp_path / "store")
@@ -143,3 +146,26 @@ def test_a_batch_with_many_keys_reads_all_their_rows_and_few_others(spark, tmp_p
         table.add(draft, session.range(100_000))
         found = {row.id for row in table.read(draft, needed=session.range(0, 100_000, 50)).collect()}
     assert found >= set(range(0, 100_000, 50)) and len(found) < 2200
+
+
+def test_a_batch_with_many_keys_does_not_shuffle_the_stored_rows(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100_000)
+    table = StreamTable("numbers", "id bigint, stored bigint", looked_up_by=["id"])
+    with Store.at(shuffling_spark, tmp_path / "my store").draft() as draft:
+        for start, end in ((0, 80_000), (80_000, 100_000)):
+            table.add(draft, shuffling_spark.range(start, end).selectExpr("id", "-id AS stored"))
+        found = table.read(draft, needed=shuffling_spark.range(0, 100_000, 50))
+        assert sorted(found.collect()) == [(number, -number) for number in range(0, 100_000, 50)]
+        shuffled = re.findall(r"Exchange\nInput.*", plan_of(found))
+        assert shuffled and not any("stored" in columns for columns in shuffled)
+    assert not [entry for entry in shuffling_spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_compaction_spreads_the_rows_of_one_leading_key(spark, tmp_path):
+    session, table = spark.newSession(), StreamTable("lines", "dump_id bigint, id bigint")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with Store.at(session, tmp_path).draft() as draft:
+        for start, end in ((0, 100), (100, 20_000)):
+            table.add(draft, session.range(start, end).selectExpr("7L AS dump_id", "id"))
+        per_file = table.read(draft).selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+        assert len(draft.parts(table.name)) == 1 and max(count for _, count in per_file) < 10_000
