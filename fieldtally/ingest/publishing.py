@@ -10,13 +10,13 @@ from fieldtally.ingest.summarising import read_summaries
 from fieldtally.operators.parsing import finish_table
 from fieldtally.operators.photos import dedupe_photos
 from fieldtally.operators.stacking import stack_labelled
-from fieldtally.operators.z_order import with_z_order
+from fieldtally.operators.z_order import tile, with_z_order
 from fieldtally.plans.monitoring import PROFILE_NOTE, PROFILES_TABLE, profile_sightings
 from fieldtally.plans.shared import UNIQUE_PHOTOS_NOTE
 from fieldtally.plans.summaries import SUMMARIES, stored_name
 from fieldtally.schemas import SNAPSHOT_KEYS, SNAPSHOT_TABLES
 from fieldtally.session import empty_table, run_together
-from fieldtally.sources.store import Draft, Store, Version
+from fieldtally.sources.store import TILE, Draft, Store, Version
 from fieldtally.sources.tables import Source, open_tables
 
 # The note that identifies the files which the live snapshot was imported from.
@@ -43,17 +43,25 @@ def create_warehouse(spark: SparkSession, warehouse: str) -> None:
         draft.commit()
 
 
+def _by_place(sightings: DataFrame) -> DataFrame:
+    """Give each file a range of places, in a folder per tile, so that a box or a radius skips most files and pages.
+
+    The uuid is part of the range, so the sightings at one crowded spot are spread over several files.
+    """
+    ranges = with_z_order(sightings).repartitionByRange("z_order", "sighting_uuid")
+    return ranges.withColumn(TILE, tile()).sortWithinPartitions(TILE, "z_order").drop("z_order")
+
+
 def stage_tables(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Stage tables in their published form and return their row counts, which are taken while writing.
 
-    Whatever described the replaced snapshot is left out of the draft, so that it cannot be read stale. Within
-    each file, sightings are sorted by place, which lets look-ups by box or radius skip most Parquet pages.
+    Whatever described the replaced snapshot is left out of the draft, so that it cannot be read stale.
     """
 
     def stage(name: str) -> int:
         rows, figures = finish_table(tables[name], name), Observation()
         if name == "sightings":
-            rows = with_z_order(rows).sortWithinPartitions("z_order").drop("z_order")
+            rows = _by_place(rows)
         draft.write(name, rows.observe(figures, F.count("*").alias("rows"), F.count(SNAPSHOT_KEYS[name]).alias("keys")))
         if keyless := figures.get["rows"] - figures.get["keys"]:
             raise KeylessRows(name, keyless)

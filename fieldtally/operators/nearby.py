@@ -11,7 +11,7 @@ Look-ups are given as *circles*: ``circle_id``, ``lat``, ``lon`` and ``radius_m`
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import geodesy
@@ -25,6 +25,8 @@ from fieldtally.operators.z_order import with_z_order
 from fieldtally.sources.scratch import materialize
 
 FANOUT = 40
+# The matches of a circle with a higher limit are ranked by several tasks.
+LARGEST_LIMIT_IN_ONE_TASK = 100_000
 
 # Distances are compared in whole millimetres, so anything this close to a bound may still tie with it.
 _TIE_SLACK_M = 0.002
@@ -111,11 +113,21 @@ class _Blocks:
         return with_distance(pairs.where(geodesy.chord() <= F.col("radius_m")), longest_m)
 
 
-def _usable(circles: DataFrame) -> tuple[DataFrame, float]:
-    """The circles that can match anything, ready for the descent, and their largest radius."""
+def _usable(circles: DataFrame, *measures: str) -> tuple[DataFrame, Row]:
+    """The circles that can match anything, ready for the descent, and their largest value of some measures."""
     usable = circles.where(geodesy.is_on_globe("lat", "lon")).where("radius_m >= 0 AND NOT isnan(radius_m)")
-    longest_m = usable.agg(F.max("radius_m")).first()[0] or 0.0
-    return in_space(spread(usable, "circle_id"), "lat", "lon", "from_"), longest_m
+    largest = usable.selectExpr(*(f"coalesce(max({measure}), 0)" for measure in measures)).first()
+    return in_space(spread(usable, "circle_id"), "lat", "lon", "from_"), largest
+
+
+def _nearest_of(matches: DataFrame, largest_limit: int) -> DataFrame:
+    """Each circle's first ``lim`` matches. If those may be very many, ranges of the order are numbered in parallel."""
+    if largest_limit <= LARGEST_LIMIT_IN_ONE_TASK:
+        place = F.row_number().over(Window.partitionBy("circle_id").orderBy(*nearest_first()))
+        return matches.withColumn("place", place).where("place <= lim")
+    numbered, _ = number_rows(materialize(matches, "matches"), ["circle_id", *nearest_first()], "place", matches.columns)
+    starts = materialize(numbered.groupBy("circle_id").agg(F.min("place").alias("start")), "first-places")
+    return lookup(numbered, starts, "circle_id").where("place - start < lim")
 
 
 def nearest_sightings(circles: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -124,7 +136,7 @@ def nearest_sightings(circles: DataFrame, sightings: DataFrame) -> DataFrame:
     At every level the radius shrinks to the distance within which ``lim`` sightings are certain to lie, so
     the work per circle follows its limit and not the density of its site. The result is exact.
     """
-    visits, longest_m = _usable(circles.where("lim >= 1"))
+    visits, (longest_m, largest_limit) = _usable(circles.where("lim >= 1"), "radius_m", "lim")
     carried = [*visits.columns, "block"]
     blocks = _Blocks.of(sightings)
 
@@ -150,9 +162,8 @@ def nearest_sightings(circles: DataFrame, sightings: DataFrame) -> DataFrame:
             .where("NOT outranked")
             .select(carried)
         )
-    place = F.row_number().over(Window.partitionBy("circle_id").orderBy(*nearest_first()))
-    matches = blocks.sightings_in(visits, longest_m).withColumn("place", place).where("place <= lim")
-    return matches.select("circle_id", *sightings.drop("latitude", "longitude").columns, "distance_m")
+    shown = ["circle_id", *sightings.drop("latitude", "longitude").columns, "distance_m"]
+    return _nearest_of(blocks.sightings_in(visits, longest_m).select(*shown, "lim"), largest_limit).select(shown)
 
 
 def tally_within(circles: DataFrame, sightings: DataFrame, by: str) -> DataFrame:
@@ -161,7 +172,7 @@ def tally_within(circles: DataFrame, sightings: DataFrame, by: str) -> DataFrame
     A block that lies wholly inside a circle gives its ready-made tallies. Only the blocks on the rim are
     opened, and only sightings in the smallest of those are measured one by one.
     """
-    visits, longest_m = _usable(circles)
+    visits, (longest_m,) = _usable(circles, "radius_m")
     carried = [*visits.columns, "block"]
     blocks = _Blocks.of(sightings.select("sighting_uuid", "latitude", "longitude", "observed_on", by))
 

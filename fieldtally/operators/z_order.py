@@ -1,8 +1,16 @@
 """An order of the sightings in which neighbours on the map are mostly neighbours in the table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
-_STEPS_AROUND = 2**28 - 1
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fieldtally.functions.selections import Box
+
+_AXIS_BITS = 28
+_STEPS_AROUND = 2**_AXIS_BITS - 1
+# The leading bits of each axis name one of 32 tiles of 45 by 45 degrees.
+_TILE_BITS = 3
 _AXES = {"latitude": 90, "longitude": 180}
 # Each step moves half of the bits up by a gap and masks away their copies, until every other bit is free.
 _SPREADING_STEPS = {
@@ -29,3 +37,25 @@ def with_z_order(sightings: DataFrame) -> DataFrame:
         spread = (f"({axis}_bits | shiftleft({axis}_bits, {gap})) & {mask} AS {axis}_bits" for axis in _AXES)
         rows = rows.selectExpr(*kept, *spread)
     return rows.selectExpr(*kept, "latitude_bits | shiftleft(longitude_bits, 1) AS z_order")
+
+
+def tile() -> Column:
+    """The stretch of the curve that a ``z_order`` lies on."""
+    return F.shiftright("z_order", 2 * (_AXIS_BITS - _TILE_BITS)).cast("int")
+
+
+def tiles_of(boxes: Iterable[Box]) -> set[int]:
+    """The tiles that any of the boxes touches."""
+
+    def along(low: float, high: float, end: int) -> list[int]:
+        steps = (int((min(max(bound, -end), end) + end) / 360 * _STEPS_AROUND) for bound in (low - 1e-9, high + 1e-9))
+        first, last = (step >> _AXIS_BITS - _TILE_BITS for step in steps)
+        # Reading binary digits in base four frees every other bit.
+        return [int(f"{index:b}", 4) for index in range(first, last + 1)]
+
+    return {
+        row | column << 1
+        for box in boxes
+        for row in along(box.min_lat, box.max_lat, _AXES["latitude"])
+        for column in along(box.min_lon, box.max_lon, _AXES["longitude"])
+    }

@@ -1,8 +1,6 @@
 """What has been found around a point or within a box."""
 
 import math
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +8,10 @@ from pyspark.sql import functions as F
 from fieldtally.functions import geodesy
 from fieldtally.functions.numbers import total
 from fieldtally.functions.selections import Box, degrees, is_research, is_species
+from fieldtally.operators.coverage import Coverage
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.nearby import in_space, nearest_first, nearest_sightings, tally_within, with_distance
-from fieldtally.plans.shared import with_photo_count, with_species_id
+from fieldtally.plans.shared import sightings_in, with_photo_count, with_species_id
 from fieldtally.presets import STUDY_AREA
 from fieldtally.sources.tables import Source, Tables, open_tables
 
@@ -22,8 +21,13 @@ DEFAULT_LIMIT = 100
 _MATCH_COLUMNS = ["sighting_uuid", "taxon_id", "quality_grade", "observed_on"]
 
 
-def nearest_to_point(
-    sightings: DataFrame, lat: float, lon: float, radius_km: float = DEFAULT_RADIUS_KM, limit: int = DEFAULT_LIMIT
+def sightings_near(
+    spark: SparkSession,
+    source: Source,
+    lat: float = 35.5,
+    lon: float = -83.2,
+    radius_km: float = DEFAULT_RADIUS_KM,
+    limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """The sightings nearest to a point within a radius, by ``distance_m`` on the WGS84 ellipsoid.
 
@@ -32,25 +36,13 @@ def nearest_to_point(
     radius_m = min(radius_km * 1000.0, math.pi * geodesy.EQUATORIAL_RADIUS_M)
     can_match = abs(lat) <= 90 and abs(lon) <= 180 and radius_m >= 0
     boxes = geodesy.boxes_around(lat, lon, radius_m) if can_match else []
-    inside = sightings.where(reduce(or_, (box.contains_sighting() for box in boxes), F.lit(False)))
+    inside = sightings_in(open_tables(spark, source), *boxes)
     circle = {"lat": F.lit(float(lat)), "lon": F.lit(float(lon)), "radius_m": F.lit(radius_m)}
     pairs = in_space(in_space(inside, "latitude", "longitude").withColumns(circle), "lat", "lon", "from_")
     matches = with_distance(pairs, radius_m).select(*_MATCH_COLUMNS, "distance_m")
     return matches.orderBy(*nearest_first()).limit(max(limit, 0))
 
 
-def sightings_near(
-    spark: SparkSession,
-    source: Source,
-    lat: float = 35.5,
-    lon: float = -83.2,
-    radius_km: float = 50.0,
-    limit: int = DEFAULT_LIMIT,
-) -> DataFrame:
-    """The sightings nearest to one point, nearest first; by default within 50 km of the busiest site."""
-    return nearest_to_point(open_tables(spark, source)["sightings"], lat, lon, radius_km, limit)
-
-
 def _requested_circles(tables: Tables) -> DataFrame:
     return tables["near_requests"].selectExpr(
         "request_id",
@@ -61,11 +53,18 @@ def _requested_circles(tables: Tables) -> DataFrame:
     )
 
 
+def _within_reach(tables: Tables, circles: DataFrame) -> DataFrame:
+    """The sightings in the cells that some circle touches, so that a few requests cost no pass over all."""
+    coverage = Coverage.of(circles)
+    return coverage.keep(sightings_in(tables, *coverage.boxes()))
+
+
 def sightings_near_batch(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest sightings for every row of ``near_requests``. An unusable request gets no rows."""
     tables = open_tables(spark, source)
     circles = _requested_circles(tables).withColumnRenamed("request_id", "circle_id")
-    matches = nearest_sightings(circles, tables["sightings"].select(*_MATCH_COLUMNS, "latitude", "longitude"))
+    sightings = _within_reach(tables, circles).select(*_MATCH_COLUMNS, "latitude", "longitude")
+    matches = nearest_sightings(circles, sightings)
     return matches.select(F.col("circle_id").alias("request_id"), *_MATCH_COLUMNS, "distance_m")
 
 
@@ -79,7 +78,7 @@ def near_species_summary(spark: SparkSession, source: Source) -> DataFrame:
     circle = ["lat", "lon", "radius_m"]
     requests = _requested_circles(tables).select("request_id", *circle)
     circles = requests.groupBy(circle).agg(F.min("request_id").alias("circle_id"))
-    sightings = with_species_id(tables["sightings"], tables).withColumn(
+    sightings = with_species_id(_within_reach(tables, requests), tables).withColumn(
         "species_id", F.when(is_research(), F.col("species_id"))
     )
     commonest = "max_by(species_id, struct(sightings, ~species_id)) FILTER (WHERE species_id IS NOT NULL)"
@@ -108,13 +107,13 @@ def area_extract(
     """The sightings in a box, marked ``within_radius`` of a point as if degrees were a flat plane."""
     north, east = F.col("latitude") - degrees(lat), F.col("longitude") - degrees(lon)
     within = north * north + east * east <= degrees(radius_deg) * degrees(radius_deg)
-    return open_tables(spark, source)["sightings"].where(box.contains_sighting()).withColumn("within_radius", within)
+    return sightings_in(open_tables(spark, source), box).withColumn("within_radius", within)
 
 
 def area_checklist(spark: SparkSession, source: Source, box: Box = STUDY_AREA) -> DataFrame:
     """The species confirmed in a box, by name, with their research-grade sightings and those ones' photos."""
     tables = open_tables(spark, source)
-    confirmed = tables["sightings"].where(box.contains_sighting() & is_research())
+    confirmed = sightings_in(tables, box).where(is_research())
     species = tables["taxa"].where(is_species()).selectExpr("taxon_id", "name AS species")
     counted = with_photo_count(lookup(confirmed, species, "taxon_id"), tables, few=True)
     return counted.groupBy("species").agg(F.count("*").alias("sightings"), total("photo_count").alias("photos"))

@@ -1,11 +1,16 @@
 """Small steps that many reports begin with."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.selections import is_species
+from fieldtally.functions.selections import Box, is_species
 from fieldtally.operators.joins import lookup, screen
 from fieldtally.operators.photos import dedupe_photos, photos_per_sighting
+from fieldtally.operators.z_order import tiles_of
+from fieldtally.sources.store import TILE, Version
 from fieldtally.sources.tables import Tables
 
 UNIQUE_PHOTOS_NOTE = "unique_photos"
@@ -21,6 +26,15 @@ def sum_by(rows: DataFrame, *keys: Column | str, name: str = "sightings") -> Dat
     return rows.groupBy(*keys).agg(F.expr(f"sum({name}) AS {name}"))
 
 
+def sightings_in(tables: Tables, *boxes: Box) -> DataFrame:
+    """The sightings in any of the boxes. In a warehouse, only the files of the tiles they touch are opened."""
+    if isinstance(tables.stored, Version) and "sightings" in tables.stored:
+        tiled = tables.stored.with_tiles("sightings")
+        if TILE in tiled.columns:
+            tables = tables.including({"sightings": tiled.where(F.col(TILE).isin(tiles_of(boxes)))})
+    return tables["sightings"].where(reduce(or_, (box.contains_sighting() for box in boxes), F.lit(False)))
+
+
 def unique_photos(tables: Tables, through: str = "sighting_uuid") -> DataFrame:
     """One row per photo id. Published photos are unique already, so a warehouse skips the shuffle."""
     return tables["photos"] if tables.notes.get(UNIQUE_PHOTOS_NOTE) else dedupe_photos(tables["photos"], through)

@@ -7,7 +7,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from fieldtally.operators.coverage import Coverage
 from fieldtally.plans.places import near_species_summary, sightings_near, sightings_near_batch
+from fieldtally.plans.shared import sightings_in
+from fieldtally.sources.tables import open_tables
 from tests import brute_force
 from tests.building import sighting, write_tables
 
@@ -92,6 +95,11 @@ def test_one_look_up_finds_the_nearest_sightings_in_order(spark, folder, lat, lo
     assert [row.distance_m for row in found] == pytest.approx([row["distance_m"] for row in expected], abs=1e-4)
 
 
+def test_the_default_radius_is_ten_kilometres(spark, folder):
+    expected = _matches({"lat": 0, "lon": 0, "radius_km": 10}, SIGHTINGS)
+    assert sightings_near(spark, folder, 0, 0, limit=9999).count() == len(expected)
+
+
 def test_every_request_gets_its_own_nearest_sightings(any_spark, folder, matches):
     expected = {
         (request["request_id"], row["sighting_uuid"], row["taxon_id"], row["observed_on"]): row["distance_m"]
@@ -115,6 +123,15 @@ def test_every_request_is_summed_up_even_with_nothing_near(any_spark, folder, ma
     assert found == [summary(request_id, near) for request_id, near in matches.items()]
 
 
+@pytest.mark.parametrize("circle", [(-16.8, 179.99, 30), (-16.8, -180.0, 0), (89.97, 40.0, 25), (0.0, 0.0, 200)])
+def test_the_cells_of_a_circle_hold_all_its_sightings(spark, folder, circle):
+    lat, lon, radius_km = circle
+    coverage = Coverage.of(spark.createDataFrame([(lat, lon, 1000.0 * radius_km)], ["lat", "lon", "radius_m"]))
+    kept = coverage.keep(sightings_in(open_tables(spark, folder), *coverage.boxes())).collect()
+    expected = _matches({"lat": lat, "lon": lon, "radius_km": radius_km}, SIGHTINGS)
+    assert {row["sighting_uuid"] for row in expected} <= {row.sighting_uuid for row in kept} and len(kept) < 500
+
+
 def test_look_ups_without_sightings_find_nothing(spark, tmp_path):
     folder = write_tables(tmp_path, near_requests=REQUESTS[:2])
     assert sightings_near_batch(spark, folder).collect() == []
