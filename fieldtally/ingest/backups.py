@@ -17,10 +17,19 @@ from fieldtally.sources.store import Store, Version
 from fieldtally.sources.tables import Source, open_tables
 
 DEFAULT_KEEP = 4
+EXPIRED_MARK = "EXPIRED"
 
 _FOLDER_NAME = re.compile(r"backup-(\d{4}-\d\d-\d\d)-[0-9a-f]+")
 
 
+def _mark(backup: Store) -> str:
+    return f"{backup.root}/{EXPIRED_MARK}"
+
+
+def _as_laid_out(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: stored.with_tiles(name) if isinstance(stored, Version) else stored[name] for name in stored}
+
+
 def _copy(tables: Mapping[str, DataFrame], notes: Mapping, target: Store) -> Version:
     """Make the tables all that a store holds, in one switch."""
     with target.draft(from_empty=True) as draft:
@@ -40,33 +49,38 @@ class Backups:
         if self.keep < 1:
             raise ValueError("at least one backup must be kept")
 
-    def complete(self) -> dict[date, Store]:
-        """The backups that can be restored, oldest first."""
+    def _written(self, expired: bool) -> list[tuple[date, Store]]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.folder)))
         stores = ((date.fromisoformat(name[1]), Store(self.spark, f"{self.folder}/{name[0]}")) for name in names)
-        return {day: store for day, store in stores if store.numbers()}
+        whole = ((day, store) for day, store in stores if store.numbers())
+        return [(day, store) for day, store in whole if files.exists(self.spark, _mark(store)) == expired]
+
+    def complete(self) -> dict[date, Store]:
+        """The backups that can be restored, oldest first."""
+        return dict(self._written(expired=False))
 
     def expired_paths(self) -> list[str]:
-        """The folders of the backups beyond the newest ``keep``."""
-        return [store.root for store in self.complete().values()][: -self.keep]
+        """The folders of dropped backups that still take up space."""
+        return [store.root for _, store in self._written(expired=True)]
 
     def add(self, day: date, tables: Mapping[str, DataFrame], notes: Mapping | None = None) -> None:
-        """Write a backup, and only then drop the expired ones.
+        """Write a backup, and only then drop those beyond the newest ``keep``.
 
-        Those that this process wrote are removed. Any others stay in :meth:`expired_paths` for the storage's
-        own housekeeping.
+        Those that this process wrote are removed. Any others are marked as expired and are no longer offered, but
+        their files stay in :meth:`expired_paths` for the storage's own housekeeping.
         """
         if day in self.complete():
             raise FileExistsError(f"{self.folder} already has a backup of {day}")
         folder = files.claim_unique(self.spark, self.folder, f"backup-{day.isoformat()}")
         _copy(tables, notes or {}, Store(self.spark, folder))
-        for path in self.expired_paths():
-            files.remove_own(path)
+        for store in list(self.complete().values())[: -self.keep]:
+            if not files.remove_own(store.root):
+                files.create_text(self.spark, _mark(store), "")
 
     def take(self, source: Source, day: date) -> None:
         """Back up the four tables as they are and, from a warehouse, all that is published with them."""
         tables = open_tables(self.spark, source)
-        self.add(day, {name: tables[name] for name in SNAPSHOT_TABLES} | dict(tables.stored), tables.notes)
+        self.add(day, {name: tables[name] for name in SNAPSHOT_TABLES} | _as_laid_out(tables.stored), tables.notes)
 
     def restore(self, warehouse: str, day: date | None = None) -> Version:
         """Replace whatever is live in a warehouse with the backup of a day, by default the newest."""
@@ -75,4 +89,4 @@ class Backups:
         if wanted not in backups:
             raise FileNotFoundError(f"{self.folder} has no complete backup" + (f" of {day}" if day else ""))
         backup = backups[wanted].live()
-        return _copy(backup, backup.notes, Store.at(self.spark, warehouse))
+        return _copy(_as_laid_out(backup), backup.notes, Store.at(self.spark, warehouse))

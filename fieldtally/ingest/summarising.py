@@ -17,6 +17,7 @@ from fieldtally.plans.overview import CATEGORY_SUMMARIES, overview_categories
 from fieldtally.plans.summaries import COUNT, SUMMARIES, stored_name
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import empty_table, run_together
+from fieldtally.sources.scratch import materialize
 from fieldtally.sources.store import Draft, Store, Version
 from fieldtally.sources.tables import Source, Tables, open_tables
 
@@ -123,7 +124,7 @@ def summary_rebuild(spark: SparkSession, source: Source, store_dir: str | None =
 
 def _describe_changes(changes: DataFrame, name: str) -> DataFrame:
     spelled_keys = {"monthly": year_month("month"), "grid": F.expr("concat(int(node_lat), ',', int(node_lon))")}
-    return changes.select(
+    return changes.where(f"NOT old.{COUNT} <=> new.{COUNT}").select(
         spelled_keys.get(name, F.col(SUMMARIES[name].keys[0]).cast("string")).alias("group_key"),
         F.col(f"old.{COUNT}").alias("old_count"),
         F.col(f"new.{COUNT}").alias("new_count"),
@@ -137,7 +138,8 @@ def refresh_summaries(
     """Merge into stored summaries the counts that differ in a new snapshot, and return those changes.
 
     Counts are compared rather than sightings: counting shuffles little, whereas matching two snapshots row
-    by row would shuffle both whole. A summary without changes is not written again.
+    by row would shuffle both whole. A summary without changes is not written again. A new name, rank or
+    login is merged in too, but is not reported as a change.
     """
     _check_names(names, REFRESHABLE)
     with Store.at(spark, store_dir).draft() as draft:
@@ -146,7 +148,7 @@ def refresh_summaries(
         def refresh(name: str) -> DataFrame:
             stored, keys = draft[stored_name(name)], SUMMARIES[name].keys
             differing = compare(stored, SUMMARIES[name].build(tables), keys).where("action IS NOT NULL")
-            changes = draft.write(f"{stored_name(name)}_changes", differing)
+            changes = materialize(differing, "summary-changes")
             if not changes.isEmpty():
                 draft.write(stored_name(name), apply_changes(stored, changes, keys))
             return _describe_changes(changes, name)

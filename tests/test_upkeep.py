@@ -13,10 +13,10 @@ from fieldtally.ingest.summarising import REFRESHABLE, store_summaries, summary_
 from fieldtally.plans.summaries import stored_name, summary
 from fieldtally.presets import AS_OF
 from fieldtally.schemas import SNAPSHOT_TABLES
-from fieldtally.sources.run_log import RunLog
+from fieldtally.sources.run_log import LockError, RunLog
 from fieldtally.sources.store import Draft, Store
 from fieldtally.sources.tables import open_tables
-from tests.building import write_tables
+from tests.building import sighting, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 SUNDAYS = [date(2026, 3, 1) + timedelta(weeks=week) for week in range(4)]
@@ -40,6 +40,15 @@ def test_refreshing_a_subset_leaves_the_other_summaries_alone(spark, awkward_dir
         summary_refresh(spark, awkward_dir, tmp_path, ["weekly"])
 
 
+def test_a_new_name_is_merged_in_but_is_not_reported_as_a_change(spark, tmp_path):
+    for name in ("Rana vetus", "Rana nova"):
+        rows = [sighting(1, taxon_id=7)]
+        source = write_tables(tmp_path / name, sightings=rows, prior_sightings=rows, taxa=[{"taxon_id": 7, "name": name}])
+        assert summary_refresh(spark, source, tmp_path / "store", ["taxa"]).isEmpty()
+    live = Store.at(spark, tmp_path / "store").live()
+    assert list(live) == ["summary_taxa"] and live["summary_taxa"].first().name == "Rana nova"
+
+
 def test_a_stopped_merge_can_be_run_again_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     commit = Draft.commit
 
@@ -89,6 +98,17 @@ def test_tonight_is_skipped_only_if_nothing_changed_since_a_completed_import(spa
     assert logged == ([(31, "skipped", 0)] if action == "skip" else [])
 
 
+def test_a_skip_is_logged_during_an_import_which_keeps_its_lock(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path))
+    running, source = log.begin(), _nightly_checks(tmp_path / "source", {0: "a", 1: "a"}, ["completed"])
+    assert _actions(import_skip_decision(spark, source, tmp_path)) == ["skip", "skip"]
+    log.confirm_lock(running)
+    with pytest.raises(LockError):
+        log.begin()
+    log.finish(running, "completed")
+    assert [run.status for run in log.newest_first()] == ["skipped", "completed"]
+
+
 def test_tags_are_remembered_for_a_later_check_that_is_listed_alone(spark, tmp_path):
     for night, action in enumerate(["import", "skip"]):
         source = _nightly_checks(tmp_path / str(night), {night: "a"}, ["completed"])
@@ -127,3 +147,4 @@ def test_an_expired_backup_of_another_process_is_listed_but_not_removed(spark, t
     backups = Backups(spark, str(tmp_path), keep=1)
     backups.add(SUNDAYS[0], {})
     assert backups.expired_paths() == [str(foreign)] and foreign.exists()
+    assert list(backups.complete()) == SUNDAYS[:1]
