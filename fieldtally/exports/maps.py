@@ -33,12 +33,17 @@ def _located(tables: Tables) -> DataFrame:
     return use_all_cores(tables["sightings"].where(is_located()))
 
 
+def geojson_point() -> Column:
+    """A sighting's place as a GeoJSON geometry; null unless it is located."""
+    position = F.array("longitude", "latitude").cast("array<double>")
+    return F.when(is_located(), F.struct(F.lit("Point").alias("type"), position.alias("coordinates")))
+
+
 def export_geojson(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write the located sightings as point features. Returns each ``feature`` and the values parsed from it."""
-    position = F.array("longitude", "latitude").cast("array<double>")
     features = _located(open_tables(spark, source)).select(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("Point").alias("type"), position.alias("coordinates")).alias("geometry"),
+        geojson_point().alias("geometry"),
         F.struct("sighting_uuid", "taxon_id", "quality_grade", "observed_on").alias("properties"),
     )
     folder = output_folder(spark, output_dir)

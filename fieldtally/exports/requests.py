@@ -5,15 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.exports.maps import geojson_point
+from fieldtally.operators.parsing import finish_table
+from fieldtally.operators.photos import PREFERENCE
 from fieldtally.operators.ranking import number_rows
 from fieldtally.operators.request_filters import BadRequest, read_request, select_rows, total_order
 from fieldtally.operators.stacking import stack_labelled
+from fieldtally.plans.shared import unique_photos
 from fieldtally.plans.summaries import SUMMARIES, stored_name, summary
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.session import run_together
 from fieldtally.sources.delimited import write_csv
 from fieldtally.sources.scratch import output_folder
-from fieldtally.sources.tables import Source, open_tables
+from fieldtally.sources.tables import Source, Tables, open_tables
+
+# A summary is asked for by its stored name, or by that of the job that builds it.
+SUMMARY_NAMES = {stored_name(name): name for name in SUMMARIES} | {
+    "summary_taxon_counts": "taxa",
+    "summary_observer_counts": "observers",
+    "summary_density_grid": "grid",
+}
 
 _SIGHTING_COLUMNS = "select=sighting_uuid,taxon_id,observed_on,latitude,longitude"
 
@@ -35,17 +46,24 @@ PAGED_REQUEST = "quality_grade=eq.research&order=observed_on.desc&select=sightin
 PAGE_ROWS = 50_000
 
 
+def served_table(tables: Tables, name: str) -> DataFrame:
+    """A summary, or a table in its published form: with derived columns, and for sightings a GeoJSON ``point``."""
+    if name in SUMMARY_NAMES:
+        return summary(tables, SUMMARY_NAMES[name])
+    if name not in INPUT_TABLES and name not in tables.stored:
+        raise BadRequest(f"unknown table {name!r}")
+    if name == "photos":
+        return unique_photos(tables, PREFERENCE[-1]).drop("copies")
+    rows = finish_table(tables[name], name)
+    return rows.withColumn("point", geojson_point()) if name == "sightings" else rows
+
+
 def answer_request(spark: SparkSession, source: Source, table: str, request: str) -> DataFrame:
-    """The rows that a request asks of an input table or of a summary such as ``summary_taxa``.
+    """The rows that a request asks of a table, derived columns included, or of a summary such as ``summary_taxa``.
 
     With ``limit`` and ``offset`` this serves any single page of :func:`api_paged_export`.
     """
-    tables, summaries = open_tables(spark, source), {stored_name(name): name for name in SUMMARIES}
-    if table in summaries:
-        return select_rows(summary(tables, summaries[table]), request)
-    if table not in INPUT_TABLES and table not in tables.stored:
-        raise BadRequest(f"unknown table {table!r}")
-    return select_rows(tables[table], request)
+    return select_rows(served_table(open_tables(spark, source), table), request)
 
 
 def api_sighting_filters(

@@ -6,6 +6,8 @@ from pyspark.sql.types import StringType, StructField
 
 from fieldtally.exports.darwin_core import export_darwin_core
 from fieldtally.exports.maps import export_geojson, export_kml
+from fieldtally.exports.requests import served_table
+from fieldtally.functions.selections import is_located
 from fieldtally.operators.request_filters import select_rows
 from fieldtally.operators.sizing import use_all_cores
 from fieldtally.operators.stacking import stack_labelled
@@ -17,7 +19,8 @@ from fieldtally.sources.tables import Source, open_tables
 
 # Delimited formats take any table. The map and archive formats describe sightings only.
 DELIMITERS = {"csv": ",", "tsv": "\t"}
-SIGHTING_EXPORTS = {"geojson": export_geojson, "kml": export_kml, "dwca": export_darwin_core}
+MAP_EXPORTS = {"geojson": export_geojson, "kml": export_kml}
+SIGHTING_EXPORTS = {**MAP_EXPORTS, "dwca": export_darwin_core}
 FORMATS = (*DELIMITERS, *SIGHTING_EXPORTS)
 
 
@@ -28,10 +31,12 @@ def export_table(
     table: str = "sightings",
     output_dir: str | None = None,
     request: str = "",
+    derived: bool = False,
 ) -> DataFrame:
     """Write a table into a new folder, and return what was written.
 
-    All rows are exported unless a ``request`` such as ``order=observed_on.desc&limit=10000`` narrows them.
+    All rows are exported unless a ``request`` such as ``order=observed_on.desc&limit=10000`` narrows them. For a map, a
+    limit counts only located sightings. With ``derived``, a delimited file also holds the columns derived on import.
     """
     if table not in SNAPSHOT_TABLES:
         raise ValueError(f"unknown table {table!r}; choose from {list(SNAPSHOT_TABLES)}")
@@ -40,7 +45,8 @@ def export_table(
     if file_format in SIGHTING_EXPORTS and table != "sightings":
         raise ValueError(f"only sightings can be exported as {file_format}, not {table}")
     tables = open_tables(spark, source)
-    rows = select_rows(use_all_cores(tables[table]), request)
+    rows = served_table(tables, table) if derived else tables[table]
+    rows = select_rows(use_all_cores(rows.where(is_located()) if file_format in MAP_EXPORTS else rows), request)
     if file_format in DELIMITERS:
         return write_csv(rows, output_folder(spark, output_dir), DELIMITERS[file_format])
     return SIGHTING_EXPORTS[file_format](spark, tables.including({table: rows}), output_dir)

@@ -10,8 +10,8 @@
 ``limit=N``  ``offset=N``                  one page of the result
 =========================================  ==============================================================
 
-All conditions must hold. Values are taken as they stand, except that ``%26`` is an ampersand. They become typed
-literals and are never spliced into SQL.
+All conditions must hold. Percent escapes such as ``%20`` are decoded as UTF-8 after the request is split; a ``%``
+that begins none stands for itself. Values become typed literals and are never spliced into SQL.
 """
 
 import csv
@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,10 @@ class Request:
     def is_paged(self) -> bool:
         return self.limit is not None or self.offset > 0
 
+    @property
+    def is_shallow(self) -> bool:
+        return self.limit is not None and self.offset + self.limit <= SHALLOW_PAGE_END
+
 
 def _literal(text: str, column: T.StructField) -> Column:
     try:
@@ -120,6 +125,16 @@ def _condition(column: T.StructField, test: str) -> Column:
     raise BadRequest(f"cannot apply {test!r} to column {column.name}")
 
 
+def unescape(text: str) -> str:
+    def decoded(escapes: re.Match) -> str:
+        try:
+            return unquote(escapes[0], errors="strict")
+        except UnicodeDecodeError:
+            return escapes[0]
+
+    return re.sub("(?:%[0-9A-Fa-f]{2})+", decoded, text)
+
+
 def read_request(text: str, schema: T.StructType) -> Request:
     """Check a request against a table's schema, or raise :class:`BadRequest`."""
 
@@ -130,7 +145,7 @@ def read_request(text: str, schema: T.StructType) -> Request:
 
     request = Request(list(schema.names))
     for clause in filter(None, text.split("&")):
-        name, _, argument = clause.replace("%26", "&").partition("=")
+        name, _, argument = map(unescape, clause.partition("="))
         if name == "select":
             request.columns = schema.names if argument == "*" else [known(item) for item in argument.split(",")]
         elif name == "order":
@@ -153,16 +168,22 @@ def total_order(request: Request) -> list[Column]:
     return [*request.order, *map(F.asc_nulls_last, request.columns)]
 
 
+def numbered_answer(table: DataFrame, request: Request) -> DataFrame:
+    """The rows that a request asks for, each after its ``row_no`` in the answer, from 1."""
+    rows, order = table.where(request.condition), total_order(request)
+    if request.is_shallow:
+        rows = rows.orderBy(order).limit(request.offset + request.limit)
+    numbered, count = number_rows(rows, order, "row_offset", request.columns)
+    answer = numbered.select((F.col("row_offset") + 1 - min(request.offset, count)).alias("row_no"), *request.columns)
+    return answer.where(F.col("row_no").between(1, count if request.limit is None else min(request.limit, count)))
+
+
 def select_rows(table: DataFrame, text: str) -> DataFrame:
     """Answer one request on any table or summary."""
     request = read_request(text, table.schema)
     rows = table.where(request.condition)
     if not request.is_paged:
         return (rows.orderBy(request.order) if request.order else rows).select(request.columns)
-    order = total_order(request)
-    if request.limit is not None and request.offset + request.limit <= SHALLOW_PAGE_END:
-        return rows.orderBy(order).offset(request.offset).limit(request.limit).select(request.columns)
-    numbered, count = number_rows(rows, order, "row_offset", request.columns)
-    end = count if request.limit is None else request.offset + request.limit
-    page = numbered.where(F.col("row_offset").between(request.offset, end - 1))
-    return page.orderBy("row_offset").select(request.columns)
+    if request.is_shallow:
+        return rows.orderBy(total_order(request)).offset(request.offset).limit(request.limit).select(request.columns)
+    return numbered_answer(table, request).orderBy("row_no").select(request.columns)

@@ -1,8 +1,8 @@
 """CSV that loses nothing.
 
 Text with a delimiter, quote or line break is quoted, with inner quotes doubled. Null is an empty field and
-empty text is ``""``. Outer spaces are kept, and a list is written as JSON. Spark's defaults differ from this
-on nearly every point.
+empty text is ``""``. Outer spaces are kept, and a list or a point is written as JSON. Spark's defaults differ
+from this on nearly every point.
 """
 
 import uuid
@@ -26,14 +26,14 @@ _DIALECT = {
 }
 
 
-def _columns_of(rows: DataFrame, kind: type[DataType]) -> list[str]:
-    return [column.name for column in rows.schema if isinstance(column.dataType, kind)]
+def _columns_of(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
+    return [column.name for column in rows.schema if isinstance(column.dataType, kinds)]
 
 
 def write_csv(rows: DataFrame, folder: str, delimiter: str = ",", partition_by: str | None = None) -> DataFrame:
     """Write files with a header each into a new folder, and return the rows as read back from them."""
     files.require_new(rows.sparkSession, folder)
-    flat = rows.withColumns({name: F.to_json(name) for name in _columns_of(rows, ArrayType)})
+    flat = rows.withColumns({name: F.to_json(name) for name in _columns_of(rows, ArrayType, StructType)})
     spelled = flat.withColumns({name: plain_text(name) for name in _columns_of(rows, DecimalType)})
     writer = spelled.write.options(**_DIALECT, sep=delimiter, nullValue="", emptyValue='""')
     (writer.partitionBy(partition_by) if partition_by else writer).csv(folder)

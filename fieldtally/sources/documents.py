@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from fieldtally.session import run_together
 from fieldtally.sources import files
 
+# File systems on which a file is renamed without being copied.
+_RENAMING_SCHEMES = ("file:", "hdfs:", "viewfs:")
+
 
 @dataclass(frozen=True)
 class DocumentFormat:
@@ -25,7 +28,8 @@ class DocumentFormat:
 def write_documents(items: DataFrame, folder: str, document: DocumentFormat) -> None:
     """Write a single text column into a new folder, as one document per task. No items give an empty one.
 
-    Items stream through in Arrow batches, so there is no shuffle and no document is ever held in memory.
+    Items stream through in Arrow batches, so there is no shuffle and no document is ever held in memory. On an object
+    store the files keep Spark's ending ``.txt``, because a new name would mean copying them all.
     """
     spark = items.sparkSession
     opening, closing, separator = document.opening, document.closing, document.separator
@@ -35,7 +39,7 @@ def write_documents(items: DataFrame, folder: str, document: DocumentFormat) ->
             return pa.record_batch({"line": texts})
 
         opened = False
-        for texts in (batch.column(0).cast(pa.string()) for batch in batches if batch.num_rows):
+        for texts in filter(len, (batch.column(0).cast(pa.string()).drop_null() for batch in batches)):
             if not opened:
                 yield lines([opening, texts[0].as_py()])
                 opened, texts = True, texts[1:]
@@ -49,8 +53,8 @@ def write_documents(items: DataFrame, folder: str, document: DocumentFormat) ->
         files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.{document.extension}")
 
     files.require_new(spark, folder)
-    if items.isEmpty():
-        files.create_text(spark, f"{folder}/part-00000.{document.extension}", f"{opening}\n{closing}\n")
-        return
-    items.mapInArrow(enclose, "line string").write.option("maxRecordsPerFile", 0).text(folder)
-    run_together(spark, give_extension, files.list_names(spark, folder))
+    # A null item makes sure that there is a task to write the empty document.
+    tasks = items.union(spark.range(1, numPartitions=1).selectExpr("string(NULL)"))
+    tasks.mapInArrow(enclose, "line string").write.option("maxRecordsPerFile", 0).text(folder)
+    if files.qualified(spark, folder).startswith(_RENAMING_SCHEMES):
+        run_together(spark, give_extension, files.list_names(spark, folder))

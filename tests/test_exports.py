@@ -128,3 +128,14 @@ def test_an_export_never_overwrites_a_folder(spark, tables, tmp_path, file_forma
     with pytest.raises(Exception, match="already exists"):
         export_table(spark, tables, file_format, output_dir=tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["precious"]
+
+
+@pytest.mark.parametrize("file_format", ["geojson", "kml"])
+def test_a_capped_map_holds_exactly_its_limit(spark, tables, tmp_path, file_format):
+    capped = export_table(spark, tables, file_format, output_dir=tmp_path / "map", request="order=latitude.desc&limit=40")
+    assert capped.count() == 40
+
+
+def test_derived_columns_are_exported_on_request(spark, tables, tmp_path):
+    children = export_table(spark, tables, "csv", "taxa", tmp_path / "taxa", "parent_id=eq.900", derived=True)
+    assert {row.parent_id for row in children.collect()} == {900}

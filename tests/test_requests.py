@@ -1,10 +1,14 @@
 import csv
+import json
 
 import pytest
 
 from fieldtally.exports.requests import PAGED_REQUEST, answer_request, api_paged_export, api_sighting_filters
+from fieldtally.exports.responses import api_json_responses, write_response
 from fieldtally.operators import request_filters
 from fieldtally.operators.request_filters import BadRequest
+from fieldtally.schemas import INPUT_TABLES
+from tests.building import sighting, uuid_of, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -29,6 +33,10 @@ def _csv_rows(folder) -> list[list[str]]:
         ("sightings", "taxon_id=not.is.null", "taxon_id IS NOT NULL"),
         ("taxa", 'name=in.("tessalinda, VELMORINA",NULL)', "name IN ('tessalinda, VELMORINA', 'NULL')"),
         ("taxa", "name=eq.<%26amp;>", "name = '<&amp;>'"),
+        ("taxa", "name=eq.Velmorina%20tessalinda", "name = 'Velmorina tessalinda'"),
+        ("taxa", "n%61me=ilike.%C3%89", "name = 'é'"),
+        ("taxa", "parent_id=eq.900", "regexp_matches(ancestry, '(^|/)0*900$')"),
+        ("sightings", "point=is.null", "latitude IS NULL OR longitude IS NULL"),
         ("taxa", "name=like.%morin%", "name LIKE '%morin%'"),
         ("taxa", "name=like.%dae", "name LIKE '%dae'"),
         ("taxa", "name=like.*\\", "ends_with(name, '\\')"),
@@ -38,7 +46,7 @@ def _csv_rows(folder) -> list[list[str]]:
     ],
 )
 def test_a_request_selects_the_rows_of_its_condition(spark, awkward_dir, table, request_text, condition):
-    answer = answer_request(spark, awkward_dir, table, request_text)
+    answer = answer_request(spark, awkward_dir, table, request_text).select(INPUT_TABLES[table].names)
     assert_matches_sql(answer, f"SELECT * FROM {table} WHERE {condition}", awkward_dir)
 
 
@@ -90,3 +98,38 @@ def test_written_pages_equal_the_pages_served_by_limit_and_offset(spark, awkward
         on_page = [row.sighting_uuid for row in placed if row.page_no == page_no]
         assert header == served.columns
         assert [row[0] for row in written] == [row.sighting_uuid for row in served.collect()] == on_page
+
+
+def _json_rows(folder) -> list[dict]:
+    return [row for path in sorted(folder.glob("*.json")) for row in json.loads(path.read_text("utf-8"))]
+
+
+def test_json_files_hold_the_returned_bodies_in_order(spark, sample_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    answers = api_json_responses(session, sample_dir, output_dir=tmp_path)
+    rows = answers.orderBy("row_no").collect()
+    for number in range(1, 6):
+        bodies = [json.loads(row.body) for row in rows if row.request_no == number]
+        assert bodies and _json_rows(tmp_path / f"request_no={number}") == bodies
+    assert len(list(tmp_path.glob("request_no=4/*.json"))) > 1
+    expected = """SELECT row_number() OVER (ORDER BY observed_on DESC NULLS FIRST, sighting_uuid) AS row_no, sighting_uuid,
+        observed_on, if(latitude IS NULL, NULL, longitude)::DOUBLE AS point_lon FROM sightings WHERE taxon_id = 981"""
+    frogs = answers.where("request_no = 4").select("row_no", "sighting_uuid", "observed_on", "point_lon")
+    assert_matches_sql(frogs, expected, sample_dir)
+
+
+def test_a_response_is_json_or_csv_with_nulls_points_and_pages(spark, tmp_path):
+    source = write_tables(tmp_path / "tables", sightings=[sighting(1), sighting(2, 1.5, -2), sighting(3, 1), sighting(4)])
+    page = "sightings?select=sighting_uuid,point&order=sighting_uuid&offset=1&limit=2"
+    for name, request, file_format in [("a", page, "json"), ("b", page, "csv"), ("c", "summary_density_grid?limit=0", "json")]:
+        write_response(spark, source, request, tmp_path / name, file_format)
+    assert _json_rows(tmp_path / "a") == [
+        {"sighting_uuid": uuid_of(2), "point": {"type": "Point", "coordinates": [-2, 1.5]}},
+        {"sighting_uuid": uuid_of(3), "point": None},
+    ]
+    point = '{"type":"Point","coordinates":[-2.0,1.5]}'
+    assert _csv_rows(tmp_path / "b") == [["sighting_uuid", "point"], [uuid_of(2), point], [uuid_of(3), ""]]
+    assert [json.loads(path.read_text()) for path in (tmp_path / "c").glob("*.json")] == [[]]
+    with pytest.raises(BadRequest, match="unknown table"):
+        write_response(spark, source, "birds?limit=1")
