@@ -10,12 +10,14 @@ from fieldtally.plans import (
     monitoring,
     names,
     observers,
+    one_blitz,
     overview,
     places,
     regions,
     sites,
     species_area,
     tree,
+    trends,
 )
 from fieldtally.streaming import blitz_species, count_drops, daily_activity, dump_upsert, observer_bursts, photo_matches
 
@@ -58,6 +60,8 @@ REPORTS = {
         observers.observer_detail,
         observers.observer_diversity,
         observers.observer_growth,
+        one_blitz.blitz_report,
+        one_blitz.blitz_report_points,
         overview.grade_options,
         overview.overview_categories,
         overview.overview_density_map,
@@ -89,6 +93,7 @@ REPORTS = {
         tree.taxon_children,
         tree.taxon_lineage,
         tree.taxon_seasonality,
+        trends.rolling_trends,
     )
 }
 

@@ -4,7 +4,8 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.catalog import REPORTS, STREAMS
 from fieldtally.exports.requests import answer_request
+from fieldtally.exports.responses import WRITERS
 from fieldtally.exports.whole_tables import FORMATS, export_table
-from fieldtally.functions.selections import Box, Period, Region
+from fieldtally.functions.dates import now
+from fieldtally.functions.selections import Box, LastYears, Period, Region
 from fieldtally.ingest.backups import DEFAULT_KEEP, Backups
 from fieldtally.ingest.importing import DEFAULT_MAX_DROP_PCT, import_delivery
 from fieldtally.ingest.publishing import create_warehouse
@@ -24,8 +27,7 @@ from fieldtally.plans.summaries import SUMMARIES
 from fieldtally.presets import ALL_GRADES, REGIONS
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.session import build_session
-from fieldtally.sources.delimited import write_csv
-from fieldtally.sources.run_log import LockError
+from fieldtally.sources.run_log import DEFAULT_LEASE, LockError
 from fieldtally.sources.store import Store
 from fieldtally.streaming.arrivals import Pace
 from fieldtally.views import register_views
@@ -44,8 +46,9 @@ def _setting(default, text: str):
         case bool():
             return text == "true"
         case datetime():
-            return datetime.fromisoformat(text).astimezone(timezone.utc)
-        case Period():
+            instant = datetime.fromisoformat(text)
+            return instant.replace(tzinfo=instant.tzinfo or timezone.utc)
+        case Period() | LastYears():
             return Period(*map(date.fromisoformat, items))
         case Box():
             return Box(*map(float, items))
@@ -62,18 +65,23 @@ def _setting(default, text: str):
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a report with its settings. A period that rolls ends on the day ``as_of``, by default today."""
     report = REPORTS[options.name]
     _spark, _source, *parameters = inspect.signature(report).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters}
-    arguments = {"as_of": datetime.now(timezone.utc)} if "as_of" in defaults else {}
+    accepted = {parameter.name: parameter.default for parameter in parameters}
+    is_dated = "as_of" in accepted or isinstance(accepted.get("period"), LastYears)
+    defaults = accepted | ({"as_of": now()} if is_dated else {})
+    chosen = dict(defaults)
     for name, _, text in (setting.partition("=") for setting in options.settings):
         if name not in defaults:
             raise ValueError(f"{options.name} has no setting {name!r}; choose from {list(defaults)}")
         try:
-            arguments[name] = _setting(defaults[name], text)
+            chosen[name] = _setting(defaults[name], text)
         except (TypeError, ValueError) as error:
             raise ValueError(f"{text!r} does not fit {name}, whose default is {defaults[name]}") from error
-    return report(spark, options.source, **arguments)
+    if isinstance(chosen.get("period"), LastYears):
+        chosen["period"] = replace(chosen["period"], as_of=chosen["as_of"].date())
+    return report(spark, options.source, **{name: chosen[name] for name in accepted})
 
 
 def _request(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,8 +102,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> int:
-    now = datetime.now(timezone.utc)
-    alerts = import_alerts(spark, options.source, now).union(data_quality_alerts(spark, options.source, now))
+    alerts = import_alerts(spark, options.source).union(data_quality_alerts(spark, options.source))
     firing = alerts.where("firing").collect()
     for alert in firing:
         print(f"{alert.severity}: {alert.rule_name} is {alert.value:g}, above {alert.threshold:g}")
@@ -107,7 +114,8 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = import_delivery(spark, options.delivery, options.warehouse, options.max_drop_pct)
+    lease = timedelta(minutes=options.lease_minutes)
+    run = import_delivery(spark, options.delivery, options.warehouse, options.max_drop_pct, lease)
     print(f"import {run.id} {run.status}")
 
 
@@ -116,12 +124,12 @@ def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    export_table(spark, options.source, options.format, options.table, options.folder, options.request)
+    export_table(spark, options.source, options.format, options.table, options.folder, options.request, options.derived)
 
 
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
     backups = Backups(spark, options.folder, options.keep)
-    backups.take(options.warehouse, datetime.now(timezone.utc).date())
+    backups.take(options.warehouse, now().date())
     for path in backups.expired_paths():
         print(path)
 
@@ -151,12 +159,15 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments:
             added.add_argument(argument)
         if gives_rows:
-            added.add_argument("--output", help=f"a new folder for all rows as CSV; otherwise {SHOWN_ROWS} are shown")
+            added.add_argument("--output", help=f"a new folder for all rows; otherwise {SHOWN_ROWS} are shown")
+            added.add_argument("--format", choices=WRITERS, default="csv", help="of the files in that folder")
         return added
 
     command(_init, "create a warehouse with empty tables and summaries", "warehouse")
     importing = command(_import, "import a folder of four gzipped files", "delivery", "warehouse")
     importing.add_argument("--max-drop-pct", type=int, default=DEFAULT_MAX_DROP_PCT, help="allowed fall in sightings")
+    lease_minutes = DEFAULT_LEASE / timedelta(minutes=1)
+    importing.add_argument("--lease-minutes", type=float, default=lease_minutes, help="after which a silent run is dead")
     command(_rejects, "list the malformed lines of a delivery", "delivery", gives_rows=True)
     summarising = command(_summarise, "rebuild summaries", "warehouse")
     summarising.add_argument("names", nargs="*", help=f"some of {', '.join(SUMMARIES)}; by default all")
@@ -175,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     exporting.add_argument("--format", choices=FORMATS, default="csv")
     exporting.add_argument("--table", choices=SNAPSHOT_TABLES, default="sightings")
     exporting.add_argument("--request", default="", help="export only the rows that this request selects")
+    exporting.add_argument("--derived", action="store_true", help="add the point of a sighting or the parent of a taxon")
     backing_up = command(_backup, "take today's backup, and print the expired ones", "warehouse", "folder")
     backing_up.add_argument("--keep", type=int, default=DEFAULT_KEEP)
     restoring = command(_restore, "replace what is live with a backup", "folder", "warehouse")
@@ -189,7 +201,7 @@ def _run(options: argparse.Namespace) -> int:
     if not isinstance(outcome, DataFrame):
         return outcome or 0
     if options.output:
-        write_csv(outcome, options.output)
+        WRITERS[options.format](outcome, options.output)
     else:
         outcome.show(SHOWN_ROWS, truncate=False)
     return 0

@@ -29,10 +29,15 @@ def day_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def epoch_micros(instant: datetime) -> int:
     """An instant, which must carry its time zone, in microseconds since 1970."""
     return (instant - _EPOCH) // timedelta(microseconds=1)
 
 
-def micros_since(timestamp: str | Column, as_of: datetime) -> Column:
-    return epoch_micros(as_of) - F.unix_micros(timestamp)
+def micros_since(timestamp: str | Column, as_of: datetime | None) -> Column:
+    """The time up to an instant or, without one, up to the moment at which the query runs."""
+    return (epoch_micros(as_of) if as_of else F.unix_micros(F.current_timestamp())) - F.unix_micros(timestamp)

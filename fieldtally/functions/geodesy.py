@@ -22,31 +22,41 @@ TIGHTEST_BEND_RADIUS_M = POLAR_RADIUS_M**2 / EQUATORIAL_RADIUS_M
 # Up to this chord length the closed form of short_distance is within 0.1 mm of the geodesic.
 SHORT_LINE_M = 300_000.0
 
+# Metres in a straight line from ``from_x``, ``from_y``, ``from_z`` to ``x``, ``y``, ``z``.
+CHORD_SQL = "sqrt((x - from_x) * (x - from_x) + (y - from_y) * (y - from_y) + (z - from_z) * (z - from_z))"
+
 
 def is_on_globe(lat: str, lon: str) -> Column:
     """Not true for null, NaN and out-of-range coordinates."""
     return F.expr(f"{lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180")
 
 
-def one_longitude(lat: str, lon: str) -> Column:
+def one_longitude_sql(lat: str, lon: str) -> str:
     """The longitude, but a single one for the places that have several: the poles and the 180 degree meridian."""
-    return F.expr(f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = -180 THEN 180 ELSE double({lon}) END")
+    return f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = -180 THEN 180 ELSE double({lon}) END"
 
 
-def earth_centred(lat: str, lon: str, prefix: str = "") -> dict[str, Column]:
-    """The columns ``x``, ``y`` and ``z`` of a point given in degrees, each name after ``prefix``."""
+def one_longitude(lat: str, lon: str) -> Column:
+    return F.expr(one_longitude_sql(lat, lon))
+
+
+def earth_centred_sql(lat: str, lon: str) -> dict[str, str]:
+    """The coordinates ``x``, ``y`` and ``z`` of a point given in degrees."""
     phi, lam = f"radians(double({lat}))", f"radians(double({lon}))"
     normal = f"({EQUATORIAL_RADIUS_M}D / sqrt(1 - {ECCENTRICITY_SQUARED}D * pow(sin({phi}), 2)))"
     return {
-        f"{prefix}x": F.expr(f"{normal} * cos({phi}) * cos({lam})"),
-        f"{prefix}y": F.expr(f"{normal} * cos({phi}) * sin({lam})"),
-        f"{prefix}z": F.expr(f"{normal} * {1 - ECCENTRICITY_SQUARED}D * sin({phi})"),
+        "x": f"{normal} * cos({phi}) * cos({lam})",
+        "y": f"{normal} * cos({phi}) * sin({lam})",
+        "z": f"{normal} * {1 - ECCENTRICITY_SQUARED}D * sin({phi})",
     }
 
 
+def earth_centred(lat: str, lon: str, prefix: str = "") -> dict[str, Column]:
+    return {prefix + axis: F.expr(value) for axis, value in earth_centred_sql(lat, lon).items()}
+
+
 def chord() -> Column:
-    """Metres in a straight line from ``from_x``, ``from_y``, ``from_z`` to ``x``, ``y``, ``z``."""
-    return F.expr("sqrt((x - from_x) * (x - from_x) + (y - from_y) * (y - from_y) + (z - from_z) * (z - from_z))")
+    return F.expr(CHORD_SQL)
 
 
 def chord_to_box() -> dict[str, Column]:
@@ -65,7 +75,7 @@ def longest_distance(chord_m: str) -> Column:
     )
 
 
-def short_distance(chord_m: str) -> Column:
+def short_distance_sql(chord_m: str) -> str:
     """The geodesic distance between the two ends of a chord of at most ``SHORT_LINE_M``.
 
     Over such a length the geodesic is a circular arc whose curvature is that of the surface at its middle,
@@ -76,7 +86,11 @@ def short_distance(chord_m: str) -> Column:
     latitude_term = f"({off_axis} + {squash}D * {along_axis}) / ({off_axis} + {squash**2}D * {along_axis})"
     heading_term = f"{chord_m} + {squash - 1}D * pow(z - from_z, 2) / greatest({chord_m}, 1e-9D)"
     turn = f"(pow({heading_term}, 2) * {latitude_term} / {EQUATORIAL_RADIUS_M**2}D)"
-    return F.expr(f"{chord_m} * (1 + {turn} * (1D / 24 + {turn} * 3D / 640))")
+    return f"{chord_m} * (1 + {turn} * (1D / 24 + {turn} * 3D / 640))"
+
+
+def short_distance(chord_m: str) -> Column:
+    return F.expr(short_distance_sql(chord_m))
 
 
 def boxes_around(lat: float, lon: float, radius_m: float) -> list[Box]:

@@ -6,6 +6,7 @@ auxiliary sphere, as in Karney, "Algorithms for geodesics" (2013).
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -58,11 +59,15 @@ def geodesic_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.nd
     return follow((low + high) / 2)[1]
 
 
-def long_distance(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """:func:`geodesic_m` over four columns of degrees."""
+def geodesic_function() -> Callable[..., Column]:
+    """:func:`geodesic_m` as a Spark function of four doubles."""
 
     @F.pandas_udf("double")
     def distance(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
         return pd.Series(geodesic_m(a.to_numpy(), b.to_numpy(), c.to_numpy(), d.to_numpy()))
 
-    return distance(*(F.col(name).cast("double") for name in (lat1, lon1, lat2, lon2)))
+    return distance
+
+
+def long_distance(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    return geodesic_function()(*(F.col(name).cast("double") for name in (lat1, lon1, lat2, lon2)))

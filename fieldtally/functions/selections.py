@@ -1,5 +1,6 @@
 """The ways to narrow a report: grades, clades, a box, a period, or a region of box, clade and grades."""
 
+from calendar import monthrange
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -8,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldtally.functions.dates import now
 from fieldtally.schemas import COORDINATE
 
 Grades = tuple[str, ...]
@@ -70,6 +72,25 @@ class Period:
         return F.expr(f"{day} BETWEEN DATE '{self.first.isoformat()}' AND DATE '{self.last.isoformat()}'")
 
 
+@dataclass(frozen=True)
+class LastYears:
+    """The period from some calendar years before a day up to it; by default up to the day on which it is used."""
+
+    years: int
+    as_of: date | None = None
+
+    def period(self) -> Period:
+        last = self.as_of or now().date()
+        year = last.year - self.years
+        return Period(date(year, last.month, min(last.day, monthrange(year, last.month)[1])), last)
+
+    def contains(self, day: str = "observed_on") -> Column:
+        return self.period().contains(day)
+
+
+Days = Period | LastYears
+
+
 @dataclass(frozen=True)
 class Region:
     """Sightings in a box, of some grades, and within a clade. Clade 0 stands for any taxon or none."""

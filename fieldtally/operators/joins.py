@@ -13,9 +13,11 @@ from fieldtally.sources.scratch import materialize
 
 # A salted join counts keys in this many slots per task, and splits a slot into pieces of which a task takes a few.
 SLOTS_PER_TASK = 16
+MAX_SLOTS = 2**15
 SPLITS_PER_TASK = 4
 # What one 64-bit word of a Bloom filter takes up in a broadcast.
 _FILTER_WORD_BYTES = 32
+_ROW_KEY = "sighting_uuid"
 
 
 def lookup(
@@ -57,10 +59,10 @@ def _splits_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     Keys, null among them, are hashed into a fixed number of slots, so only a small histogram is collected.
     """
     tasks = task_count(rows.sparkSession)
-    slot_count = SLOTS_PER_TASK * tasks
+    slot_count = min(SLOTS_PER_TASK * tasks, MAX_SLOTS)
     slot = F.pmod(F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(slot_count))
     histogram = dict(rows.groupBy(slot).count().collect())
-    rows_per_split = max(1.0, sum(histogram.values()) / (SPLITS_PER_TASK * tasks))
+    rows_per_split = max(1.0, sum(histogram.values()) / slot_count * SLOTS_PER_TASK / SPLITS_PER_TASK)
     splits = [max(1, math.ceil(histogram.get(index, 0) / rows_per_split)) for index in range(slot_count)]
     return number_at(slot, splits) if max(splits) > 1 else None
 
@@ -68,9 +70,11 @@ def _splits_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, splits: Column) -> DataFrame:
     """A shuffle join that cuts each key's rows into ``splits``, and copies its part of the table to each of them.
 
-    Rows are split by the partition they come from, which a retried task repeats exactly.
+    Sightings are split by a hash of their uuid, which lets later filters still reach the scan. Other rows are split
+    by the partition they come from, which a retried task repeats exactly.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % splits)
+    has_own_key = _ROW_KEY in rows.columns and _ROW_KEY not in keys
+    salted = rows.withColumn("salt", F.pmod(F.hash(_ROW_KEY) if has_own_key else F.spark_partition_id(), splits))
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 

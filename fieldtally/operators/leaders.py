@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import most_first, top_rows
 
 
 def observer_leaderboard(sightings: DataFrame, observers: DataFrame, limit: int, per: Sequence[str]) -> DataFrame:
     """Per group, the ``limit`` listed observers with most ``sightings``, and the distinct ``taxa`` they saw.
 
-    Observers are shown by login and name, so those alike in both are one entry.
+    Observers are shown by login and name, so those alike in both are one entry. Sightings are counted before
+    they meet the observers, which leaves even the busiest one no more rows per group than there are taxa.
     """
     entries = (
-        lookup(sightings, observers, "observer_id")
+        sightings.groupBy(*per, "observer_id", "taxon_id")
+        .count()
+        .join(observers, "observer_id")
         .groupBy(*per, "login", "name")
-        .agg(F.count("*").alias("sightings"), F.count_distinct("taxon_id").alias("taxa"))
+        .agg(F.sum("count").alias("sightings"), F.count_distinct("taxon_id").alias("taxa"))
     )
     ranked = top_rows(entries, most_first("sightings", "login", "name"), limit, per)
     return ranked.select(*per, "rank_no", "login", "name", "sightings", "taxa")

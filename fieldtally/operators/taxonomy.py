@@ -59,3 +59,20 @@ def parent_chains(taxa: DataFrame) -> DataFrame:
         chains = materialize(chains, "parent-chains")
         if chains.where("next_id IS NOT NULL").isEmpty():
             return chains.drop("next_id")
+
+
+def parent_chain(taxa: DataFrame, taxon_id: int) -> list[int]:
+    """One taxon's chain, as in :func:`parent_chains`, from only the rows that it or their paths name.
+
+    Paths nearly always agree with the parent links, so two small look-ups find the whole chain.
+    """
+    chain, fetched, expected, next_id = [], {}, [], taxon_id
+    while next_id is not None and next_id not in chain:
+        if next_id not in fetched:
+            rows = taxa.where(F.col("taxon_id").isin(next_id, *expected)).select("taxon_id", parent_id(), ancestor_ids())
+            fetched |= {found: (parent, path or []) for found, parent, path in rows.collect()}
+        if next_id not in fetched:
+            break
+        chain.append(next_id)
+        next_id, expected = fetched[next_id]
+    return chain

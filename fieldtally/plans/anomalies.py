@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_start
 from fieldtally.functions.numbers import bucket_index, label_at
-from fieldtally.functions.selections import Period, is_located, is_scored, is_species
+from fieldtally.functions.selections import Days, is_located, is_scored, is_species
 from fieldtally.operators.ranking import most_first, top_rows
 from fieldtally.operators.stacking import stack_labelled
 from fieldtally.plans.shared import count_by
@@ -55,7 +55,7 @@ def anomaly_histogram(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def anomaly_monthly(
-    spark: SparkSession, source: Source, period: Period = LAST_FIVE_YEARS, threshold: float = THRESHOLDS[0]
+    spark: SparkSession, source: Source, period: Days = LAST_FIVE_YEARS, threshold: float = THRESHOLDS[0]
 ) -> DataFrame:
     """The mean score and the number of high scores in each month of the period."""
     return (

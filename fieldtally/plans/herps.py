@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_name, month_start
 from fieldtally.functions.numbers import total
-from fieldtally.functions.selections import Clades, Grades, Period, has_grade, is_dated, is_species
+from fieldtally.functions.selections import Clades, Days, Grades, has_grade, is_dated, is_species
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import most_first, running_total, top_rows
 from fieldtally.operators.taxonomy import clade_members, roll_up_to_ranks
@@ -19,10 +19,10 @@ from fieldtally.presets import HERP_CLASSES, LAST_TEN_YEARS, RESEARCH_ONLY
 from fieldtally.sources.tables import Source, Tables, open_tables
 
 
-def herp_sightings(tables: Tables, grades: Grades, classes: Clades) -> DataFrame:
-    """Sightings of the given grades and classes, with a flag for each class and the flag ``is_species``."""
+def herp_sightings(tables: Tables, wanted: Column, classes: Clades) -> DataFrame:
+    """The wanted sightings of the given classes, with a flag for each class and the flag ``is_species``."""
     members = clade_members(tables["taxa"], classes).select("taxon_id", *classes, is_species().alias("is_species"))
-    return lookup(tables["sightings"].where(has_grade(grades)), members, "taxon_id")
+    return lookup(tables["sightings"].where(wanted), members, "taxon_id")
 
 
 def _sightings_per_class(classes: Clades) -> list[Column]:
@@ -38,7 +38,7 @@ def herp_totals(
     spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, classes: Clades = HERP_CLASSES
 ) -> DataFrame:
     """One row: the sightings in all and per class, and the distinct species among them."""
-    sightings = herp_sightings(open_tables(spark, source), grades, classes)
+    sightings = herp_sightings(open_tables(spark, source), has_grade(grades), classes)
     return count_by(sightings, "taxon_id", "is_species", *classes).agg(
         total("sightings").alias("total"), *_sightings_per_class(classes), F.count_if("is_species").alias("species")
     )
@@ -48,14 +48,14 @@ def herp_monthly(
     spark: SparkSession,
     source: Source,
     grades: Grades = RESEARCH_ONLY,
-    period: Period = LAST_TEN_YEARS,
+    period: Days = LAST_TEN_YEARS,
     classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """Per month and class: the sightings, and the species seen since the period began.
 
     In the species curves, a species counts only for the first of its classes.
     """
-    sightings = herp_sightings(open_tables(spark, source), grades, classes).where(period.contains())
+    sightings = herp_sightings(open_tables(spark, source), has_grade(grades) & period.contains(), classes)
     is_new = F.col("is_species") & (F.col("month") == F.min("month").over(Window.partitionBy("taxon_id")))
     newcomers = (F.count_if(F.col("new_in") == name.capitalize()).alias(f"new_{name}") for name in classes)
     months = (
@@ -72,7 +72,7 @@ def herp_seasonality(
     spark: SparkSession, source: Source, grades: Grades = RESEARCH_ONLY, classes: Clades = HERP_CLASSES
 ) -> DataFrame:
     """Sightings per class and month of the year, labelled '01 Jan' to '12 Dec' so that they sort."""
-    sightings = herp_sightings(open_tables(spark, source), grades, classes).where(is_dated())
+    sightings = herp_sightings(open_tables(spark, source), has_grade(grades) & is_dated(), classes)
     months = sightings.groupBy(F.month("observed_on").alias("month_no")).agg(
         *(F.count_if(name).alias(name) for name in classes)
     )
@@ -84,7 +84,7 @@ def herp_top_families(
 ) -> DataFrame:
     """The most observed families by name. A sighting identified only to family does not count for it."""
     tables = open_tables(spark, source)
-    counted = count_by(herp_sightings(tables, grades, classes), "taxon_id", name="obs_count")
+    counted = count_by(herp_sightings(tables, has_grade(grades), classes), "taxon_id", name="obs_count")
     families = roll_up_to_ranks(counted, tables["taxa"], ["family"]).withColumnRenamed("name", "family")
     return top_rows(families, most_first("obs_count", "family"), limit).select("rank_no", "family", "obs_count")
 
@@ -93,7 +93,7 @@ def herp_species_richness(
     spark: SparkSession,
     source: Source,
     grades: Grades = RESEARCH_ONLY,
-    period: Period = LAST_TEN_YEARS,
+    period: Days = LAST_TEN_YEARS,
     classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """Every species name, under the first of its classes, with its sightings, period and rough number of sites.

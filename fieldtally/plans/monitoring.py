@@ -1,4 +1,7 @@
-"""The health of the imports and of the data they loaded. The latest run is the one with the highest id."""
+"""The health of the imports and of the data they loaded, ``as_of`` an instant that is by default the present.
+
+The latest run is the one with the highest id.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -7,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, micros_since
+from fieldtally.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, micros_since, now
 from fieldtally.functions.numbers import percent, ratio
 from fieldtally.functions.selections import is_dated, is_located
 from fieldtally.operators.ranking import top_rows
 from fieldtally.operators.stacking import side_by_side
-from fieldtally.presets import ALL_GRADES, AS_OF
+from fieldtally.presets import ALL_GRADES
 from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.sources.tables import Source, Tables, open_tables
 
@@ -92,10 +95,10 @@ def _current_profile(tables: Tables) -> DataFrame:
 
 
 def import_alerts(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rules: Mapping[str, Rule] = RULES
+    spark: SparkSession, source: Source, as_of: datetime | None = None, rules: Mapping[str, Rule] = RULES
 ) -> DataFrame:
     """Four alerts on the runs: hours since the last check-in, a failure, a fall in rows, and hung runs."""
-    log = open_tables(spark, source)["import_log"]
+    log, as_of = open_tables(spark, source)["import_log"], as_of or now()
     is_hung = (F.col("status") == "running") & (micros_since("started_at", as_of) > HUNG_AFTER_HOURS * MICROS_PER_HOUR)
     last_two = top_rows(log.where("status = 'completed'"), [F.desc("id")], 2)
     figures = side_by_side(
@@ -119,19 +122,19 @@ def import_alerts(
 
 
 def data_quality_alerts(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rules: Mapping[str, Rule] = RULES
+    spark: SparkSession, source: Source, as_of: datetime | None = None, rules: Mapping[str, Rule] = RULES
 ) -> DataFrame:
     """Three alerts on the sightings: too many unidentified, days since the newest, and all in one spot."""
     collapsed = "bbox_max_lat - bbox_min_lat < 1 AND bbox_max_lon - bbox_min_lon < 1"
     values = {
         "null_taxon": F.col("null_taxon_pct"),
-        "stale_sightings": epoch_micros(as_of) / MICROS_PER_DAY - F.unix_date("max_observed_on"),
+        "stale_sightings": epoch_micros(as_of or now()) / MICROS_PER_DAY - F.unix_date("max_observed_on"),
         "geo_collapse": F.expr(collapsed).eqNullSafe(True),
     }
     return _alerts(_current_profile(open_tables(spark, source)), values, rules)
 
 
-def import_health(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def import_health(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """One row for uptime monitors on the last run that ended and the data last loaded; none before that."""
     figures = open_tables(spark, source)["import_log"].agg(
         _latest("struct(*)", "completed", "skipped", "failed").alias("ended"),
@@ -155,10 +158,10 @@ def import_health(spark: SparkSession, source: Source, as_of: datetime = AS_OF)
 
 
 def import_history(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, recent_runs: int = 20, trend_days: int = 90
+    spark: SparkSession, source: Source, as_of: datetime | None = None, recent_runs: int = 20, trend_days: int = 90
 ) -> DataFrame:
     """The ``recent`` runs of any status, and the completed runs ``in_trend`` for duration and row charts."""
-    log = open_tables(spark, source)["import_log"]
+    log, as_of = open_tables(spark, source)["import_log"], as_of or now()
     oldest_recent = log.orderBy(F.desc("id")).limit(recent_runs).agg(F.min("id")).scalar()
     trend = epoch_micros(as_of - timedelta(days=trend_days)), epoch_micros(as_of)
     return log.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_start
 from fieldtally.functions.numbers import median_count, ratio, total
-from fieldtally.functions.selections import Period, is_dated
+from fieldtally.functions.selections import Days, is_dated
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import most_first, running_total, top_rows
 from fieldtally.plans.shared import observer_label, with_photo_count
@@ -41,7 +41,7 @@ def observer_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def observer_growth(
-    spark: SparkSession, source: Source, period: Period = LAST_FIVE_YEARS, observer_id: int = 0
+    spark: SparkSession, source: Source, period: Days = LAST_FIVE_YEARS, observer_id: int = 0
 ) -> DataFrame:
     """Per month of the period: active observers, those whose first sighting ever it holds, and their total.
 
@@ -69,18 +69,24 @@ def observer_detail(spark: SparkSession, source: Source, observer_id: int = 0, l
     Observers are shown by login and name, so those alike in both are one entry.
     """
     tables = open_tables(spark, source)
-    sightings = _sightings_of(tables, observer_id)
-    photographed = with_photo_count(sightings, tables, few=bool(observer_id))
+    photographed = with_photo_count(_sightings_of(tables, observer_id), tables, few=bool(observer_id))
+    per_taxon = photographed.groupBy("observer_id", "taxon_id").agg(
+        F.expr("sum(greatest(photo_count, 1)) AS activity"),
+        F.count("*").alias("sightings"),
+        F.sum("photo_count").alias("photos"),
+        F.min("observed_on").alias("first_sighting"),
+        F.max("observed_on").alias("latest_sighting"),
+    )
     entries = (
-        lookup(photographed, tables["observers"], "observer_id", skewed_like=sightings)
+        per_taxon.join(tables["observers"], "observer_id")
         .groupBy("login", "name")
         .agg(
-            F.expr("sum(greatest(photo_count, 1)) AS activity"),
-            F.count("*").alias("sightings"),
+            F.sum("activity").alias("activity"),
+            F.sum("sightings").alias("sightings"),
             F.count_distinct("taxon_id").alias("species"),
-            total("photo_count").alias("photos"),
-            F.min("observed_on").alias("first_sighting"),
-            F.max("observed_on").alias("latest_sighting"),
+            F.sum("photos").alias("photos"),
+            F.min("first_sighting").alias("first_sighting"),
+            F.max("latest_sighting").alias("latest_sighting"),
         )
     )
     return top_rows(entries, most_first("activity", "login", "name"), limit).select("rank_no", *entries.columns)

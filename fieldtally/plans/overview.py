@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_name, month_start
 from fieldtally.functions.numbers import percent, total
-from fieldtally.functions.selections import Period, is_dated, is_research
+from fieldtally.functions.selections import Days, is_dated, is_research
 from fieldtally.operators.photos import photos_per_sighting
 from fieldtally.operators.ranking import most_first, running_total, top_rows
 from fieldtally.operators.stacking import side_by_side, stack_labelled
@@ -59,13 +59,13 @@ def overview_categories(spark: SparkSession, source: Source) -> DataFrame:
     return stack_labelled(lists, "summary_name")
 
 
-def overview_monthly(spark: SparkSession, source: Source, period: Period = LAST_FIVE_YEARS) -> DataFrame:
+def overview_monthly(spark: SparkSession, source: Source, period: Days = LAST_FIVE_YEARS) -> DataFrame:
     """Sightings in each month that begins within the period."""
     months = summary(open_tables(spark, source), "monthly")
     return months.where(period.contains("month")).withColumnRenamed(COUNT, "sightings")
 
 
-def overview_seasonality(spark: SparkSession, source: Source, period: Period = LAST_FIVE_YEARS) -> DataFrame:
+def overview_seasonality(spark: SparkSession, source: Source, period: Days = LAST_FIVE_YEARS) -> DataFrame:
     """Sightings per month of the year, pooling the months that begin within the period."""
     pooled = sum_by(overview_monthly(spark, source, period), F.month("month").alias("month_no"))
     return pooled.select("month_no", month_name("month_no").alias("month_name"), "sightings")
@@ -83,7 +83,7 @@ def grade_options(spark: SparkSession, source: Source) -> DataFrame:
     return summary(open_tables(spark, source), "grades").select("quality_grade")
 
 
-def taxon_discovery(spark: SparkSession, source: Source, period: Period = LAST_FIVE_YEARS) -> DataFrame:
+def taxon_discovery(spark: SparkSession, source: Source, period: Days = LAST_FIVE_YEARS) -> DataFrame:
     """Per month of the period, the taxa seen for the first time ever, and their running total."""
     first_seen = (
         open_tables(spark, source)["sightings"]

@@ -12,29 +12,29 @@ from pyspark.sql import functions as F
 from fieldtally.functions.ancestry import in_clade
 from fieldtally.functions.dates import month_start, year_month
 from fieldtally.functions.numbers import percent
-from fieldtally.functions.selections import Period, Region, has_grade, is_research, is_species
+from fieldtally.functions.selections import Days, Region, has_grade, is_research, is_species
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.leaders import observer_leaderboard
 from fieldtally.operators.ranking import most_first, top_rows
 from fieldtally.operators.stacking import stack_labelled
-from fieldtally.plans.shared import count_by, sum_by, with_species_id, with_taxon_name
+from fieldtally.plans.shared import count_by, sightings_in, sum_by, with_species_id, with_taxon_name
 from fieldtally.presets import LAST_FIVE_YEARS, REGIONS
 from fieldtally.sources.tables import Source, Tables, open_tables
 
 Regions = Mapping[str, Region]
 
 
-def _of_any_grade(tables: Tables, region: Region) -> DataFrame:
-    """The sightings in a region's box and clade; ``graded`` says whether they also have one of its grades."""
-    sightings = tables["sightings"].where(region.box.contains_sighting())
+def _in_region(tables: Tables, region: Region, any_grade: bool) -> DataFrame:
+    """The sightings of a region, or those of ``any_grade`` in its box and clade. Its own are marked ``graded``."""
+    sightings = sightings_in(tables, region.box).where(has_grade(region.grades) | F.lit(any_grade))
     if region.clade:
         members = tables["taxa"].where(in_clade(region.clade)).select("taxon_id")
         sightings = lookup(sightings, members, "taxon_id", "left_semi")
     return sightings.withColumn("graded", has_grade(region.grades))
 
 
-def _selected(tables: Tables, regions: Regions) -> DataFrame:
-    return stack_labelled({name: _of_any_grade(tables, region) for name, region in regions.items()}, "selection")
+def _selected(tables: Tables, regions: Regions, any_grade: bool = False) -> DataFrame:
+    return stack_labelled({name: _in_region(tables, regions[name], any_grade) for name in regions}, "selection")
 
 
 def region_totals(spark: SparkSession, source: Source, regions: Regions = REGIONS) -> DataFrame:
@@ -47,20 +47,22 @@ def region_totals(spark: SparkSession, source: Source, regions: Regions = REGION
         percent(F.count_if(is_research()), F.count("*")).alias("research_pct"),
     ]
     totals = {
-        name: with_species_id(_of_any_grade(tables, region), tables).agg(*figures) for name, region in regions.items()
+        name: with_species_id(_in_region(tables, region, any_grade=True), tables).agg(*figures)
+        for name, region in regions.items()
     }
     return stack_labelled(totals, "selection")
 
 
 def region_breakdowns(
-    spark: SparkSession, source: Source, regions: Regions = REGIONS, period: Period = LAST_FIVE_YEARS
+    spark: SparkSession, source: Source, regions: Regions = REGIONS, period: Days = LAST_FIVE_YEARS
 ) -> DataFrame:
     """Each region's sightings by month within the period, by season, by rank and by grade, from one pass.
 
     The breakdown by grade covers all grades, not only the selected ones.
     """
     tables = open_tables(spark, source)
-    ranked = lookup(_selected(tables, regions), tables["taxa"].select("taxon_id", "rank"), "taxon_id", "left")
+    sightings = _selected(tables, regions, any_grade=True)
+    ranked = lookup(sightings, tables["taxa"].select("taxon_id", "rank"), "taxon_id", "left")
     month, in_period = month_start().alias("month"), period.contains().alias("in_period")
     counts = count_by(ranked, "selection", "graded", "quality_grade", "rank", month, in_period)
     graded = F.col("graded")
@@ -77,7 +79,7 @@ def region_breakdowns(
 def region_top_species(spark: SparkSession, source: Source, regions: Regions = REGIONS, limit: int = 20) -> DataFrame:
     """Each region's most observed species, by name."""
     tables = open_tables(spark, source)
-    per_taxon = count_by(_selected(tables, regions).where("graded"), "selection", "taxon_id")
+    per_taxon = count_by(_selected(tables, regions), "selection", "taxon_id")
     named = per_taxon.join(tables["taxa"].where(is_species()), "taxon_id")
     per_name = sum_by(named, "selection", F.col("name").alias("species"))
     ranked = top_rows(per_name, most_first("sightings", "species"), limit, ["selection"])
@@ -87,7 +89,7 @@ def region_top_species(spark: SparkSession, source: Source, regions: Regions = R
 def region_top_observers(spark: SparkSession, source: Source, regions: Regions = REGIONS, limit: int = 20) -> DataFrame:
     """Each region's most active observers, with the number of taxa they saw there."""
     tables = open_tables(spark, source)
-    sightings = _selected(tables, regions).where("graded")
+    sightings = _selected(tables, regions)
     leaders = observer_leaderboard(sightings, tables["observers"], limit, ["selection"])
     return leaders.withColumnRenamed("taxa", "species_seen")
 
@@ -95,5 +97,5 @@ def region_top_observers(spark: SparkSession, source: Source, regions: Regions =
 def region_map_points(spark: SparkSession, source: Source, regions: Regions = REGIONS) -> DataFrame:
     """Every sighting of each region with its taxon's name, for a map."""
     tables = open_tables(spark, source)
-    named = with_taxon_name(_selected(tables, regions).where("graded"), tables)
+    named = with_taxon_name(_selected(tables, regions), tables)
     return named.select("selection", "sighting_uuid", "latitude", "longitude", "species", "quality_grade")

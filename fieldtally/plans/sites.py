@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import grid
-from fieldtally.functions.selections import Clades, Grades, Period, is_located
+from fieldtally.functions.selections import Clades, Days, Grades, has_grade, is_located
 from fieldtally.operators.sizing import spread
 from fieldtally.plans.herps import herp_sightings
 from fieldtally.plans.shared import count_by
@@ -14,15 +14,10 @@ from fieldtally.sources.tables import Source, Tables, open_tables
 
 MIN_SIGHTINGS = 5
 
-# The chance of missing a species at k of N sites, if it lives at n, is below exp(-nk/N). Once that exponent
-# passes this value, the chance is too small to change a double.
-_VANISHING_EXPONENT = 40
 
-
-def _sites(tables: Tables, grades: Grades, period: Period, min_sightings: int, classes: Clades) -> DataFrame:
+def _sites(tables: Tables, grades: Grades, period: Days, min_sightings: int, classes: Clades) -> DataFrame:
     """One row per site, with its counts and its ``species``, a list that is bounded by the taxonomy."""
-    sightings = herp_sightings(tables, grades, classes)
-    usable = sightings.where(F.col("is_species") & is_located() & period.contains())
+    usable = herp_sightings(tables, has_grade(grades) & is_located() & period.contains(), classes).where("is_species")
     return (
         count_by(usable, *grid.node(SITE_SIZE), "taxon_id", *classes)
         .groupBy("row", "col")
@@ -40,7 +35,7 @@ def herp_site_matrix(
     spark: SparkSession,
     source: Source,
     grades: Grades = RESEARCH_ONLY,
-    period: Period = LAST_TEN_YEARS,
+    period: Days = LAST_TEN_YEARS,
     min_sightings: int = MIN_SIGHTINGS,
     classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
@@ -53,7 +48,7 @@ def site_beta_diversity(
     spark: SparkSession,
     source: Source,
     grades: Grades = RESEARCH_ONLY,
-    period: Period = LAST_TEN_YEARS,
+    period: Days = LAST_TEN_YEARS,
     min_sightings: int = MIN_SIGHTINGS,
     classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
@@ -83,15 +78,14 @@ def site_accumulation_curve(
     spark: SparkSession,
     source: Source,
     grades: Grades = RESEARCH_ONLY,
-    period: Period = LAST_TEN_YEARS,
+    period: Days = LAST_TEN_YEARS,
     min_sightings: int = MIN_SIGHTINGS,
     classes: Clades = HERP_CLASSES,
 ) -> DataFrame:
     """The exact expected number of species found at 1, 2, ... randomly chosen sites.
 
     That is all species minus each one's chance of being missed. Species that occupy equally many sites share
-    that chance, which is a running product and is only followed until it vanishes. The work is therefore
-    near-linear in the number of sites, not sites times species.
+    that chance, which is a running product over the draws, of which the grid bounds the number.
     """
     tables = open_tables(spark, source)
     sites = materialize(_sites(tables, grades, period, min_sightings, classes).select("species"), "sites")
@@ -99,9 +93,8 @@ def site_accumulation_curve(
     occupancy = count_by(sites.select(F.explode("species").alias("taxon_id")), "taxon_id", name="occupied")
     classes = count_by(occupancy, "occupied", name="species")
 
-    last_draw = f"least({site_count} - occupied, ceil({_VANISHING_EXPONENT * site_count}L / occupied))"
     draws = spread(classes.where(f"occupied < {site_count}"), "occupied").withColumn(
-        "sites", F.expr(f"explode(sequence(1L, {last_draw}))")
+        "sites", F.expr(f"explode(sequence(1L, {site_count} - occupied))")
     )
     log_miss = F.expr(f"log1p(-occupied / ({site_count} - sites + 1))")
     missed_so_far = F.exp(F.sum(log_miss).over(Window.partitionBy("occupied").orderBy("sites")))

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import ancestry
 from fieldtally.functions.numbers import total
 from fieldtally.functions.selections import is_dated, is_research
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.ranking import most_first, top_rows
-from fieldtally.operators.taxonomy import parent_chains, roll_up_to_ranks, with_clades
+from fieldtally.operators.ranking import most_first
+from fieldtally.operators.taxonomy import parent_chain, parent_chains, roll_up_to_ranks, with_clades
 from fieldtally.plans.shared import count_by
 from fieldtally.plans.summaries import COUNT, summary
 from fieldtally.sources.tables import Source, Tables, open_tables
@@ -30,20 +30,27 @@ def taxon_lineage(spark: SparkSession, source: Source, taxon_id: int | None = No
     Only parent links count, even where a taxon's own ancestry tells a different story.
     """
     taxa = open_tables(spark, source)["taxa"]
-    chains = parent_chains(taxa)
-    if taxon_id is not None:
-        chains = chains.where(F.col("taxon_id") == taxon_id)
-    steps = chains.selectExpr("taxon_id AS target_taxon_id", "posexplode(chain) AS (depth, taxon_id)")
     details = taxa.select("taxon_id", "name", "rank", "rank_level")
+    if taxon_id is not None:
+        chain = parent_chain(taxa, taxon_id)
+        depth = (F.array_position(F.lit(chain).cast("array<bigint>"), F.col("taxon_id")) - 1).cast("int")
+        target = F.lit(taxon_id).cast("bigint").alias("target_taxon_id")
+        return details.where(F.col("taxon_id").isin(chain)).select(target, depth.alias("depth"), "*")
+    steps = parent_chains(taxa).selectExpr("taxon_id AS target_taxon_id", "posexplode(chain) AS (depth, taxon_id)")
     return lookup(steps, details, "taxon_id").select("target_taxon_id", "depth", *details.columns)
 
 
+def ranked_children(tables: Tables) -> DataFrame:
+    """Every taxon with its ``parent_id``, and its ``rank_no`` among that parent's children by sightings."""
+    place = F.row_number().over(Window.partitionBy("parent_id").orderBy(most_first(COUNT, "taxon_id")))
+    children = _counted_taxa(tables).withColumn("parent_id", ancestry.parent_id()).where("parent_id IS NOT NULL")
+    return children.select("parent_id", place.alias("rank_no"), "taxon_id", "name", "rank", "rank_level", COUNT)
+
+
 def taxon_children(spark: SparkSession, source: Source, parent_id: int | None = None, limit: int = 100) -> DataFrame:
     """The direct children of every parent, or of one, most observed first. Unobserved children stay."""
-    children = _counted_taxa(open_tables(spark, source)).withColumn("parent_id", ancestry.parent_id())
-    wanted = F.col("parent_id").isNotNull() if parent_id is None else F.col("parent_id") == parent_id
-    ranked = top_rows(children.where(wanted), most_first(COUNT, "taxon_id"), limit, ["parent_id"])
-    return ranked.select("parent_id", "rank_no", "taxon_id", "name", "rank", "rank_level", COUNT)
+    children = ranked_children(open_tables(spark, source)).where(F.col("rank_no") <= limit)
+    return children if parent_id is None else children.where(F.col("parent_id") == parent_id)
 
 
 def clade_closure(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from datetime import date, datetime, timezone
 
-from fieldtally.functions.selections import Box, Period, Region
+from fieldtally.functions.selections import Box, LastYears, Period, Region
 
 PRIOR_SNAPSHOT_DAY = date(2026, 3, 15)
 SNAPSHOT_DAY = date(2026, 4, 15)
 AS_OF = datetime(2026, 4, 15, 12, tzinfo=timezone.utc)
 
-LAST_FIVE_YEARS = Period(date(2021, 5, 1), date(2026, 5, 1))
-LAST_TEN_YEARS = Period(date(2016, 5, 1), date(2026, 5, 1))
+LAST_FIVE_YEARS = LastYears(5)
+LAST_TEN_YEARS = LastYears(10)
+BLITZ_WEEK = Period(date(2025, 6, 1), date(2025, 6, 7))
 
 ALL_GRADES = ("research", "needs_id", "casual")
 RESEARCH_ONLY = ("research",)

@@ -1,23 +1,59 @@
-"""Making a source's tables and summaries available to Spark SQL, for dashboards and one-off questions."""
+"""Making a source's tables, summaries and look-ups available to Spark SQL, for dashboards and one-off questions."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldtally.functions.dates import epoch_micros, now
+from fieldtally.operators.parsing import finish_table
+from fieldtally.operators.taxonomy import parent_chains
+from fieldtally.plans.monitoring import import_health
 from fieldtally.plans.summaries import SUMMARIES, stored_name, summary
-from fieldtally.plans.tree import clade_closure
+from fieldtally.plans.tree import clade_closure, ranked_children
 from fieldtally.schemas import SNAPSHOT_TABLES
-from fieldtally.sources.tables import Source, open_tables
+from fieldtally.sources.tables import Source, Tables, open_tables
+from fieldtally.sql_functions import register_functions
+
+LOOKUP_EXAMPLES = """
+SELECT 'sightings_near' AS lookup, sighting_uuid AS item, quality_grade AS label, distance_m AS value
+FROM sightings_near(35.5, -83.2)
+UNION ALL SELECT 'taxa_search', string(taxon_id), name, similarity FROM taxa_search('velmorina tesalinda')
+UNION ALL SELECT 'taxon_lineage', string(taxon_id), name, depth FROM taxon_lineage(981)
+UNION ALL SELECT 'taxon_children', string(taxon_id), name, sighting_count FROM taxon_children(20979)
+UNION ALL SELECT 'import_health', last_import_status, last_error, hours_since_import
+FROM import_health_at(timestamp_micros(:as_of))
+"""
+
+
+def _create(views: dict[str, DataFrame]) -> list[str]:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
+
+
+def _register_lookups(tables: Tables) -> list[str]:
+    """The table functions and the views that they read. All chains of parents are worked out now, once for all calls."""
+    views = {name: finish_table(tables[name], name) for name in ("sightings", "taxa")}
+    views |= {"parent_chains": parent_chains(tables["taxa"]), "ranked_children": ranked_children(tables)}
+    created = _create(views | {"import_health": import_health(tables.spark, tables)})
+    register_functions(tables.spark)
+    return created
 
 
 def register_views(spark: SparkSession, source: Source) -> list[str]:
-    """Create a temporary view for each table and summary, the run log and ``clade_closure``; return their names.
+    """Create temporary views and the functions of :mod:`fieldtally.sql_functions`, and return the views' names.
 
-    The views of a warehouse show the version that is live now, derived columns included. Call this again to
-    move on to a newer one.
+    There is a view for each table and summary, the run log, ``import_health`` at the time it is read, and
+    ``clade_closure``. They show the version that is live now. Call this again to move on to a newer one.
     """
     tables = open_tables(spark, source)
     views = {name: tables[name] for name in (*SNAPSHOT_TABLES, "import_log")}
     views |= {stored_name(name): summary(tables, name) for name in SUMMARIES}
     views |= {"clade_closure": clade_closure(spark, tables), **tables.stored}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    return list(dict.fromkeys(_create(views) + _register_lookups(tables)))
+
+
+def sql_lookups(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
+    """One answer of each look-up that SQL clients have, fetched by SQL text alone, as ``item``, ``label`` and ``value``."""
+    _register_lookups(open_tables(spark, source))
+    return spark.sql(LOOKUP_EXAMPLES, {"as_of": epoch_micros(as_of or now())})

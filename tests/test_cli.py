@@ -33,6 +33,10 @@ def rows_of(tmp_path_factory):
         (["herp_totals", "classes=frogs:981,birds:3"], "frogs", ["6"]),
         (["overview_monthly", "period=2025-06-01,2025-06-30"], "sightings", ["6"]),
         (["sightings_near", "lat=10.5", "lon=-84", "limit=2"], "distance_m", ["0.0", "0.0"]),
+        (["overview_monthly", "as_of=2030-06-01"], "sightings", ["6"]),
+        (["overview_monthly", "as_of=2030-06-02"], "sightings", []),
+        (["rolling_trends", "as_of=2034-01-01"], "series", ["amphibia"]),
+        (["blitz_report", "period=2025-06-01,2025-06-01", "box=10,11,-85,-83", "sections=total"], "sightings", ["6"]),
         (["area_checklist", "box=0,1,0,1"], "species", []),
         (["region_totals", "regions=10,11,-85,-83,20978,research"], "sightings", ["6"]),
         (["taxa_search", "query=ict", "substring=true"], "name", ["Rana ficta"]),

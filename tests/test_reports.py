@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fieldtally.catalog import REPORTS
-from fieldtally.functions.selections import Box, Period, Region
+from fieldtally.edition import FIVE_YEARS, TEN_YEARS
+from fieldtally.functions.dates import now
+from fieldtally.functions.selections import Box, LastYears, Period, Region
 from fieldtally.ingest import summarising_sql
 from fieldtally.ingest.importing import import_parquet
 from fieldtally.ingest.publishing import create_warehouse
@@ -20,7 +22,7 @@ from fieldtally.schemas import SNAPSHOT_TABLES
 from fieldtally.sources.store import Store
 from fieldtally.sources.tables import open_tables, table_path
 from tests.building import sighting, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 FROM_SUMMARIES = [
     "data_quality_alerts",
@@ -45,20 +47,12 @@ def warehouse(spark, awkward_dir, tmp_path_factory):
     return folder
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", FROM_SUMMARIES)
 def test_a_warehouse_gives_the_same_report_without_reading_sightings(spark, awkward_dir, warehouse, name):
-    report = REPORTS[name](spark, warehouse)
+    instant = {"as_of": AS_OF} if name == "data_quality_alerts" else {}
+    report = REPORTS[name](spark, warehouse, **instant)
     assert not any("-sightings-" in path for path in report.inputFiles())
-    assert_same_rows(report, REPORTS[name](spark, awkward_dir))
+    assert_same_rows(report, REPORTS[name](spark, awkward_dir, **instant))
 
 
 @pytest.mark.parametrize("name", ["overview_totals", "observer_detail", "area_checklist", "area_extract"])
@@ -80,7 +74,8 @@ def test_a_new_warehouse_has_empty_tables_and_summaries_of_the_right_types(spark
 @pytest.mark.parametrize("name", ["observer_growth", "observer_detail", "observer_diversity"])
 def test_observer_reports_can_be_narrowed_to_one_observer(spark, awkward_dir, name):
     sql = getattr(observers_sql, name.upper()).replace("FROM sightings", "FROM (FROM sightings WHERE observer_id = 3)")
-    assert_matches_sql(REPORTS[name](spark, awkward_dir, observer_id=3), sql, awkward_dir)
+    period = {"period": FIVE_YEARS} if name == "observer_growth" else {}
+    assert_matches_sql(REPORTS[name](spark, awkward_dir, observer_id=3, **period), sql, awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -88,7 +83,8 @@ def test_observer_reports_can_be_narrowed_to_one_observer(spark, awkward_dir, na
 )
 def test_herp_reports_take_several_grades(spark, awkward_dir, name):
     sql = getattr(herps_sql, name.upper()).replace("= 'research'", "IN ('casual', 'needs_id')")
-    assert_matches_sql(REPORTS[name](spark, awkward_dir, grades=("casual", "needs_id")), sql, awkward_dir)
+    period = {"period": TEN_YEARS} if name == "herp_monthly" else {}
+    assert_matches_sql(REPORTS[name](spark, awkward_dir, grades=("casual", "needs_id"), **period), sql, awkward_dir)
 
 
 def test_herp_reports_and_summaries_serve_any_other_clades(spark, awkward_dir):
@@ -97,9 +93,9 @@ def test_herp_reports_and_summaries_serve_any_other_clades(spark, awkward_dir):
     renamed = {"20978": "20979", "26036": "85553", "amphibia": "frogs", "reptilia": "snakes"}
     renamed |= {"Amphibia": "Frogs", "Reptilia": "Snakes"}
     for sql, rows in {
-        herps_sql.HERP_MONTHLY: herps.herp_monthly(spark, tables, classes=others),
-        herps_sql.HERP_SPECIES_RICHNESS: herps.herp_species_richness(spark, tables, classes=others),
-        HERP_SITE_MATRIX: REPORTS["herp_site_matrix"](spark, tables, classes=others),
+        herps_sql.HERP_MONTHLY: herps.herp_monthly(spark, tables, period=TEN_YEARS, classes=others),
+        herps_sql.HERP_SPECIES_RICHNESS: herps.herp_species_richness(spark, tables, period=TEN_YEARS, classes=others),
+        HERP_SITE_MATRIX: REPORTS["herp_site_matrix"](spark, tables, period=TEN_YEARS, classes=others),
         summarising_sql.SUMMARY_HERP_GRID: clade_grid(tables, others),
         summarising_sql.SUMMARY_SPECIES_SETS: species_sets(tables, others, groups),
         summarising_sql.SUMMARY_SPECIES_AREA: species_area(tables, others, groups),
@@ -120,6 +116,15 @@ def test_a_period_may_begin_and_end_within_a_month(spark, awkward_dir):
     assert_matches_sql(herps.herp_monthly(spark, awkward_dir, period=period), sql, awkward_dir)
 
 
+def test_default_periods_roll_with_the_present_day(spark, tmp_path):
+    assert LastYears(5, date(2024, 2, 29)).period() == Period(date(2019, 2, 28), date(2024, 2, 29))
+    days = [now().date() - timedelta(days=age) for age in (0, 6 * 365, 11 * 365)]
+    frogs = [sighting(n, taxon_id=20978, quality_grade="research", observed_on=day) for n, day in enumerate(days)]
+    folder = write_tables(tmp_path, sightings=frogs, taxa=[{"taxon_id": 20978}])
+    for name, shown in {"overview_monthly": days[:1], "herp_monthly": days[:2]}.items():
+        assert {row.month for row in REPORTS[name](spark, folder).collect()} == {day.replace(day=1) for day in shown}
+
+
 def test_a_region_is_any_box_clade_and_grades(spark, awkward_dir):
     chosen = REGIONS | {"frogs": Region(Box(10, 36, -84.5, -83.2), ("casual",), clade=26036)}
     sql = regions_sql.REGION_TOTALS.replace("AND 11", "AND 36").replace("-83.5", "-83.2").replace("20979", "26036")
@@ -133,6 +138,11 @@ def test_lineage_of_one_taxon_ends_at_a_root_a_ring_or_a_gap(spark, awkward_dir,
     assert_matches_sql(tree.taxon_lineage(spark, awkward_dir, taxon_id), sql, awkward_dir)
 
 
+def test_lineage_of_one_taxon_writes_nothing_and_reads_only_its_chain(spark, awkward_dir):
+    lineage = tree.taxon_lineage(spark, awkward_dir, 981)
+    assert all("taxa.parquet" in path for path in lineage.inputFiles()) and "In(taxon_id" in plan_of(lineage)
+
+
 def test_tree_reports_take_a_parent_and_ranks(spark, awkward_dir):
     children = f"FROM ({tree_sql.TAXON_CHILDREN}) WHERE parent_id = 200 AND rank_no <= 5"
     assert_matches_sql(tree.taxon_children(spark, awkward_dir, parent_id=200, limit=5), children, awkward_dir)
@@ -166,7 +176,7 @@ def test_alerts_fire_above_their_threshold_and_not_at_it(spark, tmp_path, excess
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_forces_a_broadcast_pairs_all_rows_or_calls_python_per_row(shuffling_spark, empty_dir, plan_of, name):
+def test_no_report_forces_a_broadcast_pairs_all_rows_or_calls_python_per_row(shuffling_spark, empty_dir, name):
     plan = plan_of(REPORTS[name](shuffling_spark, empty_dir))
     assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", plan)
 
@@ -174,13 +184,13 @@ def test_no_report_forces_a_broadcast_pairs_all_rows_or_calls_python_per_row(shu
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [
-        ("sightings_near", "GreaterThanOrEqual(latitude,35.0", "observer_id"),
+        ("sightings_near", "GreaterThanOrEqual(latitude,35.4", "observer_id"),
         ("region_top_species", "LessThanOrEqual(longitude,-83.5", "sighting_uuid"),
-        ("herp_monthly", "GreaterThanOrEqual(observed_on,2016-05-01)", "latitude"),
+        ("herp_monthly", f"GreaterThanOrEqual(observed_on,{now().year - 10}-", "latitude"),
         ("area_checklist", "EqualTo(quality_grade,research)", "license"),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir, plan_of, name, pushed, unread):
+def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir, name, pushed, unread):
     plan = plan_of(REPORTS[name](spark, awkward_dir))
     assert any(pushed in line for line in plan.splitlines() if line.startswith("PushedFilters"))
     assert unread not in plan

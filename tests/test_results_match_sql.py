@@ -9,11 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import fieldtally
+from fieldtally import edition
 from tests.comparing import assert_matches_sql, run_sql
 
 
 def _jobs_with_sql() -> dict[str, tuple[Callable, str]]:
-    """Each job with the statement that bears its name in capitals."""
+    """Each job with the statement that bears its name in capitals. Dated reports are those of the pinned edition."""
     jobs, statements = {}, {}
     for module in pkgutil.walk_packages(fieldtally.__path__, "fieldtally."):
         for name, value in vars(importlib.import_module(module.name)).items():
@@ -21,7 +22,7 @@ def _jobs_with_sql() -> dict[str, tuple[Callable, str]]:
                 statements[name.lower()] = value
             elif inspect.isfunction(value) and "spark" in inspect.signature(value).parameters:
                 jobs[name] = value
-    return {name: (jobs[name], sql) for name, sql in statements.items() if name in jobs}
+    return {name: (getattr(edition, name, jobs[name]), sql) for name, sql in statements.items() if name in jobs}
 
 
 JOBS = _jobs_with_sql()
@@ -60,5 +61,5 @@ def test_awkward_rows_give_every_job_something_to_do(awkward_dir, name):
 
 def test_jobs_of_every_kind_are_compared():
     packages = {job.__module__.split(".")[1] for job, _ in JOBS.values()}
-    assert packages == {"exports", "ingest", "plans", "streaming"}
+    assert packages == {"edition", "exports", "ingest", "plans", "streaming"}
     assert len(JOBS) >= 90
