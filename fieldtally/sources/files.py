@@ -107,11 +107,15 @@ def _take_name(system: JavaObject, pending: JavaObject, location: JavaObject) ->
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a file appear whole or not at all; raise ``FileExistsError`` if its name is taken."""
     system, location = _locate(spark, path)
     _, pending = _locate(spark, f"{path.rpartition('/')[0]}/.pending-{uuid.uuid4().hex}")
     with closing(system.create(pending, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     try:
         if not _take_name(system, pending, location):
             raise FileExistsError(path)

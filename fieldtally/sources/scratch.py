@@ -66,7 +66,8 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows into a new folder, and return them as read back from it."""
     rows.write.parquet(folder, partitionBy=partition_by or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
