@@ -167,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
     importing = command(_import, "import a folder of four gzipped files", "delivery", "warehouse")
     importing.add_argument("--max-drop-pct", type=int, default=DEFAULT_MAX_DROP_PCT, help="allowed fall in sightings")
     lease_minutes = DEFAULT_LEASE / timedelta(minutes=1)
-    importing.add_argument("--lease-minutes", type=float, default=lease_minutes, help="after which a silent run is dead")
+    importing.add_argument("--lease-minutes", type=float, default=lease_minutes, help="until a silent run is dead")
     command(_rejects, "list the malformed lines of a delivery", "delivery", gives_rows=True)
     summarising = command(_summarise, "rebuild summaries", "warehouse")
     summarising.add_argument("names", nargs="*", help=f"some of {', '.join(SUMMARIES)}; by default all")
@@ -186,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     exporting.add_argument("--format", choices=FORMATS, default="csv")
     exporting.add_argument("--table", choices=SNAPSHOT_TABLES, default="sightings")
     exporting.add_argument("--request", default="", help="export only the rows that this request selects")
-    exporting.add_argument("--derived", action="store_true", help="add the point of a sighting or the parent of a taxon")
+    exporting.add_argument("--derived", action="store_true", help="add a sighting's point or a taxon's parent")
     backing_up = command(_backup, "take today's backup, and print the expired ones", "warehouse", "folder")
     backing_up.add_argument("--keep", type=int, default=DEFAULT_KEEP)
     restoring = command(_restore, "replace what is live with a backup", "folder", "warehouse")

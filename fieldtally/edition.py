@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally import views
 from fieldtally.functions.selections import Period
-from fieldtally.plans import anomalies, herps, monitoring, observers, one_blitz, overview, places, regions, sites, trends
+from fieldtally.plans import (
+    anomalies,
+    herps,
+    monitoring,
+    observers,
+    one_blitz,
+    overview,
+    places,
+    regions,
+    sites,
+    trends,
+)
 from fieldtally.presets import AS_OF, STUDY_AREA
 from fieldtally.sources.tables import Source
 

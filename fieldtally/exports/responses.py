@@ -33,7 +33,7 @@ _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
-    """Write rows as objects in JSON arrays, which hold them in order if the files are read in the order of their names."""
+    """Write rows as objects in JSON arrays, which keep their order if the files are read by name."""
     write_documents(rows.select(F.to_json(F.struct("*"), _WITH_NULLS)), folder, JSON_ARRAY)
 
 

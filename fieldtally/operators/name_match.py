@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from fieldtally.functions.evaluation import once
 from fieldtally.functions.numbers import number_at
 from fieldtally.functions.trigrams import is_similar, padded_words, shared_trigrams, similarity, trigrams
-from fieldtally.operators.joins import lookup
 from fieldtally.operators.sizing import fits_broadcast, spread
 from fieldtally.session import run_together
 from fieldtally.sources.scratch import materialize
@@ -67,7 +66,8 @@ def _rarest_first(names: DataFrame) -> Token:
     def slot(trigram: Column | str) -> Column:
         return F.pmod(F.hash(trigram), F.lit(_FREQUENCY_SLOTS))
 
-    counts = dict(names.select(F.explode(trigrams("padded")).alias("trigram")).groupBy(slot("trigram")).count().collect())
+    occurrences = names.select(F.explode(trigrams("padded")).alias("trigram"))
+    counts = dict(occurrences.groupBy(slot("trigram")).count().collect())
     frequencies = [counts.get(index, 0) for index in range(_FREQUENCY_SLOTS)]
     return lambda trigram: F.shiftleft(number_at(slot(trigram), frequencies), 33) + F.hash(trigram)
 
@@ -77,9 +77,11 @@ def _band(size: str) -> str:
 
 
 def _postings(sets: DataFrame, side: str, other: str, threshold: Fraction) -> DataFrame:
-    """One row per set, leading trigram, and band of sizes in which that trigram can be the first shared with a partner."""
+    """One row per set, leading trigram, and band of partners with which it can be the first trigram in common."""
     part, whole = threshold.as_integer_ratio()
-    smallest, largest = f"(size * {part}L + {whole - 1}) div {whole}", f"(size - place) * {part + whole}L div {part} - size"
+    smallest = f"(size * {part}L + {whole - 1}) div {whole}"
+    largest = f"(size - place) * {part + whole}L div {part} - size"
+    carried = ["id", "size", "place", *(f"bits{word}" for word in range(_SIGNATURE_WORDS))]
     return (
         sets.selectExpr("*", f"posexplode(slice(tokens, 1, int(size - {smallest}) + 1)) AS (place, token)")
         .selectExpr("*", f"explode(sequence({_band(smallest)}, {_band(f'greatest({largest}, {smallest})')})) AS band")
@@ -87,7 +89,7 @@ def _postings(sets: DataFrame, side: str, other: str, threshold: Fraction) -> Da
             "token",
             f"band AS {other}_band",
             f"{_band('size')} AS {side}_band",
-            *(f"{name} AS {side}_{name}" for name in ("id", "size", "place", *(f"bits{n}" for n in range(_SIGNATURE_WORDS)))),
+            *(f"{name} AS {side}_{name}" for name in carried),
         )
     )
 
@@ -118,7 +120,8 @@ class TrigramSets:
         def prepare(side: DataFrame) -> DataFrame:
             sets = spread(side.toDF("padded", "id", "count"), "id")
             sets = sets.withColumn("tokens", once(F.sort_array(F.transform(trigrams("padded"), token))))
-            return materialize(sets.selectExpr("*", "size(tokens) AS size", *signature).where("size > 0"), "trigram-sets")
+            signed = sets.selectExpr("*", "size(tokens) AS size", *signature)
+            return materialize(signed.where("size > 0"), "trigram-sets")
 
         return cls(*run_together(taxa.sparkSession, prepare, texts))
 
@@ -164,4 +167,5 @@ def match_names(requests: DataFrame, taxa: DataFrame, threshold: Fraction) -> Da
     matches = TrigramSets.of(requests, taxa).best_matches(threshold)
     named = matches.join(taxa.withColumn("padded", padded_words("name")), "padded")
     ranked = named.withColumn("rank_no", F.row_number().over(Window.partitionBy("query").orderBy(best_match_first())))
-    return materialize(ranked.where("rank_no <= wanted").select("query", "rank_no", *taxa.columns, "similarity"), "matches")
+    best = ranked.where("rank_no <= wanted").select("query", "rank_no", *taxa.columns, "similarity")
+    return materialize(best, "name-matches")

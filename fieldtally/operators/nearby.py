@@ -125,7 +125,8 @@ def _nearest_of(matches: DataFrame, largest_limit: int) -> DataFrame:
     if largest_limit <= LARGEST_LIMIT_IN_ONE_TASK:
         place = F.row_number().over(Window.partitionBy("circle_id").orderBy(*nearest_first()))
         return matches.withColumn("place", place).where("place <= lim")
-    numbered, _ = number_rows(materialize(matches, "matches"), ["circle_id", *nearest_first()], "place", matches.columns)
+    order = ["circle_id", *nearest_first()]
+    numbered, _ = number_rows(materialize(matches, "matches"), order, "place", matches.columns)
     starts = materialize(numbered.groupBy("circle_id").agg(F.min("place").alias("start")), "first-places")
     return lookup(numbered, starts, "circle_id").where("place - start < lim")
 

@@ -66,10 +66,11 @@ def parent_chain(taxa: DataFrame, taxon_id: int) -> list[int]:
 
     Paths nearly always agree with the parent links, so two small look-ups find the whole chain.
     """
+    links = taxa.select("taxon_id", parent_id(), ancestor_ids())
     chain, fetched, expected, next_id = [], {}, [], taxon_id
     while next_id is not None and next_id not in chain:
         if next_id not in fetched:
-            rows = taxa.where(F.col("taxon_id").isin(next_id, *expected)).select("taxon_id", parent_id(), ancestor_ids())
+            rows = links.where(F.col("taxon_id").isin(next_id, *expected))
             fetched |= {found: (parent, path or []) for found, parent, path in rows.collect()}
         if next_id not in fetched:
             break

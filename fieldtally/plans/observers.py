@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import month_start
 from fieldtally.functions.numbers import median_count, ratio, total
 from fieldtally.functions.selections import Days, is_dated
-from fieldtally.operators.joins import lookup
 from fieldtally.operators.ranking import most_first, running_total, top_rows
 from fieldtally.plans.shared import observer_label, with_photo_count
 from fieldtally.plans.summaries import COUNT, summary

@@ -39,7 +39,8 @@ def _total(tallies: DataFrame) -> DataFrame:
 
 def _days(tallies: DataFrame) -> DataFrame:
     first_days = tallies.where(is_species()).groupBy("taxon_id").agg(F.min("observed_on").alias("observed_on"))
-    days = _figures(tallies, ["observed_on"]).join(count_by(first_days, "observed_on", name="new"), "observed_on", "left")
+    newcomers = count_by(first_days, "observed_on", name="new")
+    days = _figures(tallies, ["observed_on"]).join(newcomers, "observed_on", "left")
     return days.fillna(0, ["new"]).withColumns(
         {
             "rank_no": F.row_number().over(Window.orderBy("observed_on")),
@@ -61,7 +62,7 @@ def _species(tallies: DataFrame, limit: int) -> DataFrame:
 
 def _observers(tallies: DataFrame, observers: DataFrame, limit: int) -> DataFrame:
     per_taxon = tallies.groupBy("observer_id", "taxon_id").agg(*(F.sum(n).alias(n) for n in ("sightings", "research")))
-    named = per_taxon.join(observers.selectExpr("observer_id", "login AS label", "name AS observer_name"), "observer_id")
+    named = per_taxon.join(observers.withColumnsRenamed({"login": "label", "name": "observer_name"}), "observer_id")
     entries = _figures(named, ["label", "observer_name"], F.count_distinct("taxon_id").alias("species"))
     return top_rows(entries, most_first("sightings", "label", "observer_name"), limit)
 

@@ -48,7 +48,8 @@ def trends_on(spark: SparkSession, source: Source, days: Sequence[date]) -> Data
         .agg(*(F.count_if(name).alias(name) for name in HERP_CLASSES))
         .unpivot(point, list(HERP_CLASSES), "series", "value")
     )
-    return stack([stack_labelled(series, "series"), classes]).where("value > 0").select("as_of", "series", "month", "value")
+    trends = stack([stack_labelled(series, "series"), classes])
+    return trends.where("value > 0").select("as_of", "series", "month", "value")
 
 
 def rolling_trends(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:

@@ -38,7 +38,8 @@ def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
     if count == 1:
         return writer.parquet(folder)
     with _passing_entry(spark) as name:
-        writer.bucketBy(count, *keys).sortBy(*rows.columns).saveAsTable(name, "parquet", path=files.qualified(spark, folder))
+        bucketing = writer.bucketBy(count, *keys).sortBy(*rows.columns)
+        bucketing.saveAsTable(name, "parquet", path=files.qualified(spark, folder))
     files.create_text(spark, f"{folder}/{_COUNT_FILE}", str(count))
 
 

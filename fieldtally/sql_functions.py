@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from fieldtally.functions import geodesy, trigrams
 from fieldtally.functions.dates import MICROS_PER_HOUR
 from fieldtally.functions.long_lines import geodesic_function
+from fieldtally.schemas import COORDINATE
 
 _SLICES = 256
 
@@ -22,15 +23,24 @@ def _in_space(lat: str, lon: str, prefix: str = "") -> str:
     return ", ".join(f"{value} AS {prefix}{axis}" for axis, value in axes.items())
 
 
+def _around(column: str, centre: str, reach: str) -> str:
+    """A range in the type of the coordinates, so that it reaches the Parquet scan."""
+    low, high = (f"try_cast({centre} {sign} {reach} AS {COORDINATE.simpleString()})" for sign in "-+")
+    return f"{column} BETWEEN {low} AND {high}"
+
+
 _NEAR_COLUMNS = "sighting_uuid, taxon_id, quality_grade, observed_on"
 _NEAREST_FIRST = "ORDER BY floor(distance_m * 1000 + 0.5D), sighting_uuid"
 _REACH = f"least(degrees(radius_km * 1000 / {geodesy.TIGHTEST_BEND_RADIUS_M}D) + 1e-7D, 180)"
+_WIDENED = f"degrees(asin(least(1, sin(radians({_REACH})) / cos(radians(lat)))))"
+_HALF_WIDTH = f"if(abs(lat) + {_REACH} >= 90, 180, {_WIDENED})"
 _CHORDS = f"""
     SELECT *, {geodesy.CHORD_SQL} AS chord_m
     FROM (
         SELECT *, {_in_space("latitude", "longitude")}, {_in_space("lat", "lon", "from_")}
         FROM sightings
-        WHERE latitude BETWEEN try_cast(lat - {_REACH} AS DECIMAL(15, 10)) AND try_cast(lat + {_REACH} AS DECIMAL(15, 10))
+        WHERE {_around("latitude", "lat", _REACH)}
+          AND ({" OR ".join(_around("longitude", f"lon + {turn}", _HALF_WIDTH) for turn in (-360, 0, 360))})
           AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND abs(lat) <= 90 AND abs(lon) <= 180
           AND NOT isnan(radius_km)
     )"""
@@ -75,12 +85,17 @@ FROM (
 )
 WHERE rank_no <= lim"""
 
-_TAXON_LINEAGE = """
+_TAXON_LINEAGE = f"""
 taxon_lineage(target BIGINT) RETURNS TABLE RETURN
-SELECT target_taxon_id, depth, taxon_id, name, rank, rank_level
-FROM (SELECT taxon_id AS target_taxon_id, posexplode(chain) AS (depth, taxon_id) FROM parent_chains)
-JOIN taxa USING (taxon_id)
-WHERE target_taxon_id = target"""
+WITH RECURSIVE upwards MAX RECURSION LEVEL {2**31 - 1} AS (
+    SELECT array(taxon_id) AS chain, parent_id AS next_id, taxon_id, name, rank, rank_level
+    FROM taxa WHERE taxon_id = target
+    UNION ALL
+    SELECT chain || array(t.taxon_id), t.parent_id, t.taxon_id, t.name, t.rank, t.rank_level
+    FROM upwards JOIN taxa t ON t.taxon_id = next_id
+    WHERE NOT array_contains(chain, t.taxon_id)
+)
+SELECT chain[0] AS target_taxon_id, size(chain) - 1 AS depth, taxon_id, name, rank, rank_level FROM upwards"""
 
 _TAXON_CHILDREN = """
 taxon_children(parent BIGINT, lim INT DEFAULT 100) RETURNS TABLE RETURN

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.functions.dates import epoch_micros, now
 from fieldtally.operators.parsing import finish_table
-from fieldtally.operators.taxonomy import parent_chains
 from fieldtally.plans.monitoring import import_health
 from fieldtally.plans.summaries import SUMMARIES, stored_name, summary
 from fieldtally.plans.tree import clade_closure, ranked_children
@@ -32,10 +31,10 @@ def _create(views: dict[str, DataFrame]) -> list[str]:
 
 
 def _register_lookups(tables: Tables) -> list[str]:
-    """The table functions and the views that they read. All chains of parents are worked out now, once for all calls."""
+    """The table functions and the views that they read."""
     views = {name: finish_table(tables[name], name) for name in ("sightings", "taxa")}
-    views |= {"parent_chains": parent_chains(tables["taxa"]), "ranked_children": ranked_children(tables)}
-    created = _create(views | {"import_health": import_health(tables.spark, tables)})
+    views |= {"ranked_children": ranked_children(tables), "import_health": import_health(tables.spark, tables)}
+    created = _create(views)
     register_functions(tables.spark)
     return created
 
@@ -54,6 +53,6 @@ def register_views(spark: SparkSession, source: Source) -> list[str]:
 
 
 def sql_lookups(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
-    """One answer of each look-up that SQL clients have, fetched by SQL text alone, as ``item``, ``label`` and ``value``."""
+    """One answer of each look-up, fetched by SQL text alone, as ``item``, ``label`` and ``value``."""
     _register_lookups(open_tables(spark, source))
     return spark.sql(LOOKUP_EXAMPLES, {"as_of": epoch_micros(as_of or now())})

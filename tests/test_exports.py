@@ -132,7 +132,7 @@ def test_an_export_never_overwrites_a_folder(spark, tables, tmp_path, file_forma
 
 @pytest.mark.parametrize("file_format", ["geojson", "kml"])
 def test_a_capped_map_holds_exactly_its_limit(spark, tables, tmp_path, file_format):
-    capped = export_table(spark, tables, file_format, output_dir=tmp_path / "map", request="order=latitude.desc&limit=40")
+    capped = export_table(spark, tables, file_format, "sightings", tmp_path / "map", "order=latitude.desc&limit=40")
     assert capped.count() == 40
 
 

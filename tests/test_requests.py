@@ -113,16 +113,18 @@ def test_json_files_hold_the_returned_bodies_in_order(spark, sample_dir, tmp_pat
         bodies = [json.loads(row.body) for row in rows if row.request_no == number]
         assert bodies and _json_rows(tmp_path / f"request_no={number}") == bodies
     assert len(list(tmp_path.glob("request_no=4/*.json"))) > 1
-    expected = """SELECT row_number() OVER (ORDER BY observed_on DESC NULLS FIRST, sighting_uuid) AS row_no, sighting_uuid,
-        observed_on, if(latitude IS NULL, NULL, longitude)::DOUBLE AS point_lon FROM sightings WHERE taxon_id = 981"""
+    expected = """SELECT row_number() OVER (ORDER BY observed_on DESC NULLS FIRST, sighting_uuid) AS row_no,
+        sighting_uuid, observed_on, if(latitude IS NULL, NULL, longitude)::DOUBLE AS point_lon
+        FROM sightings WHERE taxon_id = 981"""
     frogs = answers.where("request_no = 4").select("row_no", "sighting_uuid", "observed_on", "point_lon")
     assert_matches_sql(frogs, expected, sample_dir)
 
 
 def test_a_response_is_json_or_csv_with_nulls_points_and_pages(spark, tmp_path):
-    source = write_tables(tmp_path / "tables", sightings=[sighting(1), sighting(2, 1.5, -2), sighting(3, 1), sighting(4)])
+    source = write_tables(tmp_path, sightings=[sighting(1), sighting(2, 1.5, -2), sighting(3, 1), sighting(4)])
     page = "sightings?select=sighting_uuid,point&order=sighting_uuid&offset=1&limit=2"
-    for name, request, file_format in [("a", page, "json"), ("b", page, "csv"), ("c", "summary_density_grid?limit=0", "json")]:
+    nothing = "summary_density_grid?limit=0"
+    for name, request, file_format in [("a", page, "json"), ("b", page, "csv"), ("c", nothing, "json")]:
         write_response(spark, source, request, tmp_path / name, file_format)
     assert _json_rows(tmp_path / "a") == [
         {"sighting_uuid": uuid_of(2), "point": {"type": "Point", "coordinates": [-2, 1.5]}},

@@ -42,8 +42,8 @@ def test_refreshing_a_subset_leaves_the_other_summaries_alone(spark, awkward_dir
 
 def test_a_new_name_is_merged_in_but_is_not_reported_as_a_change(spark, tmp_path):
     for name in ("Rana vetus", "Rana nova"):
-        rows = [sighting(1, taxon_id=7)]
-        source = write_tables(tmp_path / name, sightings=rows, prior_sightings=rows, taxa=[{"taxon_id": 7, "name": name}])
+        rows, taxa = [sighting(1, taxon_id=7)], [{"taxon_id": 7, "name": name}]
+        source = write_tables(tmp_path / name, sightings=rows, prior_sightings=rows, taxa=taxa)
         assert summary_refresh(spark, source, tmp_path / "store", ["taxa"]).isEmpty()
     live = Store.at(spark, tmp_path / "store").live()
     assert list(live) == ["summary_taxa"] and live["summary_taxa"].first().name == "Rana nova"

@@ -72,7 +72,8 @@ def test_anomaly_reports(spark, tmp_path):
 def blitz_dir(tmp_path_factory):
     """Five sightings inside event 1, some on its bounds, and three just outside. Event 2 has reversed dates."""
     seen = [(0, 1, 11, 1, "research"), (1, 1, 10, 1, "casual"), (1, 3, 11, 2, None), (0.5, 3, 13, 3, "research")]
-    seen += [(0.5, 3, None, 404, "casual"), ("1.0000000001", 2, 12, 1, None), (0.5, 4, 12, 1, None), (None, 2, 12, 1, None)]
+    seen += [(0.5, 3, None, 404, "casual")]
+    seen += [("1.0000000001", 2, 12, 1, None), (0.5, 4, 12, 1, None), (None, 2, 12, 1, None)]
     rows = [
         sighting(n, lat, 0, observed_on=_june(day), taxon_id=taxon, observer_id=observer, quality_grade=grade)
         for n, (lat, day, taxon, observer, grade) in enumerate(seen)
@@ -159,10 +160,13 @@ def test_accumulation_curve_of_many_sites_equals_the_exact_binomial_sum(spark, t
 def test_reports_on_the_tree(spark, tmp_path):
     seen = [(11, 1, "research", _june(2)), (11, 2, "casual", _june(9)), (13, 1, "research", date(2025, 5, 31))]
     seen += [(13, None, None, _june(3)), (10, 404, "research", None), (404, 1, "research", date(2025, 7, 31))]
-    rows = [sighting(n, **dict(zip(("taxon_id", "observer_id", "quality_grade", "observed_on"), row))) for n, row in enumerate(seen)]
-    asked = [{"request_id": n, "query_text": text} for n, text in enumerate(["RANA!", "alba rana", "otherja", "zzz", None])]
+    columns = ("taxon_id", "observer_id", "quality_grade", "observed_on")
+    rows = [sighting(n, **dict(zip(columns, row))) for n, row in enumerate(seen)]
+    typed = ["RANA!", "alba rana", "otherja", "zzz", None]
+    asked = [{"request_id": n, "query_text": text} for n, text in enumerate(typed)]
     folder = write_tables(tmp_path, sightings=rows, taxa=TAXA, name_requests=asked)
-    members = {20978: [20978, 10, 11, 12, 13], 120978: [120978, 14], 10: [10, 11, 12], **{n: [n] for n in range(11, 15)}}
+    members = {20978: [20978, 10, 11, 12, 13], 120978: [120978, 14], 10: [10, 11, 12]}
+    members |= {leaf: [leaf] for leaf in range(11, 15)}
     assert _rows(tree.clade_closure(spark, folder)) == {(clade, one) for clade in members for one in members[clade]}
     assert _rows(tree.clade_totals(spark, folder).drop("name", "rank")) == {
         (20978, 5, 5, 2, 3),
@@ -201,7 +205,8 @@ def test_trends_roll_with_a_leap_day(spark, tmp_path):
 
 
 def test_photo_reports_and_the_key_audit(spark, tmp_path):
-    delivered = [(1, 2, "png", 1), (1, 1, None, 1), (1, 1, "jpg", 1), (1, 1, "JPG", 1), (2, 9, "", None), (2, 9, "", 404)]
+    delivered = [(1, 2, "png", 1), (1, 1, None, 1), (1, 1, "jpg", 1), (1, 1, "JPG", 1)]
+    delivered += [(2, 9, "", None), (2, 9, "", 404)]
     photos = [
         {"photo_uuid": "p", "photo_id": photo, "sighting_uuid": uuid_of(of), "extension": ending, "observer_id": by}
         for photo, of, ending, by in delivered
