@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import nest
-from fieldtally.llm.execution import Batches, bound_batches, ids_and_texts, map_batches
+from fieldtally.llm.execution import Batches, prepare_workers, ids_and_texts, map_batches
 from fieldtally.llm.tokenizing import encoder_for, ship_tokenizer
 from fieldtally.operators.sizing import use_all_cores
 
@@ -120,7 +120,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 16_
 def decoded(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     """The text of an array of ids, as the tokenizer decodes it with special tokens kept. Null gives the empty text."""
     definition = ship_tokenizer(spark, tokenizer_file)
-    bound_batches(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

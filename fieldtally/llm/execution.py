@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.operators.sizing import use_all_cores
 from fieldtally.sources.scratch import materialize
+from fieldtally.sources.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -16,16 +18,22 @@ BATCH_BYTES = 2 * 2**20
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Lower the session's limit on an Arrow batch to ``BATCH_BYTES``. A longer row still arrives whole."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the code, and lower the session's limit on an Arrow batch to ``BATCH_BYTES``. A longer row arrives whole."""
+    ship_package(spark)
     if not 0 < spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() <= BATCH_BYTES:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` over batches of bounded size."""
-    bound_batches(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    """``mapInArrow`` over batches of bounded size. A worker gives back its working memory before it falls idle."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def store_step(rows: DataFrame, purpose: str) -> DataFrame:
@@ -39,6 +47,11 @@ def store_step(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_DROP_SHUFFLES, before)
 
 
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to keep all cores busy."""
+    return use_all_cores(rows)
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text and with bytes that are not UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

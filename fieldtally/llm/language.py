@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
-from fieldtally.llm.execution import Batches, ids_and_texts, map_batches, store_step, whole_text
+from fieldtally.llm.execution import Batches, fill_cores, ids_and_texts, map_batches, store_step, whole_text
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.sizing import use_all_cores
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
@@ -132,7 +131,7 @@ def fit_language_model(docs: DataFrame, min_frequency: float = 2e-6, max_entries
     ``max_entries`` entries is refused rather than collected.
     """
     texts = docs.where(F.col("lang").isNotNull()).select(whole_text().alias("text"), F.col("lang").cast("string"))
-    words = _tally(use_all_cores(texts), _word_counts, "lang string, word string")
+    words = _tally(fill_cores(texts), _word_counts, "lang string, word string")
     counts = store_step(_tally(words, _feature_counts, "lang string, n int, feature long"), "language-counts")
     totals = store_step(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")), "language-totals")
     relative = F.col("count") / F.col("total") / min_frequency
@@ -161,4 +160,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], **shipped.value.identify(batch["text"])})
 
-    return map_batches(use_all_cores(ids_and_texts(docs)), identify, "doc_id long, lang_pred string, score double")
+    return map_batches(fill_cores(ids_and_texts(docs)), identify, "doc_id long, lang_pred string, score double")

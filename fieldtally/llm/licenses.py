@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import once
-from fieldtally.llm.execution import ids_and_texts, store_step
+from fieldtally.llm.execution import fill_cores, ids_and_texts, store_step
 from fieldtally.llm.license_notices import NOTICES
-from fieldtally.operators.sizing import use_all_cores
 
 # Templates enter the plan and are broadcast, which this bound makes safe.
 MAX_TEMPLATE_CHARS = 100_000
@@ -48,7 +47,7 @@ def _words(text: str) -> Column:
 
 
 def _per_shingle(value: str, width: int) -> str:
-    """SQL for the array of a value at each shingle of ``words``, in terms of its first ``word`` and its place ``at``."""
+    """SQL for the array of a value at each shingle of ``words``, in terms of its first ``word`` and place ``at``."""
     return f"transform(slice(words, 1, greatest(size(words) - {width - 1}, 0)), (word, at) -> {value})"
 
 
@@ -107,7 +106,7 @@ def _windows(docs: DataFrame, templates: DataFrame, groups: Column, width: int)
     blocks = "array_distinct(transform(familiar, at -> at - at % stride))"
     starts = f"array_distinct(flatten(transform({blocks}, at -> array(greatest(at - stride, 0), at))))"
     return (
-        use_all_cores(ids_and_texts(docs))
+        fill_cores(ids_and_texts(docs))
         .select("doc_id", once(_words("text")).alias("words"))
         .withColumn("familiar", once(familiar))
         .where("size(familiar) > 0")

@@ -70,7 +70,8 @@ def _neighbourhoods(nodes: DataFrame, links: DataFrame, degree: int, round_no: i
     )
     bars = links.selectExpr("node", f"coalesce(get(scores, {degree - 1}), double('-inf')) AS bar")
     described = nodes.select("node", "vector").join(bars, "node")
-    return members.join(described.hint("shuffle_hash"), "node").repartition("pivot").sortWithinPartitions("pivot", "node")
+    joined = members.join(described.hint("shuffle_hash"), "node")
+    return joined.repartition("pivot").sortWithinPartitions("pivot", "node")
 
 
 def _propose(batch: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
@@ -123,8 +124,9 @@ def _descend(nodes: DataFrame, links: DataFrame, degree: int, dimensions: int, r
         return (_keep_best(batch, degree) for batch in arrays.whole_groups(batches, "node"))
 
     proposals = map_batches(_neighbourhoods(nodes, links, degree, round_no), propose, _LINKS)
-    offers = proposals.withColumn("proposed", F.lit(True)).union(links.drop("fresh").withColumn("proposed", F.lit(False)))
-    return map_batches(offers.repartition("node").sortWithinPartitions("node"), keep_best, f"{_LINKS}, fresh array<boolean>")
+    offers = proposals.selectExpr("*", "true AS proposed").union(links.drop("fresh").selectExpr("*", "false"))
+    by_node = offers.repartition("node").sortWithinPartitions("node")
+    return map_batches(by_node, keep_best, f"{_LINKS}, fresh array<boolean>")
 
 
 def build_graph(rows: DataFrame, degree: int = 20, shard_rows: int = 32_768, max_rounds: int = 4) -> DataFrame:

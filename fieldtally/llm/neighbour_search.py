@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
+from fieldtally.llm.execution import prepare_workers
 from fieldtally.llm.neighbour_graph import SLOT_BITS, as_matrix, usable_vectors
 from fieldtally.operators.ranking import top_rows
 from fieldtally.operators.sizing import spread
@@ -96,6 +97,7 @@ def _search(graph: DataFrame, queries: DataFrame, k: int, find: Finder) -> DataF
     def numbers_below(count: int) -> Column:
         return F.expr(f"explode(sequence(0L, {count - 1}L))")
 
+    prepare_workers(graph.sparkSession)
     asked = usable_vectors(queries).distinct()
     count, shards = asked.count(), (graph.select(F.max("shard")).first()[0] or 0) + 1
     idle = math.ceil(2 * graph.sparkSession.sparkContext.defaultParallelism / shards)
@@ -125,5 +127,5 @@ def search_graph(graph: DataFrame, queries: DataFrame, k: int = 20, beam: int =
 def measure_recall(graph: DataFrame, queries: DataFrame, found: DataFrame, k: int = 20) -> float:
     """The share of the true ``k`` nearest rows, by comparing each query with every row, that are among ``found``."""
     exact = _search(graph, queries, k, lambda asked, vectors, _: _highest(asked @ vectors.T, 4 * (k + 1)))
-    hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct(), ["query_id", "vec_id"], "left")
+    hits = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit").distinct(), ["query_id", "vec_id"], "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1.0D)").first()[0]

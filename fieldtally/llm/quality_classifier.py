@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
 from fieldtally.llm.chain_crf import sigmoid
-from fieldtally.llm.execution import Batches, ids_and_texts, map_batches, store_step
+from fieldtally.llm.execution import Batches, fill_cores, ids_and_texts, map_batches, store_step
 from fieldtally.llm.training_sets import labelled_sample, verdicts
 from fieldtally.operators.joins import screen
-from fieldtally.operators.sizing import fits_broadcast, use_all_cores
+from fieldtally.operators.sizing import fits_broadcast
 
 FEATURE_BITS = 20
 FEATURES = 2**FEATURE_BITS
@@ -84,7 +84,7 @@ def _class_counts(docs: DataFrame, judged: DataFrame) -> np.ndarray:
     """In how many bad and good documents each feature occurs. Only texts that may be labelled are shuffled."""
     texts = ids_and_texts(docs)
     if fits_broadcast(judged):
-        labelled = use_all_cores(texts).join(F.broadcast(judged), "doc_id")
+        labelled = fill_cores(texts).join(F.broadcast(judged), "doc_id")
     else:
         labelled = screen(texts, judged, "doc_id").join(judged.hint("shuffle_hash"), "doc_id")
     partial = map_batches(labelled, _count_in_task, "feature long, bad long, good long")
@@ -197,4 +197,4 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": shipped.value.score(batch["text"])})
 
-    return map_batches(use_all_cores(ids_and_texts(docs)), score, "doc_id long, score double")
+    return map_batches(fill_cores(ids_and_texts(docs)), score, "doc_id long, score double")

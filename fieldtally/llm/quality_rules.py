@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
 from fieldtally.llm.chain_crf import ChainCrf
-from fieldtally.llm.execution import Batches, bound_batches, ids_and_texts, map_batches, whole_text
+from fieldtally.llm.execution import Batches, fill_cores, ids_and_texts, map_batches, prepare_workers, whole_text
 from fieldtally.llm.training_sets import labelled_sample, verdicts
-from fieldtally.operators.sizing import use_all_cores
 
 # How much each feature of a line, between 0 and 1, speaks for boilerplate before anything has been learned.
 RULE_WEIGHTS = {
@@ -159,14 +158,14 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     lines that Viterbi decoding marks as content, is large enough. Of equally good labellings, content wins.
 
     A null or blank text counts 0 throughout and fails. Each row is judged whole and by itself, whatever its id and
-    however often it is repeated. Other columns are ignored. Nothing is shuffled but a table too small to fill the cores.
+    however often it is repeated. Other columns are ignored. A large table is not shuffled.
     """
-    bound_batches(docs.sparkSession)
-    judged = use_all_cores(ids_and_texts(docs)).select("doc_id", _report(F.col("text"), rules).alias("report"))
+    prepare_workers(docs.sparkSession)
+    judged = fill_cores(ids_and_texts(docs)).select("doc_id", _report(F.col("text"), rules).alias("report"))
     return judged.select("doc_id", "report.*")
 
 
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, unchanged."""
-    bound_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(_report(whole_text(), rules)["kept"])

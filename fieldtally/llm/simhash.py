@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from fieldtally.llm.arrays import nest
 from fieldtally.llm.bk_trees import Forest
 from fieldtally.llm.components import connected_components, unite
-from fieldtally.llm.execution import Batches, bound_batches, ids_and_texts, map_batches, store_step, whole_text
+from fieldtally.llm.execution import (
+    Batches,
+    fill_cores,
+    ids_and_texts,
+    map_batches,
+    prepare_workers,
+    store_step,
+    whole_text,
+)
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.sizing import fits_broadcast, spread, use_all_cores
+from fieldtally.operators.sizing import fits_broadcast, spread
 
 SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -125,9 +133,9 @@ def near_duplicate_groups(
     The last two settings do not change the result. Fingerprints meet in a tree if they agree on ``shared_blocks``
     of ``max_distance + shared_blocks`` groups of bits, so a higher value makes more, but smaller, trees.
     """
-    bound_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    prints = store_step(use_all_cores(ids_and_texts(docs)).select("doc_id", hashed), "fingerprints")
+    prints = store_step(fill_cores(ids_and_texts(docs)).select("doc_id", hashed), "fingerprints")
     return _label(prints, max_distance, shared_blocks, shard_size).select("doc_id", "fingerprint", "component_id")
 
 
@@ -137,7 +145,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     It is the one with the smallest ``doc_id``, null last. Rows that share that id are told apart by a hash of
     the text, and then of the whole row, which leaves one of any repeated rows.
     """
-    bound_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     identity = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
     identity = identity.cast("struct<no_id: boolean, doc_id: long, version: long>").alias("identity")
     prints = docs.select(identity, fingerprint(whole_text(), shingle_words).alias("fingerprint"))

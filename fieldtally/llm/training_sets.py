@@ -20,8 +20,8 @@ def training_fold(rows: DataFrame) -> DataFrame:
 
 def verdicts(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``good`` from rows with a ``quality`` of 0 or 1. An id that is given both is left out."""
-    usable = labels.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(quality AS int) AS quality")
-    votes = usable.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("mean"))
+    typed = labels.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(quality AS int) AS quality")
+    votes = typed.dropna().where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("mean"))
     return votes.where("mean IN (0, 1)").selectExpr("doc_id", "mean = 1 AS good")
 
 
@@ -31,4 +31,5 @@ def labelled_sample(docs: DataFrame, judged: DataFrame, max_documents: int) -> D
     An id with several texts gives the first in code point order.
     """
     drawn = judged.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(max_documents)
-    return ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("lot", "good").agg(F.min("text").alias("text"))
+    sample = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id")
+    return sample.groupBy("lot", "good").agg(F.min("text").alias("text"))

@@ -20,7 +20,7 @@ ODD_ROWS = [
     (9002, "", "aa", ""),
     (9003, " \t\n\r\x0b\x0c\n", "aa", "web"),
     (9004, "One", None, "web"),
-    (9005, "ÉCOLE a b   c\x1fd 𝒳\x00y\r\nTwo\x0bwords", "bb", "Web"),
+    (9005, "ÉCOLE a\u00a0b \u2003 c\x1fd 𝒳\x00y\r\nTwo\x0bwords", "bb", "Web"),
     (9006, "the same row comes twice", "aa", "𝒳"),
     (9006, "the same row comes twice", "aa", "𝒳"),
     (9006, "and its id a third time", "aa", "￮"),

@@ -21,7 +21,7 @@ def test_matches_equal_those_of_comparing_every_text_with_every_template(spark):
     pick = random.Random(1)
     wordings = [(name, wording) for name in NOTICES for wording in NOTICES[name]]
     planted = [edited(pick, wording, edits).upper() for _, wording in wordings for edits in (0, 0, 1)]
-    texts = [f"{sentence(pick, pick.randrange(70))}\n{notice} {sentence(pick, pick.randrange(3))}" for notice in planted]
+    texts = [f"{sentence(pick, pick.randrange(70))}\n{one} {sentence(pick, pick.randrange(3))}" for one in planted]
     rows = numbered([*texts, prose(pick), f"{prose(pick, 3000)} All rights\nreserved", "rights reserved, all"])
     rows += [rows[0], (None, *rows[3][1:]), *ODD_ROWS]
     expected = {}
@@ -37,8 +37,11 @@ def test_matches_equal_those_of_comparing_every_text_with_every_template(spark):
 
 def test_own_templates_match_within_a_window_but_not_when_scattered(spark):
     filler = sentence(random.Random(2), 200)
-    texts = [f"{filler} Für den Hausgebrauch frei verwendbar. {filler}", f"für den hausgebrauch frei {filler} hausgebrauch frei verwendbar"]
-    (match,) = scan_licenses(documents(spark, numbered(texts)), {"home": ["FÜR den Hausgebrauch frei verwendbar"]}).collect()
+    # This license is made up for the test.
+    notices = {"home": ["FÜR den Hausgebrauch frei verwendbar"]}
+    whole = f"{filler} Für den Hausgebrauch frei verwendbar. {filler}"
+    scattered = f"für den hausgebrauch frei {filler} hausgebrauch frei verwendbar"
+    (match,) = scan_licenses(documents(spark, numbered([whole, scattered])), notices).collect()
     assert match[:3] == (0, "home", 1) and 190 < match.first_word <= 200 and 205 <= match.end_word < 215
 
 

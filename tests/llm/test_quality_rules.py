@@ -51,7 +51,8 @@ def test_lines_are_labelled_in_context_and_the_content_share_decides(spark):
 
 def test_a_trained_model_separates_held_out_documents(spark):
     pick = random.Random(3)
-    docs = documents(spark, numbered([prose(pick) if n % 4 else junk(pick, prose(pick)) for n in range(300)]) + ODD_ROWS)
+    texts = [prose(pick) if n % 4 else junk(pick, prose(pick)) for n in range(300)]
+    docs = documents(spark, numbered(texts) + ODD_ROWS)
     labels = [(n, int(n % 4 > 0)) for n in range(150)] + [(None, 1), (1, None), (2, 0), (9001, 0), (9006, 1)]
     labels = spark.createDataFrame(labels, "doc_id long, quality int")
     model = fit_line_model(docs, labels)

@@ -55,7 +55,8 @@ def test_a_tree_search_finds_exactly_the_fingerprints_within_the_radius(radius):
     prints = np.unique(np.random.default_rng(radius).integers(-(2**12), 2**12, 400))
     buckets = prints % 3
     forest = Forest.grow(buckets, prints)
-    found = [pair for probe, node in forest.within(buckets, prints, radius) for pair in zip(prints[probe], forest.fingerprint[node])]
+    hits = forest.within(buckets, prints, radius)
+    found = [pair for probe, node in hits for pair in zip(prints[probe], forest.fingerprint[node])]
     near = [(a, b) for a in prints.tolist() for b in prints.tolist() if ((a ^ b) % 2**64).bit_count() <= radius]
     assert sorted(found) == [(a, b) for a, b in near if a % 3 == b % 3]
 

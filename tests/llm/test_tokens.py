@@ -23,13 +23,14 @@ from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, unordered
 
 # Pieces whose tokens depend on their neighbours: white space, contractions, special tokens, marks and jamo.
 TRICKY = [*" \n\t\r.,'!1aAsΣİ蛙😀", "  ", "'re", "'ll", "the", "ing", "<|endoftext|>", "<|startoftext|>", "<|end"]
-TRICKY += [*" \u0085   　\x1c\x00̸̣́각"]
+TRICKY += [*"\u00a0\u0085\u1680\u2003\u2028\u3000\x1c\x00\u0301\u0323\u0338\u1100\u1161\u11a8"]
 
 
 def _hard_texts(pick: random.Random, count: int) -> list[str]:
-    mixed = ["".join(pick.choices(pick.sample(TRICKY, pick.randint(2, 12)), k=pick.randint(0, 900))) for _ in range(count)]
+    alphabets = (pick.sample(TRICKY, pick.randint(2, 12)) for _ in range(count))
+    mixed = ["".join(pick.choices(alphabet, k=pick.randint(0, 900))) for alphabet in alphabets]
     runs = [1500 * piece + "x" for piece in ("a", "ab", " ", "\n", "=", "1", "'s", "蛙")]
-    return [*mixed, *runs, "a" + 900 * "̣" + "̂", prose(pick, 9), prose(pick, 9).replace(" ", "")]
+    return [*mixed, *runs, "a" + 900 * "\u0323" + "\u0302", prose(pick, 9), prose(pick, 9).replace(" ", "")]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -80,7 +81,8 @@ def test_every_row_is_encoded_and_decoded_as_the_library_does(spark, tokenizer_f
 def written(spark, tokenizer_dir, tmp_path):
     """A folder of token files, and each document's id with its token ids."""
     pick, path = random.Random(4), f"{tokenizer_dir}/{BYTE_TOKENIZER}"
-    rows, library = numbered([prose(pick, 1500 if n == 30 else 2) for n in range(40)]) + ODD_ROWS, Tokenizer.from_file(path)
+    rows = numbered([prose(pick, 1500 if n == 30 else 2) for n in range(40)]) + ODD_ROWS
+    library = Tokenizer.from_file(path)
     write_token_files(documents(spark, rows[::-1]), f"{tmp_path}/my tokens", path, end_id=2, file_documents=7)
     expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text, *_ in rows]
     return tmp_path / "my tokens", expected
