@@ -85,9 +85,9 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
-def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, folder: str, native: bool = False) -> DataFrame:
     """Every document without the lines that resemble earlier ones, and the numbers of those lines."""
-    result = line_dedup.dedup_lines(read_table(spark, folder, "documents"))
+    result = line_dedup.dedup_lines(read_table(spark, folder, "documents"), native=native)
     return result.withColumn("n_removed", F.size("removed_lines"))
 
 
@@ -104,5 +104,6 @@ def token_export(
     """Write all documents as token files, and read back every document's offset, length and checksum."""
     target, tokenizer = output_folder(spark, output_dir), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, folder, "documents"), target, tokenizer, END_OF_DOCUMENT)
-    length, checksum = F.size("ids").cast("long"), F.crc32(as_uint32_bytes(F.col("ids")))
-    return read_token_files(spark, target).select("doc_id", "start", length.alias("n_tokens"), checksum.alias("ids_crc32"))
+    length = F.size("ids").cast("long").alias("n_tokens")
+    checksum = F.crc32(as_uint32_bytes(F.col("ids"))).alias("ids_crc32")
+    return read_token_files(spark, target).select("doc_id", "start", length, checksum)

@@ -1,4 +1,4 @@
-"""Removing lines that resemble an earlier line, by an exact set-similarity join in DataFrame operations only.
+"""Removing lines that resemble an earlier line, by an exact set-similarity join.
 
 A line is the set of its words. With words ordered rarest first, two similar lines share a word among the first few
 of each (the prefix filter), have similar sizes (the length filter), and have enough words left after the shared one
@@ -15,19 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import once
-from fieldtally.llm.execution import store_step
+from fieldtally.llm.execution import fill_cores, store_step
+from fieldtally.llm.line_sets import DOCUMENT, PLACE, describe_in_batches, describe_natively, lines_of, words_of
 from fieldtally.operators.joins import lookup, screen
-from fieldtally.operators.sizing import use_all_cores
 
-# Words are counted in this many slots, which bounds the table of rarities that every task holds.
-RARITY_SLOTS = 2**19
 # So many lines of one size around one rare word make a crowd.
 CROWD = 8
 
-# Where a line stands, in the order that decides which of two lines is the earlier.
-_DOCUMENT = ["doc", "version"]
-_PLACE = [*_DOCUMENT, "line_no"]
-_POSTING = [*_PLACE, "size", "left", "parity_0", "parity_1"]
+_POSTING = [*PLACE, "size", "left", "parity_0", "parity_1"]
 _LAST_ID = 2**63 - 1
 
 
@@ -37,53 +32,18 @@ def _keyed(docs: DataFrame, *carried: Column) -> DataFrame:
     return docs.select(doc.alias("doc"), F.xxhash64(text).alias("version"), *carried)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-
-
-def _words(text: str) -> Column:
-    return F.array_remove(F.split(text, r"\s"), "")
-
-
-def _rarities(texts: DataFrame) -> bytes:
-    """For each slot, a byte that grows with the logarithm of how often its words occur in the corpus."""
-    slots = texts.select(F.explode(_words("text")).alias("word")).selectExpr(f"xxhash64(word) & {RARITY_SLOTS - 1} AS slot")
-    levels = slots.groupBy("slot").agg(F.expr("int(2 * log2(count(*)))").alias("level"))
-    table = bytearray(RARITY_SLOTS)
-    for level, members in levels.groupBy("level").agg(F.collect_list("slot")).collect():
-        for slot in members:
-            table[slot] = level
-    return bytes(table)
-
-
-def _distinct_sets(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The first line with each set of words: its place, size, parity map and prefix."""
-    rarities = F.lit(_rarities(texts))
-
-    def ranked(hashed: Column) -> Column:
-        level = F.ascii(F.substring(rarities, hashed.bitwiseAND(RARITY_SLOTS - 1).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    lines = _lines(texts).select(*_PLACE, once(F.sort_array(F.transform(hashes, ranked))).alias("tokens"))
-    may_lack = f"int(size(tokens) * {threshold.denominator - threshold.numerator}L DIV {threshold.denominator})"
-    parity = "aggregate(tokens, 0L, (bits, token) -> if(token & 64L = {}L, bits ^ shiftleft(1L, int(token & 63L)), bits))"
-    described = lines.where("size(tokens) > 0").selectExpr(
-        *_PLACE,
-        "xxhash64(tokens) AS digest",
-        "size(tokens) AS size",
-        f"{parity.format(0)} AS parity_0",
-        f"{parity.format(64)} AS parity_1",
-        f"transform(slice(tokens, 1, {may_lack} + 1), token -> int(shiftright(shiftleft(token, 8), 32))) AS prefix",
-    )
-    firsts = described.groupBy("digest", "size", "parity_0", "parity_1").agg(F.min(F.struct(*_PLACE, "prefix")).alias("first"))
-    return store_step(firsts.select("first.*", "size", "parity_0", "parity_1"), "line-sets")
+def _distinct_sets(described: DataFrame, threshold: Fraction) -> DataFrame:
+    """The first line with each set of words, with the number of its words that lie ``beyond`` its prefix."""
+    identity = ["size", "parity_0", "parity_1"]
+    firsts = described.groupBy("digest", *identity).agg(F.min(F.struct(*PLACE, "prefix")).alias("first"))
+    beyond = F.expr(f"int((size * {threshold.numerator}L - 1) DIV {threshold.denominator})")
+    return store_step(firsts.select("first.*", *identity), "line-sets").withColumn("beyond", beyond)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each ``token`` of a prefix, with the number of words ``left`` from it on."""
     tokens = sets.select("*", F.posexplode("prefix").alias("at", "token"))
-    return tokens.withColumn("left", F.col("size") - F.col("at")).select("token", *_POSTING)
+    return tokens.withColumn("left", F.expr("size(prefix) - at + beyond")).select("token", *_POSTING)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
@@ -92,9 +52,9 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> Da
     sizes = "(a.size + b.size)"
     differing = "bit_count(a.parity_0 ^ b.parity_0) + bit_count(a.parity_1 ^ b.parity_1)"
     filters = [
+        f"{total}L * ({differing}) <= {total - 2 * shared}L * {sizes}",
         f"{threshold.denominator}L * least(a.size, b.size) >= {shared}L * greatest(a.size, b.size)",
         f"{total}L * least(a.left, b.left) >= {shared}L * {sizes}",
-        f"{total}L * ({sizes} - ({differing})) >= {2 * shared}L * {sizes}",
         "(b.doc, b.version, b.line_no) < (a.doc, a.version, a.line_no)",
     ]
     pairs = later.alias("a").join(earlier.alias("b"), F.expr(" AND ".join(["a.token = b.token", *filters])))
@@ -102,60 +62,68 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> Da
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """The places of the later lines of those pairs whose words reach the threshold. Only their lines are split again."""
+    """The places of the later lines of the pairs whose words reach the threshold. Only these are split again."""
     pairs = store_step(candidates.distinct(), "line-candidates")
     if pairs.isEmpty():
         return pairs.select("later.*")
-    places = pairs.select(F.inline(F.array("later", "earlier")))
-    lines = screen(_lines(screen(texts, places, "doc")), places, *_PLACE).join(places, _PLACE, "left_semi").distinct()
-    sets = lines.select(F.struct(*_PLACE).alias("place"), F.array_distinct(_words("line")).alias("words"))
-    sets = store_step(sets, "candidate-lines")
-    both = pairs.join(sets.toDF("earlier", "theirs"), "earlier").join(sets.toDF("later", "ours"), "later")
+    places = pairs.select(F.inline(F.array("later", "earlier"))).distinct()
+    lines = screen(lines_of(screen(texts, places, "doc")), places, *PLACE).join(places, PLACE, "left_semi").distinct()
+    lines = store_step(lines.select(F.struct(*PLACE).alias("place"), "line"), "candidate-lines")
+    both = pairs.join(lines.toDF("earlier", "theirs"), "earlier").join(lines.toDF("later", "ours"), "later")
+    for side in ("ours", "theirs"):
+        both = both.withColumn(side, once(F.array_distinct(words_of(side))))
     shared, sizes = F.size(F.array_intersect("ours", "theirs")).cast("long"), F.size("ours") + F.size("theirs")
     similar = shared * (threshold.numerator + threshold.denominator) >= sizes.cast("long") * threshold.numerator
     return store_step(both.where(similar).select("later.*").distinct(), "matched-lines")
 
 
 def _leader_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with the first line of a crowd; at most one for each posting."""
-    anchors = sets.select("*", F.explode(F.array(F.array_min("prefix"), F.array_max("prefix"))).alias("anchor"))
+    """At most one pair for each line, with an early member of a crowd.
+
+    Each token's leader is the first of a different half of the crowd, so one untypical member cannot mislead it all.
+    """
+    anchors = sets.withColumn("anchor", F.array_min("prefix"))
     crowds = anchors.groupBy("anchor", "size").count().where(F.col("count") >= CROWD)
     members = lookup(anchors, store_step(crowds.drop("count"), "line-crowds"), ["anchor", "size"], "left_semi")
-    leaders = _postings(members).groupBy("token").agg(F.min(F.struct(*_POSTING)).alias("first"))
+    halves = _postings(members).where(F.xxhash64("token", *PLACE) < 0).groupBy("token")
+    leaders = halves.agg(F.min(F.struct(*_POSTING)).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     leaders = store_step(leaders.select("token", "first.*"), "line-leaders")
-    return _candidates(screen(_postings(sets), leaders, "token"), leaders, threshold)
+    pairs = _candidates(screen(_postings(sets), leaders, "token"), leaders, threshold)
+    return pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))
 
 
-def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _first_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFrame:
     """The places of the lines with a word that match no earlier line."""
-    sets = _distinct_sets(texts, threshold)
+    describe = describe_natively if native else describe_in_batches
+    sets = _distinct_sets(describe(fill_cores(texts), threshold), threshold)
     led = _verified(texts, _leader_candidates(sets, threshold), threshold)
-    still_open = sets.join(led, _PLACE, "left_anti")
+    still_open = sets.join(led, PLACE, "left_anti")
     # Both joins read one shuffle of the open postings, which are nearly all of them.
-    probes, settled = _postings(still_open), _postings(sets.join(led, _PLACE, "left_semi"))
+    probes, settled = _postings(still_open), _postings(sets.join(led, PLACE, "left_semi")).hint("shuffle_hash")
     candidates = _candidates(probes, probes, threshold).unionByName(_candidates(probes, settled, threshold))
-    return sets.select(*_PLACE).join(led.unionByName(_verified(texts, candidates, threshold)), _PLACE, "left_anti")
+    return sets.select(*PLACE).join(led.unionByName(_verified(texts, candidates, threshold)), PLACE, "left_anti")
 
 
-def _deduplicated(docs: DataFrame, similarity: float) -> DataFrame:
+def _deduplicated(docs: DataFrame, similarity: float, native: bool) -> DataFrame:
     """Each original ``row`` with its new ``text``, its ``n_lines`` and its ``removed_lines``."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
-    texts = use_all_cores(_keyed(docs, F.col("text").cast("string")))
-    firsts = _first_lines(texts, Fraction(similarity).limit_denominator(10**6))
-    staying = store_step(firsts.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("firsts")), "first-lines")
-    rows = _keyed(docs, F.struct("*").alias("row")).join(staying.hint("shuffle_hash"), _DOCUMENT, "left")
+    texts = _keyed(docs, F.col("text").cast("string"))
+    firsts = _first_lines(texts, Fraction(similarity).limit_denominator(10**6), native)
+    staying = store_step(firsts.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("firsts")), "first-lines")
+    rows = _keyed(docs, F.struct("*").alias("row")).join(staying.hint("shuffle_hash"), DOCUMENT, "left")
     worded = r"array_remove(transform(lines, (line, at) -> if(line RLIKE '\\S', at, -1)), -1)"
+    removed = f"coalesce(array_except({worded}, coalesce(firsts, array())), array())"
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), at -> lines[at])"
     return (
         rows.select("row", "firsts", once(F.split(F.col("row.text").cast("string"), "\n")).alias("lines"))
-        .withColumn("removed_lines", once(F.expr(f"coalesce(array_except({worded}, coalesce(firsts, array())), array())")))
+        .withColumn("removed_lines", once(F.expr(removed)))
         .withColumn("text", F.when(F.col("lines").isNotNull(), F.array_join(F.expr(kept), "\n")))
         .select("row", "text", F.expr("coalesce(array_size(lines), 0)").alias("n_lines"), "removed_lines")
     )
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, native: bool = True) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that remains, its former ``n_lines``, and its ``removed_lines``, from 0.
 
     A line goes if the Jaccard similarity of its words with those of any earlier line, removed or not and in any
@@ -163,13 +131,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     are ordered by ``doc_id``, null last, then by a hash of the text, then by position. Lines without a word stay,
     and a null text stays null. Rows with the same id and text are one document, and each gets its result. Other
     columns are ignored. Words and sets of words are told apart by hashes of 56 bits or more before verification.
+
+    If ``native``, no Python runs on the executors. Otherwise words are counted and ordered on Arrow batches, which
+    gives the same result for less processor time.
     """
-    result = _deduplicated(docs.select(F.col("doc_id").cast("long"), "text"), similarity)
+    result = _deduplicated(docs.select(F.col("doc_id").cast("long"), "text"), similarity, native)
     return result.select("row.doc_id", "text", "n_lines", "removed_lines")
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, native: bool = True) -> DataFrame:
     """All columns of ``docs`` with the text of :func:`dedup_lines`. A row that loses its last word goes."""
-    result = _deduplicated(docs, similarity).withColumn("text", once(F.col("text")))
+    result = _deduplicated(docs, similarity, native).withColumn("text", once(F.col("text")))
     remaining = result.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ import corpus_pipeline
 from fieldtally.llm import execution, jobs
 from tests.llm.corpus import ODD_ROWS, documents, unordered
 
-NATIVE_JOBS = [jobs.source_mix, jobs.license_scan, jobs.deduplicated_lines]
+NATIVE_JOBS = [jobs.source_mix, jobs.license_scan, partial(jobs.deduplicated_lines, native=True)]
 LEADING_COLUMNS = {
     jobs.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
     jobs.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
@@ -52,7 +53,10 @@ def test_no_step_of_a_native_job_calls_python_or_pairs_all_rows(spark, sample_di
 
 @pytest.mark.parametrize(
     ("job", "answer", "table", "truth"),
-    [(jobs.quality_scores, "predicted", "labels", "quality"), (jobs.document_languages, "lang_pred", "documents", "lang")],
+    [
+        (jobs.quality_scores, "predicted", "labels", "quality"),
+        (jobs.document_languages, "lang_pred", "documents", "lang"),
+    ],
 )
 def test_models_are_right_on_the_held_out_fifth(spark, sample_dir, job, answer, table, truth):
     known, rows = _column(sample_dir, table, truth), job(spark, str(sample_dir)).collect()
@@ -62,7 +66,8 @@ def test_models_are_right_on_the_held_out_fifth(spark, sample_dir, job, answer,
 
 def test_digests_are_those_of_the_tokenizers_own_ids(spark, sample_dir, tokenizer_dir):
     texts = _column(sample_dir, "documents", "text")
-    by_word, by_byte = (Tokenizer.from_file(f"{tokenizer_dir}/{name}") for name in (jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER))
+    by_word = Tokenizer.from_file(f"{tokenizer_dir}/{jobs.WORD_TOKENIZER}")
+    by_byte = Tokenizer.from_file(f"{tokenizer_dir}/{jobs.BYTE_TOKENIZER}")
     round_trips, exports, start = [], [], 0
     for doc_id, text in sorted(texts.items()):
         ids, stored = by_word.encode(text).ids, np.array([*by_byte.encode(text).ids, 2], "<u4")

@@ -35,31 +35,34 @@ def _rows() -> list[tuple]:
     return [*rows, (0, rows[0][1] + "\n\nmore", None, None), (None, *rows[1][1:]), *ODD_ROWS]
 
 
+@pytest.mark.parametrize("native", [True, False])
 @pytest.mark.parametrize(("session", "similarity"), [("spark", "0.8"), ("shuffling_spark", "0.5"), ("spark", "1")])
-def test_removed_lines_equal_those_of_comparing_all_pairs(request, session, similarity):
+def test_removed_lines_equal_those_of_comparing_all_pairs(request, session, similarity, native):
     docs = documents(request.getfixturevalue(session), _rows())
     ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).select("doc_id", "text").collect()
     expected = _compare_all_pairs(list(map(tuple, ordered)), Fraction(similarity))
-    assert unordered(dedup_lines(docs, float(similarity)).collect()) == unordered(expected)
+    assert unordered(dedup_lines(docs, float(similarity), native).collect()) == unordered(expected)
 
 
-def test_a_removed_line_still_removes_later_ones_and_an_emptied_document_goes(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_a_removed_line_still_removes_later_ones_and_an_emptied_document_goes(spark, native):
     long_line = sentence(random.Random(2), 60_000)
     texts = ["a b c d\n\nx y", "a b c d e\nY X", "b c d e\n \ny x x", None, long_line, f"{long_line} more\nend"]
     docs = documents(spark, numbered(texts))
-    cleaned = remove_repeated_lines(docs)
+    cleaned = remove_repeated_lines(docs, native=native)
     assert cleaned.dtypes == docs.dtypes
     assert dict(cleaned.select("doc_id", "text").collect()) == {0: texts[0], 1: "Y X", 3: None, 4: long_line, 5: "end"}
 
 
-def test_a_crowd_of_near_copies_is_not_paired_with_itself(spark, monkeypatch):
+def test_a_crowd_of_near_copies_is_not_paired_with_itself_even_after_an_untypical_first_member(spark, monkeypatch):
     pick, pairs, verified = random.Random(3), [], line_dedup._verified
     line = sentence(pick, 50)
+    untypical = " ".join(line.split()[:30])
 
     def counting(texts, candidates, threshold):
         pairs.append(candidates.count())
         return verified(texts, candidates, threshold)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    result = dedup_lines(documents(spark, numbered([edited(pick, line, 1) for _ in range(2000)])))
-    assert result.where("text != ''").count() == 1 and sum(pairs) < 15 * 2000
+    result = dedup_lines(documents(spark, numbered([untypical, *(edited(pick, line, 1) for _ in range(2000))])))
+    assert result.where("text != ''").count() == 2 and sum(pairs) < 15 * 2000
