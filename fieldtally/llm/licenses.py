@@ -105,14 +105,15 @@ def _windows(docs: DataFrame, templates: DataFrame, groups: Column, width: int)
     familiar = F.array_remove(F.expr(_per_shingle(f"if({is_known}, at, -1)", width)), -1)
     blocks = "array_distinct(transform(familiar, at -> at - at % stride))"
     starts = f"array_distinct(flatten(transform({blocks}, at -> array(greatest(at - stride, 0), at))))"
+    # Windows are cut before they become rows, since each row would otherwise copy all words of its text.
+    passages = f"transform({starts}, at -> struct(at, slice(words, at + 1, 2 * stride + {width - 1})))"
     return (
         fill_cores(ids_and_texts(docs))
         .select("doc_id", once(_words("text")).alias("words"))
         .withColumn("familiar", once(familiar))
         .where("size(familiar) > 0")
         .select("*", F.explode(groups).alias("stride", "group"))
-        .withColumn("first_word", F.explode(F.expr(starts)))
-        .withColumn("words", once(F.expr(f"slice(words, first_word + 1, 2 * stride + {width - 1})")))
+        .select("doc_id", "stride", "group", F.inline(F.expr(passages)).alias("first_word", "words"))
         .where(F.size(familiar) >= F.col("group.needed"))
         .withColumn("shingles", once(_distinct_shingles(width)))
         .selectExpr("doc_id", "first_word", "first_word + size(words) AS end_word", "stride", "group.bands", "shingles")

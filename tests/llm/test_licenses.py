@@ -45,6 +45,12 @@ def test_own_templates_match_within_a_window_but_not_when_scattered(spark):
     assert match[:3] == (0, "home", 1) and 190 < match.first_word <= 200 and 205 <= match.end_word < 215
 
 
+def test_a_long_text_that_is_full_of_notices_reports_the_first(spark):
+    text = 500 * f"{sentence(random.Random(3), 200)} All rights reserved.\n"
+    (match,) = scan_licenses(documents(spark, numbered([text]))).collect()
+    assert match == (0, "All-Rights-Reserved", 1, 199, 203)
+
+
 @pytest.mark.parametrize(("template", "window", "shared"), [(1, 2, 1), (5, 16, 4), (26, 64, 21)])
 def test_bands_bound_the_chance_of_missing_the_weakest_match(template, window, shared):
     in_one_band, bands = (shared / (template + window - shared)) ** 2, ScanSettings().bands(template, window)
