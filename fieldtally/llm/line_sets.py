@@ -133,7 +133,7 @@ def _describe_batch(batch: pa.RecordBatch, levels: np.ndarray, threshold: Fracti
 
 
 def describe_in_batches(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """On Arrow batches, in well under half the time, since Spark interprets its functions on arrays item by item."""
+    """On Arrow batches, in less time, since Spark interprets its functions on arrays item by item."""
     levels = texts.sparkSession.sparkContext.broadcast(_array_levels(texts))
 
     def describe(batches: Batches) -> Batches:

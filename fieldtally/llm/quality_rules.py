@@ -24,7 +24,7 @@ RULE_WEIGHTS = {
     "unfinished": 1.0,
     "duplicate": 5.0,
     "repetition": 3.0,
-    "outermost": 0.5,
+    "short_and_outermost": 0.5,
     "stock_phrase": 5.0,
 }
 RULE_MODEL = ChainCrf(tuple(RULE_WEIGHTS.values()), switch_cost=0.75)
@@ -83,6 +83,7 @@ def _measure(texts: pa.Array) -> _Lines:
     repeats = np.bincount(line, arrays.triple_repeats(words, owner[line]) > 1, len(lines))
     duplicate = ~arrays.run_starts(np.maximum.accumulate(arrays.codes(owner * len(lines) + arrays.codes(lines))))
     symbols, marks, capitals, digits = _count_bytes(lines, _SYMBOLS, _MARKS, bytes(range(65, 91)), b"0123456789")
+    outermost = arrays.run_starts(owner) | arrays.run_starts(owner[::-1])[::-1]
     features = {
         "always": np.ones(len(lines)),
         "length": np.minimum(np.log(n_words) / np.log(_LONG_LINE_WORDS), 1),
@@ -92,7 +93,7 @@ def _measure(texts: pa.Array) -> _Lines:
         "unfinished": ~_matches(lines, _SENTENCE_END),
         "duplicate": duplicate,
         "repetition": repeats / n_words,
-        "outermost": arrays.run_starts(owner) | arrays.run_starts(owner[::-1])[::-1],
+        "short_and_outermost": (n_words <= _TEMPLATE_WORDS) & outermost,
         "stock_phrase": _matches(lines, _STOCK_PHRASES) & (n_words < _LONG_LINE_WORDS),
     }
     counts = dict(zip(_COUNTS, (n_words, chars, symbols, duplicate, repeats)))
