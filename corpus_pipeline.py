@@ -7,7 +7,7 @@ names, and give no rows for no rows. The operators of ``fieldtally.llm`` state w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm import bpe, jobs, line_dedup, mixing, quality_rules, simhash
+from fieldtally.llm import jobs, line_dedup, mixing, quality_rules, simhash
 from fieldtally.llm.execution import store_step
 from fieldtally.llm.tokenizing import tokenizer_path
 
@@ -35,8 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number, and digests of them and of the text that they decode to."""
-    tokenizer = tokenizer_path(jobs.WORD_TOKENIZER)
-    return jobs.with_digests(bpe.encode_documents(docs, tokenizer), tokenizer)
+    return jobs.encode_with_digests(docs, tokenizer_path(jobs.WORD_TOKENIZER), with_ids=True)
 
 
 STAGES = [

@@ -5,7 +5,7 @@ Neighbours are then joined level by level, and only a window around each join is
 """
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import nest
-from fieldtally.llm.execution import Batches, prepare_workers, ids_and_texts, map_batches
-from fieldtally.llm.tokenizing import encoder_for, ship_tokenizer
-from fieldtally.operators.sizing import use_all_cores
+from fieldtally.llm.execution import Batches, fill_cores, ids_and_texts, map_batches, prepare_workers
+from fieldtally.llm.tokenizing import Encoder, encoder_for, pack_ids, ship_tokenizer
 
 FIRST_WINDOW_CHARS = 64
 AGREEING_TOKENS = 8
+FORMS = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 
 class Span(NamedTuple):
@@ -76,45 +76,59 @@ def join_tree(leaves: list[Span], encode: Callable[[str], np.ndarray]) -> Span:
     return concatenate(join_tree(leaves[:middle], encode), join_tree(leaves[middle:], encode), encode)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384) -> DataFrame:
-    """Per row: ``doc_id`` and the ``ids`` of its whole text, as the tokenizer gives them without special tokens added.
+def _encode_leaves(batch: pa.RecordBatch, encoder: Encoder) -> pa.ListArray:
+    return encoder.encode(batch["text"])
+
+
+def _join_trees(batch: pa.RecordBatch, encoder: Encoder) -> pa.ListArray:
+    trees = ([Span(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in row] for row in batch["leaves"])
+    ids = [join_tree(leaves, encoder.encode_one).ids for leaves in trees]
+    return nest(np.concatenate(ids), np.array(list(map(len, ids))))
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, forms: Sequence[str] = ("ids",), leaf_chars: int = 16_384
+) -> DataFrame:
+    """Per row: ``doc_id`` and the tokens of its whole text, as the tokenizer gives them without adding special ones.
+
+    They come in the chosen ``forms``: as an array of ``ids``, as ``packed_ids`` of four little-endian bytes each, or
+    ``decoded`` to a text again. All are made in one pass, so that a task needs only one Python worker.
 
     A text of up to ``leaf_chars`` bytes is a tree of one leaf, and is encoded where it is read. A null text is
     empty and has no ids. Every row gives a row, whatever its id, though a long one that is repeated is encoded
     only once. Other columns are ignored.
     """
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be positive")
+    if leaf_chars < 1 or not forms or set(forms) - set(FORMS):
+        raise ValueError(f"leaf_chars must be positive, and forms some of {list(FORMS)}")
     definition = ship_tokenizer(docs.sparkSession, tokenizer_file)
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return encoder_for(definition.value).encode(texts)
+    def with_tokens(rows: DataFrame, kept: list[str], wanted: Sequence[str], ids_of: Callable) -> DataFrame:
+        def run(batches: Batches) -> Batches:
+            for batch in batches:
+                encoder = encoder_for(definition.value)
+                ids = ids_of(batch, encoder)
+                as_form = {"ids": lambda same: same, "packed_ids": pack_ids, "decoded": encoder.decode}
+                tokens = {form: as_form[form](ids) for form in wanted}
+                yield pa.record_batch({name: batch[name] for name in kept} | tokens)
+
+        columns = [rows.select(kept).schema.toDDL(), *(f"{form} {FORMS[form]}" for form in wanted)]
+        return map_batches(rows, run, ", ".join(columns))
 
     @F.arrow_udf("array<string>")
     def halved(texts: pa.Array) -> pa.Array:
         return pa.array([halve(text, leaf_chars) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    def join_leaves(batches: Batches) -> Batches:
-        for batch in batches:
-            encode = encoder_for(definition.value).encode_one
-            trees = (
-                [Span(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in row] for row in batch["leaves"]
-            )
-            ids = [join_tree(leaves, encode).ids for leaves in trees]
-            lists = nest(np.concatenate(ids), np.array(list(map(len, ids))))
-            yield batch.select(["doc_id", "repeats"]).append_column("ids", lists)
-
     texts, is_long = ids_and_texts(docs), F.octet_length("text") > leaf_chars
     version = F.sha2("text", 256).alias("version")
     leaves = texts.where(is_long).select("doc_id", version, halved("text").alias("leaves"))
     leaves = leaves.select("doc_id", "version", F.posexplode("leaves").alias("place", "text"))
-    leaves = leaves.groupBy(leaves.columns).agg(F.count("*").alias("repeats")).withColumn("ids", encoded("text"))
+    leaves = leaves.groupBy(leaves.columns).agg(F.count("*").alias("repeats"))
+    leaves = with_tokens(leaves, leaves.columns, ["ids"], _encode_leaves)
     in_order = F.sort_array(F.collect_list(F.struct("place", "text", "ids")))
     trees = leaves.groupBy("doc_id", "version", "repeats").agg(in_order.alias("leaves"))
-    long = map_batches(trees, join_leaves, "doc_id long, repeats long, ids array<int>")
-    long = long.select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc_id", "ids")
-    return use_all_cores(texts.where(~is_long)).select("doc_id", encoded("text").alias("ids")).unionByName(long)
+    long = with_tokens(trees, ["doc_id", "repeats"], forms, _join_trees)
+    long = long.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).drop("repeats")
+    return with_tokens(fill_cores(texts.where(~is_long)), ["doc_id"], forms, _encode_leaves).unionByName(long)
 
 
 def decoded(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
@@ -124,8 +138,6 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokenizer = encoder_for(definition.value).tokenizer
-        rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in lists)
-        return pa.array([tokenizer.decode(row, skip_special_tokens=False) for row in rows], pa.string())
+        return encoder_for(definition.value).decode(lists)
 
-    return decode(ids)
+    return decode(F.coalesce(ids, F.array()))

@@ -7,7 +7,7 @@ from fieldtally.llm import bpe, language, licenses, line_dedup, mixing, quality_
 from fieldtally.llm.neighbour_graph import build_graph
 from fieldtally.llm.neighbour_search import search_graph
 from fieldtally.llm.token_files import read_token_files, write_token_files
-from fieldtally.llm.tokenizing import as_uint32_bytes, tokenizer_path
+from fieldtally.llm.tokenizing import tokenizer_path
 from fieldtally.llm.training_sets import held_out, training_fold
 from fieldtally.sources import files
 from fieldtally.sources.scratch import output_folder
@@ -59,18 +59,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    return with_digests(bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer), tokenizer).drop("ids")
+    return encode_with_digests(read_table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
 
 
-def with_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encoded documents with what it takes to check them: their length, and digests of ids and decoded text."""
-    return encoded.select(
+def encode_with_digests(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
+    """What it takes to check each document's encoding: its length, and digests of its ids and decoded text."""
+    kept = ["ids"] if with_ids else []
+    return bpe.encode_documents(docs, tokenizer_file, ["packed_ids", "decoded", *kept]).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(as_uint32_bytes(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(encoded.sparkSession, F.col("ids"), tokenizer_file), 256).alias("decoded_sha256"),
-        "ids",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        *kept,
     )
 
 
@@ -104,6 +104,5 @@ def token_export(
     """Write all documents as token files, and read back every document's offset, length and checksum."""
     target, tokenizer = output_folder(spark, output_dir), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, folder, "documents"), target, tokenizer, END_OF_DOCUMENT)
-    length = F.size("ids").cast("long").alias("n_tokens")
-    checksum = F.crc32(as_uint32_bytes(F.col("ids"))).alias("ids_crc32")
-    return read_token_files(spark, target).select("doc_id", "start", length, checksum)
+    stored = read_token_files(spark, target, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")

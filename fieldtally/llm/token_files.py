@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.arrays import nest, run_starts
 from fieldtally.llm.execution import BATCH_BYTES, Batches, ids_and_texts, map_batches, store_step
 from fieldtally.llm.seekable import FrameReader, FrameWriter
-from fieldtally.llm.tokenizing import encoder_for, ship_tokenizer
+from fieldtally.llm.tokenizing import encoder_for, pack_ids, ship_tokenizer
 from fieldtally.session import task_count
 from fieldtally.sources import files
 
@@ -95,7 +95,7 @@ def write_token_files(
     written.withColumn("start", start).write.parquet(f"{folder}/manifest.parquet")
 
 
-def _read_file(folder: str, name: str, start: int, wanted: frozenset[int] | None) -> Batches:
+def _read_file(folder: str, name: str, start: int, wanted: frozenset[int] | None, packed: bool) -> Batches:
     system, path = _open_folder(folder)
     with system.open_input_file(f"{path}/{name}") as stream:
         reader = FrameReader(stream)
@@ -107,13 +107,17 @@ def _read_file(folder: str, name: str, start: int, wanted: frozenset[int] | None
         batch_no = np.cumsum(reader.payload_sizes[frames]) // BATCH_BYTES
         for chosen in np.split(frames, np.flatnonzero(run_starts(batch_no)))[1:]:
             ids = np.frombuffer(b"".join(map(reader.payload, chosen.tolist())), kind).astype(np.int32)
-            columns = {"doc_id": doc_ids.take(chosen), "start": starts[chosen], "ids": nest(ids, lengths[chosen])}
-            yield pa.record_batch(columns)
+            lists = nest(ids, lengths[chosen])
+            columns = [doc_ids.take(chosen), starts[chosen], pack_ids(lists) if packed else lists]
+            yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
 
-def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids before the document) and ``ids``, of all documents or of ``doc_ids``.
 
+    The ids are an array or, if ``packed``, four little-endian bytes each.
     Only files whose range holds a requested id are opened, and only the requested frames are unpacked. Unknown
     ids give no row. A frame that does not match its checksum raises ``CorruptFileError``.
     """
@@ -122,7 +126,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     def read(batches: Batches) -> Batches:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from _read_file(uri, entry["file"], entry["start"], wanted)
+                yield from _read_file(uri, entry["file"], entry["start"], wanted, packed)
 
     manifest = spark.read.schema(f"{_WRITTEN}, start long").parquet(f"{folder}/manifest.parquet")
     if wanted is not None:
@@ -130,4 +134,4 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
         first, last = F.col("first_doc_id"), F.col("last_doc_id")
         manifest = manifest.where(F.exists(requested, lambda doc_id: doc_id.between(first, last)))
     entries = manifest.select("file", "start").repartition(task_count(spark))
-    return map_batches(entries, read, "doc_id long, start long, ids array<int>")
+    return map_batches(entries, read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")

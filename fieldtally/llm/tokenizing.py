@@ -3,21 +3,21 @@
 import json
 import os
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fieldtally.llm import arrays
 from fieldtally.sources import files
 
-_WORDS_REMEMBERED, _LONGEST_REMEMBERED = 500_000, 64
-_WORDS_PER_CALL = 1024
+_REMEMBERED_BYTES = 16 * 2**20
+_PIECES_PER_CALL = 1024
 
 # The split pattern of word-level BPE files, which drops white space and parts letters from punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,9 +51,8 @@ def _splits_at_words(definition: str) -> bool:
     return (
         (by_words or _BYTE_SPLITTER.items() <= splitter.items())
         and all(step in _LOCAL_NORMALIZERS or by_words and step == _SQUEEZE_SPACES for step in normalizers)
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in setup["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] for token in setup["added_tokens"])
+        and not any(set(token["content"]) & set(" \n.,") for token in setup["added_tokens"])
     )
 
 
@@ -77,32 +76,52 @@ class Encoder:
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self._by_words = _splits_at_words(definition)
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_pieces, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def _packed_ids(self, pieces: np.ndarray) -> list[bytes]:
-        packed = list(map(self._remembered.get, pieces))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            indexes = new[start : start + _WORDS_PER_CALL]
-            words = pieces[indexes]
-            encodings = self.tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)
-            for index, word, encoding in zip(indexes, words, encodings):
-                packed[index] = array("i", encoding.ids).tobytes()
-                if len(self._remembered) < _WORDS_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
-                    self._remembered[word] = packed[index]
-        return packed
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        ids, lengths = array("i"), array("i")
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            texts = pieces.slice(start, _PIECES_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return arrays.nest(np.asarray(ids), np.asarray(lengths))
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        """Only new pieces go to the tokenizer. The first ones seen, which hold the common ones, are remembered."""
+        place = pc.index_in(pieces, self._known_pieces).fill_null(-1).to_numpy().copy()
+        new = pieces.filter(place < 0)
+        place[place < 0] = len(self._known_pieces) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        if self._known_pieces.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), ids
+        return ids.take(place)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, exactly as if it were encoded in one call."""
         content, bounds = arrays.raw_bytes(texts)
         cuts = arrays.sorted_distinct(np.append(bounds, _word_cuts(content)) if self._by_words else bounds)
         pieces = arrays.cut_bytes(content, cuts).dictionary_encode()
-        distinct = pa.array(self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, offsets = arrays.raw_bytes(distinct.take(pieces.indices))
-        return arrays.nest(ids.view(np.int32), np.diff(offsets[np.searchsorted(cuts, bounds)]) // 4)
+        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """Each id's token, and null for those without one and for the id after the last."""
+        return pa.array(map(self.tokenizer.id_to_token, range(self.largest_id + 2)), pa.string())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids. A tokenizer without a decoder joins its known tokens with spaces."""
+        if self.tokenizer.decoder:
+            rows = (row.values.to_numpy().tolist() for row in lists)
+            return pa.array([self.tokenizer.decode(row, skip_special_tokens=False) for row in rows], pa.string())
+        ids, owner = arrays.flatten(lists)
+        tokens = self._spellings.take(np.minimum(ids.to_numpy(), self.largest_id + 1))
+        lengths = np.bincount(owner[tokens.is_valid().to_numpy(zero_copy_only=False)], minlength=len(lists))
+        return pc.binary_join(arrays.nest(tokens.drop_null(), lengths), " ")
 
 
 @lru_cache(maxsize=1)
@@ -112,12 +131,7 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def as_uint32_bytes(ids: Column) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers, for digests."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = lists.offsets.to_numpy()
-        return arrays.cut_bytes(lists.flatten().to_numpy().astype("<u4"), 4 * (offsets - offsets[0]))
-
-    return pack(ids)
+def pack_ids(lists: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers, which Spark can digest by itself."""
+    offsets = lists.offsets.to_numpy()
+    return arrays.cut_bytes(lists.flatten().to_numpy().astype("<u4"), 4 * (offsets - offsets[0]))
