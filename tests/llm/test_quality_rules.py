@@ -41,7 +41,7 @@ def test_counts_equal_those_of_plain_python_and_the_filter_follows_the_verdict(s
 def test_lines_are_labelled_in_context_and_the_content_share_decides(spark):
     pick = random.Random(2)
     menu = ["HOME | NEWS | SHOP", "Our team", "Sign in >> Subscribe"]
-    body = [sentence(pick, 40), "Our team", "", sentence(pick, 40)]
+    body = [sentence(pick, 40), "Our work", "", sentence(pick, 40)]
     listing = [" | ".join(words_of(sentence(pick, 100)))]
     texts = ["\n".join(menu + body + ["We use cookies"]), "\n".join(body + listing)]
     page, list_page = judge_documents(documents(spark, numbered(texts))).orderBy("doc_id").collect()
