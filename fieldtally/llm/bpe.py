@@ -121,7 +121,8 @@ def encode_documents(
     texts, is_long = ids_and_texts(docs), F.octet_length("text") > leaf_chars
     version = F.sha2("text", 256).alias("version")
     leaves = texts.where(is_long).select("doc_id", version, halved("text").alias("leaves"))
-    leaves = leaves.select("doc_id", "version", F.posexplode("leaves").alias("place", "text"))
+    # Before an inner explode, Spark would halve each text a second time to see that it has leaves.
+    leaves = leaves.select("doc_id", "version", F.posexplode_outer("leaves").alias("place", "text"))
     leaves = leaves.groupBy(leaves.columns).agg(F.count("*").alias("repeats"))
     leaves = with_tokens(leaves, leaves.columns, ["ids"], _encode_leaves)
     in_order = F.sort_array(F.collect_list(F.struct("place", "text", "ids")))
