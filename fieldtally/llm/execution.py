@@ -48,8 +48,8 @@ def store_step(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to keep all cores busy."""
-    return use_all_cores(rows)
+    """Deal out a table that is too small to keep all cores busy, in turn, since any of its values may be common."""
+    return use_all_cores(rows, by_key=False)
 
 
 def whole_text() -> Column:
