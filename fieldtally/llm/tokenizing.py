@@ -2,7 +2,7 @@
 
 import json
 import os
-from array import array
+import re
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from fieldtally.llm import arrays
 from fieldtally.sources import files
 
 _REMEMBERED_BYTES = 16 * 2**20
-_PIECES_PER_CALL = 1024
+_PIECES_PER_CALL = 512
 
 # The split pattern of word-level BPE files, which drops white space and parts letters from punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -76,26 +76,33 @@ class Encoder:
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self._by_words = _splits_at_words(definition)
+        added = self.tokenizer.get_added_tokens_decoder().values() if self._by_words else []
+        plain = (token.content for token in added if not token.normalized and not token.single_word)
+        self._divider = next((content for content in plain if re.fullmatch(r"<\|\w+\|>", content)), None)
         self._known_pieces, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = array("i"), array("i")
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = pieces.slice(start, _PIECES_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                lengths.append(len(encoding))
-        return arrays.nest(np.asarray(ids), np.asarray(lengths))
+        """No token spans a special one, so pieces that do not hold it are encoded as one text, with it between them."""
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        if self._divider:
+            ids = self.encode_one(self._divider.join([*texts, ""]))
+            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(self._divider))
+            if len(ends) == len(texts):
+                return arrays.nest(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        return pa.array(map(self.encode_one, texts), self._known_ids.type)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         """Only new pieces go to the tokenizer. The first ones seen, which hold the common ones, are remembered."""
-        place = pc.index_in(pieces, self._known_pieces).fill_null(-1).to_numpy().copy()
+        # Looking the known pieces up among these builds a far smaller hash table than the other way round.
+        found, place = pc.index_in(self._known_pieces, pieces), np.full(len(pieces), -1)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = pieces.filter(place < 0)
         place[place < 0] = len(self._known_pieces) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        calls = (new.slice(start, _PIECES_PER_CALL) for start in range(0, len(new), _PIECES_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
         if self._known_pieces.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), ids
         return ids.take(place)

@@ -42,6 +42,7 @@ def test_encoding_by_words_and_by_trees_equals_encoding_whole_texts(tokenizer_fi
     library, encoder = Tokenizer.from_file(tokenizer_file), Encoder(Path(tokenizer_file).read_text())
     texts = _hard_texts(random.Random(1), 400)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts[::2]] == expected[::2]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
     for text, ids in zip(texts, expected):
         leaves = [Span(leaf, encoder.encode_one(leaf)) for leaf in halve(text, 300)]
