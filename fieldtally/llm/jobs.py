@@ -85,7 +85,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
-def deduplicated_lines(spark: SparkSession, folder: str, native: bool = False) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, folder: str, native: bool = True) -> DataFrame:
     """Every document without the lines that resemble earlier ones, and the numbers of those lines."""
     result = line_dedup.dedup_lines(read_table(spark, folder, "documents"), native=native)
     return result.withColumn("n_removed", F.size("removed_lines"))

@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import once
 from fieldtally.llm.execution import fill_cores, store_step
-from fieldtally.llm.line_sets import DOCUMENT, PLACE, describe_in_batches, describe_natively, lines_of, words_of
+from fieldtally.llm.line_sets import (
+    DOCUMENT,
+    PLACE,
+    describe_in_batches,
+    describe_natively,
+    hashed_lines,
+    lines_of,
+    words_of,
+)
 from fieldtally.operators.joins import lookup, screen
+from fieldtally.operators.sizing import spread
 
 # So many lines of one size around one rare word make a crowd.
 CROWD = 8
@@ -46,19 +55,29 @@ def _postings(sets: DataFrame) -> DataFrame:
     return tokens.withColumn("left", F.expr("size(prefix) - at + beyond")).select("token", *_POSTING)
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
-    """The places of the pairs of postings that pass all filters."""
+def _heads(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that leave enough words to match a line that is no smaller: the rarer half of a prefix, or so."""
     shared, total = threshold.numerator, threshold.numerator + threshold.denominator
-    sizes = "(a.size + b.size)"
+    # A plain filter would move ahead of the postings' shuffle, which would then be written a second time.
+    return postings.withColumn("head", once(F.expr(f"{total}L * left >= {2 * shared}L * size"))).where("head")
+
+
+def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
+    """The places of the pairs of postings that pass all filters.
+
+    A probe meets the postings of earlier lines, and those marked as the ``head`` of a later but smaller line.
+    """
+    shared, total = threshold.numerator, threshold.numerator + threshold.denominator
+    sizes, ours, theirs = "(a.size + b.size)", "(a.doc, a.version, a.line_no)", "(b.doc, b.version, b.line_no)"
     differing = "bit_count(a.parity_0 ^ b.parity_0) + bit_count(a.parity_1 ^ b.parity_1)"
     filters = [
         f"{total}L * ({differing}) <= {total - 2 * shared}L * {sizes}",
         f"{threshold.denominator}L * least(a.size, b.size) >= {shared}L * greatest(a.size, b.size)",
         f"{total}L * least(a.left, b.left) >= {shared}L * {sizes}",
-        "(b.doc, b.version, b.line_no) < (a.doc, a.version, a.line_no)",
+        f"({theirs} < {ours} OR b.head AND b.size < a.size)",
     ]
-    pairs = later.alias("a").join(earlier.alias("b"), F.expr(" AND ".join(["a.token = b.token", *filters])))
-    return pairs.selectExpr("(a.doc, a.version, a.line_no) AS later", "(b.doc, b.version, b.line_no) AS earlier")
+    pairs = probes.alias("a").join(index.alias("b"), F.expr(" AND ".join(["a.token = b.token", *filters])))
+    return pairs.selectExpr(f"greatest({ours}, {theirs}) AS later", f"least({ours}, {theirs}) AS earlier")
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
@@ -87,20 +106,24 @@ def _leader_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = lookup(anchors, store_step(crowds.drop("count"), "line-crowds"), ["anchor", "size"], "left_semi")
     halves = _postings(members).where(F.xxhash64("token", *PLACE) < 0).groupBy("token")
     leaders = halves.agg(F.min(F.struct(*_POSTING)).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    leaders = store_step(leaders.select("token", "first.*"), "line-leaders")
+    leaders = store_step(leaders.select("token", "first.*"), "line-leaders").withColumn("head", F.lit(False))
     pairs = _candidates(screen(_postings(sets), leaders, "token"), leaders, threshold)
     return pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))
 
 
 def _first_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFrame:
     """The places of the lines with a word that match no earlier line."""
-    describe = describe_natively if native else describe_in_batches
-    sets = _distinct_sets(describe(fill_cores(texts), threshold), threshold)
+    if native:
+        with hashed_lines(fill_cores(texts)) as lines:
+            sets = _distinct_sets(describe_natively(lines, threshold), threshold)
+    else:
+        sets = _distinct_sets(describe_in_batches(fill_cores(texts), threshold), threshold)
     led = _verified(texts, _leader_candidates(sets, threshold), threshold)
     still_open = sets.join(led, PLACE, "left_anti")
-    # Both joins read one shuffle of the open postings, which are nearly all of them.
-    probes, settled = _postings(still_open), _postings(sets.join(led, PLACE, "left_semi")).hint("shuffle_hash")
-    candidates = _candidates(probes, probes, threshold).unionByName(_candidates(probes, settled, threshold))
+    # Both sides of the join read one shuffle of the open postings, which are nearly all of them.
+    probes = spread(_postings(still_open), "token")
+    settled = spread(_postings(sets.join(led, PLACE, "left_semi")), "token").withColumn("head", F.lit(False))
+    candidates = _candidates(probes, _heads(probes, threshold).unionByName(settled).hint("merge"), threshold)
     return sets.select(*PLACE).join(led.unionByName(_verified(texts, candidates, threshold)), PLACE, "left_anti")
 
 
@@ -133,7 +156,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, native: bool = True) -
     columns are ignored. Words and sets of words are told apart by hashes of 56 bits or more before verification.
 
     If ``native``, no Python runs on the executors. Otherwise words are counted and ordered on Arrow batches, which
-    gives the same result for less processor time.
+    gives the same result.
     """
     result = _deduplicated(docs.select(F.col("doc_id").cast("long"), "text"), similarity, native)
     return result.select("row.doc_id", "text", "n_lines", "removed_lines")

@@ -1,6 +1,6 @@
 """Describing each line of a corpus, as a set of words, for a set-similarity join.
 
-A word's *token* is its level of frequency in the corpus above 56 bits of its hash, so that tokens sort rarest first.
+A word's *token* is its level of frequency in the corpus above bits of its hash, so that tokens sort rarest first.
 Words are counted in a fixed number of slots, which bounds the table of levels that every task holds.
 
 A line with a word is described by its ``size``, a ``digest`` of its set, a 128-bit map of the parity of its tokens'
@@ -8,15 +8,19 @@ last bits, and its ``prefix``: 31 bits of each of the first tokens, of which any
 There are two ways to get there, which lead to the same matches.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.evaluation import once
 from fieldtally.llm import arrays
 from fieldtally.llm.execution import Batches, map_batches
 
@@ -24,8 +28,8 @@ from fieldtally.llm.execution import Batches, map_batches
 DOCUMENT = ["doc", "version"]
 PLACE = [*DOCUMENT, "line_no"]
 
-# A table that is a literal in the plan must be smaller than one that is broadcast.
-_LITERAL_SLOTS, _BROADCAST_SLOTS = 2**19, 2**23
+# A table that each task unpacks with its plan must be smaller than one that is broadcast.
+_SUBQUERY_SLOTS, _BROADCAST_SLOTS = 2**19, 2**23
 _SLOTS_PER_ROW = 2**12
 _HASH_BITS = 56
 _DESCRIBED = (
@@ -37,39 +41,73 @@ def lines_of(texts: DataFrame) -> DataFrame:
     return texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def words_of(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+def _pieces(line: str) -> Column:
+    """A line's words, among empty strings. Where blanks alone part them, cutting is far cheaper than matching."""
+    other_space = reduce(or_, (F.col(line).contains(space) for space in "\t\v\f\r"))
+    return F.when(other_space, F.regexp_extract_all(line, F.lit(r"\S+"), 0)).otherwise(F.split(line, " "))
 
 
-def _literal_levels(texts: DataFrame) -> Column:
-    words = texts.select(F.explode(words_of("text")).alias("word"))
-    counts = words.groupBy(F.expr(f"xxhash64(word) & {_LITERAL_SLOTS - 1} AS slot")).count()
-    table = bytearray(_LITERAL_SLOTS)
-    for level, slots in counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("slot")).collect():
-        for slot in slots:
-            table[slot] = level
-    return F.lit(bytes(table))
+def words_of(line: str) -> Column:
+    return F.array_remove(_pieces(line), "")
 
 
-def describe_natively(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """With Spark's own functions only."""
-    levels = _literal_levels(texts)
+@contextmanager
+def hashed_lines(texts: DataFrame) -> Iterator[DataFrame]:
+    """Each line's place, ``digest`` and ``codes``, kept on disk during the block so that text is split only once.
 
-    def token(hashed: Column) -> Column:
-        level = F.ascii(F.substring(levels, hashed.bitwiseAND(_LITERAL_SLOTS - 1).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+    A code is the upper half of a distinct word's hash; they ascend. Two words may share one and still count as two.
+    """
+    hashes = F.array_distinct(F.transform(_pieces("line"), lambda piece: F.xxhash64(piece)))
+    lines = lines_of(texts).select(*PLACE, F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"))
+    codes = "transform(hashes, hashed -> int(shiftright(hashed, 32)))"
+    lines = lines.selectExpr(*PLACE, "xxhash64(hashes) AS digest", f"{codes} AS codes").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield lines
+    finally:
+        lines.unpersist(blocking=True)
 
-    hashes = F.array_distinct(F.transform(words_of("line"), lambda word: F.xxhash64(word)))
-    lines = lines_of(texts).select(*PLACE, once(F.transform(hashes, token)).alias("tokens"))
+
+def _subquery_levels(lines: DataFrame) -> Column:
+    """Each slot's level, shifted above a code. A literal in its place would be spelled out in every copy of a plan."""
+    spark = lines.sparkSession
+    # A task passes on a count for nearly every slot however little it reads, so each core gets just one task.
+    codes = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("codes").alias("code"))
+    counts = codes.groupBy(F.expr(f"code & {_SUBQUERY_SLOTS - 1} AS slot")).count()
+    stretches = counts.groupBy(F.expr("int(2 * log2(count))"), F.expr(f"slot DIV {_SLOTS_PER_ROW}"))
+    table = np.zeros(_SUBQUERY_SLOTS, np.int64)
+    for level, _, slots in stretches.agg(F.collect_list("slot")).collect():
+        table[slots] = level << 32
+    return spark.createDataFrame(pa.table({"levels": [table]})).scalar()
+
+
+def describe_natively(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """From :func:`hashed_lines`, with Spark's own functions only.
+
+    Spark interprets a function that takes a lambda, with all its arguments. So the lambdas are short, and sorting is
+    done in a projection ahead of them, which is compiled. A code's sign picks its half of the parity map.
+    """
+
+    def token(code: Column) -> Column:
+        # No level is null, but only an array that is known to hold no null is sorted without boxing.
+        return F.coalesce(F.col("levels")[code.bitwiseAND(_SUBQUERY_SLOTS - 1)], F.lit(0)) + code
+
+    # A lambda may not hold a subquery. As a column that is used just once, the table is still not copied into rows.
+    worded = lines.where("size(codes) > 0").withColumn("levels", _subquery_levels(lines))
+    ordered = worded.select(
+        *lines.columns,
+        F.size("codes").alias("size"),
+        F.sort_array(F.transform("codes", token)).alias("tokens"),
+        F.expr("int(array_position(sort_array(concat(codes, array(0))), 0)) - 1").alias("negatives"),
+    )
     may_lack = f"int(size(tokens) * {threshold.denominator - threshold.numerator}L DIV {threshold.denominator})"
-    parity = "aggregate(tokens, 0L, (bits, one) -> if(one & 64L = {}L, bits ^ shiftleft(1L, int(one & 63L)), bits))"
-    return lines.where("size(tokens) > 0").selectExpr(
+    parity = "aggregate(slice(codes, {}), 0L, (bits, code) -> bits ^ shiftleft(1L, code))"
+    return ordered.selectExpr(
         *PLACE,
-        "size(tokens) AS size",
-        "xxhash64(sort_array(tokens)) AS digest",
-        f"{parity.format(0)} AS parity_0",
-        f"{parity.format(64)} AS parity_1",
-        f"transform(slice(sort_array(tokens), 1, {may_lack} + 1), one -> int(one & {2**31 - 1}L)) AS prefix",
+        "size",
+        "digest",
+        f"{parity.format('1, negatives')} AS parity_0",
+        f"{parity.format('negatives + 1, size')} AS parity_1",
+        f"transform(slice(tokens, 1, {may_lack} + 1), one -> int(one & {2**31 - 1}L)) AS prefix",
     )
 
 

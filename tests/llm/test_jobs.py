@@ -43,7 +43,7 @@ def test_empty_tables_give_no_rows_of_the_usual_columns(spark, sample_dir, tmp_p
     assert result.schema.simpleString().startswith(f"struct<{LEADING_COLUMNS[job]}") and result.collect() == []
 
 
-@pytest.mark.parametrize("job", NATIVE_JOBS)
+@pytest.mark.parametrize("job", [*NATIVE_JOBS, jobs.deduplicated_lines])
 def test_no_step_of_a_native_job_calls_python_or_pairs_all_rows(spark, sample_dir, monkeypatch, capsys, job):
     materialize = execution.materialize
     monkeypatch.setattr(execution, "materialize", lambda rows, purpose: rows.explain() or materialize(rows, purpose))

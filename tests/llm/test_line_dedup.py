@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm import line_dedup
 from fieldtally.llm.line_dedup import dedup_lines, remove_repeated_lines
+from fieldtally.llm.line_sets import describe_natively, hashed_lines
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, sentence, unordered, words_of
 
 
@@ -66,3 +67,43 @@ def test_a_crowd_of_near_copies_is_not_paired_with_itself_even_after_an_untypica
     monkeypatch.setattr(line_dedup, "_verified", counting)
     result = dedup_lines(documents(spark, numbered([untypical, *(edited(pick, line, 1) for _ in range(2000))])))
     assert result.where("text != ''").count() == 2 and sum(pairs) < 15 * 2000
+
+
+def test_words_end_at_all_ascii_white_space_and_at_no_other(spark):
+    spaced = [f"{space}a{space}b {space}c " for space in " \t\v\f\r"]
+    texts = ["a b c", *spaced, "a\u00a0b c", "a\x1cb c", "  ", " \t", "  "]
+    result = dedup_lines(documents(spark, numbered(texts))).where("size(removed_lines) > 0")
+    assert sorted(row.doc_id for row in result.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_match_right_at_the_threshold_is_found_whichever_line_is_the_smaller(any_spark):
+    texts = []
+    for pair, (shared, *own) in enumerate([(40, 10, 0), (40, 0, 10), (40, 5, 5), (40, 6, 4), (40, 4, 6), (39, 5, 5)]):
+        common = [f"w{pair}-{n}" for n in range(shared)]
+        texts += [" ".join(common + [f"w{pair}-{side}-{n}" for n in range(count)]) for side, count in enumerate(own)]
+    result = dedup_lines(documents(any_spark, numbered(texts))).where("text = ''")
+    assert sorted(row.doc_id for row in result.collect()) == [1, 3, 5, 7, 9]
+
+
+def test_words_that_share_half_their_hash_stay_apart(spark):
+    words = spark.range(300_000).selectExpr("concat('w', id) AS word")
+    alike = words.groupBy(F.shiftright(F.xxhash64("word"), 32)).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where("size(words) = 2").first().words
+    texts = [one, other, f"{one} {other}", f"{one} {other} a b", f"{other} {one} a b c"]
+    result = dedup_lines(documents(spark, numbered(texts))).where("text = ''")
+    assert [row.doc_id for row in result.collect()] == [4]
+
+
+def test_hashed_lines_are_released_after_a_failure(spark):
+    texts = spark.createDataFrame([(1, 1, "a b")], "doc long, version long, text string")
+    with pytest.raises(RuntimeError), hashed_lines(texts) as lines:
+        assert lines.storageLevel.useDisk
+        raise RuntimeError
+    assert not lines.storageLevel.useDisk
+
+
+def test_the_table_of_levels_is_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, capsys):
+    with hashed_lines(spark.createDataFrame([(1, 1, "a b")], "doc long, version long, text string")) as lines:
+        describe_natively(lines, Fraction(4, 5)).explain()
+    plan = capsys.readouterr().out
+    assert 0 < len(plan) < 20_000 and "AS levels" not in plan
