@@ -3,7 +3,10 @@
 import json
 import os
 import re
+import string
+from array import array
 from functools import cached_property, lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +15,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fieldtally.llm import arrays
 from fieldtally.sources import files
 
 _REMEMBERED_BYTES = 16 * 2**20
+_SLOTS = 2**21
 _PIECES_PER_CALL = 512
+_PLAIN_WORDS_PER_CALL = 64
 
 # The split pattern of word-level BPE files, which drops white space and parts letters from punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -26,6 +33,10 @@ _LOCAL_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}]
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+# What ``_BYTE_SPLITTER`` leaves whole. The letters are spelled out, since libraries differ in their Unicode versions.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ\u05d0-\u05ea\u0621-\u064aḀ-ỹぁ-ゖァ-ヺ一-龥가-힣]+$"
+# How byte-level vocabularies spell the zero byte.
+_ZERO_TOKEN = "Ā"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,15 +67,87 @@ def _splits_at_words(definition: str) -> bool:
     )
 
 
-def _word_cuts(content: np.ndarray) -> np.ndarray:
-    """Offsets of a space or line break that ends a word, and of a full stop or comma after a letter a-z."""
-    blank = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    stop = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-    last, second, third = (content.take(blank - back, mode="clip") for back in (1, 2, 3))
+def _is_letter(content: np.ndarray) -> np.ndarray:
+    lowered = content | 0x20
+    return (lowered >= ord("a")) & (lowered <= ord("z"))
+
+
+def _word_cuts(content: np.ndarray, stops: set[str]) -> np.ndarray:
+    """Whether to cut before each byte.
+
+    Cuts lie before a space or line break that ends a word, between such a line break and an ASCII letter, and
+    between an ASCII letter and one of ``stops``.
+    """
+    padded = np.pad(content, (3, 0))
+    last, second, third = padded[2:-1], padded[1:-2], padded[:-3]
     # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     after_word = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    letter = content.take(stop - 1, mode="clip")
-    return np.append(blank[after_word], stop[(letter >= ord("a")) & (letter <= ord("z"))])
+    letter, line_end = _is_letter(content), after_word & (content == ord("\n"))
+    stop = np.frombuffer(content.tobytes().translate(bytes(chr(byte) in stops for byte in range(256))), bool)
+    cuts = line_end | after_word & (content == ord(" "))
+    cuts[1:] |= line_end[:-1] & letter[1:] | letter[:-1] & stop[1:]
+    return cuts
+
+
+def _without_splitting(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The tokenizer's model alone, if it is known to encode plain words between zero bytes as the tokenizer does."""
+    model, splitter, vocabulary = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_vocab(with_added_tokens=False)
+    added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
+    if (
+        tokenizer.normalizer is not None
+        or not (isinstance(splitter, ByteLevel) and isinstance(model, BPE))
+        or any((model.dropout, model.continuing_subword_prefix, model.end_of_word_suffix, model.ignore_merges))
+        or not vocabulary.keys() >= set(ByteLevel.alphabet())
+        or sum(_ZERO_TOKEN in token for token in vocabulary) > 1
+        or pc.match_substring_regex(added, _PLAIN_WORD).true_count
+    ):
+        return None
+    merger = Tokenizer(model)
+    merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return merger
+
+
+def _split_at(ids: np.ndarray, divider: int) -> pa.ListArray:
+    """The ids before each ``divider``."""
+    ends = np.flatnonzero(ids == divider)
+    return arrays.nest(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+class _KnownPieces:
+    """The first pieces seen, which hold the common ones, and their packed ids. Row 0 stands for an unknown piece.
+
+    A piece's hash names two slots for its row, so a look-up does not go through all that is known.
+    """
+
+    def __init__(self) -> None:
+        self.pieces = self.ids = pa.array([b""], pa.binary())
+        self._rows = np.zeros(_SLOTS, np.int32)
+
+    def slots(self, pieces: pa.Array) -> np.ndarray:
+        hashes = np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64, len(pieces))
+        return hashes.view(np.uint32).reshape(-1, 2) % len(self._rows)
+
+    def _confirmed(self, pieces: pa.Array, slot: np.ndarray) -> np.ndarray:
+        rows = self._rows[slot]
+        return rows * pc.equal(self.pieces.take(rows), pieces).to_numpy(zero_copy_only=False)
+
+    def find(self, pieces: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """Each piece's row. Bytes are compared, so pieces that share a slot are never mistaken for each other."""
+        rows = self._confirmed(pieces, slots[:, 0])
+        missed = np.flatnonzero(rows == 0)
+        rows[missed] = self._confirmed(pieces.take(missed), slots[missed, 1])
+        return rows
+
+    def add(self, pieces: pa.Array, slots: np.ndarray, ids: pa.Array) -> None:
+        """Remember the pieces that find a free slot, as long as there is room."""
+        if self.pieces.nbytes + self.ids.nbytes + pieces.nbytes + ids.nbytes > _REMEMBERED_BYTES:
+            return
+        slot = np.where(self._rows[slots[:, 0]] == 0, slots[:, 0], slots[:, 1])
+        free = np.flatnonzero(self._rows[slot] == 0)
+        if len(free):
+            self._rows[slot[free]] = len(self.pieces) + np.arange(len(free))
+            self.pieces = pa.concat_arrays([self.pieces, pieces.take(free)])
+            self.ids = pa.concat_arrays([self.ids, ids.take(free)])
 
 
 class Encoder:
@@ -79,7 +162,11 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values() if self._by_words else []
         plain = (token.content for token in added if not token.normalized and not token.single_word)
         self._divider = next((content for content in plain if re.fullmatch(r"<\|\w+\|>", content)), None)
-        self._known_pieces, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        # No cut may fall into an added token, or hide from one that an underscore continues its word.
+        self._stops = set(string.punctuation).difference("_", *(token.content for token in added))
+        self._merger = _without_splitting(self.tokenizer) if self._by_words else None
+        self._kind = np.dtype(np.uint16 if self.largest_id < 2**16 else np.uint32)
+        self._known = _KnownPieces()
 
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
@@ -89,31 +176,52 @@ class Encoder:
         texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         if self._divider:
             ids = self.encode_one(self._divider.join([*texts, ""]))
-            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(self._divider))
-            if len(ends) == len(texts):
-                return arrays.nest(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-        return pa.array(map(self.encode_one, texts), self._known_ids.type)
-
-    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
-        """Only new pieces go to the tokenizer. The first ones seen, which hold the common ones, are remembered."""
-        # Looking the known pieces up among these builds a far smaller hash table than the other way round.
-        found, place = pc.index_in(self._known_pieces, pieces), np.full(len(pieces), -1)
-        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        new = pieces.filter(place < 0)
-        place[place < 0] = len(self._known_pieces) + np.arange(len(new))
-        calls = (new.slice(start, _PIECES_PER_CALL) for start in range(0, len(new), _PIECES_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
-        if self._known_pieces.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), ids
-        return ids.take(place)
+            lists = _split_at(ids, self.tokenizer.token_to_id(self._divider))
+            if len(lists) == len(texts):
+                return lists
+        return pa.array(map(self.encode_one, texts), pa.list_(pa.int32()))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Plain words need no splitting, which costs more than merging. No token spans the zero byte after each."""
+        texts, ids = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), array("i")
+        for some in batched(texts, _PLAIN_WORDS_PER_CALL):
+            ids.fromlist(self._merger.encode_batch_fast(["\0".join([*some, ""])], add_special_tokens=False)[0].ids)
+        return _split_at(np.asarray(ids), self._merger.token_to_id(_ZERO_TOKEN))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        plain, parts = np.zeros(len(pieces), bool), [pa.array([], pa.list_(pa.int32()))]
+        if self._merger:
+            plain = np.array(pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD))
+            parts.append(self._encode_plain(pieces.filter(plain)))
+        others = pieces.filter(~plain)
+        calls = (others.slice(start, _PIECES_PER_CALL) for start in range(0, len(others), _PIECES_PER_CALL))
+        place = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([*parts, *map(self._encode_each, calls)]).take(place)
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids, packed, as bytes are copied faster than lists. Only new pieces go to the tokenizer."""
+        slots = self._known.slots(pieces)
+        rows = self._known.find(pieces, slots)
+        is_new = rows == 0
+        new = pieces.filter(is_new)
+        ids = pack_ids(self._encode_new(new), self._kind)
+        self._known.add(new, slots[is_new], ids)
+        place = np.arange(len(pieces))
+        place[is_new] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays([self._known.ids.take(rows), ids]).take(place)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, exactly as if it were encoded in one call."""
         content, bounds = arrays.raw_bytes(texts)
-        cuts = arrays.sorted_distinct(np.append(bounds, _word_cuts(content)) if self._by_words else bounds)
+        is_cut = np.zeros(len(content) + 1, bool)
+        if self._by_words:
+            is_cut[:-1] = _word_cuts(content, self._stops)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = arrays.cut_bytes(content, cuts).dictionary_encode()
-        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+        packed, offsets = arrays.raw_bytes(self._encode_distinct(pieces.dictionary).take(pieces.indices))
+        lengths = np.diff(offsets[np.searchsorted(cuts, bounds)]) // self._kind.itemsize
+        return arrays.nest(packed.view(self._kind).astype(np.int32), lengths)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -138,7 +246,7 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def pack_ids(lists: pa.ListArray) -> pa.Array:
-    """Each list of ids as little-endian unsigned 32-bit integers, which Spark can digest by itself."""
-    offsets = lists.offsets.to_numpy()
-    return arrays.cut_bytes(lists.flatten().to_numpy().astype("<u4"), 4 * (offsets - offsets[0]))
+def pack_ids(lists: pa.ListArray, kind: str | np.dtype = "<u4") -> pa.Array:
+    """Each list of ids as bytes, by default little-endian unsigned 32-bit integers, which Spark can digest itself."""
+    ids, offsets = lists.flatten().to_numpy().astype(kind), lists.offsets.to_numpy()
+    return arrays.cut_bytes(ids, ids.itemsize * (offsets - offsets[0]))

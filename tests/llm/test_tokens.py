@@ -3,6 +3,7 @@
 import io
 import json
 import random
+import string
 from itertools import accumulate
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldtally.llm import tokenizing
 from fieldtally.llm.bpe import Span, decoded, encode_documents, halve, join_tree
 from fieldtally.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from fieldtally.llm.seekable import CorruptFileError, FrameReader, FrameWriter
@@ -69,6 +71,69 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tokenizer_dir):
     assert encoder.encode(pa.array([text])).to_pylist() == [encoder.tokenizer.encode(text).ids]
 
 
+def _library_ids(definition: str, texts: list[str]) -> list[list[int]]:
+    library = Tokenizer.from_str(definition)
+    return [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_plain_words_are_not_split_again_by_the_tokenizer(tokenizer_dir, monkeypatch):
+    definition, pick, split = Path(tokenizer_dir, BYTE_TOKENIZER).read_text(), random.Random(5), []
+    encoder = Encoder(definition)
+    encode_one = encoder.encode_one
+    monkeypatch.setattr(encoder, "encode_one", lambda text: split.append(text) or encode_one(text))
+    words = ["N" + "".join(pick.choices("aehnstäßéж蛙", k=8)) + "q" for _ in range(300)]
+    texts = [f"{word}! {word}; {word}\n{word}? {word}'s" for word in words]
+    assert encoder.encode(pa.array(texts)).to_pylist() == _library_ids(definition, texts)
+    assert sorted("".join(split).split("<|endoftext|>")) == ["", "\n", "!", "'s", ";", "?"]
+
+
+def test_every_mark_and_letter_is_encoded_as_the_library_does(tokenizer_file):
+    definition, pick = Path(tokenizer_file).read_text(), random.Random(6)
+    alphabets = (pick.sample([*TRICKY, *string.punctuation], 6) + [*"aZ \n"] for _ in range(500))
+    texts = ["".join(pick.choices(alphabet, k=pick.randint(0, 60))) for alphabet in alphabets]
+    texts += [f" th{chr(point)}e" for point in range(2**16) if not 0xD800 <= point <= 0xDFFF]
+    assert Encoder(definition).encode(pa.array(texts)).to_pylist() == _library_ids(definition, texts)
+
+
+@pytest.mark.parametrize("limit, value", [("_SLOTS", 1), ("_SLOTS", 64), ("_REMEMBERED_BYTES", 20_000)])
+def test_a_crowded_or_full_memory_of_words_changes_no_id(tokenizer_file, monkeypatch, limit, value):
+    monkeypatch.setattr(tokenizing, limit, value)
+    definition, texts = Path(tokenizer_file).read_text(), 2 * _hard_texts(random.Random(7), 40)
+    encoder = Encoder(definition)
+    assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts] == _library_ids(definition, texts)
+
+
+def test_a_remembered_word_is_not_encoded_again(tokenizer_file, monkeypatch):
+    encoder, new = Encoder(Path(tokenizer_file).read_text()), []
+    encoder.encode(pa.array([" newt"]))
+    encode_new = encoder._encode_new
+    monkeypatch.setattr(encoder, "_encode_new", lambda pieces: new.extend(pieces.to_pylist()) or encode_new(pieces))
+    encoder.encode(pa.array([" newt toad newt!"]))
+    assert new == [b" toad", b"!"]
+
+
+@pytest.mark.parametrize(
+    "added, tokens, merges, settings",
+    [
+        (["newt"], [], [], {}),
+        (["[end-of-list]", "a:b"], [], [], {}),
+        ([], ["tĀ"], [["t", "Ā"]], {}),
+        ([], ["Ġnewts"], [], {"ignore_merges": True}),
+        ([], ["t</w>"], [], {"end_of_word_suffix": "</w>"}),
+        ([], [*(f"unused{n}" for n in range(20_000)), "wq"], [["w", "q"]], {}),
+    ],
+)
+def test_other_byte_level_tokenizers_give_the_ids_of_the_library(tokenizer_dir, added, tokens, merges, settings):
+    setup = json.loads(Path(tokenizer_dir, BYTE_TOKENIZER).read_text())
+    model = setup["model"]
+    model["vocab"] |= {token: number for number, token in enumerate(["<|endoftext|>", *tokens], len(model["vocab"]))}
+    model |= settings | {"merges": merges + model["merges"]}
+    library = Tokenizer.from_str(json.dumps(setup))
+    library.add_tokens(added)
+    definition, texts = library.to_str(), ["a newt, two newts\nnewt[end-of-list] a:b wq", "newt\0 t\0", ""]
+    assert Encoder(definition).encode(pa.array(texts)).to_pylist() == _library_ids(definition, texts)
+
+
 def test_every_row_is_encoded_and_decoded_as_the_library_does(spark, tokenizer_file):
     library, rows = Tokenizer.from_file(tokenizer_file), numbered(_hard_texts(random.Random(3), 20))
     rows += [rows[-1], (rows[-1][0], *rows[-2][1:]), (None, *rows[-2][1:]), *ODD_ROWS]
