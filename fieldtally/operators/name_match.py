taxa_search_batch: copy trigrams to size bands after the shuffle

Symptom: Matching 10,000 typed names against 24,000 taxa, under 1 MB of input, wrote and read 137 MB of shuffle.
Evidence: 105 MB of it were 4.6 M postings: each leading trigram was copied, with its signature, to every size band it can match before it was shuffled.
Fix: Shuffle one row per leading trigram and make the band copies in the task that joins them, so the same pairs are compared. Crowded trigrams are cut into pieces over several tasks, and nothing new is broadcast.
Effect: at 1 GB of input CPU 383 -> 376 s, shuffle 0.63 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 164 -> 103 MB; at 6 GB of input CPU 562 -> 524 s, shuffle 2.22 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 256 -> 111 MB; with hot keys, at 1 GB of input CPU 410 -> 401 s, shuffle 0.63 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 164 -> 103 MB.

@@ -12,6 +12,7 @@ Many queries meet the names in an equi-join on trigrams. Exact bounds keep that
 The few pairs that pass are then scored on their whole sets.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from fieldtally.functions.evaluation import once
 from fieldtally.functions.numbers import number_at
 from fieldtally.functions.trigrams import is_similar, padded_words, shared_trigrams, similarity, trigrams
+from fieldtally.operators.joins import SPLITS_PER_TASK
 from fieldtally.operators.sizing import fits_broadcast, spread
-from fieldtally.session import run_together
+from fieldtally.session import run_together, task_count
 from fieldtally.sources.scratch import materialize
 
 # Gives a trigram the number by which it is ordered and joined. Two that get the same one can only add candidates.
@@ -32,11 +34,16 @@ Token = Callable[[Column], Column]
 CLOSE_MATCH = Fraction(3, 5)
 
 _SIGNATURE_WORDS = 4
+_OF_SET = ["id", "size", *(f"bits{word}" for word in range(_SIGNATURE_WORDS))]
 # Trigrams are counted in this many slots, which bounds the histogram that is collected.
 _FREQUENCY_SLOTS = 2**15
 _BANDS_PER_DOUBLING = 3
 # A stored byte of a set gives at most this many bytes of postings.
 _POSTING_GROWTH = 200
+# Whole trigrams fill tasks unevenly. With this many tasks per shuffle partition, the fullest stays small too.
+_TASKS_PER_PARTITION = 2
+# A trigram that leads no more sets than this is not worth cutting into pieces.
+_LEAST_PIECE_SIZE = 2**12
 _BOTH_SIZES = "query_size + name_size"
 
 
@@ -76,24 +83,64 @@ def _band(size: str) -> str:
     return f"int({_BANDS_PER_DOUBLING} * log2({size}))"
 
 
-def _postings(sets: DataFrame, side: str, other: str, threshold: Fraction) -> DataFrame:
+def _smallest_partner(threshold: Fraction) -> str:
+    part, whole = threshold.as_integer_ratio()
+    return f"(size * {part}L + {whole - 1}) div {whole}"
+
+
+def _leading(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and trigram that can be the first which it has in common with a similar set."""
+    length = f"int(size - {_smallest_partner(threshold)}) + 1"
+    return sets.selectExpr(*_OF_SET, f"posexplode(slice(tokens, 1, {length})) AS (place, token)")
+
+
+def _postings(leading: DataFrame, side: str, other: str, threshold: Fraction) -> DataFrame:
     """One row per set, leading trigram, and band of partners with which it can be the first trigram in common."""
     part, whole = threshold.as_integer_ratio()
-    smallest = f"(size * {part}L + {whole - 1}) div {whole}"
-    largest = f"(size - place) * {part + whole}L div {part} - size"
-    carried = ["id", "size", "place", *(f"bits{word}" for word in range(_SIGNATURE_WORDS))]
-    return (
-        sets.selectExpr("*", f"posexplode(slice(tokens, 1, int(size - {smallest}) + 1)) AS (place, token)")
-        .selectExpr("*", f"explode(sequence({_band(smallest)}, {_band(f'greatest({largest}, {smallest})')})) AS band")
-        .selectExpr(
-            "token",
-            f"band AS {other}_band",
-            f"{_band('size')} AS {side}_band",
-            *(f"{name} AS {side}_{name}" for name in carried),
-        )
+    smallest = _smallest_partner(threshold)
+    largest = f"greatest((size - place) * {part + whole}L div {part} - size, {smallest})"
+    return leading.selectExpr("*", f"explode(sequence({_band(smallest)}, {_band(largest)})) AS band").selectExpr(
+        "token",
+        f"band AS {other}_band",
+        f"{_band('size')} AS {side}_band",
+        *(f"{name} AS {side}_{name}" for name in [*_OF_SET, "place"]),
     )
 
 
+def _piece_counts(sides: list[DataFrame], tasks: int) -> list[Column]:
+    """For each side, into how many pieces a token's rows must be cut so that a task can take several pieces."""
+    slot = F.pmod(F.hash("token"), F.lit(_FREQUENCY_SLOTS))
+    histograms = run_together(sides[0].sparkSession, lambda side: dict(side.groupBy(slot).count().collect()), sides)
+    rows = sum(sum(histogram.values()) for histogram in histograms)
+    piece_size = max(_LEAST_PIECE_SIZE, rows / tasks / SPLITS_PER_TASK)
+
+    def piece_count(histogram: dict[int, int]) -> Column:
+        counts = [math.ceil(histogram.get(index, 1) / piece_size) for index in range(_FREQUENCY_SLOTS)]
+        return number_at(slot, counts) if max(counts) > 1 else F.lit(1)
+
+    return [piece_count(histogram) for histogram in histograms]
+
+
+def _dealt_by_token(queries: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The leading trigrams of both sides, shuffled so that a join on ``token`` and more keys needs no other shuffle.
+
+    A crowded token's rows are cut into pieces, and the other side's rows are copied to each. Every pair of pieces
+    becomes a token of its own.
+    """
+    spark = names.sparkSession
+    tasks = _TASKS_PER_PARTITION * max(task_count(spark), spark.sparkContext.defaultParallelism)
+    pieces = dict(zip(["query_piece", "name_piece"], _piece_counts([queries, names], tasks)))
+
+    def deal(leading: DataFrame, own: str, other: str) -> DataFrame:
+        cut = leading.withColumn(own, F.pmod(F.hash("id"), pieces[own]))
+        copied = cut.withColumn(other, F.explode(F.sequence(F.lit(0), pieces[other] - 1)))
+        keyed = copied.withColumn("token", F.hash("token", "query_piece", "name_piece")).drop(own, other)
+        # After a plain repartition on only some of its keys, a join would shuffle both sides again.
+        return keyed.repartitionById(tasks, "token")
+
+    return deal(queries, "query_piece", "name_piece"), deal(names, "name_piece", "query_piece")
+
+
 @dataclass(frozen=True)
 class TrigramSets:
     """The distinct ``padded`` texts of both sides, each with an ``id``, its ordered ``tokens`` and its signature.
@@ -126,12 +173,18 @@ class TrigramSets:
         return cls(*run_together(taxa.sparkSession, prepare, texts))
 
     def collisions(self, threshold: Fraction) -> DataFrame:
-        """The pairs of postings with the same key, which is the work that the join does."""
-        key = ["token", "query_band", "name_band"]
-        listed = _postings(spread(self.names, "id"), "name", "query", threshold)
+        """The pairs of postings with the same key, which is the work that the join does.
+
+        A leading trigram has several postings, so they are only made in the task that joins them.
+        """
         if fits_broadcast(self.queries, _POSTING_GROWTH):
-            return listed.join(F.broadcast(_postings(self.queries, "query", "name", threshold)), key)
-        return listed.join(_postings(spread(self.queries, "id"), "query", "name", threshold).hint("merge"), key)
+            queries, names = _leading(self.queries, threshold), _leading(spread(self.names, "id"), threshold)
+            strategy = "broadcast"
+        else:
+            queries, names = _dealt_by_token(_leading(self.queries, threshold), _leading(self.names, threshold))
+            strategy = "merge"
+        asked = _postings(queries, "query", "name", threshold).hint(strategy)
+        return _postings(names, "name", "query", threshold).join(asked, ["token", "query_band", "name_band"])
 
     def matches(self, threshold: Fraction) -> DataFrame:
         """Every ``query`` and ``padded`` name that reach the threshold, with their ``similarity`` and both counts."""

@@ -1,16 +1,21 @@
 """Fuzzy name look-ups against a search that scores every pair."""
 
 import random
+import re
+from collections import Counter
 from fractions import Fraction
+from itertools import cycle, product
 
 import pytest
 
 from fieldtally.functions.trigrams import padded_words, trigrams
+from fieldtally.operators import name_match
 from fieldtally.operators.name_match import TrigramSets
 from fieldtally.plans.names import taxa_search, taxa_search_batch
 from fieldtally.sources.tables import open_tables
 from tests.brute_force import similarity, trigram_set
 from tests.building import write_tables
+from tests.comparing import assert_same_rows, plan_of
 
 ODD_TEXTS = ["", " ", "?!", "a", "a a", "aaaaaa", "Rana_b×c (L., 1758)"]
 ODD_TEXTS += ["e\u0301e", "ΟΔΟΣ οδος", "İz", "Éé", "é", "𝒳𝒴 蛙", "a\nb"]
@@ -76,6 +81,38 @@ def test_the_join_meets_few_of_all_pairs(spark, sample_dir):
     assert sets.collisions(Fraction(3, 10)).count() < 1_100_000
 
 
+def test_trigrams_are_shuffled_once_and_before_they_are_copied_to_their_bands(shuffling_spark, folder):
+    tables = open_tables(shuffling_spark, folder)
+    collisions = TrigramSets.of(tables["name_requests"], tables["taxa"]).collisions(Fraction(3, 10))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(collisions))
+    assert len(shuffled) == 2 and not any("band" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(("queries", "names"), [(200, 1), (1, 200), (60, 60)])
+def test_a_crowded_trigram_is_spread_over_tasks_and_each_pair_still_meets_once(spark, monkeypatch, queries, names):
+    monkeypatch.setattr(name_match, "_LEAST_PIECE_SIZE", 10)
+    sides = (spark.range(count).selectExpr("id", "7L AS token") for count in (queries, names))
+    asked, listed = name_match._dealt_by_token(*sides)
+    pairs = asked.toDF("query", "token").hint("merge").join(listed.toDF("name", "token"), "token")
+    met = pairs.selectExpr("query", "name", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in met) == list(product(range(queries), range(names)))
+    assert max(Counter(row.task for row in met).values()) < len(met) / 2
+
+
+def test_null_blank_and_repeated_rows_get_the_same_answers_when_trigrams_are_cut_into_pieces(
+    spark, shuffling_spark, texts, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(name_match, "_LEAST_PIECE_SIZE", 10)
+    numbered = [*enumerate(texts[:120]), *enumerate(texts[:30]), (40, texts[130])]
+    taxa = [{"taxon_id": number, "name": text} for number, text in numbered]
+    limits = cycle([None, 0, 1, 999])
+    requests = [{"request_id": number, "query_text": text, "lim": next(limits)} for number, text in numbered]
+    odd = write_tables(tmp_path, taxa=taxa, name_requests=requests)
+    expected = taxa_search_batch(spark, odd)
+    assert expected.count() > len(requests)
+    assert_same_rows(taxa_search_batch(shuffling_spark, odd), expected)
+
+
 @pytest.mark.parametrize("query", ["abc dé", "DÉ, abc!", "a", "", "οδοσ", "it's \\ %"])
 def test_single_search_gives_the_best_matches_in_order(spark, folder, texts, query):
     found = taxa_search(spark, folder, query, limit=7).select("taxon_id", "similarity").collect()
