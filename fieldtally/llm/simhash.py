simhash_groups: search BK-trees where they are read

Symptom: Grouping near duplicates in 0.51 GB of documents wrote and read 342 MB of shuffle, although each text is reduced to one 8-byte fingerprint.
Evidence: Every forest was shuffled twice over into a self-join and again to its search task, 116 MB each time, though all 1,729 forests met only themselves.
Fix: Search a forest against itself in the task that reads it. Only shards that are split into several parts are still joined and dealt out, pair by pair.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 383 -> 349 s, shuffle 0.47 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.73 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1512 -> 1530 s, shuffle 5.00 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 7.27 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 134 -> 84 MB; with hot keys, at 0.6 GB of input CPU 335 -> 292 s, shuffle 0.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.28 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -26,7 +26,7 @@ from fieldtally.operators.sizing import fits_broadcast, spread
 
 SEED = 42
 _SHINGLES_AT_ONCE = 2**16
-_FORESTS = "shard long, part long, bucket array<long>, fingerprint array<long>, edge array<long>"
+_FORESTS = "shard long, part long, parts long, bucket array<long>, fingerprint array<long>, edge array<long>"
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -63,7 +63,7 @@ def _grow_forests(batches: Batches) -> Batches:
         for row, members in enumerate(batch["members"]):
             forest = Forest.grow(*(field.to_numpy() for field in members.values.flatten()))
             columns = {name: nest(values, np.array([len(values)])) for name, values in forest._asdict().items()}
-            yield pa.record_batch({key: batch[key].slice(row, 1) for key in ("shard", "part")} | columns)
+            yield pa.record_batch({key: batch[key].slice(row, 1) for key in ("shard", "part", "parts")} | columns)
 
 
 def _shard_forests(classes: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
@@ -73,19 +73,31 @@ def _shard_forests(classes: DataFrame, masks: list[int], shard_size: int) -> Dat
     entries = classes.selectExpr("*", f"explode(array({buckets})) AS bucket")
     entries = entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
     crowded = entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("parts")).where("parts > 1")
-    entries = lookup(entries, store_step(crowded, "crowded-shards"), "shard", "left")
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1)))
+    entries = lookup(entries, store_step(crowded, "crowded-shards"), "shard", "left").fillna(1, ["parts"])
+    part = F.pmod(F.xxhash64("fingerprint"), "parts")
     members = F.sort_array(F.collect_list(F.struct("bucket", "fingerprint")))
-    pieces = spread(entries.withColumn("part", part), "shard", "part").groupBy("shard", "part")
+    pieces = spread(entries.withColumn("part", part), "shard", "part").groupBy("shard", "part", "parts")
     return store_step(map_batches(pieces.agg(members.alias("members")), _grow_forests, _FORESTS), "bk-forests")
 
 
+def _meetings(forests: DataFrame) -> DataFrame:
+    """Each forest as ``probes``, beside its own ``trees`` and beside those of each earlier part of its shard."""
+    probes = forests.select("shard", F.col("part").alias("probe_part"), F.struct(*Forest._fields).alias("probes"))
+    trees = forests.select("shard", "part", "parts", F.struct(*Forest._fields).alias("trees"))
+    if fits_broadcast(forests):
+        return probes.join(F.broadcast(trees), "shard").where("probe_part >= part").select("probes", "trees")
+    across = probes.where("probe_part > 0").join(trees.where("part < parts - 1").hint("merge"), "shard")
+    across = spread(across.where("probe_part > part"), "shard", "probe_part", "part")
+    return trees.selectExpr("trees AS probes", "trees").unionByName(across.select("probes", "trees"))
+
+
 def link_fingerprints(classes: DataFrame, max_distance: int, shared_blocks: int, shard_size: int) -> DataFrame:
     """Links (``high``, ``low``) between distinct fingerprints that connect all near ones.
 
-    Each shard's trees are sent to every part of that shard: in a broadcast while all trees fit the session's
-    threshold, and from executor to executor beyond it. A search returns a spanning forest of its matches, not
-    the matches themselves, so a crowd of near copies yields links in proportion to its size.
+    Each shard's trees meet every part of that shard, in a broadcast while all trees fit the session's threshold.
+    Beyond it a forest is searched where it is read, and only shards with several parts are shuffled. A search
+    returns a spanning forest of its matches, not the matches themselves, so a crowd of near copies yields links in
+    proportion to its size.
     """
 
     def search(batches: Batches) -> Batches:
@@ -100,11 +112,7 @@ def link_fingerprints(classes: DataFrame, max_distance: int, shared_blocks: int,
                 yield pa.record_batch({"high": met[linked], "low": met[roots[linked]]})
 
     forests = _shard_forests(classes, _bucket_masks(max_distance, shared_blocks), shard_size)
-    probes = forests.select("shard", F.col("part").alias("probe_part"), F.struct(*Forest._fields).alias("probes"))
-    trees = forests.select("shard", "part", F.struct(*Forest._fields).alias("trees"))
-    meetings = probes.join(F.broadcast(trees) if fits_broadcast(forests) else trees.hint("merge"), "shard")
-    meetings = spread(meetings.where("probe_part >= part"), "shard", "probe_part", "part")
-    return map_batches(meetings.select("probes", "trees"), search, "high long, low long")
+    return map_batches(_meetings(forests), search, "high long, low long")
 
 
 def _label(prints: DataFrame, max_distance: int, shared_blocks: int = 2, shard_size: int = 4096) -> DataFrame:

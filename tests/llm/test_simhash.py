@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from fieldtally.llm import simhash
 from fieldtally.llm.bk_trees import Forest
 from fieldtally.llm.components import connected_components
 from fieldtally.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -67,6 +68,23 @@ def test_a_crowd_of_near_copies_gives_links_in_proportion_to_its_size(spark):
     assert len(crowd) - 1 <= links.count() <= 15 * len(crowd)
 
 
+def test_forests_of_uncrowded_shards_are_searched_without_being_shuffled(any_spark, monkeypatch):
+    dealt, spread = [], simhash.spread
+    monkeypatch.setattr(simhash, "spread", lambda *given: dealt.append(spread(*given)) or dealt[-1])
+    pick = random.Random(4)
+    pairs = {(even + 1, even) for even in (2 * pick.getrandbits(62) for _ in range(200))}
+    prints = any_spark.createDataFrame([(value,) for pair in pairs for value in pair], "fingerprint long")
+    assert set(map(tuple, link_fingerprints(prints, 4, 2, 1024).collect())) == pairs
+    assert sum(rows.count() for rows in dealt if "trees" in rows.columns) == 0
+
+
+@pytest.mark.parametrize(("given", "shard_size"), [(ODD_ROWS, 1), (ODD_ROWS, 4096), ([], 4096)])
+def test_null_repeated_or_no_rows_are_grouped_alike_in_whole_and_split_shards(shuffling_spark, given, shard_size):
+    expected = [(*member, _first_id(component)) for component in _components(given) for member in component]
+    found = near_duplicate_groups(documents(shuffling_spark, given), shard_size=shard_size).collect()
+    assert unordered((doc_id, signed % 2**64, group) for doc_id, signed, group in found) == unordered(expected)
+
+
 def test_a_long_chain_becomes_one_component(spark):
     path = random.Random(2).sample(range(24), 24)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(101, 100)]
