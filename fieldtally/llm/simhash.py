@@ -26,7 +26,7 @@ from fieldtally.operators.sizing import fits_broadcast, spread
 
 SEED = 42
 _SHINGLES_AT_ONCE = 2**16
-_FORESTS = "shard long, part long, parts long, bucket array<long>, fingerprint array<long>, edge array<long>"
+_FORESTS = "shard long, part long, bucket array<long>, fingerprint array<long>, edge array<long>"
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -63,30 +63,33 @@ def _grow_forests(batches: Batches) -> Batches:
         for row, members in enumerate(batch["members"]):
             forest = Forest.grow(*(field.to_numpy() for field in members.values.flatten()))
             columns = {name: nest(values, np.array([len(values)])) for name, values in forest._asdict().items()}
-            yield pa.record_batch({key: batch[key].slice(row, 1) for key in ("shard", "part", "parts")} | columns)
+            yield pa.record_batch({key: batch[key].slice(row, 1) for key in ("shard", "part")} | columns)
 
 
-def _shard_forests(classes: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
-    """One row per forest of about ``shard_size`` nodes at most. A shard with a crowded bucket has several parts."""
-    buckets = ", ".join(f"xxhash64({table}, fingerprint & {mask}L)" for table, mask in enumerate(masks))
+def _shard_forests(classes: DataFrame, masks: list[int], shard_size: int) -> tuple[DataFrame, DataFrame]:
+    """One row per forest of about ``shard_size`` nodes at most, and the crowded shards, which have several parts."""
+    # A hash does not compress, so the bucket is computed again after the shuffle instead of being sent along.
+    bucket = F.expr("xxhash64(mask, fingerprint & mask)")
     shards = max(1, math.ceil(2 * classes.count() * len(masks) / shard_size))
-    entries = classes.selectExpr("*", f"explode(array({buckets})) AS bucket")
-    entries = entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
+    entries = classes.withColumn("mask", F.explode(F.lit(masks)))
+    entries = entries.withColumn("shard", F.pmod(bucket, F.lit(shards)))
     crowded = entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("parts")).where("parts > 1")
-    entries = lookup(entries, store_step(crowded, "crowded-shards"), "shard", "left").fillna(1, ["parts"])
-    part = F.pmod(F.xxhash64("fingerprint"), "parts")
-    members = F.sort_array(F.collect_list(F.struct("bucket", "fingerprint")))
-    pieces = spread(entries.withColumn("part", part), "shard", "part").groupBy("shard", "part", "parts")
-    return store_step(map_batches(pieces.agg(members.alias("members")), _grow_forests, _FORESTS), "bk-forests")
+    crowded = store_step(crowded, "crowded-shards")
+    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1)))
+    entries = lookup(entries, crowded, "shard", "left").select("fingerprint", "shard", part.alias("part"), "mask")
+    members = F.sort_array(F.collect_list(F.struct(bucket.alias("bucket"), "fingerprint")))
+    pieces = spread(entries, "shard", "part").groupBy("shard", "part")
+    return store_step(map_batches(pieces.agg(members.alias("members")), _grow_forests, _FORESTS), "bk-forests"), crowded
 
 
-def _meetings(forests: DataFrame) -> DataFrame:
+def _meetings(forests: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each forest as ``probes``, beside its own ``trees`` and beside those of each earlier part of its shard."""
     probes = forests.select("shard", F.col("part").alias("probe_part"), F.struct(*Forest._fields).alias("probes"))
-    trees = forests.select("shard", "part", "parts", F.struct(*Forest._fields).alias("trees"))
+    trees = forests.select("shard", "part", F.struct(*Forest._fields).alias("trees"))
     if fits_broadcast(forests):
         return probes.join(F.broadcast(trees), "shard").where("probe_part >= part").select("probes", "trees")
-    across = probes.where("probe_part > 0").join(trees.where("part < parts - 1").hint("merge"), "shard")
+    crowded_trees = lookup(trees, crowded, "shard", "left_semi")
+    across = probes.where("probe_part > 0").join(crowded_trees.hint("merge"), "shard")
     across = spread(across.where("probe_part > part"), "shard", "probe_part", "part")
     return trees.selectExpr("trees AS probes", "trees").unionByName(across.select("probes", "trees"))
 
@@ -111,8 +114,8 @@ def link_fingerprints(classes: DataFrame, max_distance: int, shared_blocks: int,
                 linked = met != met[roots]
                 yield pa.record_batch({"high": met[linked], "low": met[roots[linked]]})
 
-    forests = _shard_forests(classes, _bucket_masks(max_distance, shared_blocks), shard_size)
-    return map_batches(_meetings(forests), search, "high long, low long")
+    forests, crowded = _shard_forests(classes, _bucket_masks(max_distance, shared_blocks), shard_size)
+    return map_batches(_meetings(forests, crowded), search, "high long, low long")
 
 
 def _label(prints: DataFrame, max_distance: int, shared_blocks: int = 2, shard_size: int = 4096) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from fieldtally.llm.bk_trees import Forest
 from fieldtally.llm.components import connected_components
 from fieldtally.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.brute_force import groups
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, sentence, unordered, words_of
 
 
@@ -78,6 +80,19 @@ def test_forests_of_uncrowded_shards_are_searched_without_being_shuffled(any_spa
     assert sum(rows.count() for rows in dealt if "trees" in rows.columns) == 0
 
 
+def test_buckets_are_computed_after_the_shuffle(spark, monkeypatch):
+    plans, store_step = {}, simhash.store_step
+
+    def store_and_note(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return store_step(rows, purpose)
+
+    monkeypatch.setattr(simhash, "store_step", store_and_note)
+    link_fingerprints(spark.range(9).toDF("fingerprint"), 4, 2, 4096)
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", plans["bk-forests"])
+    assert "fingerprint" in shuffled and "bucket" not in shuffled
+
+
 @pytest.mark.parametrize(("given", "shard_size"), [(ODD_ROWS, 1), (ODD_ROWS, 4096), ([], 4096)])
 def test_null_repeated_or_no_rows_are_grouped_alike_in_whole_and_split_shards(shuffling_spark, given, shard_size):
     expected = [(*member, _first_id(component)) for component in _components(given) for member in component]
