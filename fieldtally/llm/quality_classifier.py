@@ -94,11 +94,10 @@ def _counting_tasks(docs: DataFrame) -> int:
 
 def _class_counts(docs: DataFrame, judged: DataFrame) -> np.ndarray:
     """In how many bad and good documents each feature occurs. Only texts that may be labelled are shuffled."""
-    texts = ids_and_texts(docs)
     if fits_broadcast(judged):
-        labelled = fill_cores(texts).join(F.broadcast(judged), "doc_id")
+        labelled = ids_and_texts(fill_cores(docs)).join(F.broadcast(judged), "doc_id")
     else:
-        labelled = screen(texts, judged, "doc_id").join(judged.hint("shuffle_hash"), "doc_id")
+        labelled = screen(ids_and_texts(docs), judged, "doc_id").join(judged.hint("shuffle_hash"), "doc_id")
         labelled = labelled.coalesce(_counting_tasks(docs))
     partial = map_batches(labelled, _count_in_task, "feature long, bad long, good long")
     # A task's features are distinct already, so summing them ahead of the shuffle would only fill its memory.
@@ -212,4 +211,4 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": shipped.value.score(batch["text"])})
 
-    return map_batches(fill_cores(ids_and_texts(docs)), score, "doc_id long, score double")
+    return map_batches(ids_and_texts(fill_cores(docs)), score, "doc_id long, score double")

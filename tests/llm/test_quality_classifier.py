@@ -6,7 +6,9 @@ import pytest
 
 from fieldtally.llm import quality_classifier
 from fieldtally.llm.quality_classifier import dual_coordinate_descent, fit_quality_model, score_documents
+from fieldtally.operators import sizing
 from fieldtally.sources.scratch import materialize
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, junk, numbered, prose, with_clashing_columns
 
 ODD_LABELS = [(None, 1), (1, None), (2, 0), (3, 1), (5, 7), (9001, 0), (9006, 1), (404_404, 1)]
@@ -69,6 +71,17 @@ def test_partial_counts_follow_the_size_of_the_corpus_not_its_partitions(spark,
     assert [partial.rdd.getNumPartitions() for partial in sent] == [tasks_per_core * cores]
 
 
+def test_texts_are_not_dealt_out_when_their_files_fill_the_cores(spark, rows, monkeypatch):
+    docs = materialize(documents(spark, rows), "documents")
+    monkeypatch.setattr(sizing, "_LEAST_BYTES_PER_TASK", 1)
+    per_core = sizing.estimated_bytes(docs) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_THIN_BYTES_PER_CORE", per_core)
+    sent, map_batches = [], quality_classifier.map_batches
+    monkeypatch.setattr(quality_classifier, "map_batches", lambda *given: sent.append(map_batches(*given)) or sent[-1])
+    score_documents(docs, fit_quality_model(docs, _labels(spark, 40)))
+    assert sent and not any("RoundRobin" in plan_of(step) for step in sent)
+
+
 def test_coordinate_descent_finds_the_widest_margin():
     """The points 2 and -2 are the support vectors, so the weight is a half."""
     examples = [(np.array([7]), np.array([value], np.float32)) for value in (2, 5, -2, -3)]
