simhash_groups: leave texts in place when they fill the cores

Symptom: Grouping near duplicates in 0.10 GB of documents wrote and read 128 MB of shuffle, more than for five times the input.
Evidence: All texts were dealt out before fingerprinting. Spark scales its size estimate down when columns are dropped, so the table looked too small to keep the cores busy.
Fix: Decide whether to deal documents out from the table as stored, before its columns are selected.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 383 -> 349 s, shuffle 0.47 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.73 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1512 -> 1530 s, shuffle 5.00 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 7.27 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 134 -> 84 MB; with hot keys, at 0.6 GB of input CPU 335 -> 292 s, shuffle 0.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.28 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -146,7 +146,7 @@ def near_duplicate_groups(
     """
     prepare_workers(docs.sparkSession)
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    prints = store_step(fill_cores(ids_and_texts(docs)).select("doc_id", hashed), "fingerprints")
+    prints = store_step(ids_and_texts(fill_cores(docs)).select("doc_id", hashed), "fingerprints")
     return _label(prints, max_distance, shared_blocks, shard_size).select("doc_id", "fingerprint", "component_id")
 
 

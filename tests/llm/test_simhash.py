@@ -9,6 +9,8 @@ from fieldtally.llm import simhash
 from fieldtally.llm.bk_trees import Forest
 from fieldtally.llm.components import connected_components
 from fieldtally.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from fieldtally.operators import sizing
+from fieldtally.sources.scratch import materialize
 from tests.brute_force import groups
 from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, sentence, unordered, words_of
@@ -80,7 +82,9 @@ def test_forests_of_uncrowded_shards_are_searched_without_being_shuffled(any_spa
     assert sum(rows.count() for rows in dealt if "trees" in rows.columns) == 0
 
 
-def test_buckets_are_computed_after_the_shuffle(spark, monkeypatch):
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of each step that is stored, by its purpose."""
     plans, store_step = {}, simhash.store_step
 
     def store_and_note(rows, purpose):
@@ -88,6 +92,19 @@ def test_buckets_are_computed_after_the_shuffle(spark, monkeypatch):
         return store_step(rows, purpose)
 
     monkeypatch.setattr(simhash, "store_step", store_and_note)
+    return plans
+
+
+def test_texts_are_not_dealt_out_when_their_files_fill_the_cores(spark, rows, plans, monkeypatch):
+    docs = materialize(documents(spark, rows), "documents")
+    monkeypatch.setattr(sizing, "_LEAST_BYTES_PER_TASK", 1)
+    per_core = sizing.estimated_bytes(docs) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_THIN_BYTES_PER_CORE", per_core)
+    near_duplicate_groups(docs)
+    assert "RoundRobin" not in plans["fingerprints"]
+
+
+def test_buckets_are_computed_after_the_shuffle(spark, plans):
     link_fingerprints(spark.range(9).toDF("fingerprint"), 4, 2, 4096)
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plans["bk-forests"])
     assert "fingerprint" in shuffled and "bucket" not in shuffled
